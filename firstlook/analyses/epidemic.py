@@ -1,17 +1,16 @@
 """Rankings, totals and audits of the epidemic panel, which has a row per location and day."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstlook.functions.sql import RUNNING, Descending, literal, over
 from firstlook.operators.charts import histogram
-from firstlook.operators.ordering import head_rows, top_k
+from firstlook.operators.ordering import head_rows
 from firstlook.operators.outliers import box_stats
 from firstlook.operators.reshape import aggregate, nan_to_null, unpivot
-from firstlook.operators.rows import drop_where, filter_on_date
+from firstlook.operators.rows import drop_where
 from firstlook.operators.scalars import days_between
 from firstlook.operators.series import first_occurrence
 from firstlook.sources.schemas import EPIDEMIC_KEY, EPIDEMIC_MEASURES, WORLD
@@ -51,11 +50,6 @@ def death_histograms(panel: DataFrame) -> DataFrame:
     return histogram(_deaths_before_and_after(panel), ["new_deaths", "new_deaths_clean"])
 
 
-def worst_hit(panel: DataFrame, day: date, measure: str, k: int) -> DataFrame:
-    """The ``k`` rows with the highest ``measure`` on one day, ties by location."""
-    return top_k(filter_on_date(panel, "date", day), measure, k, ["location"])
-
-
 def onsets(panel: DataFrame) -> DataFrame:
     """Each location's first day with a case and with a death, and the days between them."""
     firsts = first_occurrence(

@@ -1,4 +1,4 @@
-"""The three analyses, each from a folder of raw CSV files to a folder of report tables."""
+"""Written reports: a profile of any table, and three analyses that start from raw CSV files."""
 
 from datetime import date
 
@@ -9,17 +9,37 @@ from firstlook.analyses import crime, epidemic
 from firstlook.concurrency import run_together
 from firstlook.functions.sql import literal
 from firstlook.jobs.loading import RECORD_ORDER, load
-from firstlook.operators import charts, groups, profile, summary
+from firstlook.operators import charts, groups, profile, sketches, summary
 from firstlook.operators.correlation import correlation_matrix
-from firstlook.operators.ordering import head_rows, last_per_key
-from firstlook.operators.reshape import union_all, union_labelled
-from firstlook.operators.rows import filter_on_date
+from firstlook.operators.ordering import head_rows, last_per_key, top_k
+from firstlook.operators.reshape import numeric_columns, union_all
+from firstlook.operators.rows import filter_on_date, latest_snapshot
 from firstlook.operators.scalars import round_numeric
 from firstlook.sources import schemas
 from firstlook.sources.csv_validation import Delivery
 from firstlook.storage.output import Output
 
 
+def profile_report(table: DataFrame, output_folder: str) -> Output:
+    """Take a first look at any table, guided only by its own schema.
+
+    Publishes ``columns``, ``missing_patterns`` and ``distinct_counts``, and for a table with
+    numbers also ``numeric_summary`` and ``histograms``.
+    """
+    builders = {
+        "columns": lambda: profile.table_profile(table),
+        "missing_patterns": lambda: profile.missing_patterns(table),
+        "distinct_counts": lambda: sketches.approx_distinct_counts(table),
+    }
+    if numeric_columns(table):
+        builders["numeric_summary"] = lambda: summary.describe_numeric(table)
+        builders["histograms"] = lambda: charts.histogram_all(table)
+    output = Output(table.sparkSession, output_folder)
+    with output.draft() as draft:
+        draft.replace_all(builders)
+    return output
+
+
 def listings_report(spark: SparkSession, input_folder: str, output_folder: str) -> Output:
     """Analyse rental files: size, gaps, means, room types, boroughs and dearest neighbourhoods.
 
@@ -79,13 +99,13 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
 
 
 def epidemic_report(
-    spark: SparkSession, input_folder: str, output_folder: str, report_date: date
+    spark: SparkSession, input_folder: str, output_folder: str, report_date: date | None = None
 ) -> Output:
     """Analyse an epidemic export: worst-hit locations, world figures, outliers, and onsets.
 
     ``report`` holds the headline figures as section, item, position and value. The other tables
     hold the loaded and the cleaned panel, the rejected records, a preview, summaries, and the data
-    of the charts.
+    of the charts. Without ``report_date`` the rankings are those of the export's latest date.
     """
     output = Output(spark, output_folder)
     delivery = Delivery.from_folder(spark, input_folder, schemas.EPIDEMIC_DAYS)
@@ -138,10 +158,11 @@ def _listing_headlines(listings: DataFrame, dearest: DataFrame) -> DataFrame:
     return union_all(sections).drop("position")
 
 
-def _epidemic_headlines(panel: DataFrame, box_plots: DataFrame, day: date) -> DataFrame:
-    most_cases = epidemic.worst_hit(panel, day, "total_cases", 6)
-    most_deaths = epidemic.worst_hit(epidemic.without_world(panel), day, "total_deaths", 5)
-    world = filter_on_date(panel, "date", day).where(epidemic.IS_WORLD)
+def _epidemic_headlines(panel: DataFrame, box_plots: DataFrame, day: date | None) -> DataFrame:
+    snapshot = filter_on_date(panel, "date", day) if day else latest_snapshot(panel, "date")
+    most_cases = top_k(snapshot, "total_cases", 6, ["location"])
+    most_deaths = top_k(epidemic.without_world(snapshot), "total_deaths", 5, ["location"])
+    world = snapshot.where(epidemic.IS_WORLD)
     sections = [
         _figures(most_cases, _figure("top_cases", "location", "total_cases", "position")),
         _figures(most_deaths, _figure("top_deaths", "location", "total_deaths", "position")),

@@ -53,7 +53,7 @@ def drop_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k(spark: SparkSession, data_dir: str, day: date = EXPORT_DATE) -> DataFrame:
     """List the six rows with the most cases at a given date, the world total included."""
-    return epidemic.worst_hit(read_table(spark, data_dir, "epidemic_days"), day, "total_cases", 6)
+    return ordering.top_k(filter_on_date(spark, data_dir, day), "total_cases", 6, ["location"])
 
 
 def rank_slice(spark: SparkSession, data_dir: str, day: date = EXPORT_DATE) -> DataFrame:

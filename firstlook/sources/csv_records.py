@@ -48,7 +48,7 @@ def unescape(field: str) -> str:
 
 def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
     """The records of a table of ``file_name`` and ``content``. Nothing is shuffled."""
-    text = r"if(startswith(content, '﻿'), substr(content, 2), content)"
+    text = "if(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)"
     texts = files.selectExpr("file_name", f"{text} AS content")
     first_line = f"regexp_extract(content, {_RECORD}, 0)"
     return (

@@ -42,6 +42,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain("formatted")`` prints it."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 
@@ -58,5 +63,5 @@ def _is_number(value: object) -> bool:
 
 def _is_same(a: object, b: object) -> bool:
     if _is_number(a) and _is_number(b) and float in (type(a), type(b)):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) and abs(a - b) < max(1e-3, abs(a) * 1e-13)
+        return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-8)
     return a == b
