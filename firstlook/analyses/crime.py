@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from firstlook.functions.arithmetic import percentage, rounded_percentage
 from firstlook.functions.missing import MASK_WIDTH, missing_masks
-from firstlook.functions.sql import RUNNING, Descending, item_at, over, quote_all
-from firstlook.operators.reshape import aggregate
+from firstlook.functions.sql import RUNNING, Descending, item_at, literal, literal_list, over, quote
+from firstlook.operators.reshape import aggregate, column_slices, union_all
+from firstlook.operators.skew import attach
 from firstlook.operators.summary import PERCENT_DIGITS, MeanRatio
 from firstlook.sources.schemas import (
     CRIME_COUNTS,
+    CRIME_FILES,
     CRIME_KEY,
     HOMICIDES,
     POLICE_KILLINGS,
@@ -59,35 +61,34 @@ def seasonality(months: DataFrame, columns: Sequence[str] = CRIME_COUNTS) -> Dat
     A count uses only the years in which an area reported it twelve times, so that gaps favour no
     month.
     """
-    year = over(["area_id", "vano"])
-    gaps = ", ".join(f"bit_or({mask}) {year}" for mask in missing_masks(months, columns))
-    is_complete = f"getbit(gaps[int(place DIV {MASK_WIDTH})], place % {MASK_WIDTH}) = 0"
-    values = (
-        months.selectExpr("*", f"array({gaps}) AS gaps", f"count(*) {year} AS n_months")
-        .where("n_months = 12")
-        .selectExpr(
-            "mes", "gaps", f"posexplode(array({', '.join(quote_all(columns))})) AS (place, value)"
-        )
-        .where(is_complete)
-        .drop("gaps")
-    )
-    every_cell = months.sparkSession.range(0, 12 * len(columns), 1, 1).selectExpr(
-        "id % 12 + 1 AS mes", "int(id DIV 12) AS place"
+    year = ["area_id", "vano"]
+    portions = {f"gaps_{i}": names for i, names in enumerate(column_slices(columns))}
+    masks = (
+        f"bit_or({missing_masks(months, names)[0]}) AS {mask}" for mask, names in portions.items()
     )
+    full_years = aggregate(months, year, "count(*) AS n", *masks).where("n = 12").drop("n")
+    rows = attach(months, full_years, year)
+    parts = [
+        months.sparkSession.range(1, 13, 1, 1).selectExpr(
+            "id AS mes",
+            f"explode(array({literal_list(columns)})) AS column_name",
+            "0L AS n_years",
+            "0L AS total",
+        )
+    ]
+    for mask, names in portions.items():
+        cells = []
+        for bit, name in enumerate(names):
+            value = f"if({mask} & {1 << bit} = 0, {quote(name)}, NULL)"
+            figures = f"count({value}) AS n_years, sum({value}) AS total"
+            cells.append(f"struct({literal(name)} AS column_name, {figures})")
+        sums = aggregate(rows, ["mes"], f"array({', '.join(cells)}) AS cells")
+        parts.append(sums.selectExpr("mes", "inline_outer(cells)"))
     totals = aggregate(
-        values.unionByName(every_cell, allowMissingColumns=True),
-        ["place", "mes"],
-        "count(value) AS n_years",
-        "coalesce(sum(value), 0) AS total",
+        union_all(parts), ["column_name", "mes"], "sum(n_years) AS n_years", "sum(total) AS total"
     )
     whole_year = f"sum(total) {over(['place'])}"
-    return totals.selectExpr(
-        f"{item_at(columns, 'place')} AS column_name",
-        "mes",
-        "n_years",
-        "total",
-        f"{percentage('total', whole_year)} AS pct",
-    )
+    return totals.selectExpr("*", f"{percentage('total', whole_year)} AS pct")
 
 
 def gap_runs(months: DataFrame, columns: Sequence[str] = CRIME_COUNTS) -> DataFrame:
@@ -143,7 +144,7 @@ def unusual_months(months: DataFrame, column: str = HOMICIDES, sweeps: int = 10)
         years, seasons, values = (area[name].to_numpy() for name in ("vano", "mes", column))
         return area.append_column("residual", [_median_polish(years, seasons, values, sweeps)])
 
-    [value] = quote_all([column])
+    value = quote(column)
     rows = months.select(*CRIME_KEY, value).where(f"{value} IS NOT NULL")
     schema = rows.selectExpr("*", "0D AS residual").schema.toNullable()
     return (
@@ -159,7 +160,8 @@ def file_summaries(records: DataFrame) -> DataFrame:
     ``records`` are the files' good records, with the ``header_size`` of their file. A file may
     repeat a month any number of times, so everything here is an aggregate.
     """
-    [gaps] = missing_masks(records, CRIME_COUNTS)
+    # A column that the header lacks is missing throughout, so it never counts as complete.
+    [gaps] = missing_masks(records, CRIME_FILES.columns)
     # The greatest count is the least negated one, which lets the earliest month win in both.
     signs = {"min": 1, "max": -1}
     years = aggregate(
@@ -178,7 +180,7 @@ def file_summaries(records: DataFrame) -> DataFrame:
         years,
         ["file_name", "header_size"],
         "sum(n_rows) AS n_rows",
-        "bigint(bit_count(bit_or(gaps))) AS gappy_columns",
+        f"{len(CRIME_FILES.columns)}L - bit_count(bit_or(gaps)) AS complete_columns",
         *(
             f"min(if({end} IS NULL, NULL, struct({end}.n, vano, {end}.mes, total))) AS {end}"
             for end in signs
@@ -198,8 +200,8 @@ def file_summaries(records: DataFrame) -> DataFrame:
     return _RECOVERY_RATE.finish(files).selectExpr(
         "file_name",
         "n_rows",
-        "gappy_columns",
-        "header_size - gappy_columns AS complete_columns",
+        "header_size - complete_columns AS gappy_columns",
+        "complete_columns",
         f"mean_{VEHICLES_ROBBED} AS mean_robbed",
         f"mean_{VEHICLES_STOLEN} AS mean_stolen",
         f"mean_{VEHICLES_RECOVERED} AS mean_recovered",

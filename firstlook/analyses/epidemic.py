@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstlook.functions.sql import RUNNING, Descending, literal, over
 from firstlook.operators.charts import histogram
@@ -67,7 +66,7 @@ def daily_rankings(
     """The ``k`` worst-hit locations of every date, and each one's place on the day before.
 
     No date's locations are ever sorted in full: a leader's earlier place is found by counting who
-    was ahead of it. There are ``k`` leaders per calendar day and measure, so they are broadcast.
+    was ahead of it. A row is compared with ``k`` leaders at most.
     """
     board = ["date", "measure"]
     figures = unpivot(without_world(panel), EPIDEMIC_KEY, measures, "measure").where(
@@ -75,17 +74,15 @@ def daily_rankings(
     )
     leaders = checkpoint(head_rows(figures, [Descending("value"), "location"], k, board, first=1))
     day_before = figures.selectExpr("* EXCEPT (date)", "date_add(date, 1) AS date")
-    leaders_before = day_before.join(F.broadcast(leaders), [*board, "location"], "semi").selectExpr(
+    leader = [*board, "location"]
+    leaders_before = attach(day_before, leaders.select(*leader), leader).selectExpr(
         *board, "location AS leader", "value AS leader_value"
     )
-    places = aggregate(
-        day_before.join(F.broadcast(leaders_before), board).where(
-            "value > leader_value OR (value = leader_value AND location <= leader)"
-        ),
-        [*board, "leader"],
-        "count(*) AS previous_position",
-    ).withColumnRenamed("leader", "location")
-    return leaders.join(F.broadcast(places), [*board, "location"], "left").select(
+    not_behind = attach(day_before, leaders_before, board).where(
+        "value > leader_value OR (value = leader_value AND location <= leader)"
+    )
+    places = aggregate(not_behind, [*board, "leader"], "count(*) AS previous_position")
+    return leaders.join(places.withColumnRenamed("leader", "location"), leader, "left").select(
         *board, "position", "location", "value", "previous_position"
     )
 
@@ -157,4 +154,5 @@ def calendar_fill(panel: DataFrame) -> DataFrame:
 
 def _deaths_before_and_after(panel: DataFrame) -> DataFrame:
     """Both stages as columns of one table, so that they share their passes over it."""
-    return panel.selectExpr("new_deaths", f"if({IS_CORRECTION}, NULL, new_deaths) AS new_deaths_clean")
+    clean = f"if({IS_CORRECTION}, NULL, new_deaths) AS new_deaths_clean"
+    return panel.selectExpr("new_deaths", clean)

@@ -77,10 +77,10 @@ def rank_robustness(listings: DataFrame) -> DataFrame:
 
 
 def price_outliers(listings: DataFrame) -> DataFrame:
-    """Listings priced outside the fences of their room type and neighbourhood. Copies count once."""
-    peers = ["neighbourhood", "room_type"]
-    priced = distinct_listings(drop_missing(listings, [*peers, "price"]), *peers, "price")
-    return box_outliers(priced, "price", peers).drop("side")
+    """Listings outside the price fences of their room type and place. Copies count once."""
+    group = ["neighbourhood", "room_type"]
+    priced = drop_missing(listings, [*group, "price"]).select("id", *group, "price")
+    return box_outliers(priced, "price", group, peers=priced.distinct()).drop("side").distinct()
 
 
 def expensive_zones(listings: DataFrame, cells_per_degree: int = 200) -> DataFrame:

@@ -53,8 +53,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("firstlook").setLevel(logging.INFO)
     result = arguments.run(get_session(arguments.master), arguments)
     if isinstance(result, Output):
-        tables = {name: result.paths(name) for name in result.names}
-        print(json.dumps({"tables": tables, "notes": result.notes}, indent=2))
+        state = {
+            "tables": {name: result.paths(name) for name in result.names},
+            "notes": result.notes,
+            "superseded": result.superseded_folders(),
+        }
+        print(json.dumps(state, indent=2))
     else:
         result.show(arguments.rows, truncate=False)
 

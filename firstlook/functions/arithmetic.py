@@ -17,19 +17,17 @@ def exact_sum(value: str) -> str:
 
 
 def scaled_quotient(numerator: str, denominator: str, digits: int) -> str:
-    """The quotient of two integers in units of ``10 ** -digits``, rounded half to even.
+    """The exact quotient of two integers in units of ``10 ** -digits``, rounded half to even.
 
-    Only integer arithmetic is used. A floating-point quotient has been rounded once already and
-    can land on the wrong side of a half.
+    While the scaled numerator is below ``2 ** 52``, a true half is a double and no other quotient
+    rounds to it, so doubles are exact. Larger numbers take the slower way through decimals.
     """
-    top = f"(CAST({numerator} AS DECIMAL(28, 0)) * {10**digits})"
-    bottom = f"CAST({denominator} AS DECIMAL(28, 0))"
-    size = f"abs({bottom})"
-    # What is left over above the nearest even quotient below: 0 to 2 denominators.
-    rest = f"pmod({top}, 2 * {size})"
-    steps = f"CASE WHEN 2 * {rest} <= {size} THEN 0 WHEN 2 * {rest} < 3 * {size} THEN 1 ELSE 2 END"
-    nearest = f"({top} - {rest} + {size} * CAST({steps} AS DECIMAL(1, 0))) / {bottom}"
-    return f"if({bottom} = 0, NULL, CAST({nearest} AS DECIMAL(28, 0)))"
+    scaled = f"double({numerator}) * {10**digits}"
+    by_doubles = f"bigint(rint(try_divide({scaled}, double({denominator}))))"
+    top = f"CAST({numerator} AS DECIMAL(28, 0)) * {10**digits}"
+    by_decimals = _nearest_even_quotient(top, f"CAST({denominator} AS DECIMAL(28, 0))")
+    return f"""CASE WHEN abs({scaled}) < {2**52} THEN CAST({by_doubles} AS DECIMAL(28, 0))
+                    WHEN {denominator} != 0 THEN CAST({by_decimals} AS DECIMAL(28, 0)) END"""
 
 
 def unscale(scaled: str, digits: int) -> str:
@@ -57,3 +55,12 @@ def clamp(value: str, low: float, high: float) -> str:
         f"CASE WHEN {value} < {low}D THEN {low}D WHEN {value} > {high}D THEN {high}D "
         f"ELSE {value} END"
     )
+
+
+def _nearest_even_quotient(top: str, bottom: str) -> str:
+    """Divide two whole decimals. The lambda names them, so that each is written out only once."""
+    # What is left over above the nearest even quotient below: from 0 to 2 denominators.
+    rest = "pmod(top, 2 * abs(bottom))"
+    steps = f"if(2 * {rest} <= abs(bottom), 0BD, if(2 * {rest} < 3 * abs(bottom), 1BD, 2BD))"
+    nearest = f"(top - {rest} + abs(bottom) * {steps}) / bottom"
+    return f"zip_with(array({top}), array({bottom}), (top, bottom) -> {nearest})[0]"

@@ -2,15 +2,17 @@
 
 from firstlook.functions.sql import literal
 
-# A real day written as yyyy-MM-dd. Matching the calendar in the pattern is much cheaper than
-# letting a failed cast throw, and lets the pattern be part of a larger one.
-_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+# A real day written as yyyy-MM-dd, in syntax that both Spark and Arrow read. Matching the calendar
+# in the pattern is much cheaper than letting a failed cast throw.
+_YEAR = "(?:[1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = f"(?:[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 _COMMON_DAY = (
     "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
     "|(?:0[13-9]|1[0-2])-(?:29|30)"
     "|(?:0[13578]|1[02])-31)"
 )
-ISO_DAY_PATTERN = f"(?!0000)(?:[0-9]{{4}}-{_COMMON_DAY}|{_LEAP_YEAR}-02-29)"
+ISO_DAY_PATTERN = f"{_YEAR}-{_COMMON_DAY}|{_LEAP_YEAR}-02-29"
 
 
 def matches_whole(text: str, pattern: str) -> str:

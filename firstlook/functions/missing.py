@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from firstlook.functions.sql import literal_list, quote
+from firstlook.functions.sql import quote
 
 # The words that stand for "no value" in delivered text.
 MISSING_WORDS = ("", "NA", "N/A", "NaN", "null")
@@ -29,18 +29,13 @@ def all_present(df: DataFrame, columns: Sequence[str]) -> str:
     return " AND ".join(f"{value_of(df, column)} IS NOT NULL" for column in columns) or "TRUE"
 
 
-def is_missing_word(text: str, words: Sequence[str] = MISSING_WORDS) -> str:
-    """True where the whole text, with its case and white space, is one of ``words``."""
-    return f"{text} IN ({literal_list(words)})" if words else "FALSE"
-
-
 def missing_masks(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """A row's gaps packed into integers, so that they shuffle and group as a few bytes.
 
     Column ``i`` is bit ``i % MASK_WIDTH`` of mask ``i // MASK_WIDTH``.
     """
     return [
-        " + ".join(
+        " | ".join(
             f"if({value_of(df, column)} IS NULL, {1 << bit}L, 0L)"
             for bit, column in enumerate(columns[start : start + MASK_WIDTH])
         )

@@ -1,6 +1,7 @@
 """Identifiers, literals, sort orders and window clauses."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,6 +18,7 @@ class Descending:
 SortKey = str | Descending
 
 RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def quote(name: str) -> str:
@@ -39,7 +41,8 @@ def literal(value: Scalar) -> str:
         case int():
             return f"{value}L"
         case float():
-            return f"double('{float(value)!r}')"
+            text = repr(float(value))
+            return f"{text}D" if math.isfinite(value) else f"double('{text}')"
         case datetime():
             kind = "TIMESTAMP_LTZ" if value.tzinfo else "TIMESTAMP_NTZ"
             return f"{kind} '{value.isoformat()}'"
@@ -62,6 +65,11 @@ def literal_map(entries: dict) -> str:
     return f"map({literal_list(part for entry in entries.items() for part in entry)})"
 
 
+def is_among(value: str, constants: Collection[Scalar]) -> str:
+    """True where ``value`` is one of the constants, of which there may be none."""
+    return f"({value} IN ({literal_list(constants)}))" if constants else "FALSE"
+
+
 def item_at(values: Iterable[Scalar], index: str) -> str:
     """The constant at a zero-based ``index`` of a list."""
     return f"array({literal_list(values)})[{index}]"

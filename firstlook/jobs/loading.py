@@ -2,17 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.concurrency import run_together
 from firstlook.operators.ordering import last_per_key
 from firstlook.operators.reshape import union_labelled
-from firstlook.sources.csv_records import HEADER_NO
-from firstlook.sources.csv_validation import Delivery
-from firstlook.sources.schemas import CRIME_FILES, EPIDEMIC_DAYS, EPIDEMIC_KEY, LISTING_FILES
-from firstlook.storage.output import Draft, Output
+from firstlook.sources import schemas
+from firstlook.sources.csv_chunks import folder_chunks
+from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
+from firstlook.storage.output import Draft, Output, publish
 from firstlook.storage.scratch import measure
 
 log = logging.getLogger(__name__)
@@ -29,16 +28,15 @@ def load_listings(spark: SparkSession, input_folder: str, output_folder: str) ->
     """Publish ``listings``, with a row per good record, and ``rejected``."""
     output = Output(spark, output_folder)
     with output.draft() as draft:
-        load(draft, "listings", Delivery.from_folder(spark, input_folder, LISTING_FILES))
+        load(draft, "listings", input_folder, schemas.LISTING_FILES)
     return output
 
 
 def load_crime(spark: SparkSession, input_folder: str, output_folder: str) -> Output:
     """Publish ``months``, with each file's last good record of every month, and ``rejected``."""
     output = Output(spark, output_folder)
-    delivery = Delivery.from_folder(spark, input_folder, CRIME_FILES)
     with output.draft() as draft:
-        load(draft, "months", delivery, key=["file_name", "vano", "mes"])
+        load(draft, "months", input_folder, schemas.CRIME_FILES, key=["file_name", "vano", "mes"])
     return output
 
 
@@ -47,55 +45,53 @@ def load_epidemic(spark: SparkSession, input_folder: str, output_folder: str) ->
 
     The panel is partitioned by date, so one date can be read without the others.
     """
+    layout, key = schemas.EPIDEMIC_DAYS, schemas.EPIDEMIC_KEY
     output = Output(spark, output_folder)
-    delivery = Delivery.from_folder(spark, input_folder, EPIDEMIC_DAYS)
     with output.draft() as draft:
-        load(draft, "panel", delivery, key=EPIDEMIC_KEY, partition_by="date")
+        load(draft, "panel", input_folder, layout, key, partition_by="date")
     return output
 
 
 def report_rejects(
-    spark: SparkSession, deliveries: Mapping[str, Delivery], output_folder: str
+    deliveries: Mapping[str, tuple[DataFrame, schemas.Layout]], output_folder: str
 ) -> Output:
-    """Publish ``rejected``: the bad records of several deliveries, named by ``table_name``."""
-    output = Output(spark, output_folder)
-    bad = {name: delivery.bad() for name, delivery in deliveries.items()}
-    with output.draft() as draft:
-        draft.replace("rejected", union_labelled(bad, "table_name"))
-    return output
+    """Publish ``rejected``: the bad records of several sets of chunks, named by ``table_name``."""
+    bad = {name: verdicts(*delivery).where(IS_BAD) for name, delivery in deliveries.items()}
+    return publish(output_folder, rejected=union_labelled(bad, "table_name").hint("rebalance"))
 
 
 def load(
     draft: Draft,
     table: str,
-    delivery: Delivery,
+    input_folder: str,
+    layout: schemas.Layout,
     key: Sequence[str] = (),
-    extra: Sequence[str] = (),
     partition_by: str | None = None,
-) -> DataFrame:
-    """Write a delivery's good records as ``table`` and its bad ones as ``rejected``.
+    with_header_size: bool = False,
+) -> None:
+    """Write a folder's good records as ``table`` and its bad ones as ``rejected``.
 
-    With a ``key``, only the last good record of each key is kept. The records are counted while
-    they are written, and the counts go into the notes as ``records``. Returns the written table.
+    With a ``key``, only the last good record of each key is kept. The two tables come from separate
+    passes over the files, which is cheaper than caching the records, and lets each pass check the
+    other's count. The counts go into the notes as ``records``.
     """
-    good = delivery.good(*extra)
+    chunks = folder_chunks(draft.spark, input_folder)
+    good = good_records(chunks, layout, with_header_size)
     if key:
         good = last_per_key(good, key, RECORD_ORDER, count_as="_records")
     if partition_by:
         # Ranges give every task few folders to write, and still split a very large partition.
         tasks = int(draft.spark.conf.get("spark.sql.shuffle.partitions"))
         good = good.repartitionByRange(tasks, partition_by, *RECORD_ORDER)
-    # All three counts are taken in the stage that writes, where a repeated task counts only once.
+    # All counts are taken in the stage that writes, where a repeated task counts only once.
     good, accepted = measure(good, good="coalesce(sum(_records), 0)" if key else "count(*)")
-    records, seen = measure(delivery.records, total=f"count_if(record_no > {HEADER_NO})")
-    bad, refused = measure(replace(delivery, records=records).bad(), bad="count(*)")
+    judged, seen = measure(verdicts(chunks, layout), total="count(*)", bad=f"count_if({IS_BAD})")
     run_together(
         draft.spark,
         lambda: draft.replace(table, good.drop("_records"), partition_by),
-        lambda: draft.replace("rejected", bad),
+        lambda: draft.replace("rejected", judged.where(IS_BAD)),
     )
-    counts = draft.notes["records"] = seen.get | accepted.get | refused.get
+    counts = draft.notes["records"] = seen.get | accepted.get
     if counts["good"] + counts["bad"] != counts["total"]:
         raise UnbalancedLoad(f"{counts}; did the files change during the load?")
     log.info("%s: %d good and %d bad records", table, counts["good"], counts["bad"])
-    return draft.read(table)

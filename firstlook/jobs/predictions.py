@@ -24,7 +24,7 @@ def publish_predictions(scored: DataFrame, output_folder: str) -> Output:
         draft.replace("predictions", scored.drop("error", "baseline_error"))
         draft.notes["evaluation"] = evaluation.get
     log.info(
-        "mean error on %(rows)d held-out rows: %(error)s, against the baseline's %(baseline_error)s",
+        "mean error on %(rows)d held-out rows: %(error)s (baseline: %(baseline_error)s)",
         output.notes["evaluation"],
     )
     return output

@@ -16,7 +16,6 @@ from firstlook.operators.reshape import numeric_columns, union_all
 from firstlook.operators.rows import filter_on_date, latest_snapshot
 from firstlook.operators.scalars import round_numeric
 from firstlook.sources import schemas
-from firstlook.sources.csv_validation import Delivery
 from firstlook.storage.output import Output
 
 
@@ -47,9 +46,9 @@ def listings_report(spark: SparkSession, input_folder: str, output_folder: str)
     loaded and the rejected records, a preview, summaries, and the data of the charts.
     """
     output = Output(spark, output_folder)
-    delivery = Delivery.from_folder(spark, input_folder, schemas.LISTING_FILES)
     with output.draft() as draft:
-        records = load(draft, "listings", delivery)
+        load(draft, "listings", input_folder, schemas.LISTING_FILES)
+        records = draft.read("listings")
         listings = records.drop(*RECORD_ORDER)
         dearest = groups.top_groups_by_mean(listings, "neighbourhood", "price")
         winner = dearest.selectExpr("min_by(neighbourhood, position)").scalar()
@@ -58,7 +57,9 @@ def listings_report(spark: SparkSession, input_folder: str, output_folder: str)
                 "numeric_summary": lambda: summary.describe_numeric(listings),
                 "report": lambda: _listing_headlines(listings, dearest),
                 "histograms": lambda: charts.histogram_all(listings),
-                "price_map": lambda: charts.scatter_grid(listings, "longitude", "latitude", "price"),
+                "price_map": lambda: charts.scatter_grid(
+                    listings, "longitude", "latitude", "price"
+                ),
                 "correlations": lambda: correlation_matrix(listings, schemas.LISTING_MEASURES),
                 "dearest_neighbourhood": lambda: records.where(F.col("neighbourhood") == winner),
                 "columns": lambda: profile.table_profile(listings),
@@ -75,10 +76,10 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
     records, a preview, summaries, and the data of the charts.
     """
     output = Output(spark, output_folder)
-    delivery = Delivery.from_folder(spark, input_folder, schemas.CRIME_FILES)
     by, month = ["file_name"], ["vano", "mes"]
     with output.draft() as draft:
-        records = load(draft, "records", delivery, extra=["size(header) AS header_size"])
+        load(draft, "records", input_folder, schemas.CRIME_FILES, with_header_size=True)
+        records = draft.read("records")
         counts = records.drop("record_no", "header_size")
         transit = records.select(*RECORD_ORDER, *month, schemas.TRANSIT_ROBBERIES)
         monthly = last_per_key(transit, [*by, *month], RECORD_ORDER)
@@ -108,14 +109,15 @@ def epidemic_report(
     of the charts. Without ``report_date`` the rankings are those of the export's latest date.
     """
     output = Output(spark, output_folder)
-    delivery = Delivery.from_folder(spark, input_folder, schemas.EPIDEMIC_DAYS)
     with output.draft() as draft:
-        records = load(draft, "panel", delivery, key=schemas.EPIDEMIC_KEY)
+        load(draft, "panel", input_folder, schemas.EPIDEMIC_DAYS, key=schemas.EPIDEMIC_KEY)
+        records = draft.read("panel")
         panel = records.drop(*RECORD_ORDER)
 
         def write_headlines() -> None:
             draft.replace("box_plots", epidemic.cleaning_effect(panel))
-            draft.replace("report", _epidemic_headlines(panel, draft.read("box_plots"), report_date))
+            box_plots = draft.read("box_plots")
+            draft.replace("report", _epidemic_headlines(panel, box_plots, report_date))
 
         details = {
             "numeric_summary": lambda: round_numeric(summary.describe_numeric(panel), 1),
@@ -146,7 +148,9 @@ def _listing_headlines(listings: DataFrame, dearest: DataFrame) -> DataFrame:
     sections = [
         _figures(listings, *overall),
         _figures(
-            rooms, _figure("room_count", "room_type", "n"), _figure("room_share", "room_type", "share")
+            rooms,
+            _figure("room_count", "room_type", "n"),
+            _figure("room_share", "room_type", "share"),
         ),
         _figures(boroughs, _figure("borough_price", "neighbourhood_group", "mean_price")),
         _figures(
@@ -191,4 +195,5 @@ def _figure(section: str, item: str, value: str, position: str = "NULL") -> str:
 
 
 def _figures(df: DataFrame, *figures: str) -> DataFrame:
-    return df.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline_outer(figures)")
+    packed = df.selectExpr(f"array({', '.join(figures)}) AS figures")
+    return packed.selectExpr("inline_outer(figures)")

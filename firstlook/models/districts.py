@@ -5,7 +5,7 @@ Many neighbourhoods are too small for a reliable mean price. Districts are few,
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from firstlook.analyses.listings import distinct_listings
 from firstlook.functions.sql import item_at, literal
@@ -53,8 +53,9 @@ def learn_districts(listings: DataFrame, k: int = 20) -> tuple[DataFrame, DataFr
 
 
 def _first_centres(points: DataFrame, k: int) -> list[Centre]:
+    cell = (f"floor({axis} / {literal(CELL_SIDE)}) AS {axis}_cell" for axis in AXES)
     pooled = aggregate(
-        points.selectExpr("*", *(f"floor({axis} / {literal(CELL_SIDE)}) AS {axis}_cell" for axis in AXES)),
+        points.selectExpr("*", *cell),
         [f"{axis}_cell" for axis in AXES],
         "count(*) AS n",
         *(f"avg({axis}) AS {axis}" for axis in AXES),
@@ -73,7 +74,7 @@ def _with_centre(members: DataFrame, centres: list[Centre]) -> DataFrame:
     )
 
 
-def _improve(centres: list[Centre], districts: list, k: int) -> list[Centre] | None:
+def _improve(centres: list[Centre], districts: list[Row], k: int) -> list[Centre] | None:
     """Better centres, or None if these will do.
 
     Pooling can leave fewer centres than asked for. The listings farthest from theirs then become

@@ -35,11 +35,12 @@ def backtest_homicides(months: DataFrame) -> DataFrame:
         "area_id", "month + 12 AS month", "actual AS baseline"
     )
     predicted = f"coalesce(level, {literal(overall['level'])}) + coalesce(season[mes], 0)"
+    forecast = f"greatest(expm1({predicted}), 0) AS forecast"
     return (
         rows.where(f"month > {cutoff}")
         .join(year_before, ["area_id", "month"], "left")
         .join(areas, "area_id", "left")
-        .selectExpr(*CRIME_KEY, "actual", "baseline", f"greatest(expm1({predicted}), 0) AS forecast")
+        .selectExpr(*CRIME_KEY, "actual", "baseline", forecast)
         .selectExpr(
             "*",
             "if(baseline IS NULL, NULL, abs(forecast - actual)) AS error",

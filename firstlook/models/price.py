@@ -1,9 +1,9 @@
 """The nightly price that a listing's place, room type and other attributes lead one to expect.
 
 Prices multiply, so the model adds effects on a logarithmic scale. A ridge regression learns those
-of room type, borough and the numeric attributes. Neighbourhoods grow in number with the data, so
-their effects are not coefficients but a table: each one's mean residual, shrunk towards zero where
-few listings back it.
+of room type, borough and each numeric attribute's order of magnitude. Neighbourhoods grow in number
+with the data, so their effects are not coefficients but a table: each one's mean residual, shrunk
+towards zero where few listings back it.
 """
 
 import math
@@ -21,12 +21,12 @@ from firstlook.operators.quantiles import exact_quantiles
 from firstlook.operators.reshape import aggregate
 from firstlook.operators.skew import attach
 from firstlook.sources.schemas import LISTING_MEASURES
-from firstlook.storage.scratch import checkpoint_and_measure
+from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
 
 CATEGORIES = ("room_type", "neighbourhood_group")
 NUMBERS = tuple(name for name in LISTING_MEASURES if name != "price")
 
-# The most frequent values of a category get a coefficient each; rarer ones share none.
+# The most frequent values of a category get a coefficient each; rarer ones get none.
 VALUES_PER_CATEGORY = 16
 
 RIDGE_PENALTY = 0.001
@@ -45,25 +45,20 @@ def predict_prices(listings: DataFrame, held_out: str = "id % 5 = 0") -> DataFra
     are absolute differences of logarithms; the baseline always says the median training price.
     """
     texts = (*CATEGORIES, "neighbourhood")
-    prepared = distinct_listings(listings, "price", *texts, *NUMBERS).selectExpr(
-        "id",
-        "price",
-        f"{held_out} AS held_out",
-        f"if(price > 0 AND NOT ({held_out}), ln(price), NULL) AS label",
-        *(f"lower(trim({name})) AS {name}" for name in texts),
-        *NUMBERS,
-    )
-    rows, seen = checkpoint_and_measure(
-        prepared,
-        n_training="count(label)",
-        **{name: f"approx_top_k({name}, {VALUES_PER_CATEGORY}).item" for name in CATEGORIES},
+    rows = checkpoint(
+        distinct_listings(listings, "price", *texts, *NUMBERS).selectExpr(
+            "id",
+            "price",
+            f"{held_out} AS held_out",
+            f"if(price > 0 AND NOT ({held_out}), ln(price), NULL) AS label",
+            *(f"lower(trim({name})) AS {name}" for name in texts),
+            *(f"if({name} >= 0, int(rint(log1p({name}))), NULL) AS {name}" for name in NUMBERS),
+        )
     )
-    if not seen["n_training"]:
-        return _scored(rows, log_price="0D", log_median=0.0)
     training = rows.where("label IS NOT NULL")
     general, [median] = run_together(
         rows.sparkSession,
-        lambda: _fit_general_effects(training, _features(seen)),
+        lambda: _fit_general_effects(training),
         lambda: exact_quantiles(training, ["price"], [0.5]).collect(),
     )
     local_effects = aggregate(
@@ -74,26 +69,33 @@ def predict_prices(listings: DataFrame, held_out: str = "id % 5 = 0") -> DataFra
     return _scored(
         attach(rows, local_effects, ["neighbourhood"], "left"),
         log_price=f"{general} + coalesce(local_effect, 0)",
-        log_median=math.log(median.value),
+        log_median=math.log(median.value or 1),
     )
 
 
-def _features(frequent: dict[str, list[str | None]]) -> list[str]:
+def _fit_general_effects(training: DataFrame) -> str:
+    """Fit the regression, and return its prediction as an expression that Spark can compile.
+
+    Listings with equal attributes are pooled into one weighted row, which gives the same
+    least-squares fit from a table that hardly grows with the data.
+    """
+    pooled, seen = checkpoint_and_measure(
+        aggregate(training, [*CATEGORIES, *NUMBERS], "avg(label) AS label", "count(*) AS weight"),
+        rows="count(*)",
+        **{name: f"approx_top_k({name}, {VALUES_PER_CATEGORY}).item" for name in CATEGORIES},
+    )
+    if not seen["rows"]:
+        return literal(0.0)
     features = [
         f"double({name} <=> {literal(value)})"
         for name in CATEGORIES
-        for value in sorted(frequent[name], key=str)
+        for value in sorted(seen[name], key=str)
     ]
     for name in NUMBERS:
-        features += [f"log1p(greatest({name}, 0))", f"double({name} IS NULL)"]
-    return features
-
-
-def _fit_general_effects(training: DataFrame, features: list[str]) -> str:
-    """Fit the regression, and return its prediction as an expression that Spark can compile."""
+        features += [f"double(coalesce({name}, 0))", f"double({name} IS NULL)"]
     vectors = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-    model = regression.fit(training.select("label", vectors))
+    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, weightCol="weight")
+    model = regression.fit(pooled.select("label", "weight", vectors))
     terms = (
         f"{literal(float(weight))} * {feature}"
         for weight, feature in zip(model.coefficients.toArray(), features)

@@ -55,6 +55,7 @@ def impute_recoveries(months: DataFrame, held_out: str = "(vano + mes) % 5 = 0")
         **{name: f"try_divide(sum({name}_out), sum({name}_in))" for name in PREDICTORS},
     )
     estimates = ", ".join(f"{name} * {_shrunk_rate(name, overall[name])}" for name in PREDICTORS)
+    training_mean = f"double({literal(overall['month'])})"
     return (
         attach(rows, areas, ["area_id"], "left")
         .selectExpr(*CRIME_KEY, "observed", "held_out", f"coalesce({estimates}) AS raw")
@@ -63,7 +64,7 @@ def impute_recoveries(months: DataFrame, held_out: str = "(vano + mes) % 5 = 0")
             "*",
             "coalesce(double(observed), estimate) AS filled",
             "if(held_out, abs(estimate - observed), NULL) AS error",
-            f"if(held_out, abs(double({literal(overall['month'])}) - observed), NULL) AS baseline_error",
+            f"if(held_out, abs({training_mean} - observed), NULL) AS baseline_error",
         )
     )
 

@@ -103,8 +103,12 @@ def heatmap_cells(df: DataFrame, columns: Sequence[str], digits: int = 2) -> Dat
 def bar_series(
     df: DataFrame, label: str, value: str, order_by: Sequence[SortKey], limit: int | None = None
 ) -> DataFrame:
-    """Ordered bars from a row per bar: ``position`` from 0, ``label`` and ``value``."""
-    bars = number_rows(df, order_by) if limit is None else head_rows(df, order_by, limit)
+    """Ordered bars from a row per bar: ``position`` from 0, ``label`` and ``value``.
+
+    Ties go by label. ``limit`` keeps only the first bars.
+    """
+    order = [*order_by, label]
+    bars = number_rows(df, order) if limit is None else head_rows(df, order, limit)
     return bars.selectExpr(
         "position", f"string({quote(label)}) AS label", f"double({quote(value)}) AS value"
     )

@@ -1,4 +1,8 @@
-"""Pearson correlation of many columns, each pair on the rows where both have a value."""
+"""Pearson correlation of many columns, each pair on the rows where both have a value.
+
+Built-in aggregates would need thousands of buffers for a wide table. Instead each task reduces its
+rows to a few matrices by matrix products, and Spark merges one small row per task and pair.
+"""
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -14,9 +18,6 @@ from firstlook.functions.missing import value_of
 from firstlook.functions.sql import item_at, over, quote_all
 from firstlook.operators.reshape import aggregate, drop_missing
 
-# From this many columns on, matrix products inside the tasks beat an aggregate per pair.
-WIDE_TABLE_COLUMNS = 10
-
 # A sum of squares that centring shrinks below this share has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
 
@@ -31,23 +32,12 @@ def pairwise_correlation(
     """
     firsts, seconds = zip(*combinations_with_replacement(range(len(columns)), 2))
     x_pos, y_pos = item_at(firsts, "_pair"), item_at(seconds, "_pair")
-    values = [f"double({value_of(df, column)})" for column in columns]
-    every_pair = df.sparkSession.range(0, len(firsts), 1, 1).selectExpr("int(id) AS _pair")
-    if len(columns) >= WIDE_TABLE_COLUMNS and not by:
-        numbers = df.selectExpr(*(f"{value} AS _{i}" for i, value in enumerate(values)))
-        moments = numbers.mapInArrow(_task_moments, _MOMENTS_SCHEMA)
-        found = _merge_tasks(moments.unionByName(every_pair, allowMissingColumns=True))
+    if by:
+        found = _correlate_groups(df, columns, by, x_pos, y_pos, len(firsts))
     else:
-        pairs = (
-            drop_missing(df, by)
-            .selectExpr(*quote_all(by), f"array({', '.join(values)}) AS _values")
-            .selectExpr("*", f"explode(sequence(0, {len(firsts) - 1})) AS _pair")
-            .selectExpr(*quote_all(by), "_pair", f"_values[{x_pos}] AS _x", f"_values[{y_pos}] AS _y")
-        )
-        if not by:
-            pairs = pairs.unionByName(every_pair, allowMissingColumns=True)
-        x, y = "if(_y IS NULL, NULL, _x)", "if(_x IS NULL, NULL, _y)"
-        found = aggregate(pairs, [*by, "_pair"], f"count({x}) AS n", f"{pearson(x, y)} AS r")
+        moments = df.selectExpr(*quote_all(columns)).mapInArrow(_task_moments, _MOMENTS_SCHEMA)
+        every_pair = df.sparkSession.range(0, len(firsts), 1, 1).selectExpr("int(id) AS _pair")
+        found = _merge_tasks(moments.unionByName(every_pair, allowMissingColumns=True))
     return found.selectExpr(
         *quote_all(by),
         f"{x_pos} AS x_pos",
@@ -70,6 +60,21 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     )
 
 
+def _correlate_groups(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], x_pos: str, y_pos: str, n_pairs: int
+) -> DataFrame:
+    """Correlate within groups, by ordinary aggregates over a row per row and pair of columns."""
+    values = ", ".join(f"double({value_of(df, column)})" for column in columns)
+    x, y = f"_values[{x_pos}]", f"_values[{y_pos}]"
+    pairs = (
+        drop_missing(df, by)
+        .selectExpr(*quote_all(by), f"array({values}) AS _values")
+        .selectExpr("*", f"explode(sequence(0, {n_pairs - 1})) AS _pair")
+        .selectExpr("*", f"if({y} IS NULL, NULL, {x}) AS _x", f"if({x} IS NULL, NULL, {y}) AS _y")
+    )
+    return aggregate(pairs, [*by, "_pair"], "count(_x) AS n", f"{pearson('_x', '_y')} AS r")
+
+
 class _Moments(NamedTuple):
     """Square matrices. Entry ``[i, j]`` describes column ``i`` on the rows it shares with ``j``."""
 
@@ -86,10 +91,7 @@ _MOMENTS_SCHEMA = (
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's rows to one row of centred moments per pair."""
-    blocks = (
-        _block_moments(np.array([column.to_numpy(zero_copy_only=False) for column in batch]))
-        for batch in batches
-    )
+    blocks = map(_block_moments, batches)
     if (first := next(blocks, None)) is None:
         return
     total = reduce(_merge_blocks, blocks, first)
@@ -107,8 +109,9 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     ).filter(total.n[x, y] > 0)
 
 
-def _block_moments(values: np.ndarray) -> _Moments:
-    """The moments of a block that has a line per column and NaN for gaps."""
+def _block_moments(block: pa.RecordBatch) -> _Moments:
+    """The moments of a block of rows. Products with the mask of present values pair the rows."""
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in block], np.float64)
     present = ~np.isnan(values)
     weights = present.astype(np.float64)
     shifted = np.where(present, values, 0.0)

@@ -11,6 +11,7 @@ from firstlook.functions.sql import (
     Descending,
     SortKey,
     item_at,
+    literal,
     literal_map,
     over,
     quote,
@@ -123,7 +124,8 @@ def lookup_by_label(df: DataFrame, order_by: Sequence[SortKey], labels: Sequence
 def rank_columns(df: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
     """Rank the rows by several columns at once, highest first; equal values share a rank.
 
-    ``key`` identifies a row, and ``ranks`` maps each column to the name of its rank.
+    ``key`` identifies a row, and ``ranks`` maps each column to the name of its rank. A missing
+    value has no rank.
     """
     packed = df.selectExpr("struct(*) AS _row", *quote_all([key, *ranks]))
     numbered = number_rows(
@@ -134,17 +136,16 @@ def rank_columns(df: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
         section="_figure",
     )
     ties = aggregate(numbered, ["_figure", "value"], "min(_place) AS _rank")
-    names = list(ranks.values())
     regrouped = aggregate(
         attach(numbered, ties, ["_figure", "value"], "left"),
         [key],
         "any_value(_row) AS _row",
-        "map_from_entries(collect_list(struct(_figure, _rank))) AS _ranks",
-    )
-    return regrouped.selectExpr(
-        "_row.*",
-        *(f"_ranks[{item_at(ranks, str(i))}] AS {quote(name)}" for i, name in enumerate(names)),
+        *(
+            f"max(if(_figure = {literal(column)}, _rank, NULL)) AS {quote(name)}"
+            for column, name in ranks.items()
+        ),
     )
+    return regrouped.selectExpr("_row.*", *quote_all(ranks.values()))
 
 
 def sequence_rows(
@@ -220,8 +221,8 @@ def _number_as_stored(
         partition_sizes[run.partition] += run.size
         section_sizes[run.section] += run.size
     sizes = [partition_sizes[number] for number in range(max(partition_sizes, default=0))]
-    place = f"{item_at(accumulate(sizes, initial=first), 'spark_partition_id()')}"
-    place += f" + {_PLACE_IN_PARTITION}"
+    partition_start = item_at(accumulate(sizes, initial=first), "spark_partition_id()")
+    place = f"{partition_start} + {_PLACE_IN_PARTITION}"
     if section and runs:
         section_starts = dict(zip(section_sizes, accumulate(section_sizes.values(), initial=0)))
         place += f" - {literal_map(section_starts)}[{quote(section)}]"

@@ -65,13 +65,18 @@ def box_stats(
 
 
 def box_outliers(
-    df: DataFrame, column: str, by: Sequence[str] = (), k: float = FENCE_FACTOR
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    k: float = FENCE_FACTOR,
+    peers: DataFrame | None = None,
 ) -> DataFrame:
     """The rows whose value lies strictly outside the fences of their group.
 
-    Adds ``n_peers`` (the group's values), both fences, and ``side``, 'low' or 'high'.
+    Adds ``n_peers`` (the group's values), both fences, and ``side``, 'low' or 'high'. The fences
+    come from ``peers`` if it is given, and otherwise from the rows themselves.
     """
-    fences = iqr_fences(df, [column], by, k).selectExpr(
+    fences = iqr_fences(df if peers is None else peers, [column], by, k).selectExpr(
         *quote_all(by), "n AS n_peers", "lower_fence", "upper_fence"
     )
     rows = drop_missing(df, [column])

@@ -14,8 +14,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstlook.functions.arithmetic import clamp
-from firstlook.functions.sql import RUNNING, item_at, literal, literal_list, over, quote, quote_all
+from firstlook.functions.sql import (
+    RUNNING,
+    WHOLE_GROUP,
+    item_at,
+    literal,
+    literal_list,
+    over,
+    quote,
+    quote_all,
+)
 from firstlook.operators.reshape import aggregate, drop_missing, stack_numbers, union_all
 from firstlook.operators.skew import attach_to_stack
 from firstlook.storage.scratch import checkpoint_and_measure
@@ -26,11 +34,9 @@ QUARTILES = (0.25, 0.5, 0.75)
 # and gives every whole number up to 4,096 a cell of its own.
 COARSE_BITS = 12
 
-# An open cell is split into this many cells of equal width...
-FINE_CELLS = 16_384
-
-# ...or into its distinct values, if it holds no more rows than this.
-SMALL_CELL_ROWS = 200_000
+# An open cell is split into this many cells of equal width, or, if it holds no more rows than
+# that, into its distinct values.
+FINE_CELLS = 8192
 
 
 def exact_quantiles(
@@ -71,23 +77,23 @@ def distributions(
         raise ValueError(f"probabilities must lie from 0 to 1, got {list(probs)}")
     search = _Search(drop_missing(df, by), columns, [float(prob) for prob in probs], by, weight)
     finished = []
-    cells = search.coarse_cells()
+    groups = search.first_pass()
     while True:
         groups, found = checkpoint_and_measure(
-            search.wanted_cells(cells), open_columns="collect_set(if(_open, column_no, NULL))"
+            groups, open_columns="collect_set(if(_open, column_no, NULL))"
         )
-        finished.append(groups.where("NOT _open"))
         if not found["open_columns"]:
-            return search.interpolate(union_all(finished))
-        cells = search.finer_cells(groups.where("_open"), found["open_columns"])
+            return search.interpolate(union_all([*finished, groups]))
+        finished.append(groups.where("NOT _open"))
+        groups = search.next_pass(groups.where("_open"), found["open_columns"])
 
 
 class _Search:
     """The steps of one search.
 
-    A cell is a row with the group's keys, the extremes ``_lo`` and ``_hi`` of its values, their
-    number ``_size``, and ``_base``: how many of the group's values lie below the cell it was split
-    from. At least one cell of each group carries the group's ``_totals``.
+    A cell has the extremes ``_lo`` and ``_hi`` of its values, their number ``_size``, and
+    ``_below``, the number of the group's values in lower cells. Between passes a group is one row,
+    with its ``_totals``, the ``_cells`` that hold a wanted rank, and whether any is ``_open``.
     """
 
     def __init__(
@@ -107,16 +113,14 @@ class _Search:
         self._weight = quote(weight) if weight else "1L"
         self._variance = "double(NULL)" if weight else "var_pop(_value)"
 
-    def coarse_cells(self) -> DataFrame:
+    def first_pass(self) -> DataFrame:
         """Count all values in the first grid, and total each group from its cells."""
         values = stack_numbers(self._df, self._columns, self._carried).selectExpr(
             *quote_all(self._keys), "_value", f"{self._weight} AS _weight", _coarse_cell("_value")
         )
         if not self._by:
-            every_column = self._df.sparkSession.range(0, len(self._columns), 1, 1).selectExpr(
-                "int(id) AS column_no", "0L AS _weight"
-            )
-            values = values.unionByName(every_column, allowMissingColumns=True)
+            every_column = self._df.sparkSession.range(0, len(self._columns), 1, 1)
+            values = values.union(every_column.selectExpr("int(id)", "NULL", "0L", "NULL"))
         cells = aggregate(
             values,
             [*self._keys, "_cell"],
@@ -127,99 +131,95 @@ class _Search:
             "sum(_value * _weight) AS _sum",
             f"{self._variance} AS _variance",
         )
-        whole = over(self._keys)
-        centred = cells.selectExpr(
+        whole = over(self._keys, ["_lo"], WHOLE_GROUP)
+        placed = cells.selectExpr(
             "*",
-            f"sum(_rows) {whole} AS _n_rows",
+            f"sum(_size) {over(self._keys, ['_lo'], RUNNING)} - _size AS _below",
             f"sum(_size) {whole} AS _n",
-            f"try_divide(sum(_sum) {whole}, sum(_size) {whole}) AS _mean",
+            f"sum(_sum) {whole} AS _total",
         )
-        squares = f"sum(_size * (_variance + pow(try_divide(_sum, _size) - _mean, 2))) {whole}"
-        std = f"if(_n > 1, sqrt({squares} / (_n - 1)), NULL)"
-        return centred.selectExpr(
-            *quote_all(self._keys),
-            "_lo",
-            "_hi",
-            "_size",
-            "0L AS _base",
-            f"struct(_n_rows AS n_rows, _n AS n, _mean AS mean, {std} AS std) AS _totals",
+        squares = "sum(_size * (_variance + pow(try_divide(_sum, _size) - _total / _n, 2)))"
+        return self._wanted_cells(
+            placed,
+            f"""struct(sum(_rows) AS n_rows, max(_n) AS n, max(_total) / max(_n) AS mean,
+                       sqrt(try_divide({squares}, max(_n) - 1)) AS std)""",
         )
 
-    def wanted_cells(self, cells: DataFrame) -> DataFrame:
-        """Reduce each group to one row that lists the cells which hold a wanted rank."""
-        running = over([*self._keys, "_base"], ["_lo"], RUNNING)
-        placed = cells.selectExpr(
-            "*",
-            f"max(_totals.n) {over(self._keys)} AS _n",
-            f"_base + sum(_size) {running} - _size AS _below",
-        )
-        is_wanted = self._wants_rank("_below", "_below + _size - 1")
-        is_open = f"_lo < _hi AND {self._wants_rank('_below + 1', '_below + _size - 2')}"
-        cell = f"struct(_lo, _hi, _size, _below, {is_open} AS _split)"
-        return aggregate(
-            placed.where(f"_below = 0 OR {is_wanted} OR _size = 0"),
-            self._keys,
-            "any_value(_totals, TRUE) AS _totals",
-            f"collect_list(if({is_wanted}, {cell}, NULL)) AS _cells",
-            f"coalesce(bool_or({is_open}), FALSE) AS _open",
-        )
-
-    def finer_cells(self, groups: DataFrame, open_columns: Sequence[int]) -> DataFrame:
-        """Read the values again and replace every open cell by the finer cells inside it."""
+    def next_pass(self, groups: DataFrame, open_columns: Sequence[int]) -> DataFrame:
+        """Read the values again, and replace every open cell by the finer cells inside it."""
         keys = quote_all(self._keys)
-        known = groups.selectExpr(*keys, "_totals", "inline(_cells)")
-        to_split = known.where("_split").selectExpr(
-            *keys, _coarse_cell("_lo"), "_lo", "_hi", "_size", "_below"
-        )
+        known = groups.selectExpr(*keys, "_totals", "_totals.n AS _n", "inline_outer(_cells)")
+        to_split = known.where("_split").selectExpr("* EXCEPT (_totals)", _coarse_cell("_lo"))
         values = stack_numbers(self._df, self._columns, self._carried, only=open_columns)
         inside = attach_to_stack(
             values.selectExpr("*", _coarse_cell("_value")), to_split, self._by, also=["_cell"]
         ).where("_value >= _lo AND _value <= _hi")
-        fine_cell = f"floor((_value - _lo) / (_hi - _lo) * {FINE_CELLS})"
+        even_split = f"floor((_value - _lo) / (_hi - _lo) * {FINE_CELLS})"
         finer = aggregate(
-            inside.selectExpr(
-                *keys,
-                "_value",
-                f"{self._weight} AS _weight",
-                "_below AS _base",
-                f"if(_size <= {SMALL_CELL_ROWS}, _value, {fine_cell}) AS _cell",
-            ),
-            [*self._keys, "_base", "_cell"],
+            inside.selectExpr("*", f"if(_size <= {FINE_CELLS}, _value, {even_split}) AS _fine"),
+            [*self._keys, "_below", "_fine"],
+            "max(_n) AS _n",
             "min(_value) AS _lo",
             "max(_value) AS _hi",
-            "sum(_weight) AS _size",
+            f"sum({self._weight}) AS _size",
         )
-        emptied = known.selectExpr(
-            *keys, "_lo", "_hi", "if(_split, 0, _size) AS _size", "_below AS _base", "_totals"
+        # An open cell stays, empty, to carry the totals. Its parts start counting where it did.
+        cells = known.selectExpr("* EXCEPT (_size, _split)", "if(_split, 0, _size) AS _size")
+        running = over([*self._keys, "_below"], ["_lo"], RUNNING)
+        placed = (
+            cells.unionByName(finer, allowMissingColumns=True)
+            .repartition(*keys)
+            .selectExpr("* EXCEPT (_below)", f"_below + sum(_size) {running} - _size AS _below")
         )
-        return emptied.unionByName(finer.drop("_cell"), allowMissingColumns=True).repartition(*keys)
+        needed = placed.where(f"_totals IS NOT NULL OR {self._wants_rank(0)}")
+        return self._wanted_cells(needed, "any_value(_totals, TRUE)")
 
     def interpolate(self, groups: DataFrame) -> DataFrame:
         """Read the quantiles off each group's settled cells."""
         lower, upper = _value_at("floor(place)"), _value_at("ceil(place)")
-        between = f"least({upper}, {lower} + ({upper} - {lower}) * (place - floor(place)))"
         places = f"transform(array({literal_list(self._probs)}), prob -> (_totals.n - 1) * prob)"
+        spans = f"transform({places}, place -> struct({lower} AS a, {upper} AS b, place % 1 AS t))"
         return groups.selectExpr(
             *quote_all(self._keys),
             f"{item_at(self._columns, 'column_no')} AS column_name",
             "_totals.*",
-            f"transform({places}, place -> {between}) AS quantiles",
+            f"transform({spans}, s -> least(s.b, s.a + (s.b - s.a) * s.t)) AS quantiles",
+        )
+
+    def _wanted_cells(self, placed: DataFrame, totals: str) -> DataFrame:
+        marked = placed.selectExpr(
+            "*",
+            f"{self._wants_rank(0)} AS _wanted",
+            f"coalesce(_lo < _hi AND {self._wants_rank(1)}, FALSE) AS _split",
+        )
+        return aggregate(
+            marked,
+            self._keys,
+            f"{totals} AS _totals",
+            "collect_list(if(_wanted, struct(_lo, _hi, _size, _below, _split), NULL)) AS _cells",
+            "bool_or(_split) AS _open",
         )
 
-    def _wants_rank(self, first: str, last: str) -> str:
-        """Whether a quantile needs one of the ranks from ``first`` to ``last``."""
-        places = (f"(_n - 1) * {literal(prob)}" for prob in self._probs)
-        near = " OR ".join(f"({place} > {first} - 1 AND {place} < {last} + 1)" for place in places)
-        return f"({first} <= {last} AND ({near}))"
+    def _wants_rank(self, margin: int) -> str:
+        """Whether a quantile needs one of a cell's ranks, leaving ``margin`` out at both ends."""
+        offsets = (f"(_n - 1) * {literal(prob)} - _below" for prob in self._probs)
+        near = (f"({offset} > {margin - 1} AND {offset} < _size - {margin})" for offset in offsets)
+        return f"(_size > {2 * margin} AND ({' OR '.join(near)}))"
 
 
 def _coarse_cell(value: str) -> str:
-    """Round to ``COARSE_BITS`` binary digits by Veltkamp splitting, which keeps the order."""
-    finite = clamp(value, -1e280, 1e280)
-    scaled = f"({finite} * {literal(2.0 ** (53 - COARSE_BITS) + 1)})"
-    return f"{scaled} - ({scaled} - {finite}) AS _cell"
+    """A label that orders like ``value`` rounded to ``COARSE_BITS`` digits (Veltkamp splitting).
+
+    The value is scaled down first so that nothing overflows. The last factor refills the low bits,
+    which are the ones that Spark's aggregation hashes.
+    """
+    shift = 2.0 ** (53 - COARSE_BITS)
+    small = f"({value} * {literal(0.5 / shift)})"
+    spread = f"({small} * {literal(shift + 1)})"
+    return f"nanvl(({spread} - ({spread} - {small})) * pi(), {value}) AS _cell"
 
 
 def _value_at(rank: str) -> str:
-    holding = f"filter(_cells, cell -> {rank} >= cell._below AND {rank} < cell._below + cell._size)"
-    return f"get(transform({holding}, cell -> if({rank} = cell._below, cell._lo, cell._hi)), 0)"
+    """The value at a rank: one of the two ends of the last cell that starts at or below it."""
+    cell = f"array_max(filter(_cells, cell -> cell._below <= {rank}))"
+    return f"transform(array({cell}), cell -> if({rank} = cell._below, cell._lo, cell._hi))[0]"

@@ -10,8 +10,6 @@ from pyspark.sql.types import NumericType
 from firstlook.functions.missing import all_present, value_of
 from firstlook.functions.sql import literal, quote, quote_all
 
-# The JVM refuses to compile very long methods, so a wide table is stacked in slices. Each slice
-# reads only its own columns.
 _COLUMNS_PER_SLICE = 20
 
 
@@ -24,6 +22,15 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     ]
 
 
+def column_slices(columns: Sequence) -> list[Sequence]:
+    """Columns in portions for separate scans, each of which reads only its own.
+
+    The code that Spark generates for many columns at once is too long for the JVM to compile.
+    """
+    starts = range(0, len(columns), _COLUMNS_PER_SLICE)
+    return [columns[start : start + _COLUMNS_PER_SLICE] for start in starts]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)
@@ -89,8 +96,7 @@ def stack_numbers(
         raise ValueError("there is no column to summarise")
     numbers = sorted(range(len(columns)) if only is None else only)
     slices = []
-    for start in range(0, len(numbers), _COLUMNS_PER_SLICE):
-        chosen = numbers[start : start + _COLUMNS_PER_SLICE]
+    for chosen in column_slices(numbers):
         values = ", ".join(f"double({value_of(df, columns[number])})" for number in chosen)
         slices.append(
             df.selectExpr(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StringType
 
 from firstlook.functions.dates import date_or_error, elapsed_days
-from firstlook.functions.missing import MISSING_WORDS, is_missing_word
-from firstlook.functions.sql import literal, quote
+from firstlook.functions.missing import MISSING_WORDS
+from firstlook.functions.sql import is_among, literal, quote
 from firstlook.operators.reshape import nan_to_null, numeric_columns
 
 
@@ -24,7 +24,7 @@ def normalize_missing(df: DataFrame, words: Sequence[str] = MISSING_WORDS) -> Da
     texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
     return derive_measures(
         df,
-        {text: f"if({is_missing_word(quote(text), words)}, NULL, {quote(text)})" for text in texts},
+        {text: f"if({is_among(quote(text), words)}, NULL, {quote(text)})" for text in texts},
     )
 
 

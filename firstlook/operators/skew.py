@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from firstlook.functions.sql import literal_list, quote_all
+from firstlook.functions.sql import is_among, quote, quote_all
 from firstlook.storage.scratch import checkpoint_and_measure
 
-# A table is broadcast up to this size, measured as JSON text, which overstates it.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# A table is broadcast if its rows are measured to take no more than this.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key with more rows than this is shared among tasks.
 HOT_KEY_ROWS = 500_000
@@ -26,7 +27,7 @@ def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> str | None:
     fingerprint = f"xxhash64({', '.join(quote_all(keys))})"
     frequent = f"approx_top_k({fingerprint}, {_HOT_KEYS_TRACKED}, {_HOT_KEYS_TRACKED})"
     [[hot]] = df.selectExpr(f"filter({frequent}, key -> key.count > {HOT_KEY_ROWS}).item").collect()
-    return f"{fingerprint} IN ({literal_list(hot)})" if hot else None
+    return is_among(fingerprint, hot) if hot else None
 
 
 def attach(
@@ -38,10 +39,8 @@ def attach(
     stay where they are. Otherwise both sides are shuffled, with each hot group's rows spread over
     all tasks and its figures copied to each of them.
     """
-    per_group, measured = checkpoint_and_measure(
-        per_group, size=f"sum(octet_length(to_json(struct({', '.join(quote_all(per_group.columns))}))))"
-    )
-    if (measured["size"] or 0) <= BROADCAST_BYTES:
+    per_group, measured = checkpoint_and_measure(per_group, size=_size_in_bytes(per_group))
+    if measured["size"] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(per_group), list(keys), how)
     is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
@@ -63,3 +62,14 @@ def attach_to_stack(
     """
     keys = [*by, "column_no", *also]
     return attach(stacked, per_column, keys) if by else stacked.join(F.broadcast(per_column), keys)
+
+
+def _size_in_bytes(df: DataFrame) -> str:
+    """An aggregate that sizes rows as Spark lays them out: a word per field, and longer values."""
+    lengths = [
+        f"coalesce(octet_length(string({quote(field.name)})), 0)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    words = 8 * (len(df.columns) + 1)
+    return f"coalesce(sum({' + '.join([f'{words}L', *lengths])}), 0)"

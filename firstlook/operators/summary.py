@@ -56,7 +56,8 @@ def filtered_count(df: DataFrame, predicate: Column | str) -> DataFrame:
 
 def filtered_sum(df: DataFrame, column: str, predicate: Column | str) -> DataFrame:
     """One row with the ``total`` of a column where ``predicate`` holds. An empty sum is 0."""
-    return nan_to_null(df).where(predicate).selectExpr(f"coalesce(sum({quote(column)}), 0) AS total")
+    total = f"coalesce(sum({quote(column)}), 0) AS total"
+    return nan_to_null(df).where(predicate).selectExpr(total)
 
 
 def ratio_of_means(

@@ -7,7 +7,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (area_id, vano, mes))))
     WINDOW series AS (PARTITION BY area_id, column_name)
 ), gaps AS (
-    SELECT *, month_no - row_number() OVER (PARTITION BY area_id, column_name ORDER BY month) AS run,
+    SELECT *,
+           month_no - row_number() OVER (PARTITION BY area_id, column_name ORDER BY month) AS run,
            CASE WHEN first_value_month IS NULL THEN 'never'
                 WHEN month < first_value_month THEN 'leading'
                 WHEN month > last_value_month THEN 'trailing'

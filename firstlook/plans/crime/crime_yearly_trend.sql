@@ -1,10 +1,11 @@
--- Vehicle means are held in thousandths. A quotient that is exactly a half is exact as a double too.
+-- Means are held in thousandths. A quotient that is exactly a half is exact as a double too.
 WITH years AS (
     SELECT area_id, vano, count(*) AS n_months, coalesce(sum(hom_doloso), 0)::BIGINT AS homicides,
            avg(hom_doloso) AS monthly_mean,
            round_even(1000 * sum(roubo_veiculo) / count(roubo_veiculo), 0) AS robbed,
            round_even(1000 * sum(furto_veiculos) / count(furto_veiculos), 0) AS stolen,
-           round_even(1000 * sum(recuperacao_veiculos) / count(recuperacao_veiculos), 0) AS recovered
+           round_even(1000 * sum(recuperacao_veiculos) / count(recuperacao_veiculos), 0)
+               AS recovered
     FROM crime_months
     GROUP BY area_id, vano
 )

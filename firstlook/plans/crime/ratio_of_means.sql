@@ -2,7 +2,8 @@
 WITH means AS (
     SELECT round_even(1000 * sum(roubo_veiculo) / count(roubo_veiculo), 0) AS robbed,
            round_even(1000 * sum(furto_veiculos) / count(furto_veiculos), 0) AS stolen,
-           round_even(1000 * sum(recuperacao_veiculos) / count(recuperacao_veiculos), 0) AS recovered
+           round_even(1000 * sum(recuperacao_veiculos) / count(recuperacao_veiculos), 0)
+               AS recovered
     FROM crime_months
 )
 SELECT robbed / 1000 AS mean_robbed, stolen / 1000 AS mean_stolen,

@@ -23,7 +23,8 @@ WITH panel AS (
     QUALIFY date = max(date) OVER (PARTITION BY release_day)
 )
 SELECT release_day,
-       row_number() OVER (PARTITION BY release_day ORDER BY total_deaths DESC, location) AS position,
+       row_number() OVER (PARTITION BY release_day ORDER BY total_deaths DESC, location)
+           AS position,
        date, location, total_deaths
 FROM latest
 WHERE location <> 'World' AND total_deaths IS NOT NULL

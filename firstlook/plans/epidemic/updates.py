@@ -54,7 +54,8 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _panel_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "epidemic_days"), read_table(spark, data_dir, "epidemic_updates")
+    panel = read_table(spark, data_dir, "epidemic_days")
+    return panel, read_table(spark, data_dir, "epidemic_updates")
 
 
 def _follow(spark: SparkSession, data_dir: str, *views: View) -> Output:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.functions.sql import quote
 from firstlook.jobs import loading
 from firstlook.operators.reshape import union_labelled
-from firstlook.sources.archive import read_archive, unpacked_folder
-from firstlook.sources.csv_records import split_files
+from firstlook.sources.archive import unpacked_folder
+from firstlook.sources.csv_chunks import archive_chunks
 from firstlook.sources.csv_types import infer_file_types, scan_csv
-from firstlook.sources.csv_validation import Delivery
 from firstlook.sources.schemas import CRIME_FILES, EPIDEMIC_DAYS, LISTING_FILES
+from firstlook.sources.tables import read_table
 from firstlook.storage.scratch import scratch_folder
 from firstlook.streaming.ingest import ingest_listings
 from firstlook.streaming.replay import replay_archive
@@ -52,7 +52,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each column's type in every raw file, to show where stray text changes a schema."""
     inferred = {
-        name: infer_file_types(split_files(read_archive(spark, data_dir, name)))
+        name: infer_file_types(archive_chunks(read_table(spark, data_dir, name)))
         for name in [*DECLARED_ARCHIVES, "share_price_files"]
     }
     return union_labelled(inferred, "table_name")
@@ -61,10 +61,10 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw record that cannot be loaded, with the reason."""
     deliveries = {
-        name: Delivery.from_archive(read_archive(spark, data_dir, name), layout)
+        name: (archive_chunks(read_table(spark, data_dir, name)), layout)
         for name, layout in DECLARED_ARCHIVES.items()
     }
-    output = loading.report_rejects(spark, deliveries, scratch_folder(spark, "rejects"))
+    output = loading.report_rejects(deliveries, scratch_folder(spark, "rejects"))
     return output.read("rejected").drop("fields")
 
 

@@ -1,8 +1,9 @@
 WITH counts AS (
     SELECT count(*) AS n_rows, count(*) - count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(isnan(latitude), NULL, latitude) AS latitude,
-                            if(isnan(longitude), NULL, longitude) AS longitude,
-                            if(isnan(reviews_per_month), NULL, reviews_per_month) AS reviews_per_month)
+    FROM (SELECT * REPLACE (
+              if(isnan(latitude), NULL, latitude) AS latitude,
+              if(isnan(longitude), NULL, longitude) AS longitude,
+              if(isnan(reviews_per_month), NULL, reviews_per_month) AS reviews_per_month)
           FROM listings)
 )
 SELECT row_number() OVER (ORDER BY n_missing DESC, ordinal_position) AS missing_rank,

@@ -9,7 +9,7 @@ from firstlook.operators import groups, sketches
 from firstlook.operators.trimming import trim_repeatedly
 from firstlook.sources.tables import read_table
 from firstlook.storage.scratch import scratch_folder
-from firstlook.streaming.counters import listing_prices
+from firstlook.streaming.counters import PRICE_COLUMNS, listing_prices
 from firstlook.streaming.replay import replay_table
 
 
@@ -85,7 +85,7 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts and mean prices per neighbourhood and room type current as listings arrive."""
-    inbox = replay_table(spark, data_dir, "listings")
+    inbox = replay_table(spark, data_dir, "listings", PRICE_COLUMNS)
     prices = listing_prices(spark, inbox, scratch_folder(spark, "live-prices")).read("prices")
     return prices.select(
         "neighbourhood", "room_type", "n_listings", "n_priced", "mean_price", "max_price"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.analyses.listings import distinct_listings
-from firstlook.concurrency import map_together
+from firstlook.concurrency import run_together
 from firstlook.functions.sql import literal
 from firstlook.operators import ordering, rows, scalars, summary
 from firstlook.operators.reshape import union_labelled
@@ -41,8 +41,10 @@ def filtered_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort all listings by price in both directions, with unpriced ones last in both."""
     prices = read_table(spark, data_dir, "listings").select("id", "price")
-    rising, falling = map_together(
-        spark, lambda ascending: ordering.sort_rows(prices, "price", ["id"], ascending), [True, False]
+    rising, falling = run_together(
+        spark,
+        lambda: ordering.sort_rows(prices, "price", ["id"]),
+        lambda: ordering.sort_rows(prices, "price", ["id"], ascending=False),
     )
     return union_labelled({"asc": rising, "desc": falling}, "direction").select(
         "direction", "position", "id", "price"

@@ -20,11 +20,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the nightly price and the minimum stay."""
-    return summary.column_means(read_table(spark, data_dir, "listings"), ["price", "minimum_nights"])
+    listings = read_table(spark, data_dir, "listings")
+    return summary.column_means(listings, ["price", "minimum_nights"])
 
 
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute exact quantiles, tails included, of columns with few and with many distinct values."""
+    """Compute exact quantiles, tails included, of columns with few or many distinct values."""
     return quantiles.exact_quantiles(
         read_table(spark, data_dir, "listings"),
         ["price", "reviews_per_month", "latitude", "longitude", "id"],

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.analyses import epidemic
-from firstlook.concurrency import run_together
+from firstlook.concurrency import map_together
 from firstlook.functions.sql import Descending
 from firstlook.operators import charts
 from firstlook.operators.groups import group_mean
@@ -29,12 +29,10 @@ def bar_series(spark: SparkSession, data_dir: str, day: date = EXPORT_DATE) -> D
     boroughs = group_mean(listings, ["neighbourhood_group"], ["price"])
     panel = epidemic.without_world(read_table(spark, data_dir, "epidemic_days"))
     deaths = filter_on_date(panel, "date", day).where("total_deaths IS NOT NULL")
-    bars = run_together(
-        spark,
-        lambda: charts.bar_series(rooms, "room_type", "n_rows", [Descending("n_rows"), "room_type"]),
-        lambda: charts.bar_series(boroughs, "neighbourhood_group", "mean_price", ["neighbourhood_group"]),
-        lambda: charts.bar_series(
-            deaths, "location", "total_deaths", [Descending("total_deaths"), "location"], limit=5
-        ),
-    )
-    return union_labelled(dict(zip(["room_count", "borough_price", "top_deaths"], bars)), "chart")
+    bars = {
+        "room_count": (rooms, "room_type", "n_rows", [Descending("n_rows")]),
+        "borough_price": (boroughs, "neighbourhood_group", "mean_price", []),
+        "top_deaths": (deaths, "location", "total_deaths", [Descending("total_deaths")], 5),
+    }
+    ordered = map_together(spark, lambda chart: charts.bar_series(*chart), bars.values())
+    return union_labelled(dict(zip(bars, ordered)), "chart")

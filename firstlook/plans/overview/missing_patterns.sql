@@ -17,6 +17,7 @@ WITH rentals AS (
     SELECT table_name, list_where(header, is_missing) AS missing, n_rows
     FROM (SELECT *, count(*) AS n_rows FROM flags GROUP BY ALL) JOIN headers USING (table_name)
 )
-SELECT table_name, coalesce(array_to_string(missing, ','), '') AS pattern, len(missing) AS n_columns,
-       n_rows, n_rows / sum(n_rows) OVER (PARTITION BY table_name) AS share
+SELECT table_name, coalesce(array_to_string(missing, ','), '') AS pattern,
+       len(missing) AS n_columns, n_rows,
+       n_rows / sum(n_rows) OVER (PARTITION BY table_name) AS share
 FROM patterns

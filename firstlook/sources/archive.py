@@ -18,13 +18,6 @@ from firstlook.storage.scratch import scratch_folder
 _READABLE_NAME = re.compile(r"[^._/:][^/:]*")
 
 
-def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An archive, dealt out to all cores if it is stored in too few files to occupy them."""
-    archive = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return archive.repartition(cores, "file_name") if len(archive.inputFiles()) < cores else archive
-
-
 def unpack(archive: DataFrame, folder: str) -> None:
     """Save every file of an archive in ``folder``. The executors do the writing."""
     Folder(archive.sparkSession, folder).create()
@@ -35,7 +28,7 @@ def unpack(archive: DataFrame, folder: str) -> None:
 def unpacked_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """A new scratch folder that holds an archive's files, for the jobs that read a folder."""
     folder = scratch_folder(spark, name)
-    unpack(read_archive(spark, data_dir, name), folder)
+    unpack(read_table(spark, data_dir, name), folder)
     return folder
 
 

@@ -1,158 +1,103 @@
-"""Cut CSV files into numbered records.
+"""Split the CSV chunks of one task into records and fields, as Arrow arrays.
 
-Spark's own CSV reader applies one header to all files, does not number records or count their
-fields, and reads a file with quoted line breaks in a single task. Validation needs all of these,
-so records are cut here with built-in text functions.
+Spark's own CSV reader applies one header to all files, and neither numbers records nor counts their
+fields. Validation needs all three.
 
 The rules: a leading byte order mark is not data; records end with LF or CRLF; an empty line is no
-record; a field in double quotes may hold commas, line breaks and doubled quotes; quotes occur
-nowhere else; nothing is trimmed.
-
-Every reader returns ``file_name``, ``header`` (the file's column names), ``record_no`` and
-``text``. Records count from 0. The header line is there too, as record ``HEADER_NO``, so that a
-file without records is still seen. ``per_file`` adds expressions of ``header`` that are computed
-once per file instead of once per record.
+record; a field in double quotes may hold commas, line breaks and doubled quotes; nothing is
+trimmed; the text is UTF-8.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from firstlook.functions.sql import RUNNING, literal, literal_list, over
-from firstlook.operators.reshape import aggregate
-from firstlook.operators.skew import attach
-from firstlook.storage.scratch import checkpoint
-
-HEADER_NO = -1
-
-# Larger files are shared among tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-# Spark reports names as they are written in a URL.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
-_RECORD = literal(r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++')
-_FIELD_AFTER_COMMA = literal(r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)')
-
-
-def fields_of(text: str) -> str:
-    """A record's fields without their outer quotes. See :func:`unescape` for the inner ones."""
-    quoted = f"regexp_extract_all(concat(',', {text}), {_FIELD_AFTER_COMMA}, 1)"
-    return f"if(contains({text}, '\"'), {quoted}, split({text}, ','))"
+import codecs
+import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-def unescape(field: str) -> str:
-    """A field's text, with one quote for every doubled one."""
-    return f"replace({field}, '\"\"', '\"')"
+from firstlook.functions.missing import MISSING_WORDS
 
+# Chunks are split together until they add up to this size, so that small files share the overhead.
+_BYTES_AT_ONCE = 4 * 1024 * 1024
 
-def split_files(files: DataFrame, per_file: Sequence[str] = ()) -> DataFrame:
-    """The records of a table of ``file_name`` and ``content``. Nothing is shuffled."""
-    text = "if(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)"
-    texts = files.selectExpr("file_name", f"{text} AS content")
-    first_line = f"regexp_extract(content, {_RECORD}, 0)"
-    return (
-        texts.selectExpr("*", _header(first_line))
-        .selectExpr("*", *per_file)
-        .selectExpr(
-            "* EXCEPT (content)",
-            f"posexplode(regexp_extract_all(content, {_RECORD}, 0)) AS (_place, text)",
-        )
-        .selectExpr("* EXCEPT (_place)", f"_place + {literal(HEADER_NO)} AS record_no")
-    )
+# Bytes that never occur in UTF-8, and so can mark up any text.
+_QUOTED, _NEXT_FIELD, _NEXT_RECORD = b"\xfd", b"\xfe", b"\xff"
 
+_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")([^"]*+(?:""[^"]*+)*+)"')
 
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    per_file: Sequence[str] = (),
-    file_names: Sequence[str] | None = None,
-) -> DataFrame:
-    """The records of all files in a folder, or of the named ones, whatever their size."""
 
-    def read(size_test: str, **options: str | bool) -> DataFrame:
-        files = spark.read.text(folder, **options).where(f"_metadata.file_size {size_test}")
-        if file_names is None:
-            return files
-        return files.where(f"{FILE_NAME} IN ({literal_list([None, *file_names])})")
+class Records:
+    """The records of some chunks.
 
-    small = read(f"<= {WHOLE_FILE_BYTES}", wholetext=True)
-    records = split_files(small.selectExpr(f"{FILE_NAME} AS file_name", "value AS content"), per_file)
-    large = read(f"> {WHOLE_FILE_BYTES}", lineSep="\n")
-    if large.isEmpty():
-        return records
-    return records.unionByName(_split_lines(large, per_file))
-
-
-def _header(text: str) -> str:
-    return f"transform({fields_of(text)}, name -> {unescape('name')}) AS header"
-
-
-def _split_lines(source: DataFrame, per_file: Sequence[str]) -> DataFrame:
-    """The records of files that were read line by line, in blocks."""
-    lines = checkpoint(_number_lines(source))
-    joined = r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"
-    records = (
-        lines.where("is_whole")
-        .select("file_name", "record_no", "text")
-        .unionByName(aggregate(lines.where("NOT is_whole"), ["file_name", "record_no"], joined))
-    )
-    headers = (
-        records.where(f"record_no = {HEADER_NO}")
-        .selectExpr("file_name", _header("text"))
-        .selectExpr("*", *per_file)
-    )
-    return attach(records, headers, ["file_name"])
-
-
-def _number_lines(source: DataFrame) -> DataFrame:
-    """Give every line the number of the record that it belongs to.
-
-    A line continues a record if an odd number of quotes precedes it in the file. No block knows
-    that alone, so each counts its records for both cases. A running total over a file's blocks
-    then tells every block which case holds, and how many records come before it.
+    ``file_names`` and ``headers`` have an entry per chunk. ``chunk`` (the place in those),
+    ``record_no``, ``fields``, ``n_fields`` and ``header_size`` have one per record.
     """
-    in_block = over(["file_name", "block"], ["line_no"], RUNNING)
-    in_file = over(["file_name"], ["block"], RUNNING)
-    lines = source.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS text",
-        r"value IN ('', '\r') AS is_blank",
-        "octet_length(value) - octet_length(replace(value, '\"', '')) AS quotes",
-    ).selectExpr("*", f"(sum(quotes) {in_block} - quotes) % 2 = 1 AS flipped")
-    unclosed = "raise_error(concat('a quote is never closed in ', file_name))"
-    starts = "if(opens_inside, starts_if_inside, starts_if_outside)"
-    blocks = (
-        aggregate(
-            lines,
-            ["file_name", "block"],
-            "sum(quotes) AS quotes",
-            "count_if(NOT flipped AND NOT is_blank) AS starts_if_outside",
-            "count_if(flipped AND NOT is_blank) AS starts_if_inside",
-        )
-        .selectExpr(
-            "*",
-            f"if(sum(quotes) {over(['file_name'])} % 2 = 1, {unclosed}, "
-            f"(sum(quotes) {in_file} - quotes) % 2 = 1) AS opens_inside",
-        )
-        .selectExpr(
-            "file_name", "block", "opens_inside", f"sum({starts}) {in_file} - {starts} AS earlier"
-        )
-    )
-    ends_record = "continues = (quotes % 2 = 1)"
-    return (
-        lines.join(blocks, ["file_name", "block"])
-        .selectExpr("*", "flipped != opens_inside AS continues")
-        .where("continues OR NOT is_blank")
-        .selectExpr(
-            "file_name",
-            "line_no",
-            f"earlier + count_if(NOT continues) {in_block} - 1 + {HEADER_NO} AS record_no",
-            "NOT continues AND quotes % 2 = 0 AS is_whole",
-            rf"if({ends_record} AND endswith(text, '\r'), left(text, length(text) - 1), text) AS text",
-            "block",
-        )
-        .selectExpr("* EXCEPT (block, line_no)", "struct(block, line_no) AS line_no")
-    )
+
+    def __init__(self, chunks: pa.RecordBatch) -> None:
+        texts = [_mark_up(_utf8(row["file_name"], row["content"])) for row in chunks.to_pylist()]
+        lines = pc.split_pattern(pa.array(texts, pa.binary()), _NEXT_RECORD)
+        fields = pc.split_pattern(lines.values, _NEXT_FIELD).cast(pa.list_(pa.string()))
+        header_lines = lines.offsets.to_numpy()[:-1]
+        record_lines = np.delete(np.arange(len(fields)), header_lines)
+
+        self.file_names = chunks["file_name"]
+        self.headers = fields.take(header_lines).to_pylist()
+        self.chunk = lines.value_parent_indices().to_numpy()[record_lines]
+        numbering = chunks["first_record_no"].to_numpy() - header_lines - 1
+        self.record_no = record_lines + numbering[self.chunk]
+        self.fields = fields.take(record_lines)
+        self.n_fields = self.fields.value_lengths().to_numpy().astype(np.int64)
+        self.header_size = np.array(list(map(len, self.headers)), np.int64)[self.chunk]
+
+    def places(self, column: str) -> np.ndarray:
+        """For each record, where its header lists ``column``, or -1."""
+        found = [header.index(column) if column in header else -1 for header in self.headers]
+        return np.array(found)[self.chunk]
+
+    def values_at(self, places: np.ndarray) -> pa.StringArray:
+        """Each record's field at a place. Null where there is none, or it says "missing"."""
+        is_absent = (places < 0) | (places >= self.n_fields)
+        indices = pa.array(self.fields.offsets.to_numpy()[:-1] + places, mask=is_absent)
+        return without_missing(self.fields.values.take(indices))
+
+
+def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of a task's chunks, a few megabytes at a time."""
+    for batch in batches:
+        portion = np.cumsum(pc.binary_length(batch["content"]).to_numpy()) // _BYTES_AT_ONCE
+        _, starts, sizes = np.unique(portion, return_index=True, return_counts=True)
+        for start, size in zip(starts, sizes):
+            yield Records(batch.slice(start, size))
+
+
+def without_missing(texts: pa.StringArray) -> pa.StringArray:
+    """The texts, with null for those that say "missing"."""
+    return pc.if_else(pc.is_in(texts, pa.array(MISSING_WORDS)), None, texts)
+
+
+def count_records(content: bytes) -> int:
+    """The number of records in some text, the header included."""
+    outside = _QUOTED_FIELD.sub(_QUOTED, content.removeprefix(codecs.BOM_UTF8))
+    return len(_lines(outside))
+
+
+def _utf8(file_name: str, content: bytes) -> bytes:
+    try:
+        content.decode()
+    except UnicodeDecodeError as error:
+        raise ValueError(f"{file_name} is not UTF-8 text") from error
+    return content
+
+
+def _mark_up(content: bytes) -> bytes:
+    """Remove the quoting, and replace the commas and line breaks that separate by marks."""
+    parts = _QUOTED_FIELD.split(content.removeprefix(codecs.BOM_UTF8))
+    outside = _NEXT_RECORD.join(_lines(_QUOTED.join(parts[::2]))).replace(b",", _NEXT_FIELD)
+    parts[::2] = outside.split(_QUOTED)
+    parts[1::2] = [inside.replace(b'""', b'"') for inside in parts[1::2]]
+    return b"".join(parts)
+
+
+def _lines(text: bytes) -> list[bytes]:
+    return list(filter(None, text.replace(b"\r\n", b"\n").split(b"\n")))

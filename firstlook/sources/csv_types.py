@@ -1,35 +1,56 @@
 """Which text fits which type, and reading CSV files whose types nobody has declared."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.functions.dates import ISO_DAY_PATTERN, matches_whole
-from firstlook.functions.missing import is_missing_word
-from firstlook.functions.sql import literal, literal_list, quote
+from firstlook.functions.dates import ISO_DAY_PATTERN
 from firstlook.operators.reshape import aggregate
-from firstlook.sources.csv_records import HEADER_NO, fields_of, read_records, unescape
+from firstlook.sources.csv_chunks import folder_chunks
+from firstlook.sources.csv_records import Records, split_chunks, without_missing
 from firstlook.sources.schemas import Layout
 
 # What a field must look like to fit a type, narrowest type first. Any text fits "string".
 TYPE_PATTERNS = {
     "bigint": "-?[0-9]{1,18}",
-    "double": r"-?[0-9]++(?:\.[0-9]++)?",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?",
     "date": ISO_DAY_PATTERN,
 }
 
+ARROW_TYPES = {"bigint": "int64", "double": "float64", "date": "date32", "string": "string"}
+
+_TALLY_SCHEMA = ", ".join(
+    ["file_name string", "column_name string"]
+    + [f"{name} bigint" for name in ("position", "n_fields", "n_present", *TYPE_PATTERNS)]
+)
+
+_INFERRED_TYPE = """CASE sum(n_present) WHEN 0 THEN 'double'
+                                        WHEN sum(bigint) THEN 'bigint'
+                                        WHEN sum(bigint) + sum(double) THEN 'double'
+                                        WHEN sum(date) THEN 'date'
+                                        ELSE 'string' END AS inferred_type"""
 
-def infer_file_types(records: DataFrame) -> DataFrame:
+
+def infer_file_types(chunks: DataFrame) -> DataFrame:
     """A row per file and header column with the narrowest type that all its present fields fit.
 
     Records with more or fewer fields than their header are left out. A column without any value
     is 'double', since it holds nothing but gaps.
     """
-    fields = _classified_fields(records, "size(fields) = size(header)")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in split_chunks(batches):
+            yield _tally_types(records, records.n_fields == records.header_size)
+
     return aggregate(
-        fields,
+        chunks.mapInArrow(tally, _TALLY_SCHEMA),
         ["file_name", "column_name", "position"],
-        _inferred_type(),
-        "count(narrowest) AS n_present",
-        "count(*) - count(narrowest) - 1 AS n_missing",
+        _INFERRED_TYPE,
+        "sum(n_present) AS n_present",
+        "sum(n_fields - n_present) AS n_missing",
     )
 
 
@@ -39,64 +60,69 @@ def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     The result has ``file_name`` and every column of any header. Fields that a record lacks are
     null. A record with more fields than its header is an error.
     """
-    too_long = "raise_error(concat('too many fields in record ', record_no, ' of ', file_name))"
-    fields = _classified_fields(
-        read_records(spark, folder), f"size(fields) <= size(header) OR {too_long}"
-    )
-    columns = aggregate(fields, ["column_name"], "min(position) AS position", _inferred_type())
+    chunks = folder_chunks(spark, folder)
+    layout = _infer_layout(chunks)
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in split_chunks(batches):
+            columns = [
+                records.values_at(records.places(name)).cast(ARROW_TYPES[data_type])
+                for name, data_type in layout.types.items()
+            ]
+            file_names = records.file_names.take(records.chunk)
+            yield pa.record_batch([file_names, *columns], ["file_name", *layout.columns])
+
+    return chunks.mapInArrow(convert, layout.after(file_name="string").ddl)
+
+
+def fits(texts: pa.StringArray, data_type: str) -> np.ndarray:
+    """For each text, whether it is null or can be read as ``data_type``."""
+    if data_type == "string":
+        return np.ones(len(texts), bool)
+    matches = pc.match_substring_regex(texts, rf"\A(?:{TYPE_PATTERNS[data_type]})\z")
+    return matches.fill_null(True).to_numpy(zero_copy_only=False)
+
+
+def _infer_layout(chunks: DataFrame) -> Layout:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in split_chunks(batches):
+            is_usable = records.n_fields <= records.header_size
+            if not is_usable.all():
+                first = is_usable.argmin()
+                where = f"{records.record_no[first]} of {records.file_names[records.chunk[first]]}"
+                raise ValueError(f"too many fields in record {where}")
+            yield _tally_types(records, is_usable)
+
+    tallies = chunks.mapInArrow(tally, _TALLY_SCHEMA)
+    columns = aggregate(tallies, ["column_name"], "min(position) AS position", _INFERRED_TYPE)
     in_order = sorted(columns.collect(), key=lambda column: (column.position, column.column_name))
-    layout = Layout({column.column_name: column.inferred_type for column in in_order})
-    records = read_records(spark, folder, [field_places(layout)])
-    return typed_columns(records.where(f"record_no > {HEADER_NO}"), layout, "file_name")
-
-
-def field_places(layout: Layout) -> str:
-    """A per-file expression: where each column of ``layout`` stands in the header, or -1."""
-    names = f"array({literal_list(layout.columns)})"
-    return f"transform({names}, name -> int(array_position(header, name)) - 1) AS places"
-
-
-def typed_columns(records: DataFrame, layout: Layout, *leading: str) -> DataFrame:
-    """Convert records that fit ``layout`` and carry :func:`field_places` to typed columns."""
-    columns = []
-    for number, (name, data_type) in enumerate(layout.types.items()):
-        field = f"get(fields, places[{number}])"
-        value = unescape(field) if data_type == "string" else f"CAST({field} AS {data_type})"
-        columns.append(f"if({is_missing_word(field)}, NULL, {value}) AS {quote(name)}")
-    return records.selectExpr("*", f"{fields_of('text')} AS fields").selectExpr(*leading, *columns)
-
-
-def _classified_fields(records: DataFrame, is_usable: str) -> DataFrame:
-    """A row per field with the place in ``TYPE_PATTERNS`` of the ``narrowest`` type that it fits.
-
-    That is null for a missing field, and for the header's own, which is there to keep its column.
-    """
-    tests = " ".join(
-        f"WHEN {matches_whole('field', pattern)} THEN {rank}"
-        for rank, pattern in enumerate(TYPE_PATTERNS.values())
-    )
-    narrowest = (
-        f"CASE WHEN record_no = {HEADER_NO} OR {is_missing_word('field')} THEN NULL "
-        f"{tests} ELSE {len(TYPE_PATTERNS)} END"
-    )
-    return (
-        records.selectExpr("*", f"{fields_of('text')} AS fields")
-        .selectExpr("*", f"posexplode(if({is_usable}, fields, NULL)) AS (place, field)")
-        .selectExpr(
-            "file_name",
-            "header[place] AS column_name",
-            "bigint(place) AS position",
-            f"{narrowest} AS narrowest",
-        )
-    )
-
-
-def _inferred_type() -> str:
-    """Whole numbers also fit 'double'; no other two types mix."""
-    bigint, double, date = range(len(TYPE_PATTERNS))
-    return (
-        f"CASE WHEN max(narrowest) = {bigint} THEN 'bigint' "
-        f"WHEN coalesce(max(narrowest), {double}) = {double} THEN 'double' "
-        f"WHEN min(narrowest) = {date} AND max(narrowest) = {date} THEN 'date' "
-        f"ELSE {literal('string')} END AS inferred_type"
+    return Layout({column.column_name: column.inferred_type for column in in_order})
+
+
+def _tally_types(records: Records, is_usable: np.ndarray) -> pa.RecordBatch:
+    """A row per chunk and header column that counts its fields by the narrowest type they fit."""
+    headers = pa.array(records.headers, pa.list_(pa.string()))
+    header_starts, owner = headers.offsets.to_numpy(), headers.value_parent_indices().to_numpy()
+    fields = records.fields.filter(is_usable)
+    # For every field, the number of its column among those of all headers.
+    shift = header_starts[records.chunk[is_usable]] - fields.offsets.to_numpy()[:-1]
+    column = np.arange(len(fields.values)) + np.repeat(shift, records.n_fields[is_usable])
+    texts = without_missing(fields.values)
+
+    def count(columns: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, minlength=len(owner))
+
+    is_left = texts.is_valid().to_numpy(zero_copy_only=False)
+    counts = {"n_fields": count(column), "n_present": count(column[is_left])}
+    for data_type in TYPE_PATTERNS:
+        texts, column = texts.filter(is_left), column[is_left]
+        is_left = ~fits(texts, data_type)
+        counts[data_type] = count(column[~is_left])
+    return pa.record_batch(
+        {
+            "file_name": records.file_names.take(owner),
+            "column_name": headers.values,
+            "position": np.arange(len(owner)) - header_starts[owner],
+            **counts,
+        }
     )

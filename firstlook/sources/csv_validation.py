@@ -3,117 +3,106 @@
 A record is good if it has as many fields as its file's header, every field is missing or fits its
 declared type, and no required field is missing. Fields belong to columns by the file's own header.
 Columns that the layout does not declare are ignored.
-
-Each file's header is turned into one regular expression for a whole good record, so a record costs
-a single match. Only the records that fail it are taken apart to name the reason.
 """
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from firstlook.functions.missing import MISSING_WORDS, is_missing_word
-from firstlook.functions.sql import literal, literal_list, literal_map
-from firstlook.sources.csv_records import HEADER_NO, fields_of, read_records, split_files, unescape
-from firstlook.sources.csv_types import TYPE_PATTERNS, field_places, typed_columns
+from firstlook.sources.csv_records import Records, split_chunks
+from firstlook.sources.csv_types import ARROW_TYPES, fits
 from firstlook.sources.schemas import Layout
 
-_ANY_FIELD = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_MISSING = "|".join(map(re.escape, MISSING_WORDS))
-
-# Unlike RLIKE, regexp_instr keeps its compiled pattern from one row to the next.
-_IS_GOOD = "regexp_instr(text, good_record) = 1"
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """The records of some CSV files, headers included, and the layout they should have."""
-
-    records: DataFrame
-    layout: Layout
-
-    @classmethod
-    def from_folder(
-        cls,
-        spark: SparkSession,
-        folder: str,
-        layout: Layout,
-        file_names: Sequence[str] | None = None,
-    ) -> "Delivery":
-        """All files of a folder, or the named ones."""
-        return cls(read_records(spark, folder, _per_file(layout), file_names), layout)
-
-    @classmethod
-    def from_archive(cls, archive: DataFrame, layout: Layout) -> "Delivery":
-        """The files of a table of ``file_name`` and ``content``."""
-        return cls(split_files(archive, _per_file(layout)), layout)
-
-    def good(self, *extra: str) -> DataFrame:
-        """The good records: ``file_name``, ``record_no``, ``extra``, and the typed columns."""
-        records = self.records.where(f"record_no > {HEADER_NO} AND {_IS_GOOD}")
-        return typed_columns(records, self.layout, "file_name", "record_no", *extra)
-
-    def bad(self) -> DataFrame:
-        """The bad records, with the first ``reason`` that applies and their ``fields`` as text.
-
-        The reasons are 'field_count', 'bad_value' and 'missing_required', for which
-        ``column_name`` is the leftmost column at fault, and 'bad_quoting'.
-        """
-        patterns = {
-            name: rf"\A(?:{TYPE_PATTERNS[data_type]}|{_MISSING})\z"
-            for name, data_type in self.layout.types.items()
-            if data_type != "string"
-        }
-        required = _required_names(self.layout)
-        unfit = f"NOT regexp_like(get(fields, i), {literal_map(patterns | {'': '.*'})}[name])"
-        absent = f"array_contains({required}, name) AND {is_missing_word('get(fields, i)')}"
-        return (
-            self.records.where(f"record_no > {HEADER_NO} AND NOT {_IS_GOOD}")
-            .selectExpr("*", f"{fields_of('text')} AS fields")
-            .selectExpr(
-                "*",
-                "size(fields) != size(header) AS is_ragged",
-                f"get(filter(header, (name, i) -> {unfit}), 0) AS unfit",
-                f"coalesce(get(filter(header, (name, i) -> {absent}), 0), "
-                f"get(array_except({required}, header), 0)) AS absent",
-            )
-            .selectExpr(
-                "file_name",
-                "record_no",
-                "CASE WHEN is_ragged THEN 'field_count' "
-                "WHEN unfit IS NOT NULL THEN 'bad_value' "
-                "WHEN absent IS NOT NULL THEN 'missing_required' "
-                "ELSE 'bad_quoting' END AS reason",
-                "if(is_ragged, NULL, coalesce(unfit, absent)) AS column_name",
-                "bigint(size(fields)) AS n_fields",
-                f"transform(fields, field -> {unescape('field')}) AS fields",
+# Why a record can be bad. The first reason that applies is given.
+REASONS = ("field_count", "bad_value", "missing_required")
+
+IS_BAD = "reason IS NOT NULL"
+
+_VERDICT_SCHEMA = (
+    "file_name string, record_no bigint, reason string, column_name string, "
+    "n_fields bigint, fields array<string>"
+)
+
+
+def good_records(chunks: DataFrame, layout: Layout, with_header_size: bool = False) -> DataFrame:
+    """The good records as typed columns, after their ``file_name`` and ``record_no``.
+
+    ``with_header_size`` adds the number of columns in the file's header, as ``header_size``.
+    """
+    result = layout.after(file_name="string", record_no="bigint", header_size="bigint")
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in split_chunks(batches):
+            check = _Check(records, layout)
+            good = np.flatnonzero(check.is_good)
+            origin = [
+                records.file_names.take(records.chunk[good]),
+                records.record_no[good],
+                records.header_size[good],
+            ]
+            typed = [
+                texts.take(good).cast(ARROW_TYPES[data_type])
+                for texts, data_type in zip(check.texts, layout.types.values())
+            ]
+            yield pa.record_batch([*origin, *typed], result.columns)
+
+    rows = chunks.mapInArrow(convert, result.ddl)
+    return rows if with_header_size else rows.drop("header_size")
+
+
+def verdicts(chunks: DataFrame, layout: Layout) -> DataFrame:
+    """A row per record with ``file_name``, ``record_no`` and ``n_fields``.
+
+    A bad record also has its ``reason``, its ``fields`` as text and, unless the reason is their
+    number, the ``column_name`` of the leftmost field at fault.
+    """
+
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in split_chunks(batches):
+            check = _Check(records, layout)
+            every = np.arange(len(records.chunk))
+            yield pa.record_batch(
+                {
+                    "file_name": records.file_names.take(records.chunk),
+                    "record_no": records.record_no,
+                    "reason": _take(pa.array(REASONS), check.reason, check.is_good),
+                    "column_name": _take(pa.array(layout.columns), check.column, check.column < 0),
+                    "n_fields": records.n_fields,
+                    "fields": _take(records.fields, every, check.is_good),
+                }
             )
-        )
 
+    return chunks.mapInArrow(examine, _VERDICT_SCHEMA)
+
+
+class _Check:
+    """Each declared column's ``texts``, and each record's first fault.
 
-def _per_file(layout: Layout) -> list[str]:
-    patterns = {
-        name: _field_pattern(data_type, name in layout.required)
-        for name, data_type in layout.types.items()
-    }
-    fields = f"transform(header, name -> coalesce({literal_map(patterns)}[name], {literal(_ANY_FIELD)}))"
-    record = rf"concat('\\A', array_join({fields}, ','), '\\z')"
-    has_required = f"size(array_except({_required_names(layout)}, header)) = 0"
-    return [field_places(layout), f"if({has_required}, {record}, '(?!)') AS good_record"]
+    ``reason`` is a place in ``REASONS``, and ``column`` a place in the layout or -1.
+    """
 
+    def __init__(self, records: Records, layout: Layout) -> None:
+        ragged, unfit, absent, none = range(len(REASONS) + 1)
+        self.reason = np.where(records.n_fields == records.header_size, none, ragged)
+        self.column = np.full(len(self.reason), -1)
+        self._place = np.full(len(self.reason), -1)
+        self.texts = []
+        for column, (name, data_type) in enumerate(layout.types.items()):
+            places = records.places(name)
+            texts = records.values_at(places)
+            self.texts.append(texts)
+            self._note(~fits(texts, data_type), unfit, column, places)
+            if name in layout.required:
+                self._note(texts.is_null().to_numpy(zero_copy_only=False), absent, column, places)
+        self.is_good = self.reason == none
 
-def _required_names(layout: Layout) -> str:
-    return f"CAST(array({literal_list(layout.required)}) AS ARRAY<STRING>)"
+    def _note(self, at_fault: np.ndarray, reason: int, column: int, places: np.ndarray) -> None:
+        is_first = (reason < self.reason) | ((reason == self.reason) & (places < self._place))
+        found = np.flatnonzero(at_fault & is_first)
+        self.reason[found], self.column[found], self._place[found] = reason, column, places[found]
 
 
-def _field_pattern(data_type: str, is_required: bool) -> str:
-    """What an acceptable field looks like in the raw record, with or without quotes."""
-    if data_type == "string":
-        not_missing = rf'(?!(?:{_MISSING}|"(?:{_MISSING})")(?:,|\z))'
-        return not_missing + _ANY_FIELD if is_required else _ANY_FIELD
-    if data_type not in TYPE_PATTERNS:
-        raise ValueError(f"a CSV column cannot have the type {data_type!r}")
-    content = TYPE_PATTERNS[data_type] + ("" if is_required else f"|{_MISSING}")
-    return f'(?:{content}|"(?:{content})")'
+def _take(values: pa.Array, indices: np.ndarray, is_null: np.ndarray) -> pa.Array:
+    return values.take(pa.array(indices, mask=is_null))

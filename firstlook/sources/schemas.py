@@ -24,6 +24,12 @@ class Layout:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{quote(name)} {data_type}" for name, data_type in self.types.items())
 
+    def after(self, **leading: str) -> "Layout":
+        """This layout behind some more columns, given by name and type."""
+        if taken := sorted(leading.keys() & self.types.keys()):
+            raise ValueError(f"the column names {taken} are reserved")
+        return Layout({**leading, **self.types}, self.required)
+
 
 LISTINGS = Layout(
     {

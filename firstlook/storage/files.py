@@ -17,6 +17,14 @@ class Folder:
         """Make the folder, unless it exists."""
         self._system.mkdirs(self._root)
 
+    def names(self) -> list[str]:
+        """What the folder holds, in order."""
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file of that name."""
         return self._system.exists(self._child(name))

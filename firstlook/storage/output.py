@@ -13,6 +13,7 @@ One job writes to an output folder at a time; any number may read it.
 
 import copy
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -26,6 +27,7 @@ from firstlook.concurrency import map_together
 from firstlook.storage.files import Folder
 
 _PART = "_part"
+_SUBFOLDER = re.compile(r"(?P<version>[0-9]{8})-[0-9a-f]{8}")
 
 
 class Tables:
@@ -132,6 +134,26 @@ class Output(Tables):
         self._index = draft._index
         self.version += 1
 
+    def superseded_folders(self) -> list[str]:
+        """The subfolders of earlier or stopped runs that no current table uses.
+
+        They can be retired once no reader that opened an earlier version is still running.
+        """
+        if not self.version:
+            return []
+        in_use = {
+            path.partition("/")[0]
+            for table in self._index["tables"].values()
+            for path in table["parts"].values()
+        }
+        return [
+            f"{self.folder}/{name}"
+            for name in Folder(self.spark, self.folder).names()
+            if (found := _SUBFOLDER.fullmatch(name))
+            and int(found["version"]) <= self.version
+            and name not in in_use
+        ]
+
     def _newest_version(self) -> int:
         """Versions count from 1 without gaps, so a search replaces listing them all."""
 

@@ -1,12 +1,14 @@
 """Running figures in which a message counts once, however often and however late it is repeated.
 
 Spark's state store remembers the ids that have been seen. There is no watermark, since a repeat may
-come at any time, so give a large stream the RocksDB state store. Each batch's new messages are
-aggregated and added to the written figures.
+come at any time, so a large stream needs the RocksDB state store, which :mod:`firstlook.session`
+selects. Each batch's new messages are aggregated and added to the written figures.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.analyses.revisions import DESCRIBED_DAY, PUBLISHED_DAY
@@ -15,6 +17,8 @@ from firstlook.sources.schemas import EPIDEMIC_UPDATES, LISTINGS
 from firstlook.storage.output import Draft, Output
 from firstlook.streaming.runner import Inbox, run_stream
 
+PRICE_COLUMNS = ("id", "neighbourhood", "room_type", "price")
+
 _IN_FORCE = "day IS NOT NULL AND NOT withdrawn"
 
 # What the feed monitor counts. "day" is the day that a valid update describes.
@@ -42,10 +46,11 @@ def listing_prices(spark: SparkSession, inbox: Inbox, output_folder: str) -> Out
             "price AS max_price",
         )
         totals = _added_to(draft, "prices", added, group, merges)
-        draft.replace("prices", totals.selectExpr("*", "try_divide(price_total, n_priced) AS mean_price"))
+        mean = "try_divide(price_total, n_priced) AS mean_price"
+        draft.replace("prices", totals.selectExpr("*", mean))
 
     listings = inbox.reader(spark).schema(LISTINGS.ddl).parquet(inbox.folder)
-    first_seen = drop_missing(listings, group).select("id", *group, "price").dropDuplicates(["id"])
+    first_seen = _first_deliveries(drop_missing(listings, group).select(*PRICE_COLUMNS), "id")
     return run_stream(first_seen, inbox, output_folder, step)
 
 
@@ -65,13 +70,28 @@ def feed_quality(spark: SparkSession, inbox: Inbox, output_folder: str) -> Outpu
         "new_deaths",
     )
     deliveries = messages.selectExpr("published_day", "1L AS n_deliveries")
-    findings = messages.dropDuplicates(["update_id"]).selectExpr(
+    findings = _first_deliveries(messages, "update_id").selectExpr(
         "published_day", *(f"if({test}, 1L, 0L) AS {name}" for name, test in _FINDINGS.items())
     )
     counted = deliveries.unionByName(findings, allowMissingColumns=True)
     return run_stream(counted, inbox, output_folder, step)
 
 
+def _first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of every ``key`` in a stream.
+
+    On a stream ``dropDuplicates`` shuffles every row, so all copies of a much-repeated message
+    would meet in one task. Each task therefore thins out the copies among its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def _added_to(
     draft: Draft, table: str, added: DataFrame, group: Sequence[str], merges: Mapping[str, str]
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.concurrency import run_together
 from firstlook.operators.reshape import aggregate, union_all
-from firstlook.sources.csv_records import FILE_NAME
-from firstlook.sources.csv_validation import Delivery
+from firstlook.sources.csv_chunks import FILE_NAME, folder_chunks
+from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
 from firstlook.sources.schemas import LISTING_FILES
 from firstlook.storage.output import Draft, Output
 from firstlook.streaming.runner import Inbox, run_stream
@@ -20,11 +20,11 @@ def ingest_listings(spark: SparkSession, inbox: Inbox, output_folder: str) -> Ou
 
     def step(draft: Draft, files: DataFrame) -> None:
         names = [name for [name] in files.collect()]
-        delivery = Delivery.from_folder(spark, inbox.folder, LISTING_FILES, names)
+        chunks = folder_chunks(spark, inbox.folder, names)
         good, bad = run_together(
             spark,
-            lambda: draft.append("listings", delivery.good()),
-            lambda: draft.append("rejected", delivery.bad()),
+            lambda: draft.append("listings", good_records(chunks, LISTING_FILES)),
+            lambda: draft.append("rejected", verdicts(chunks, LISTING_FILES).where(IS_BAD)),
         )
         draft.append("load_log", _load_log(files, good, bad))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.analyses.epidemic import without_world
 from firstlook.analyses.revisions import invalid_updates
 from firstlook.concurrency import run_together
-from firstlook.functions.sql import literal_list
+from firstlook.functions.sql import is_among
 from firstlook.jobs.panel import MONTH, current_panel, upsert
 from firstlook.operators.ordering import top_k
 from firstlook.operators.reshape import aggregate
@@ -55,7 +55,7 @@ def daily_totals(draft: Draft, months: Sequence[str]) -> None:
         "coalesce(sum(new_deaths), 0) AS new_deaths",
     )
     draft.declare("daily_totals", totals.schema)
-    untouched = draft.read("daily_totals").where(f"{MONTH} NOT IN ({literal_list(['', *months])})")
+    untouched = draft.read("daily_totals").where(f"NOT {is_among(MONTH, months)}")
     draft.replace("daily_totals", totals.unionByName(untouched))
 
 
@@ -67,7 +67,8 @@ def top_locations(draft: Draft, months: Sequence[str], k: int = 5) -> None:
     """
     newest = ("max(date) AS date", "max_by(total_deaths, date) AS total_deaths")
     figures = without_world(current_panel(draft, months)).where("total_deaths IS NOT NULL")
-    month_ends = aggregate(figures.selectExpr("*", f"{MONTH} AS month"), ["location", "month"], *newest)
+    by_month = figures.selectExpr("*", f"{MONTH} AS month")
+    month_ends = aggregate(by_month, ["location", "month"], *newest)
     draft.replace_parts("month_ends", month_ends, "month", months)
     by_location = aggregate(draft.read("month_ends"), ["location"], *newest)
     draft.replace("top_locations", top_k(by_location, "total_deaths", k, ["location"]))

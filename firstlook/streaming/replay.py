@@ -1,11 +1,12 @@
 """Replay stored data as arriving files, to backfill a streaming job or to try it out."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from firstlook.sources.archive import unpacked_folder
-from firstlook.sources.tables import read_table
+from firstlook.sources.tables import read_table, table_path
 from firstlook.storage.scratch import scratch_folder
 from firstlook.streaming.runner import Inbox
 
@@ -13,12 +14,21 @@ from firstlook.streaming.runner import Inbox
 BATCHES = 3
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str) -> Inbox:
-    """An inbox that holds all rows of a table, as Parquet files."""
-    table = read_table(spark, data_dir, name)
-    folder = scratch_folder(spark, name)
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / BATCHES)).parquet(folder)
-    return _inbox(folder, len(spark.read.schema(table.schema).parquet(folder).inputFiles()))
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)
+) -> Inbox:
+    """An inbox that holds all rows of a table, as Parquet files.
+
+    A table that is stored in enough files is streamed from where it lies. Any other is first split
+    into files in a scratch folder; ``columns`` spares that copy the columns that nobody will read.
+    """
+    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if len(table.inputFiles()) < BATCHES:
+        folder = scratch_folder(spark, name)
+        rows_per_file = math.ceil(table.count() / BATCHES)
+        table.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    return _inbox(folder, len(table.inputFiles()))
 
 
 def replay_archive(spark: SparkSession, data_dir: str, name: str) -> Inbox:

@@ -25,7 +25,9 @@ class Inbox:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes every file, even one that arrives with an old timestamp."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
 
 
 def run_stream(stream: DataFrame, inbox: Inbox, output_folder: str, step: BatchStep) -> Output:

@@ -260,5 +260,7 @@ SHARE_PRICE_FILES = {
         "2019-07-03,null,null,null,null,null,null\n2019-07-04,1,3,1,2.5,NA,7\n"
         "2019-07-04,1,3,1,2.5,NA,7"
     ),
-    "TWO.ZZ.csv": '\N{BOM}Volume,Date,Open,High,Low,Close,"Adj Close"\r\n1,2020-02-29,1,2,3,4,5\r\n',
+    "TWO.ZZ.csv": (
+        '\N{BOM}Volume,Date,Open,High,Low,Close,"Adj Close"\r\n1,2020-02-29,1,2,3,4,5\r\n'
+    ),
 }

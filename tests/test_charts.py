@@ -36,7 +36,9 @@ def test_a_histogram_needs_a_bin(spark):
 
 def test_a_whole_table_can_be_one_line_with_breaks(table):
     months = table("month bigint, n double", [(9, 1), (2, math.nan), (1, 5)])
-    assert rows_of(charts.line_series(months, "n", ["month"])) == [(0, 1, 5), (1, 2, None), (2, 9, 1)]
+    assert rows_of(charts.line_series(months, "n", ["month"])) == [
+        (0, 1, 5), (1, 2, None), (2, 9, 1)
+    ]
 
 
 def flood_fill(cells: set[tuple[int, int]]) -> list[tuple]:
@@ -58,9 +60,8 @@ def test_zones_are_joined_across_any_number_of_tiles(table, monkeypatch, tile_si
     monkeypatch.setattr(zones, "TILE_GROWTH", 3)
     draw = np.random.default_rng(0)
     noise = {(x, y) for x in range(-30, 0) for y in range(-15, 15) if draw.random() < 0.55}
-    snake = {
-        (x, y) for x in range(2, 30) for y in range(20) if x % 2 == 0 or y == (19 if x % 4 == 1 else 0)
-    }
+    snake = {(x, y) for x in range(2, 30, 2) for y in range(20)}
+    snake |= {(x, 19 if x % 4 == 1 else 0) for x in range(3, 30, 2)}
     cells = noise | snake | {(40, 40), (41, 41)}
     data = table("x bigint, y bigint, n bigint, mass double", [(x, y, 1, x / 2) for x, y in cells])
     assert_same_rows(zones.connected_zones(data, ["n", "mass"]), flood_fill(cells))

@@ -14,9 +14,8 @@ def correlate(x: np.ndarray, y: np.ndarray) -> tuple[int, float | None]:
     return len(x), float(np.corrcoef(x, y)[0, 1]) if is_defined else None
 
 
-@pytest.mark.parametrize("wide_from", [2, 100], ids=["matrix products", "aggregates"])
-def test_each_pair_uses_its_own_complete_rows(table, monkeypatch, setting, wide_from):
-    monkeypatch.setattr(correlation, "WIDE_TABLE_COLUMNS", wide_from)
+@pytest.mark.parametrize("by", [[], ["g"]], ids=["whole table", "as a group"])
+def test_each_pair_uses_its_own_complete_rows(table, setting, by):
     draw = np.random.default_rng(0)
     base = draw.normal(size=600)
     is_early = np.arange(600) < 250
@@ -33,13 +32,20 @@ def test_each_pair_uses_its_own_complete_rows(table, monkeypatch, setting, wide_
     rows = np.column_stack(list(columns.values())).tolist()
     data = table(", ".join(f"{name} double" for name in columns), rows)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    matrix = correlation.correlation_matrix(data, list(columns)).drop("x_pos", "y_pos")
+    matrix = correlation.correlation_matrix(data.selectExpr("*", "1 AS g"), list(columns), by)
     assert_same_rows(
-        matrix, [(x, y, *correlate(columns[x], columns[y])) for x in columns for y in columns]
+        matrix.select("col_x", "col_y", "n", "r"),
+        [(x, y, *correlate(columns[x], columns[y])) for x in columns for y in columns],
     )
 
 
 def test_groups_are_correlated_separately(table):
-    rows = [("up", 1, 2), ("up", 2, 4), ("up", 3, None), ("down", 1, 9), ("down", 5, 0), (None, 1, 1)]
-    pairs = correlation.pairwise_correlation(table("g string, x int, y int", rows), ["x", "y"], ["g"])
-    assert_same_rows(pairs.where("x_pos < y_pos").select("g", "n", "r"), [("up", 2, 1), ("down", 2, -1)])
+    rows = [
+        ("up", 1, 2), ("up", 2, 4), ("up", 3, None), ("down", 1, 9), ("down", 5, 0), (None, 1, 1)
+    ]
+    pairs = correlation.pairwise_correlation(
+        table("g string, x int, y int", rows), ["x", "y"], ["g"]
+    )
+    assert_same_rows(
+        pairs.where("x_pos < y_pos").select("g", "n", "r"), [("up", 2, 1), ("down", 2, -1)]
+    )

@@ -10,10 +10,11 @@ from pathlib import Path
 import pytest
 
 from firstlook.jobs import loading
-from firstlook.sources import csv_records
+from firstlook.sources import csv_chunks
 from firstlook.sources.archive import unpack
+from firstlook.sources.csv_chunks import archive_chunks, folder_chunks
 from firstlook.sources.csv_types import scan_csv
-from firstlook.sources.csv_validation import Delivery
+from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
 from firstlook.sources.schemas import LISTING_FILES, Layout
 from firstlook.storage.output import Output
 from tests.support import csv_rules, made_up
@@ -26,11 +27,13 @@ NOTES = Layout({"id": "bigint", "a": "string", "b": "string"}, required=("id",))
 def reading(request, monkeypatch, setting) -> None:
     """Have files of a few hundred bytes read whole, or cut into blocks like very large ones."""
     if request.param == "files in blocks":
-        monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 100)
+        monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 100)
+        monkeypatch.setattr(csv_chunks, "CHUNK_RECORDS", 4)
+        monkeypatch.setattr(csv_chunks, "ARCHIVE_CHUNK_BYTES", 20)
         setting("spark.sql.files.maxPartitionBytes", "301")
 
 
-def test_any_text_survives_a_round_trip(spark, tmp_path, reading):
+def test_any_text_survives_a_round_trip(spark, table, tmp_path, reading):
     draw = random.Random(0)
     pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\r", "\\", " ", "é", "\U0001f3e0", "x" * 9]
     rows = [
@@ -41,8 +44,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, reading):
     text = io.StringIO()
     csv.writer(text).writerows([NOTES.columns, *rows])
     folder = made_up.write_files(tmp_path, {"notes.csv": text.getvalue()})
-    found = Delivery.from_folder(spark, folder, NOTES).good()
-    assert_same_rows(found, [("notes.csv", row[0], *row) for row in rows])
+    archive = table("file_name string, content string", [("notes.csv", text.getvalue())])
+    for chunks in (folder_chunks(spark, folder), archive_chunks(archive)):
+        assert_same_rows(good_records(chunks, NOTES), [("notes.csv", row[0], *row) for row in rows])
 
 
 def test_a_load_accounts_for_every_record_and_can_be_repeated(spark, tmp_path, reading):
@@ -59,13 +63,12 @@ def test_a_load_accounts_for_every_record_and_can_be_repeated(spark, tmp_path, r
 
 def test_an_archive_gives_the_same_records_as_a_folder(table, reading):
     archive = table("file_name string, content string", list(made_up.LISTING_FILES.items()))
-    bad = Delivery.from_archive(archive, LISTING_FILES).bad()
+    bad = verdicts(archive_chunks(archive), LISTING_FILES).where(IS_BAD)
     assert_same_rows(bad, csv_rules.bad_rows(made_up.LISTING_FILES, LISTING_FILES))
 
 
 def test_a_load_that_loses_records_publishes_nothing(spark, tmp_path, monkeypatch):
-    all_good = Delivery.good
-    monkeypatch.setattr(Delivery, "good", lambda delivery: all_good(delivery).where("id != 2"))
+    monkeypatch.setattr(loading, "good_records", lambda *args: good_records(*args).where("id != 2"))
     folder = made_up.write_files(tmp_path / "in", made_up.LISTING_FILES)
     with pytest.raises(loading.UnbalancedLoad):
         loading.load_listings(spark, folder, str(tmp_path / "out"))
@@ -80,34 +83,50 @@ def test_one_date_of_the_loaded_panel_is_read_without_the_others(spark, tmp_path
     assert rows_of(one_day.select("location", "new_deaths")) == [("Île, d'Or", 2)]
 
 
-def test_broken_quotes_and_headers_are_rejected_not_lost(spark, tmp_path):
-    files = {
-        "stray.csv": 'id,a,b\n1,x"y"z,ok\n2,fine,ok\n3,ok,"never closed\n4,a,b\n',
-        "no_id.csv": "a,b\nx,y\n",
-        "undeclared.csv": "id,other\n5,anything\nx,anything\n",
-    }
-    delivery = Delivery.from_folder(spark, made_up.write_files(tmp_path, files), NOTES)
-    assert_same_rows(delivery.good().select("id"), [(2,), (5,)])
+def test_stray_quotes_are_text_and_cost_no_record(spark, tmp_path):
+    files = {"stray.csv": 'id,a,b\n1,5" tall,ok\n2,"fine, really",ok\n3,ok,"never closed\n4,a,b\n'}
+    good = good_records(folder_chunks(spark, made_up.write_files(tmp_path, files)), NOTES)
     assert_same_rows(
-        delivery.bad().select("file_name", "record_no", "reason", "column_name"),
+        good.select(NOTES.columns),
+        [
+            (1, '5" tall', "ok"),
+            (2, "fine, really", "ok"),
+            (3, "ok", '"never closed'),
+            (4, "a", "b"),
+        ],
+    )
+
+
+def test_headers_may_hold_other_columns_but_not_lack_required_ones(spark, tmp_path):
+    files = {"no_id.csv": "a,b\nx,y\n", "undeclared.csv": "id,other\n5,anything\nx,anything\n"}
+    judged = verdicts(folder_chunks(spark, made_up.write_files(tmp_path, files)), NOTES)
+    assert_same_rows(
+        judged.select("file_name", "record_no", "reason", "column_name"),
         [
-            ("stray.csv", 0, "bad_quoting", None),
-            ("stray.csv", 2, "bad_quoting", None),
             ("no_id.csv", 0, "missing_required", "id"),
+            ("undeclared.csv", 0, None, None),
             ("undeclared.csv", 1, "bad_value", "id"),
         ],
     )
 
 
+def test_a_file_in_another_encoding_is_an_error(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes("id,a,b\n1,é,x\n".encode("latin-1"))
+    with pytest.raises(Exception, match="latin.csv is not UTF-8"):
+        good_records(folder_chunks(spark, str(tmp_path)), NOTES).collect()
+
+
 def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 0)
     folder = made_up.write_files(tmp_path, {"open.csv": 'id,a,b\n1,"x\n2,y,z\n'})
     with pytest.raises(Exception, match="a quote is never closed in open.csv"):
-        csv_records.read_records(spark, folder).collect()
+        folder_chunks(spark, folder).collect()
 
 
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
-    folder = made_up.write_files(tmp_path, {"one.csv": "n,x,day,text,gaps\n1,2,2020-01-31,3,NA\n4\n"})
+    folder = made_up.write_files(
+        tmp_path, {"one.csv": "n,x,day,text,gaps\n1,2,2020-01-31,3,NA\n4\n"}
+    )
     Path(folder, "two.csv.gz").write_bytes(gzip.compress(b"n,x,day,text\nnull,0.5,,2020-01-31\n"))
     scanned = scan_csv(spark, folder).drop("file_name")
     kinds = {"n": "bigint", "x": "double", "day": "date", "text": "string", "gaps": "double"}

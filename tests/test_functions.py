@@ -45,5 +45,6 @@ def test_quotients_are_rounded_exactly_and_half_to_even(table, digits):
 
 
 def test_undefined_arithmetic_is_null(spark):
-    undefined = [percentage("1", "0"), scaled_quotient("1", "id", 2), *map(log10_or_null, "0 -1".split())]
-    assert rows_of(spark.range(1).selectExpr(*undefined, log10_or_null("100"))) == [(*[None] * 4, 2)]
+    divisions = percentage("1", "id"), scaled_quotient("1", "id", 2)
+    logarithms = log10_or_null("0"), log10_or_null("-1"), log10_or_null("100")
+    assert rows_of(spark.range(1).selectExpr(*divisions, *logarithms)) == [(*[None] * 4, 2)]

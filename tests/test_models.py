@@ -31,7 +31,13 @@ def stored(data_dir: str, name: str) -> pd.DataFrame:
 
 @pytest.mark.parametrize(
     "query",
-    [price_model, learned_imputation, crime_forecast, listing_map_clusters, epidemic_curve_families],
+    [
+        price_model,
+        learned_imputation,
+        crime_forecast,
+        listing_map_clusters,
+        epidemic_curve_families,
+    ],
 )
 def test_an_empty_table_gives_no_rows(spark, data_dirs, query):
     assert query(spark, data_dirs["empty"]).collect() == []
@@ -90,7 +96,8 @@ def test_every_month_gets_an_estimate_that_held_out_counts_do_not_affect(spark,
 
 def test_the_forecast_beats_repeating_last_year(spark, data_dirs):
     judged = crime_forecast(spark, data_dirs["sample"]).toPandas().dropna()
-    error, baseline = ((judged[guess] - judged.actual).abs().mean() for guess in ("forecast", "baseline"))
+    error = (judged.forecast - judged.actual).abs().mean()
+    baseline = (judged.baseline - judged.actual).abs().mean()
     assert len(judged) >= 200
     assert error <= 0.85 * baseline
 

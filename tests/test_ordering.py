@@ -16,7 +16,9 @@ def test_missing_values_sort_last_in_both_directions(table, ascending, ids):
 
 def test_equal_rows_are_shared_among_tasks_and_each_gets_its_own_number(spark):
     copies = spark.range(0, 6000, 1, 12).selectExpr("if(id % 10 = 0, id, 7) AS key")
-    numbered = rows_of(ordering.number_rows(copies, ["key"]).selectExpr("*", "spark_partition_id()"))
+    numbered = rows_of(
+        ordering.number_rows(copies, ["key"]).selectExpr("*", "spark_partition_id()")
+    )
     keys, positions, partitions = zip(*numbered)
     assert list(keys) == sorted(keys)
     assert positions == tuple(range(6000))
@@ -27,7 +29,9 @@ def test_labels_survive_filters_and_repartitioning(spark):
     labelled = ordering.row_index(spark.range(100).repartition(7), [Descending("id")], "id % 2 = 1")
     picked = labelled.repartition(2).where("id < 4")
     assert_same_rows(picked, [(2, 97, 48), (0, 99, 49)])
-    assert_same_rows(labelled.where("id = 98").union(picked), [(98, 1, 0), (2, 97, 48), (0, 99, 49)])
+    assert_same_rows(
+        labelled.where("id = 98").union(picked), [(98, 1, 0), (2, 97, 48), (0, 99, 49)]
+    )
 
 
 @pytest.mark.parametrize("top_k_labels", [ordering.TOP_K_LABELS, 1])
@@ -62,9 +66,13 @@ def test_figures_that_are_too_large_to_broadcast_meet_a_hot_group_in_many_tasks(
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(0, 900, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = skew.attach(rows, spark.range(800).selectExpr("id AS key", "-id AS figure"), ["key"], "left")
+    joined = skew.attach(
+        rows, spark.range(800).selectExpr("id AS key", "-id AS figure"), ["key"], "left"
+    )
     assert "Broadcast" not in plan_of(joined)
-    assert_same_rows(joined, [(key, id_, -key if key < 800 else None) for id_, key in rows_of(rows)])
+    assert_same_rows(
+        joined, [(key, id_, -key if key < 800 else None) for id_, key in rows_of(rows)]
+    )
     tasks = rows_of(joined.selectExpr("key", "spark_partition_id()"))
     assert len({task for key, task in tasks if key == 0}) > 1
 

@@ -26,16 +26,19 @@ def samples() -> dict[str, np.ndarray]:
 @pytest.mark.parametrize("many_passes", [False, True])
 def test_quantiles_are_exact_however_the_values_lie(table, monkeypatch, samples, many_passes):
     if many_passes:
-        monkeypatch.setattr(quantiles, "SMALL_CELL_ROWS", 3)
         monkeypatch.setattr(quantiles, "FINE_CELLS", 16)
     rows = [(name, value) for name, values in samples.items() for value in values.tolist()]
     data = table("sample string, x double", [*rows, ("ids", None), ("ids", math.nan), (None, 1)])
     found = quantiles.distributions(data, ["x"], PROBS, ["sample"]).collect()
     assert {row.sample: row.n for row in found} == {name: len(x) for name, x in samples.items()}
     for row in found:
-        np.testing.assert_allclose(row.quantiles, np.quantile(samples[row.sample], PROBS), rtol=1e-12)
+        np.testing.assert_allclose(
+            row.quantiles, np.quantile(samples[row.sample], PROBS), rtol=1e-12
+        )
         for prob, value in zip(PROBS, row.quantiles):
-            low, high = (np.quantile(samples[row.sample], prob, method=m) for m in ("lower", "higher"))
+            low, high = (
+                np.quantile(samples[row.sample], prob, method=m) for m in ("lower", "higher")
+            )
             assert low <= value <= high
 
 
@@ -55,9 +58,13 @@ def test_impossible_probabilities_are_refused(spark, probs):
 @pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
 def test_whiskers_end_at_values_but_never_inside_the_box(table, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
-    groups = {"spread": [1, 2, 3, 4, 100], "flat": [0, 0, 0, 100], "edge": [1, 2, 3, 4, 7], "no": [None]}
+    groups = {
+        "spread": [1, 2, 3, 4, 100], "flat": [0, 0, 0, 100], "edge": [1, 2, 3, 4, 7], "no": [None]
+    }
     data = table("g string, x bigint", [(g, x) for g, values in groups.items() for x in values])
-    boxes = outliers.box_stats(data, ["x"], ["g"]).select("g", "whisker_low", "whisker_high", "n_outliers")
+    boxes = outliers.box_stats(data, ["x"], ["g"]).select(
+        "g", "whisker_low", "whisker_high", "n_outliers"
+    )
     assert_same_rows(
         boxes, [("spread", 1, 4, 1), ("flat", 0, 25, 1), ("edge", 1, 7, 0), ("no", None, None, 0)]
     )

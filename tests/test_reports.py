@@ -13,12 +13,10 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
-def run(spark, tmp_path, capsys, setting):
+def run(spark, tmp_path, capsys):
     """Run a command whose last argument is a fresh output folder, and open that folder."""
 
     def command(*arguments: str) -> Output:
-        # The command line sets its own time zone on the running session.
-        setting("spark.sql.session.timeZone", "UTC")
         main([*arguments, str(tmp_path / "out")])
         output = Output(spark, str(tmp_path / "out"))
         assert sorted(json.loads(capsys.readouterr().out)["tables"]) == output.names
@@ -52,12 +50,16 @@ def test_crime_report_treats_each_file_alone(run, tmp_path):
     assert output.notes["records"] == {"total": 14, "good": 11, "bad": 3}
     line = of_file("transit_robberies").select("position", "value")
     assert_same_rows(line, enumerate([5, 4, 7, None, 8]))
-    assert_same_rows(of_file("homicide_histogram").where("n > 0").select("bin", "n"), [(0, 3), (9, 2)])
+    assert_same_rows(
+        of_file("homicide_histogram").where("n > 0").select("bin", "n"), [(0, 3), (9, 2)]
+    )
     assert_same_rows(of_file("first_rows", "b.csv").select("position", "mes"), [(0, 1), (1, 2)])
     gaps = of_file("columns", "b.csv").where("column_name = 'dano_publico'")
     assert rows_of(gaps.select("data_type", "missing_pct")) == [("bigint", 50)]
     homicides = of_file("numeric_summary").where("column_name = 'hom_doloso'")
-    assert rows_of(homicides.select("n", "min_value", "median", "max_value")) == [(5, 272, 300, 831)]
+    assert rows_of(homicides.select("n", "min_value", "median", "max_value")) == [
+        (5, 272, 300, 831)
+    ]
     assert of_file("correlations").count() == 5 * 5
 
 
@@ -68,7 +70,9 @@ def test_epidemic_report_defaults_to_the_latest_date(run, tmp_path):
     assert output.notes["records"] == {"total": 13, "good": 10, "bad": 3}
     assert output.read("cleaned").columns == schemas.EPIDEMIC_DAYS.columns
     assert (output.read("panel").count(), output.read("cleaned").count()) == (8, 7)
-    assert_same_rows(output.read("box_plots").select("stage", "n_rows"), [("before", 8), ("after", 7)])
+    assert_same_rows(
+        output.read("box_plots").select("stage", "n_rows"), [("before", 8), ("after", 7)]
+    )
     ranges = output.read("histograms").where("bin = 0").select("column_name", "lo")
     assert_same_rows(ranges, [("new_deaths", -4), ("new_deaths_clean", 0)])
     deaths = output.read("numeric_summary").where("column_name = 'total_deaths'")
@@ -81,7 +85,9 @@ def test_epidemic_report_defaults_to_the_latest_date(run, tmp_path):
 
 
 def test_any_csv_folder_can_be_profiled(run, tmp_path):
-    output = run("profile", "--csv", made_up.write_files(tmp_path / "in", made_up.SHARE_PRICE_FILES))
+    output = run(
+        "profile", "--csv", made_up.write_files(tmp_path / "in", made_up.SHARE_PRICE_FILES)
+    )
     closes = output.read("numeric_summary").where("column_name = 'Adj Close'")
     assert rows_of(closes.select("n", "mean")) == [(2, 3.1)]
     assert output.read("columns").count() == 8
@@ -92,7 +98,8 @@ def test_the_cleaned_copy_lacks_only_the_negative_days(run, data_dirs):
     kept = "SELECT location, date FROM epidemic_days WHERE (new_deaths < 0) IS NOT TRUE"
     assert output.read("cleaned").columns == schemas.EPIDEMIC_DAYS.columns
     assert_same_rows(
-        output.read("cleaned").select("location", "date"), rows_of(run_sql(kept, data_dirs["awkward"]))
+        output.read("cleaned").select("location", "date"),
+        rows_of(run_sql(kept, data_dirs["awkward"])),
     )
 
 

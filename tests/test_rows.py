@@ -21,7 +21,9 @@ def test_dropping_rows_keeps_those_where_the_test_is_unknown(counts):
 
 def test_equal_and_not_equal_rows_make_up_the_table(counts):
     assert rows_of(rows.filter_equals(counts, "new.deaths", 0)) == [(0,)]
-    assert rows_of(rows.filter_not_equal(counts, "new.deaths", 0)) == [(-1,), (2,), (None,), (None,)]
+    assert rows_of(rows.filter_not_equal(counts, "new.deaths", 0)) == [
+        (-1,), (2,), (None,), (None,)
+    ]
 
 
 def test_a_day_means_midnight_in_a_timestamp_column(table):
@@ -30,7 +32,9 @@ def test_a_day_means_midnight_in_a_timestamp_column(table):
 
 
 def test_extremes_of_a_whole_table_include_ties_and_no_gaps(table):
-    months = table("month bigint, n double", [(1, 272), (2, 831), (3, 272), (4, math.nan), (5, 300)])
+    months = table(
+        "month bigint, n double", [(1, 272), (2, 831), (3, 272), (4, math.nan), (5, 300)]
+    )
     expected = [("min", 1, 272), ("min", 3, 272), ("max", 2, 831)]
     assert_same_rows(rows.rows_at_extreme(months, "n"), expected)
 
@@ -61,7 +65,9 @@ def test_text_that_is_no_date_stops_the_job(table, setting, ansi, text, pattern)
 
 
 def test_dates_can_have_another_pattern_and_are_parsed_once(table):
-    parsed = scalars.parse_dates(table("day string", [("29/02/2020",), (None,)]), "day", "dd/MM/yyyy")
+    parsed = scalars.parse_dates(
+        table("day string", [("29/02/2020",), (None,)]), "day", "dd/MM/yyyy"
+    )
     assert rows_of(scalars.parse_dates(parsed, "day")) == [(date(2020, 2, 29),), (None,)]
 
 
@@ -72,5 +78,9 @@ def test_days_between_timestamps_are_rounded_down(table):
 
 
 def test_rounding_goes_to_the_even_digit_and_leaves_other_columns(table):
-    values = table("x double, n bigint, s string", [(x, 15, "a") for x in (0.25, 0.35, -0.75, math.nan)])
-    assert rows_of(scalars.round_numeric(values, 1)) == [(x, 15, "a") for x in (0.2, 0.4, -0.8, None)]
+    values = table(
+        "x double, n bigint, s string", [(x, 15, "a") for x in (0.25, 0.35, -0.75, math.nan)]
+    )
+    assert rows_of(scalars.round_numeric(values, 1)) == [
+        (x, 15, "a") for x in (0.2, 0.4, -0.8, None)
+    ]

@@ -71,7 +71,9 @@ def test_frequent_hosts(spark, data_dir, listings):
 
 def test_the_map_sample_resembles_every_neighbourhood(spark, data_dir, listings):
     spread = ["price", "longitude", "latitude", "id"]
-    groups = dict(list(listings.dropna(subset=spread).drop_duplicates("id").groupby("neighbourhood")))
+    groups = dict(
+        list(listings.dropna(subset=spread).drop_duplicates("id").groupby("neighbourhood"))
+    )
     found = maps.map_point_sample(spark, data_dir).collect()
     assert sorted(row.neighbourhood for row in found) == sorted(groups)
     for name, n_listings, n_sampled, weight, ids in found:
@@ -81,7 +83,9 @@ def test_the_map_sample_resembles_every_neighbourhood(spark, data_dir, listings)
         assert ids == sorted(sample.id) and weight == n_listings / len(ids)
         for column in spread:
             limits = candidates[column].to_numpy()[:, None]
-            drawn, whole = ((rows[column].to_numpy() <= limits).mean(1) for rows in (sample, candidates))
+            drawn, whole = (
+                (rows[column].to_numpy() <= limits).mean(1) for rows in (sample, candidates)
+            )
             assert np.abs(drawn - whole).max() <= 0.25
 
 

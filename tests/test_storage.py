@@ -15,8 +15,10 @@ def test_a_rerun_replaces_tables_and_deletes_no_file(spark, tmp_path):
     publish(str(tmp_path), numbers=spark.range(3))
     before = set(tmp_path.rglob("*"))
     publish(str(tmp_path), numbers=spark.range(5, 7))
-    assert_same_rows(Output(spark, str(tmp_path)).read("numbers"), [(5,), (6,)])
+    output = Output(spark, str(tmp_path))
+    assert_same_rows(output.read("numbers"), [(5,), (6,)])
     assert before <= set(tmp_path.rglob("*"))
+    assert output.superseded_folders() == [str(path) for path in tmp_path.glob("00000001-*")]
 
 
 def test_a_stopped_run_publishes_nothing(spark, tmp_path):
@@ -62,8 +64,9 @@ def test_only_the_named_parts_are_rewritten(spark, tmp_path):
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
-    scratch.checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) > before
+    stored = scratch.checkpoint(spark.range(3))
+    assert set(Path(shared).glob("*/rdd-*")) - before
+    assert stored.count() == 3
     assert scratch.scratch_folder(spark, "any").startswith(shared)
 
 

@@ -13,7 +13,9 @@ def test_a_profile_takes_any_types_and_names(table):
         "`Adj Close` float, `a.b` array<int>, n decimal(5,2), s struct<x:int>",
         [(math.nan, [1], Decimal("1.5"), None), (None, None, Decimal("2.5"), {"x": None})],
     )
-    found = profile.table_profile(odd).select("column_name", "data_type", "n_missing", "missing_rank")
+    found = profile.table_profile(odd).select(
+        "column_name", "data_type", "n_missing", "missing_rank"
+    )
     assert rows_of(found) == [
         ("Adj Close", "float", 2, 1),
         ("a.b", "array<int>", 1, 2),
@@ -56,11 +58,15 @@ def test_missing_keys_form_no_group_but_count_in_the_whole(table):
 def test_a_sum_of_nothing_is_zero_and_its_mean_is_null(table):
     gaps = table("x double, y double", [(None, 0.125), (math.nan, math.nan)])
     assert rows_of(summary.filtered_sum(gaps, "x", "TRUE")) == [(0,)]
-    assert rows_of(summary.column_means(gaps, ["x", "y"], digits=2)) == [("x", 0, None), ("y", 1, 0.12)]
+    assert rows_of(summary.column_means(gaps, ["x", "y"], digits=2)) == [
+        ("x", 0, None), ("y", 1, 0.12)
+    ]
 
 
 def test_a_ratio_of_means_lets_each_column_skip_its_own_gaps(table):
-    months = table("found bigint, a bigint, b bigint", [(1, 1, None), (None, 1, 2), (None, 2, None)])
+    months = table(
+        "found bigint, a bigint, b bigint", [(1, 1, None), (None, 1, 2), (None, 2, None)]
+    )
     assert rows_of(summary.ratio_of_means(months, "found", ["a", "b"])) == [(1.333, 2, 1, 30.0)]
 
 

@@ -31,7 +31,9 @@ INVALID_IDS = [
 
 @pytest.fixture
 def panel_and_feed(spark, data_dirs):
-    return [read_table(spark, data_dirs["awkward"], name) for name in ("epidemic_days", "epidemic_updates")]
+    return [
+        read_table(spark, data_dirs["awkward"], name) for name in ("epidemic_days", "epidemic_updates")
+    ]
 
 
 @pytest.fixture
@@ -89,7 +91,9 @@ def test_the_refresh_resumes_behind_the_last_finished_release(
     spark, panel_and_feed, tmp_path, stop_once, assert_result_of
 ):
     first = refresh(*panel_and_feed, str(tmp_path), through=date(2020, 7, 21))
-    assert rows_of(first.read("rankings").select("release_day").distinct()) == [(date(2020, 7, 21),)]
+    assert rows_of(first.read("rankings").select("release_day").distinct()) == [
+        (date(2020, 7, 21),)
+    ]
     stop_once(first.version + 2, "before")
     with pytest.raises(InterruptedError):
         refresh(*panel_and_feed, str(tmp_path), days_per_step=1)
@@ -101,7 +105,9 @@ def test_the_refresh_resumes_behind_the_last_finished_release(
     assert_same_rows(output.read("invalid_updates").select("update_id"), INVALID_IDS)
 
 
-def test_the_history_of_a_much_revised_day_is_the_same(panel_and_feed, monkeypatch, assert_result_of):
+def test_the_history_of_a_much_revised_day_is_the_same(
+    panel_and_feed, monkeypatch, assert_result_of
+):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
     assert_result_of("epidemic_revision_history", revision_history(*panel_and_feed))
 
@@ -170,7 +176,9 @@ def test_a_withdrawal_uncovers_an_earlier_figure_and_outlasts_a_late_update(spar
             for hour, day, deaths in updates
         ]
         made_up.write_table(tmp_path / "in" / f"{len(updates)}.parquet", "epidemic_updates", rows)
-        return follow_feed(spark, Inbox(str(tmp_path / "in")), str(tmp_path / "out"), [top_locations])
+        return follow_feed(
+            spark, Inbox(str(tmp_path / "in")), str(tmp_path / "out"), [top_locations]
+        )
 
     arrive((1, "2020-06-30", 5), (2, "2020-07-01", 7), (4, "2020-07-01", None))
     output = arrive((3, "2020-07-01", 9))
