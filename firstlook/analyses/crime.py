@@ -87,7 +87,7 @@ def seasonality(months: DataFrame, columns: Sequence[str] = CRIME_COUNTS) -> Dat
     totals = aggregate(
         union_all(parts), ["column_name", "mes"], "sum(n_years) AS n_years", "sum(total) AS total"
     )
-    whole_year = f"sum(total) {over(['place'])}"
+    whole_year = f"sum(total) {over(['column_name'])}"
     return totals.selectExpr("*", f"{percentage('total', whole_year)} AS pct")
 
 

@@ -32,7 +32,8 @@ INVALID_IDS = [
 @pytest.fixture
 def panel_and_feed(spark, data_dirs):
     return [
-        read_table(spark, data_dirs["awkward"], name) for name in ("epidemic_days", "epidemic_updates")
+        read_table(spark, data_dirs["awkward"], name)
+        for name in ("epidemic_days", "epidemic_updates")
     ]
 
 
