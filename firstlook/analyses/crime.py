@@ -161,43 +161,15 @@ def file_summaries(records: DataFrame) -> DataFrame:
     repeat a month any number of times, so everything here is an aggregate.
     """
     # A column that the header lacks is missing throughout, so it never counts as complete.
-    [gaps] = missing_masks(records, CRIME_FILES.columns)
-    # The greatest count is the least negated one, which lets the earliest month win in both.
-    signs = {"min": 1, "max": -1}
-    years = aggregate(
+    complete = " + ".join(f"bigint(count({name}) = count(*))" for name in CRIME_FILES.columns)
+    files = aggregate(
         records,
-        ["file_name", "header_size", "vano"],
+        ["file_name", "header_size"],
         "count(*) AS n_rows",
-        f"bit_or({gaps}) AS gaps",
-        f"sum({HOMICIDES}) AS total",
-        *(
-            f"min(if({HOMICIDES} IS NULL, NULL, struct({sign} * {HOMICIDES} AS n, mes))) AS {end}"
-            for end, sign in signs.items()
-        ),
+        f"{complete} AS complete_columns",
         *_RECOVERY_RATE.aggregates(records),
     )
-    files = aggregate(
-        years,
-        ["file_name", "header_size"],
-        "sum(n_rows) AS n_rows",
-        f"{len(CRIME_FILES.columns)}L - bit_count(bit_or(gaps)) AS complete_columns",
-        *(
-            f"min(if({end} IS NULL, NULL, struct({end}.n, vano, {end}.mes, total))) AS {end}"
-            for end in signs
-        ),
-        *_RECOVERY_RATE.merged_aggregates(),
-    )
-    extremes = []
-    for end, sign in signs.items():
-        count = f"{sign} * {end}.n"
-        extremes += [
-            f"{count} AS {end}_homicides",
-            f"{end}.vano AS {end}_year",
-            f"{end}.mes AS {end}_month",
-            f"{end}.total AS {end}_year_total",
-            f"{rounded_percentage(count, f'{end}.total', PERCENT_DIGITS)} AS {end}_pct",
-        ]
-    return _RECOVERY_RATE.finish(files).selectExpr(
+    summaries = _RECOVERY_RATE.finish(files).selectExpr(
         "file_name",
         "n_rows",
         "header_size - complete_columns AS gappy_columns",
@@ -206,8 +178,32 @@ def file_summaries(records: DataFrame) -> DataFrame:
         f"mean_{VEHICLES_STOLEN} AS mean_stolen",
         f"mean_{VEHICLES_RECOVERED} AS mean_recovered",
         "pct AS recovery_pct",
-        *extremes,
     )
+    return summaries.join(_extreme_months(records), "file_name", "left")
+
+
+def _extreme_months(records: DataFrame) -> DataFrame:
+    """Each file's months with the fewest and the most homicides, and their share of the year."""
+    # The greatest count is the least negated one, which lets the earliest month win in both.
+    signs = {"min": 1, "max": -1}
+    years = aggregate(
+        records.where(f"{HOMICIDES} IS NOT NULL"),
+        ["file_name", "vano"],
+        f"sum({HOMICIDES}) AS total",
+        *(f"min(struct({sign} * {HOMICIDES} AS n, mes)) AS {end}" for end, sign in signs.items()),
+    )
+    winners = (f"min(struct({end}.n, vano, {end}.mes, total)) AS {end}" for end in signs)
+    columns = []
+    for end, sign in signs.items():
+        count = f"{sign} * {end}.n"
+        columns += [
+            f"{count} AS {end}_homicides",
+            f"{end}.vano AS {end}_year",
+            f"{end}.mes AS {end}_month",
+            f"{end}.total AS {end}_year_total",
+            f"{rounded_percentage(count, f'{end}.total', PERCENT_DIGITS)} AS {end}_pct",
+        ]
+    return aggregate(years, ["file_name"], *winners).selectExpr("file_name", *columns)
 
 
 def _first_day(month: str) -> str:

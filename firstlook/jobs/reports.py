@@ -1,5 +1,6 @@
 """Written reports: a profile of any table, and three analyses that start from raw CSV files."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from firstlook.operators.ordering import head_rows, last_per_key, top_k
 from firstlook.operators.reshape import numeric_columns, union_all
 from firstlook.operators.rows import filter_on_date, latest_snapshot
 from firstlook.operators.scalars import round_numeric
+from firstlook.operators.skew import attach
 from firstlook.sources import schemas
 from firstlook.storage.output import Output
 
@@ -93,7 +95,7 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
                 ),
                 "correlations": lambda: correlation_matrix(counts, crime.HEATMAP_COLUMNS, by),
                 "columns": lambda: profile.table_profile(counts, by),
-                "first_rows": lambda: head_rows(records.drop("header_size"), ["record_no"], by=by),
+                "first_rows": lambda: _first_records(records.drop("header_size"), by),
             }
         )
     return output
@@ -133,6 +135,12 @@ def epidemic_report(
     return output
 
 
+def _first_records(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's first records. Only their places are sorted, not the wide rows."""
+    firsts = head_rows(records.select(*RECORD_ORDER), RECORD_ORDER, by=by)
+    return attach(records, firsts, RECORD_ORDER).select("position", *records.columns)
+
+
 def _listing_headlines(listings: DataFrame, dearest: DataFrame) -> DataFrame:
     overall = [
         _figure("size", "'rows'", "count(*)"),

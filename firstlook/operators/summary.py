@@ -87,10 +87,6 @@ class MeanRatio:
             *(f"count({value}) AS _count_{i}" for i, value in enumerate(values)),
         ]
 
-    def merged_aggregates(self) -> list[str]:
-        """The same sums and counts, computed from those of smaller groups."""
-        return [f"sum({name}) AS {name}" for name in self._partials()]
-
     def finish(self, grouped: DataFrame) -> DataFrame:
         """Replace the sums and counts by the rounded means and ``pct``."""
         means = [f"_mean_{i}" for i in self._places]

@@ -1,6 +1,7 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""Spark settings. The library works in any session; these are the ones that suit it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,25 @@ def get_session(
     """The running session, or a new one. Without ``master``, ``spark-submit`` decides where."""
     builder = SparkSession.builder.appName("firstlook").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session uses after a shuffle, before any are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list many paths with a task per core instead of a task per path.
+
+    A session that has made its own choice is left alone.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

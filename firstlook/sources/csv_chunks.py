@@ -1,71 +1,94 @@
 """Deal CSV files out to tasks, in chunks of bounded size.
 
 A chunk is a row of ``file_name``, ``first_record_no`` and ``content``: the file's header line
-followed by whole records, as bytes. A small file is one chunk. A large one is cut between records,
-although a line break inside quotes looks like any other; Spark's own CSV reader gives such a file
-to a single task. Cutting counts quotes, so in a large file they must come in pairs.
+followed by whole records, as bytes. Spark's own CSV reader gives a file with quoted line breaks to
+a single task. Here no file is too large to share:
+
+* A small file is one chunk, and is never shuffled.
+* A larger file that fits in memory is cut into chunks by the task that reads it.
+* Any other file is read line by line, by many tasks, and put together again as chunks.
+
+Cutting tells the ends of records from quoted line breaks by counting quotes, so in a file that is
+cut they must come in pairs.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.functions.sql import RUNNING, is_among, literal, over
-from firstlook.operators.reshape import aggregate
+from firstlook.functions.sql import RUNNING, over
+from firstlook.operators.reshape import aggregate, union_all
 from firstlook.operators.skew import attach
+from firstlook.session import shuffle_partitions
 from firstlook.sources.csv_records import count_records
 from firstlook.storage.files import Folder
 from firstlook.storage.scratch import checkpoint
 
-CHUNK_SCHEMA = "file_name string, first_record_no bigint, content binary"
+CHUNK_BYTES = 2 * 1024 * 1024
 
-# A file in a folder is read whole up to this size; beyond it, in chunks of so many records.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# A file is read whole up to this size; beyond it by lines, into chunks of so many records.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
 CHUNK_RECORDS = 20_000
 
-# A file in an archive is in memory anyway, so it pays to cut it much earlier.
-ARCHIVE_CHUNK_BYTES = 2 * 1024 * 1024
-
 # Spark reports names as they are written in a URL.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 _BYTES_PER_TASK = 128 * 1024 * 1024
 
-_IS_COMPRESSED = f"_metadata.file_name RLIKE {literal('[.](gz|bz2|deflate|lz4|snappy|zstd?)$')}"
+_IS_COMPRESSED = "_metadata.file_name RLIKE '[.](gz|bz2|deflate)$'"
 
 
 def folder_chunks(
     spark: SparkSession, folder: str, file_names: Sequence[str] | None = None
 ) -> DataFrame:
     """The chunks of all files in a folder, or of the named ones."""
-    is_wanted = "TRUE" if file_names is None else is_among(FILE_NAME, file_names)
-    is_large = f"(_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED})"
-    files = spark.read.format("binaryFile").load(folder).where(is_wanted)
     # Left alone, Spark would start a task for every few dozen small files.
-    tasks = max(
-        spark.sparkContext.defaultParallelism,
-        math.ceil(Folder(spark, folder).size() / _BYTES_PER_TASK),
-    )
-    whole = (
-        files.where(f"NOT {is_large}")
-        .selectExpr(f"{FILE_NAME} AS file_name", "0L AS first_record_no", "content")
-        .coalesce(tasks)
-    )
-    if files.where(is_large).isEmpty():
-        return whole
-    lines = spark.read.text(folder, lineSep="\n").where(f"{is_wanted} AND {is_large}")
-    return whole.unionByName(_chunks_from_lines(lines))
+    tasks = spark.sparkContext.defaultParallelism
+    if file_names is None:
+        paths = [folder]
+        tasks = max(tasks, math.ceil(Folder(spark, folder).size() / _BYTES_PER_TASK))
+    else:
+        paths = [f"{folder}/{_escape_wildcards(name)}" for name in file_names]
+    files = spark.read.format("binaryFile").load(paths)
+    by_lines = f"(_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED})"
+    is_small = f"(_metadata.file_size <= {CHUNK_BYTES} AND NOT {by_lines})"
+    as_chunk = f"{FILE_NAME} AS file_name", "0L AS first_record_no", "content"
+    chunks = [files.where(is_small).selectExpr(*as_chunk).coalesce(tasks)]
+    larger = files.where(f"NOT {is_small}")
+    if not larger.isEmpty():
+        chunks.append(_deal_out(_cut(larger.where(f"NOT {by_lines}").selectExpr(*as_chunk))))
+        if not larger.where(by_lines).isEmpty():
+            chunks.append(_chunks_from_lines(spark.read.text(paths, lineSep="\n").where(by_lines)))
+    return union_all(chunks)
 
 
 def archive_chunks(archive: DataFrame) -> DataFrame:
     """The chunks of a table of ``file_name`` and ``content``.
 
-    Only large files are shuffled, unless the table is stored in too few parts to occupy all cores.
+    Small files are shuffled too if the table is stored in too few parts to occupy all cores.
     """
     files = archive.selectExpr("file_name", "0L AS first_record_no", "binary(content) AS content")
-    size = ARCHIVE_CHUNK_BYTES
+    small = files.where(f"length(content) <= {CHUNK_BYTES}")
+    larger = _cut(files.where(f"length(content) > {CHUNK_BYTES}"))
+    if len(archive.inputFiles()) < archive.sparkSession.sparkContext.defaultParallelism:
+        return _deal_out(small.unionByName(larger))
+    return small.unionByName(_deal_out(larger))
+
+
+def _escape_wildcards(name: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
+def _deal_out(chunks: DataFrame) -> DataFrame:
+    tasks = shuffle_partitions(chunks.sparkSession)
+    return chunks.repartition(tasks, "file_name", "first_record_no")
+
+
+def _cut(files: DataFrame) -> DataFrame:
+    size = CHUNK_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,13 +96,7 @@ def archive_chunks(archive: DataFrame) -> DataFrame:
                 for first_record_no, chunk in _cut_file(content.as_py(), size):
                     yield pa.record_batch([[name], [first_record_no], [chunk]], batch.schema)
 
-    spark = archive.sparkSession
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name", "first_record_no"
-    small = files.where(f"length(content) <= {size}")
-    large = files.where(f"length(content) > {size}").mapInArrow(cut, CHUNK_SCHEMA)
-    if len(archive.inputFiles()) < spark.sparkContext.defaultParallelism:
-        return small.unionByName(large).repartition(*spread)
-    return small.unionByName(large.repartition(*spread))
+    return files.mapInArrow(cut, files.schema)
 
 
 def _cut_file(content: bytes, size: int) -> Iterator[tuple[int, bytes]]:

@@ -79,8 +79,12 @@ def fits(texts: pa.StringArray, data_type: str) -> np.ndarray:
     """For each text, whether it is null or can be read as ``data_type``."""
     if data_type == "string":
         return np.ones(len(texts), bool)
-    matches = pc.match_substring_regex(texts, rf"\A(?:{TYPE_PATTERNS[data_type]})\z")
-    return matches.fill_null(True).to_numpy(zero_copy_only=False)
+    # Most fields are a few plain digits, which is several times cheaper to see than a match.
+    is_plain = pc.and_(pc.ascii_is_decimal(texts), pc.less_equal(pc.binary_length(texts), 18))
+    found = np.array(pc.and_(is_plain, data_type != "date").fill_null(True))
+    pattern = rf"\A(?:{TYPE_PATTERNS[data_type]})\z"
+    found[~found] = pc.match_substring_regex(texts.filter(~found), pattern)
+    return found
 
 
 def _infer_layout(chunks: DataFrame) -> Layout:

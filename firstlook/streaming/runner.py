@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from firstlook.session import listing_per_core
 from firstlook.storage.output import Draft, Output
 
 BatchStep = Callable[[Draft, DataFrame], None]
@@ -51,17 +52,17 @@ def run_stream(stream: DataFrame, inbox: Inbox, output_folder: str, step: BatchS
             draft.notes["last_batch"] = batch_id
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode("update")
         .option("checkpointLocation", f"{output.folder}/_checkpoint")
         .trigger(**trigger)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with listing_per_core(spark):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     if not output.names:
         # No file has arrived yet. Readers still get the tables, empty.
         with output.draft() as draft:

@@ -200,7 +200,7 @@ LISTING_FILES = {
             listing_record(id=7, neighbourhood="Top", price=4000, neighbourhood_group="South"),
         ]
     ),
-    "bad + 50% é.csv": "\r\n".join(
+    "bad [1] + 50% é.csv": "\r\n".join(
         [
             "\N{BOM}" + LISTING_HEADER,
             listing_record(id=8, name='"ends with a break\r\n"'),

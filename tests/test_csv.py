@@ -23,13 +23,14 @@ from tests.support.compare import assert_same_rows, plan_of, rows_of
 NOTES = Layout({"id": "bigint", "a": "string", "b": "string"}, required=("id",))
 
 
-@pytest.fixture(params=["whole files", "files in blocks"])
+@pytest.fixture(params=["small files", "files cut in a task", "files read by lines"])
 def reading(request, monkeypatch, setting) -> None:
-    """Have files of a few hundred bytes read whole, or cut into blocks like very large ones."""
-    if request.param == "files in blocks":
-        monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 100)
+    """Have files of a few hundred bytes treated as they are, or like much larger ones."""
+    if request.param == "files cut in a task":
+        monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 20)
+    if request.param == "files read by lines":
+        monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 20)
         monkeypatch.setattr(csv_chunks, "CHUNK_RECORDS", 4)
-        monkeypatch.setattr(csv_chunks, "ARCHIVE_CHUNK_BYTES", 20)
         setting("spark.sql.files.maxPartitionBytes", "301")
 
 
