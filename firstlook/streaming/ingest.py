@@ -19,7 +19,8 @@ def ingest_listings(spark: SparkSession, inbox: Inbox, output_folder: str) -> Ou
     """
 
     def step(draft: Draft, files: DataFrame) -> None:
-        names = [name for [name] in files.collect()]
+        # Spark lists a batch's files more than once if any of their names holds a wildcard.
+        names = sorted({name for [name] in files.collect()})
         chunks = folder_chunks(spark, inbox.folder, names)
         good, bad = run_together(
             spark,

@@ -17,7 +17,8 @@ class Inbox:
     """A folder in which files arrive, whole, and are then left alone.
 
     A job works off the files that are there and ends. With ``poll_every``, an interval such as
-    "1 minute", it keeps running and waits for more.
+    "1 minute", it keeps running and waits for more. Keep wildcards such as ``[`` and ``*`` out of
+    the names of Parquet files: they make Spark deliver the files of a batch more than once.
     """
 
     folder: str
