@@ -5,7 +5,6 @@ count.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstlook.functions.sql import Descending, literal, over
 from firstlook.operators.ordering import head_rows, rank_columns
@@ -14,6 +13,7 @@ from firstlook.operators.reshape import aggregate, drop_missing
 from firstlook.operators.rows import select_columns
 from firstlook.operators.skew import attach
 from firstlook.operators.zones import connected_zones
+from firstlook.storage.scratch import checkpoint_and_measure
 
 
 def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
@@ -97,7 +97,8 @@ def expensive_zones(listings: DataFrame, cells_per_degree: int = 200) -> DataFra
         "count(*) AS n_rows",
         "sum(double(price)) AS total",
     )
-    dear = cells.where(F.expr("total / n_rows") > rows.selectExpr("avg(price)").scalar())
+    cells, overall = checkpoint_and_measure(cells, mean="sum(total) / sum(n_rows)")
+    dear = cells.where(f"total / n_rows > {literal(overall['mean'])}")
     return connected_zones(dear, ["n_cells", "n_rows", "total"]).selectExpr(
         "* EXCEPT (total)", "total / n_rows AS mean_price"
     )

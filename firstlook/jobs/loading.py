@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.concurrency import run_together
 from firstlook.operators.ordering import last_per_key
 from firstlook.operators.reshape import union_labelled
-from firstlook.session import shuffle_partitions
 from firstlook.sources import schemas
-from firstlook.sources.csv_chunks import folder_chunks
+from firstlook.sources.csv_chunks import folder_chunks, tasks_for
 from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
 from firstlook.storage.output import Draft, Output, publish
 from firstlook.storage.scratch import measure
@@ -82,7 +81,7 @@ def load(
         good = last_per_key(good, key, RECORD_ORDER, count_as="_records")
     if partition_by:
         # Ranges give every task few folders to write, and still split a very large partition.
-        tasks = shuffle_partitions(draft.spark)
+        tasks = tasks_for(draft.spark, input_folder)
         good = good.repartitionByRange(tasks, partition_by, *RECORD_ORDER)
     # All counts are taken in the stage that writes, where a repeated task counts only once.
     good, accepted = measure(good, good="coalesce(sum(_records), 0)" if key else "count(*)")

@@ -52,6 +52,9 @@ def refresh(
     rewrites the panel once and is published on its own, so a stopped run resumes behind the last.
     """
     output = _open_copy(panel, output_folder)
+    if "rankings" not in output.names:
+        with output.draft() as draft:
+            draft.declare("rankings", revisions.RANKING_SCHEMA)
     applied = output.notes.get("applied_through")
     first = date.fromisoformat(applied) + timedelta(days=1) if applied else None
     days = aggregate(
@@ -86,7 +89,6 @@ def _open_copy(panel: DataFrame, output_folder: str) -> Output:
     if "versions" not in output.names:
         with output.draft() as draft:
             draft.replace_parts("versions", revisions.as_versions(panel), MONTH, _months(panel))
-            draft.declare("rankings", revisions.RANKING_SCHEMA)
     return output
 
 

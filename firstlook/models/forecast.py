@@ -31,13 +31,13 @@ def backtest_homicides(months: DataFrame) -> DataFrame:
         _fit(rows.where(f"month <= {cutoff} AND actual >= 0"), cutoff),
         level="coalesce(avg(level), 0)",
     )
-    year_before = rows.where(f"month > {cutoff - 12} AND month <= {cutoff}").selectExpr(
+    year_before = _twelve_months(rows, after=cutoff - 12).selectExpr(
         "area_id", "month + 12 AS month", "actual AS baseline"
     )
     predicted = f"coalesce(level, {literal(overall['level'])}) + coalesce(season[mes], 0)"
     forecast = f"greatest(expm1({predicted}), 0) AS forecast"
     return (
-        rows.where(f"month > {cutoff}")
+        _twelve_months(rows, after=cutoff)
         .join(year_before, ["area_id", "month"], "left")
         .join(areas, "area_id", "left")
         .selectExpr(*CRIME_KEY, "actual", "baseline", forecast)
@@ -49,6 +49,11 @@ def backtest_homicides(months: DataFrame) -> DataFrame:
     )
 
 
+def _twelve_months(rows: DataFrame, after: int) -> DataFrame:
+    """The test on the year follows from the other, but unlike it reaches the files."""
+    return rows.where(f"vano >= {after // 12} AND month > {after} AND month <= {after + 12}")
+
+
 def _fit(history: DataFrame, cutoff: int) -> DataFrame:
     """Each area's ``level``, and its ``season`` as a map from calendar month to effect."""
     cells = aggregate(

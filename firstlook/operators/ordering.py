@@ -34,7 +34,8 @@ def head_rows(
 ) -> DataFrame:
     """The first ``n`` rows of the table, or of each group, with their ``position`` from ``first``.
 
-    Every task keeps only its own best ``n`` rows per group, so few rows are ever shuffled.
+    Every task keeps only its own best ``n`` rows per group, so few rows are ever shuffled. With
+    groups, Spark does that up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 rows.
     """
     rows = drop_missing(nan_to_null(df), by)
     if not by:

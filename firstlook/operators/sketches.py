@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from firstlook.functions.sql import literal, literal_list, quote, quote_all
 from firstlook.operators.quantiles import QUARTILES
 from firstlook.operators.reshape import aggregate, aggregate_columns, drop_missing, numeric_columns
+from firstlook.operators.skew import for_sketching
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -25,7 +26,7 @@ def approx_describe(df: DataFrame, rank_error: float = 0.001) -> DataFrame:
         "quartiles": _sketched_quantiles("double({0})", QUARTILES, rank_error),
         "max_value": "double(max({0}))",
     }
-    return aggregate_columns(df, numeric_columns(df), statistics).selectExpr(
+    return aggregate_columns(for_sketching(df), numeric_columns(df), statistics).selectExpr(
         "column_name",
         "n",
         "mean",
@@ -60,7 +61,7 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     # Hashing first lets the sketch take any type, and empty text, which it would skip.
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_REGISTER_BITS})"
     statistics = {"n_present": "count({0})", "estimate": f"hll_sketch_estimate({sketch})"}
-    return aggregate_columns(df, df.columns, statistics).selectExpr(
+    return aggregate_columns(for_sketching(df), df.columns, statistics).selectExpr(
         "column_name", "n_present", "least(estimate, n_present) AS n_distinct"
     )
 
@@ -75,7 +76,7 @@ def approx_frequent_values(df: DataFrame, column: str, min_share: float = 0.002)
     tracked = math.ceil(16 / min_share)
     sketch = f"approx_top_k({quote(column)}, {math.ceil(2 / min_share)}, {tracked})"
     return (
-        drop_missing(df, [column])
+        for_sketching(drop_missing(df, [column]))
         .selectExpr("count(*) AS n_total", f"{sketch} AS frequent")
         .selectExpr("n_total", "inline(frequent) AS (item, n_estimate)")
         .where(f"n_estimate >= {literal(0.75 * min_share)} * n_total")

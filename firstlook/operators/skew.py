@@ -17,6 +17,13 @@ HOT_KEY_ROWS = 500_000
 
 _HOT_KEYS_TRACKED = 20_000
 
+_SKETCHES_TO_MERGE = 4096
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in a bounded number of tasks, since a single task merges the sketches of them all."""
+    return df.coalesce(max(_SKETCHES_TO_MERGE, df.sparkSession.sparkContext.defaultParallelism))
+
 
 def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> str | None:
     """A predicate that holds for the keys with too many rows for one task, or None without any.
@@ -26,7 +33,8 @@ def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> str | None:
     """
     fingerprint = f"xxhash64({', '.join(quote_all(keys))})"
     frequent = f"approx_top_k({fingerprint}, {_HOT_KEYS_TRACKED}, {_HOT_KEYS_TRACKED})"
-    [[hot]] = df.selectExpr(f"filter({frequent}, key -> key.count > {HOT_KEY_ROWS}).item").collect()
+    over_limit = f"filter({frequent}, key -> key.count > {HOT_KEY_ROWS}).item"
+    [[hot]] = for_sketching(df).selectExpr(over_limit).collect()
     return is_among(fingerprint, hot) if hot else None
 
 

@@ -1,8 +1,4 @@
-WITH panel AS (
-    SELECT iso_code, location, date,
-           if(isnan(COLUMNS('total_|new_')), NULL, COLUMNS('total_|new_'))
-    FROM epidemic_days
-)
-SELECT location, min(date) FILTER (new_deaths > 0) - min(date) FILTER (new_cases > 0) AS lag_days
-FROM panel
-GROUP BY location
+SELECT DISTINCT update_id, location, day AS date, published_at::DATE AS published_day,
+       published_day - day AS delay_days
+FROM (SELECT * RENAME (date AS text), try_cast(date AS DATE) AS day FROM epidemic_updates)
+WHERE location IS NOT NULL AND strftime(day, '%Y-%m-%d') = text

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.analyses.revisions import revision_history
+from firstlook.analyses.revisions import PUBLISHED_DAY, revision_history, valid_updates
 from firstlook.jobs.panel import current_panel, merge_updates, refresh
-from firstlook.sources.schemas import EPIDEMIC_DAYS
+from firstlook.operators import scalars
+from firstlook.sources.schemas import EPIDEMIC_DAYS, EPIDEMIC_KEY
 from firstlook.sources.tables import read_table
 from firstlook.storage.output import Output, publish
 from firstlook.storage.scratch import scratch_folder
@@ -13,6 +14,13 @@ from firstlook.streaming.panel import View, daily_totals, follow_feed, top_locat
 from firstlook.streaming.replay import replay_table
 
 
+def days_between(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the days from the date that each valid update describes to its publication."""
+    updates = valid_updates(read_table(spark, data_dir, "epidemic_updates"))
+    dated = updates.selectExpr("update_id", *EPIDEMIC_KEY, f"{PUBLISHED_DAY} AS published_day")
+    return scalars.days_between(dated.distinct(), "date", "published_day", "delay_days")
+
+
 def epidemic_panel_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new days, revisions and withdrawals into a written copy of the panel."""
     output = merge_updates(*_panel_and_feed(spark, data_dir), scratch_folder(spark, "merged"))

@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
+# By default Spark lists many paths with a task for each.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,23 +33,17 @@ def get_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session uses after a shuffle, before any are merged."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
-def listing_per_core(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list many paths with a task per core instead of a task per path.
+def task_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Within the block, set a number of tasks to the number of cores.
 
-    A session that has made its own choice is left alone.
+    A session that has made its own choice for ``setting`` is left alone.
     """
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(name, None) is not None:
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        spark.conf.unset(setting)

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.functions.sql import RUNNING, over
 from firstlook.operators.reshape import aggregate, union_all
 from firstlook.operators.skew import attach
-from firstlook.session import shuffle_partitions
 from firstlook.sources.csv_records import count_records
 from firstlook.storage.files import Folder
 from firstlook.storage.scratch import checkpoint
@@ -36,7 +35,7 @@ CHUNK_RECORDS = 20_000
 # Spark reports names as they are written in a URL.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
+_BYTES_PER_TASK = (512 * 1024, 128 * 1024 * 1024)
 
 _IS_COMPRESSED = "_metadata.file_name RLIKE '[.](gz|bz2|deflate)$'"
 
@@ -45,18 +44,15 @@ def folder_chunks(
     spark: SparkSession, folder: str, file_names: Sequence[str] | None = None
 ) -> DataFrame:
     """The chunks of all files in a folder, or of the named ones."""
-    # Left alone, Spark would start a task for every few dozen small files.
-    tasks = spark.sparkContext.defaultParallelism
-    if file_names is None:
-        paths = [folder]
-        tasks = max(tasks, math.ceil(Folder(spark, folder).size() / _BYTES_PER_TASK))
-    else:
+    paths = [folder]
+    if file_names is not None:
         paths = [f"{folder}/{_escape_wildcards(name)}" for name in file_names]
     files = spark.read.format("binaryFile").load(paths)
     by_lines = f"(_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED})"
     is_small = f"(_metadata.file_size <= {CHUNK_BYTES} AND NOT {by_lines})"
     as_chunk = f"{FILE_NAME} AS file_name", "0L AS first_record_no", "content"
-    chunks = [files.where(is_small).selectExpr(*as_chunk).coalesce(tasks)]
+    # Left alone, Spark would start a task for every few dozen small files.
+    chunks = [files.where(is_small).selectExpr(*as_chunk).coalesce(tasks_for(spark, folder))]
     larger = files.where(f"NOT {is_small}")
     if not larger.isEmpty():
         chunks.append(_deal_out(_cut(larger.where(f"NOT {by_lines}").selectExpr(*as_chunk))))
@@ -78,13 +74,19 @@ def archive_chunks(archive: DataFrame) -> DataFrame:
     return small.unionByName(_deal_out(larger))
 
 
+def tasks_for(spark: SparkSession, folder: str) -> int:
+    """How many tasks suit a folder's text: one per core, within limits on the bytes of each."""
+    size = max(Folder(spark, folder).size(), 1)
+    most, fewest = (math.ceil(size / limit) for limit in _BYTES_PER_TASK)
+    return max(fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 def _escape_wildcards(name: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
 
 
 def _deal_out(chunks: DataFrame) -> DataFrame:
-    tasks = shuffle_partitions(chunks.sparkSession)
-    return chunks.repartition(tasks, "file_name", "first_record_no")
+    return chunks.repartition("file_name", "first_record_no")
 
 
 def _cut(files: DataFrame) -> DataFrame:

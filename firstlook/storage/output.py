@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstlook.concurrency import map_together
-from firstlook.session import listing_per_core
+from firstlook.session import LISTING_TASKS, task_per_core
 from firstlook.storage.files import Folder
 
 _PART = "_part"
@@ -60,7 +60,7 @@ class Tables:
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or only the given parts of it."""
         schema = StructType.fromJson(self._table(name)["schema"])
-        with listing_per_core(self.spark):
+        with task_per_core(self.spark, LISTING_TASKS):
             return self.spark.read.schema(schema).parquet(*self.paths(name, parts))
 
     def _table(self, name: str) -> dict[str, Any]:

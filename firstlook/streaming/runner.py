@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from firstlook.session import listing_per_core
+from firstlook.session import LISTING_TASKS, SHUFFLE_TASKS, task_per_core
 from firstlook.storage.output import Draft, Output
 
 BatchStep = Callable[[Draft, DataFrame], None]
@@ -58,8 +58,10 @@ def run_stream(stream: DataFrame, inbox: Inbox, output_folder: str, step: BatchS
         .option("checkpointLocation", f"{output.folder}/_checkpoint")
         .trigger(**trigger)
     )
-    with listing_per_core(spark):
-        query = writer.start()
+    with task_per_core(spark, LISTING_TASKS):
+        # A stream's state keeps the number of partitions that it starts with, however empty.
+        with task_per_core(spark, SHUFFLE_TASKS):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
