@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from firstlook.functions.arithmetic import percentage, rounded_percentage
 from firstlook.functions.missing import MASK_WIDTH, missing_masks
-from firstlook.functions.sql import RUNNING, Descending, item_at, literal, literal_list, over, quote
-from firstlook.operators.reshape import aggregate, column_slices, union_all
+from firstlook.functions.sql import RUNNING, Descending, item_at, over, quote, quote_all
+from firstlook.operators.reshape import aggregate, column_slices
 from firstlook.operators.skew import attach
 from firstlook.operators.summary import PERCENT_DIGITS, MeanRatio
 from firstlook.sources.schemas import (
@@ -62,33 +62,32 @@ def seasonality(months: DataFrame, columns: Sequence[str] = CRIME_COUNTS) -> Dat
     month.
     """
     year = ["area_id", "vano"]
-    portions = {f"gaps_{i}": names for i, names in enumerate(column_slices(columns))}
-    masks = (
-        f"bit_or({missing_masks(months, names)[0]}) AS {mask}" for mask, names in portions.items()
+    portions = column_slices(columns)
+    masks = ", ".join(f"bit_or({missing_masks(months, names)[0]})" for names in portions)
+    full_years = aggregate(months, year, "count(*) AS n", f"array({masks}) AS gaps").where("n = 12")
+    width = len(portions[0])
+    counts = f"posexplode(array({', '.join(quote_all(columns))})) AS (place, value)"
+    usable = (
+        attach(months, full_years, year)
+        .selectExpr("mes", "gaps", counts)
+        .where(f"getbit(gaps[place DIV {width}], place % {width}) = 0")
+        .drop("gaps")
+    )
+    every_cell = months.sparkSession.range(0, 12 * len(columns), 1, 1).selectExpr(
+        "id % 12 + 1 AS mes", "int(id DIV 12) AS place", "NULL AS value"
     )
-    full_years = aggregate(months, year, "count(*) AS n", *masks).where("n = 12").drop("n")
-    rows = attach(months, full_years, year)
-    parts = [
-        months.sparkSession.range(1, 13, 1, 1).selectExpr(
-            "id AS mes",
-            f"explode(array({literal_list(columns)})) AS column_name",
-            "0L AS n_years",
-            "0L AS total",
-        )
-    ]
-    for mask, names in portions.items():
-        cells = []
-        for bit, name in enumerate(names):
-            value = f"if({mask} & {1 << bit} = 0, {quote(name)}, NULL)"
-            figures = f"count({value}) AS n_years, sum({value}) AS total"
-            cells.append(f"struct({literal(name)} AS column_name, {figures})")
-        sums = aggregate(rows, ["mes"], f"array({', '.join(cells)}) AS cells")
-        parts.append(sums.selectExpr("mes", "inline_outer(cells)"))
     totals = aggregate(
-        union_all(parts), ["column_name", "mes"], "sum(n_years) AS n_years", "sum(total) AS total"
+        usable.unionByName(every_cell),
+        ["place", "mes"],
+        "count(value) AS n_years",
+        "coalesce(sum(value), 0) AS total",
+    )
+    whole_year = f"sum(total) {over(['place'])}"
+    return totals.selectExpr(
+        f"{item_at(columns, 'place')} AS column_name",
+        "* EXCEPT (place)",
+        f"{percentage('total', whole_year)} AS pct",
     )
-    whole_year = f"sum(total) {over(['column_name'])}"
-    return totals.selectExpr("*", f"{percentage('total', whole_year)} AS pct")
 
 
 def gap_runs(months: DataFrame, columns: Sequence[str] = CRIME_COUNTS) -> DataFrame:

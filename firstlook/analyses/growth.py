@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from firstlook.functions.arithmetic import pearson
 from firstlook.functions.sql import literal, over
 from firstlook.operators.reshape import aggregate, nan_to_null
+from firstlook.session import SHUFFLE_TASKS
 from firstlook.sources.schemas import EPIDEMIC_KEY
 
 DAILY_COUNTS = ("new_cases", "new_deaths")
@@ -76,9 +77,15 @@ def case_death_lag(panel: DataFrame, max_lag: int = 28, min_pairs: int = 14) ->
 
 
 def _observed_counts(panel: DataFrame) -> DataFrame:
-    """The daily counts by day number, with negative corrections read as gaps."""
-    return nan_to_null(panel).selectExpr(
+    """The daily counts by day number, with negative corrections read as gaps.
+
+    The work that follows is heavy for so few bytes. Naming the number of tasks keeps Spark from
+    merging them by size.
+    """
+    tasks = int(panel.sparkSession.conf.get(SHUFFLE_TASKS))
+    counts = nan_to_null(panel).selectExpr(
         *EPIDEMIC_KEY,
         "unix_date(date) AS day",
         *(f"if({measure} >= 0, {measure}, NULL) AS {measure}" for measure in DAILY_COUNTS),
     )
+    return counts.repartition(tasks, "location")

@@ -5,7 +5,7 @@ then the one with the greatest id. Messages may be delivered again, as equal row
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,11 @@ from pyspark.sql.types import StructType
 
 from firstlook.analyses.epidemic import without_world
 from firstlook.functions.dates import date_or_null
-from firstlook.functions.sql import item_at, literal_list, over
+from firstlook.functions.sql import item_at, literal, literal_list, over
 from firstlook.operators.ordering import last_per_key, sequence_rows, top_k
 from firstlook.operators.reshape import aggregate, nan_to_null
 from firstlook.operators.scalars import derive_measures
-from firstlook.sources.schemas import EPIDEMIC_KEY, EPIDEMIC_MEASURES
+from firstlook.sources.schemas import EPIDEMIC_DAYS, EPIDEMIC_KEY, EPIDEMIC_MEASURES
 from firstlook.storage.scratch import checkpoint
 
 UPDATE_ORDER = ("published_at", "update_id")
@@ -87,6 +87,13 @@ def apply_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def panel_as_of(panel: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
+    """The panel as it stood when only the updates published up to ``moment`` were known."""
+    known = valid_updates(updates.where(f"published_at <= {literal(moment)}"))
+    in_force = apply_updates(as_versions(panel), known).where("NOT withdrawn")
+    return in_force.select(*EPIDEMIC_DAYS.columns)
+
+
 def revision_history(panel: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each location's day, numbered from 1, with the time it was valid for."""
     columns = [*EPIDEMIC_KEY, *UPDATE_ORDER, "withdrawn", *EPIDEMIC_MEASURES]

@@ -6,7 +6,6 @@ rows to a few matrices by matrix products, and Spark merges one small row per ta
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +17,8 @@ from firstlook.functions.missing import value_of
 from firstlook.functions.sql import item_at, over, quote_all
 from firstlook.operators.reshape import aggregate, drop_missing
 
+_PAIR = ("x_pos", "y_pos")
+
 # A sum of squares that centring shrinks below this share has lost too many digits to be trusted.
 _CANCELLATION = 1e-5
 
@@ -30,22 +31,15 @@ def pairwise_correlation(
     ``x_pos <= y_pos`` are the places of ``col_x`` and ``col_y`` in ``columns``. ``n`` counts the
     rows where both are present. ``r`` is null if either column is constant on those rows.
     """
-    firsts, seconds = zip(*combinations_with_replacement(range(len(columns)), 2))
-    x_pos, y_pos = item_at(firsts, "_pair"), item_at(seconds, "_pair")
-    if by:
-        found = _correlate_groups(df, columns, by, x_pos, y_pos, len(firsts))
-    else:
-        moments = df.selectExpr(*quote_all(columns)).mapInArrow(_task_moments, _MOMENTS_SCHEMA)
-        every_pair = df.sparkSession.range(0, len(firsts), 1, 1).selectExpr("int(id) AS _pair")
-        found = _merge_tasks(moments.unionByName(every_pair, allowMissingColumns=True))
+    found = _correlate_groups(df, columns, by) if by else _correlate_table(df, columns)
     return found.selectExpr(
         *quote_all(by),
-        f"{x_pos} AS x_pos",
-        f"{y_pos} AS y_pos",
-        f"{item_at(columns, x_pos)} AS col_x",
-        f"{item_at(columns, y_pos)} AS col_y",
+        "x_pos",
+        "y_pos",
+        f"{item_at(columns, 'x_pos')} AS col_x",
+        f"{item_at(columns, 'y_pos')} AS col_y",
         "n",
-        f"if({x_pos} = {y_pos}, signum(r), r) AS r",
+        "if(x_pos = y_pos, signum(r), r) AS r",
     )
 
 
@@ -60,19 +54,27 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str]
     )
 
 
-def _correlate_groups(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], x_pos: str, y_pos: str, n_pairs: int
-) -> DataFrame:
+def _correlate_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Correlate within groups, by ordinary aggregates over a row per row and pair of columns."""
     values = ", ".join(f"double({value_of(df, column)})" for column in columns)
-    x, y = f"_values[{x_pos}]", f"_values[{y_pos}]"
-    pairs = (
-        drop_missing(df, by)
-        .selectExpr(*quote_all(by), f"array({values}) AS _values")
-        .selectExpr("*", f"explode(sequence(0, {n_pairs - 1})) AS _pair")
-        .selectExpr("*", f"if({y} IS NULL, NULL, {x}) AS _x", f"if({x} IS NULL, NULL, {y}) AS _y")
+    rows = drop_missing(df, by).selectExpr(*quote_all(by), f"array({values}) AS _values")
+    pairs = _per_column_pair(rows, len(columns)).selectExpr(
+        "*",
+        "if(_values[y_pos] IS NULL, NULL, _values[x_pos]) AS _x",
+        "if(_values[x_pos] IS NULL, NULL, _values[y_pos]) AS _y",
     )
-    return aggregate(pairs, [*by, "_pair"], "count(_x) AS n", f"{pearson('_x', '_y')} AS r")
+    return aggregate(pairs, [*by, *_PAIR], "count(_x) AS n", f"{pearson('_x', '_y')} AS r")
+
+
+def _correlate_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    moments = df.selectExpr(*quote_all(columns)).mapInArrow(_task_moments, _MOMENTS_SCHEMA)
+    every_pair = _per_column_pair(df.sparkSession.range(0, 1, 1, 1), len(columns)).select(*_PAIR)
+    return _merge_tasks(moments.unionByName(every_pair, allowMissingColumns=True))
+
+
+def _per_column_pair(df: DataFrame, n_columns: int) -> DataFrame:
+    firsts = df.selectExpr("*", f"explode(sequence(0L, {n_columns - 1})) AS x_pos")
+    return firsts.selectExpr("*", f"explode(sequence(x_pos, {n_columns - 1})) AS y_pos")
 
 
 class _Moments(NamedTuple):
@@ -85,7 +87,8 @@ class _Moments(NamedTuple):
 
 
 _MOMENTS_SCHEMA = (
-    "_pair int, n bigint, mean_x double, mean_y double, sxx double, syy double, sxy double"
+    "x_pos bigint, y_pos bigint, n bigint, mean_x double, mean_y double, "
+    "sxx double, syy double, sxy double"
 )
 
 
@@ -98,7 +101,8 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     x, y = np.triu_indices(len(total.n))
     yield pa.record_batch(
         {
-            "_pair": np.arange(len(x), dtype=np.int32),
+            "x_pos": x,
+            "y_pos": y,
             "n": total.n[x, y].astype(np.int64),
             "mean_x": total.mean[x, y],
             "mean_y": total.mean[y, x],
@@ -150,7 +154,7 @@ def _merge_blocks(a: _Moments, b: _Moments) -> _Moments:
 
 def _merge_tasks(moments: DataFrame) -> DataFrame:
     """Combine the tasks' rows of each pair. A pair has one row per task, whatever the data."""
-    pair = over(["_pair"])
+    pair = over(_PAIR)
     # Measuring from the least mean first keeps equal means exactly equal.
     gaps = moments.selectExpr(
         "*", *(f"mean_{axis} - min(mean_{axis}) {pair} AS gap_{axis}" for axis in "xy")
@@ -161,4 +165,4 @@ def _merge_tasks(moments: DataFrame) -> DataFrame:
     )
     spread = "sqrt(sum(sxx + n * dx * dx)) * sqrt(sum(syy + n * dy * dy))"
     ratio = f"try_divide(sum(sxy + n * dx * dy), {spread})"
-    return aggregate(centred, ["_pair"], "coalesce(sum(n), 0) AS n", f"{clamp(ratio, -1, 1)} AS r")
+    return aggregate(centred, _PAIR, "coalesce(sum(n), 0) AS n", f"{clamp(ratio, -1, 1)} AS r")

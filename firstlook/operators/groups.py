@@ -10,6 +10,8 @@ from firstlook.operators.ordering import head_rows, number_rows, top_k
 from firstlook.operators.profile import with_share
 from firstlook.operators.reshape import aggregate, drop_missing, unpivot
 from firstlook.operators.rows import filter_not_equal, select_columns
+from firstlook.operators.skew import attach
+from firstlook.storage.scratch import checkpoint
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
@@ -25,13 +27,30 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``position`` numbers a column's values from 1, most frequent first, ties by value.
     """
-    texts = df.selectExpr(*(f"string({value_of(df, name)}) AS {quote(name)}" for name in columns))
-    values = unpivot(texts, [], columns, "column_name").where("value IS NOT NULL")
-    counts = aggregate(values, ["column_name", "value"], "count(*) AS n")
+    counts = _text_counts(df, columns)
     ranked = number_rows(counts, [Descending("n"), "value"], first=1, section="column_name")
     return with_share(ranked, "n", of=df).select("column_name", "value", "n", "share", "position")
 
 
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values that differ from a more frequent one only in case or in outer spaces.
+
+    Such values split a category into several groups. Each comes with its count ``n``, and with the
+    ``usual`` spelling and that one's count. Of equally frequent spellings the first is the usual.
+    """
+    category = ["column_name", "folded"]
+    counts = checkpoint(_text_counts(df, columns).selectExpr("*", "lower(trim(value)) AS folded"))
+    usual = aggregate(
+        counts,
+        category,
+        "min(struct(-n, value)).value AS usual",
+        "max(n) AS n_usual",
+        "count(*) AS spellings",
+    ).where("spellings > 1")
+    variants = attach(counts, usual, category).where("value != usual")
+    return variants.select("column_name", "value", "n", "usual", "n_usual")
+
+
 def group_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A row per group with ``n_rows`` and a ``mean_<column>`` for each column."""
     means = (f"avg({value_of(df, column)}) AS {quote(f'mean_{column}')}" for column in columns)
@@ -71,6 +90,12 @@ def total_row_rollup(
     )
 
 
+def _text_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = df.selectExpr(*(f"string({value_of(df, name)}) AS {quote(name)}" for name in columns))
+    values = unpivot(texts, [], columns, "column_name").where("value IS NOT NULL")
+    return aggregate(values, ["column_name", "value"], "count(*) AS n")
+
+
 def _backed_means(df: DataFrame, key: str, column: str) -> DataFrame:
     value = value_of(df, column)
     return aggregate(

@@ -1,8 +1,10 @@
 """Applying the update feed, in batches and as a stream."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.analyses.revisions import PUBLISHED_DAY, revision_history, valid_updates
+from firstlook.analyses.revisions import PUBLISHED_DAY, panel_as_of, revision_history, valid_updates
 from firstlook.jobs.panel import current_panel, merge_updates, refresh
 from firstlook.operators import scalars
 from firstlook.sources.schemas import EPIDEMIC_DAYS, EPIDEMIC_KEY
@@ -39,6 +41,13 @@ def epidemic_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(scratch_folder(spark, "history"), history=history).read("history")
 
 
+def epidemic_panel_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2020, 7, 25, 12)
+) -> DataFrame:
+    """Rebuild the panel as it stood at an earlier moment, to reproduce an analysis made then."""
+    return panel_as_of(*_panel_and_feed(spark, data_dir), moment)
+
+
 def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a live table of the current version of every location's day from the stream."""
     panel = current_panel(_follow(spark, data_dir))

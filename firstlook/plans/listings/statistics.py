@@ -44,6 +44,12 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.value_shares(read_table(spark, data_dir, "listings"), "room_type")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings that split a room type or a place into several groups."""
+    listings = read_table(spark, data_dir, "listings")
+    return groups.spelling_variants(listings, ["room_type", "neighbourhood", "neighbourhood_group"])
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the six rental measures pair by pair, despite their gaps."""
     listings = read_table(spark, data_dir, "listings")

@@ -19,7 +19,7 @@ _READABLE_NAME = re.compile(r"[^._/:][^/:]*")
 
 
 def unpack(archive: DataFrame, folder: str) -> None:
-    """Save every file of an archive in ``folder``. The executors do the writing."""
+    """Save every file of an archive in a new ``folder``. The executors do the writing."""
     Folder(archive.sparkSession, folder).create()
     saved = archive.mapInArrow(partial(_save_files, folder), "files bigint")
     saved.write.format("noop").mode("append").save()

@@ -14,7 +14,9 @@ class Folder:
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
-        """Make the folder, unless it exists."""
+        """Make the folder, which must not exist yet."""
+        if self._system.exists(self._root):
+            raise FileExistsError(self._root.toString())
         self._system.mkdirs(self._root)
 
     def names(self) -> list[str]:

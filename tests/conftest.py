@@ -18,7 +18,8 @@ from tests.support import made_up
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that keeps several shuffle partitions even for a few rows, as a cluster would."""
     session = get_session(
-        "local[*]",
+        # Every task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -33,10 +33,16 @@ EPIDEMIC_HEADER = ",".join(schemas.EPIDEMIC_DAYS.columns)
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a data folder. Tables that are not given are empty; absent fields are null."""
     for name in LAYOUTS:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        write_parts(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
+def write_parts(folder: Path, name: str, rows: list[dict], parts: int = 3) -> None:
+    """Deal rows out to several Parquet files, or write one file if there are no rows."""
+    for part in range(parts if rows else 1):
+        write_table(folder / f"{part}.parquet", name, rows[part::parts])
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> str:
     """Write rows as one Parquet file with the schema of the named table."""
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in LAYOUTS[name].types.items()})

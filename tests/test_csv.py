@@ -147,11 +147,13 @@ def test_scanning_refuses_a_record_with_too_many_fields(spark, tmp_path):
         scan_csv(spark, made_up.write_files(tmp_path, {"long.csv": "a\n1\n2,3\n"})).collect()
 
 
-def test_unpacking_keeps_every_byte(table, tmp_path):
+def test_unpacking_keeps_every_byte_and_overwrites_nothing(table, tmp_path):
     archive = table("file_name string, content string", list(made_up.LISTING_FILES.items()))
     unpack(archive, (tmp_path / "new").as_uri())
     saved = {file.name: file.read_bytes().decode() for file in (tmp_path / "new").iterdir()}
     assert saved == made_up.LISTING_FILES
+    with pytest.raises(FileExistsError):
+        unpack(archive, str(tmp_path / "new"))
 
 
 @pytest.mark.parametrize("name", ["../outside.csv", "_hidden.csv"])

@@ -129,8 +129,7 @@ def run_with_stops(spark, tmp_path, stop_once):
 
 
 def deliver(tmp_path: Path, name: str) -> None:
-    for part in range(3):
-        made_up.write_table(tmp_path / "in" / f"{part}.parquet", name, TABLES[name][part::3])
+    made_up.write_parts(tmp_path / "in", name, TABLES[name])
 
 
 def test_live_panel_and_its_views(tmp_path, run_with_stops, assert_result_of):
