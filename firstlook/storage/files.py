@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can write to."""
+"""Folders and small text files on any file system that Spark can write to."""
 
 import uuid
 
@@ -19,9 +19,10 @@ class Folder:
             raise FileExistsError(self._root.toString())
         self._system.mkdirs(self._root)
 
-    def names(self) -> list[str]:
-        """What the folder holds, in order."""
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._root))
+    def subfolders(self) -> list[str]:
+        """The names of the folders within this one, in order."""
+        entries = self._system.listStatus(self._root)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def size(self) -> int:
         """The bytes of all files in the folder."""

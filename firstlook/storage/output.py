@@ -16,8 +16,9 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,11 @@ class Tables:
         with task_per_core(self.spark, LISTING_TASKS):
             return self.spark.read.schema(schema).parquet(*self.paths(name, parts))
 
+    def _subfolders(self, path: str = "") -> list[str]:
+        """The folders within one of the output's own, as paths from the top of the output."""
+        names = Folder(self.spark, f"{self.folder}/{path}").subfolders()
+        return [str(PurePosixPath(path, name)) for name in names]
+
     def _table(self, name: str) -> dict[str, Any]:
         if name not in self._index["tables"]:
             raise KeyError(f"no table {name!r} in {self.folder}; it has {self.names}")
@@ -96,9 +102,10 @@ class Draft(Tables):
         ``part`` is the expression that names a row's part, in letters, digits and dashes.
         """
         path = self._write(name, df.selectExpr("*", f"{part} AS {_PART}"), _PART)
-        written = Folder(self.spark, f"{self.folder}/{path}")
+        new = {part_path.rpartition("=")[2]: part_path for part_path in self._subfolders(path)}
+        if stray := sorted(new.keys() - set(parts)):
+            raise ValueError(f"{name} has rows for the parts {stray}, which were not listed")
         kept = {key: place for key, place in self._parts(name).items() if key not in parts}
-        new = {key: f"{path}/{_PART}={key}" for key in parts if written.has(f"{_PART}={key}")}
         self._record(name, df.schema, kept | new)
 
     def declare(self, name: str, schema: StructType) -> None:
@@ -137,24 +144,24 @@ class Output(Tables):
         self.version += 1
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders of earlier or stopped runs that no current table uses.
+        """The folders of earlier or stopped runs that no current table uses.
 
         They can be retired once no reader that opened an earlier version is still running.
         """
         if not self.version:
             return []
-        in_use = {
-            path.partition("/")[0]
-            for table in self._index["tables"].values()
-            for path in table["parts"].values()
-        }
-        return [
-            f"{self.folder}/{name}"
-            for name in Folder(self.spark, self.folder).names()
-            if (found := _SUBFOLDER.fullmatch(name))
-            and int(found["version"]) <= self.version
-            and name not in in_use
-        ]
+        in_use = {path for name in self.names for path in self._table(name)["parts"].values()}
+        partly_used = {str(parent) for path in in_use for parent in PurePosixPath(path).parents}
+
+        def unused(paths: Iterable[str]) -> Iterator[str]:
+            for path in paths:
+                if path in partly_used:
+                    yield from unused(self._subfolders(path))
+                elif path not in in_use:
+                    yield f"{self.folder}/{path}"
+
+        runs = filter(None, map(_SUBFOLDER.fullmatch, self._subfolders()))
+        return list(unused(run[0] for run in runs if int(run["version"]) <= self.version))
 
     def _newest_version(self) -> int:
         """Versions count from 1 without gaps, so a search replaces listing them all."""

@@ -57,10 +57,17 @@ def test_only_the_named_parts_are_rewritten(spark, tmp_path):
         draft.replace_parts("numbers", spark.range(7, 8), "id % 3", ["1", "2"])
     assert output.paths("numbers", ["0"]) == untouched
     assert_same_rows(output.read("numbers"), [(0,), (3,), (7,)])
+    assert [Path(path).name for path in output.superseded_folders()] == ["_part=1", "_part=2"]
     with pytest.raises(KeyError, match="numbers"):
         output.read("letters")
 
 
+def test_rows_outside_the_named_parts_are_an_error(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="not listed"), output.draft() as draft:
+        draft.replace_parts("numbers", spark.range(6), "id % 3", ["0", "1"])
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).glob("*/rdd-*"))
