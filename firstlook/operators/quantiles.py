@@ -111,7 +111,8 @@ class _Search:
         self._keys = [*by, "column_no"]
         self._carried = [*by, weight] if weight else by
         self._weight = quote(weight) if weight else "1L"
-        self._variance = "double(NULL)" if weight else "var_pop(_value)"
+        # Measuring from the cell's own level keeps the digits in which large ids differ.
+        self._variance = "double(NULL)" if weight else "var_pop(_value - _cell)"
 
     def first_pass(self) -> DataFrame:
         """Count all values in the first grid, and total each group from its cells."""
@@ -208,15 +209,16 @@ class _Search:
 
 
 def _coarse_cell(value: str) -> str:
-    """A label that orders like ``value`` rounded to ``COARSE_BITS`` digits (Veltkamp splitting).
+    """``value`` rounded to ``COARSE_BITS`` digits by Veltkamp splitting, which keeps the order.
 
-    The value is scaled down first so that nothing overflows. The last factor refills the low bits,
-    which are the ones that Spark's aggregation hashes.
+    The value is scaled down meanwhile, so that nothing overflows. It is scaled back by a hair less,
+    to refill the low bits, which are the ones that Spark's aggregation hashes.
     """
     shift = 2.0 ** (53 - COARSE_BITS)
     small = f"({value} * {literal(0.5 / shift)})"
     spread = f"({small} * {literal(shift + 1)})"
-    return f"nanvl(({spread} - ({spread} - {small})) * pi(), {value}) AS _cell"
+    rounded = f"({spread} - ({spread} - {small})) * {literal(2 * shift * (1 - 1e-9))}"
+    return f"nanvl({rounded}, {value}) AS _cell"
 
 
 def _value_at(rank: str) -> str:

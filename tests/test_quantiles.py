@@ -42,6 +42,12 @@ def test_quantiles_are_exact_however_the_values_lie(table, monkeypatch, samples,
             assert low <= value <= high
 
 
+def test_the_spread_of_large_ids_keeps_its_digits(spark):
+    ids = spark.range(0, 60_000, 1, 1).selectExpr("10000000000 + id DIV 300 AS id")
+    [found] = quantiles.distributions(ids, ["id"], [0.5]).collect()
+    assert found.std == pytest.approx(np.std(np.arange(60_000) // 300, ddof=1), rel=1e-10)
+
+
 def test_a_weight_stands_for_repeated_rows(table):
     tally = table("x bigint, n bigint", [(10**9 + x, x % 3 + 1) for x in range(50)])
     repeated = [x for x, n in rows_of(tally) for _ in range(n)]
