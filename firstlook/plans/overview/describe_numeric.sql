@@ -7,11 +7,12 @@ WITH numbers AS (
     UNION ALL BY NAME
     SELECT 'epidemic_days' AS table_name, COLUMNS('total_|new_') FROM epidemic_days
 ), cells AS (
-    SELECT *
+    -- The spread of large ids is only accurate when it is taken from their differences.
+    SELECT *, x - min(x) OVER (PARTITION BY table_name, column_name) AS above_least
     FROM numbers UNPIVOT (x FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
     WHERE NOT isnan(x)
 )
-SELECT table_name, column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+SELECT table_name, column_name, count(x) AS n, avg(x) AS mean, stddev_samp(above_least) AS std,
        min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
        quantile_cont(x, 0.75) AS q3, max(x) AS max_value
 FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)

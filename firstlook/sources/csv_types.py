@@ -54,17 +54,18 @@ def infer_file_types(chunks: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+def scan_csv(spark: SparkSession, folder: str, layout: Layout | None = None) -> DataFrame:
     """Read a folder of CSV files, taking names from the headers and types from all the values.
 
     The result has ``file_name`` and every column of any header. Fields that a record lacks are
-    null. A record with more fields than its header is an error.
+    null. A record with more fields than its header is an error. A ``layout`` spares the pass that
+    infers the types; a field that cannot be cast to its type is then an error too.
     """
     chunks = folder_chunks(spark, folder)
-    layout = _infer_layout(chunks)
+    layout = layout or _infer_layout(chunks)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in split_chunks(batches):
+        for records in map(_none_too_long, split_chunks(batches)):
             columns = [
                 records.values_at(records.places(name)).cast(ARROW_TYPES[data_type])
                 for name, data_type in layout.types.items()
@@ -89,13 +90,8 @@ def fits(texts: pa.StringArray, data_type: str) -> np.ndarray:
 
 def _infer_layout(chunks: DataFrame) -> Layout:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in split_chunks(batches):
-            is_usable = records.n_fields <= records.header_size
-            if not is_usable.all():
-                first = is_usable.argmin()
-                where = f"{records.record_no[first]} of {records.file_names[records.chunk[first]]}"
-                raise ValueError(f"too many fields in record {where}")
-            yield _tally_types(records, is_usable)
+        for records in map(_none_too_long, split_chunks(batches)):
+            yield _tally_types(records, np.ones(len(records.chunk), bool))
 
     tallies = chunks.mapInArrow(tally, _TALLY_SCHEMA)
     columns = aggregate(tallies, ["column_name"], "min(position) AS position", _INFERRED_TYPE)
@@ -103,6 +99,15 @@ def _infer_layout(chunks: DataFrame) -> Layout:
     return Layout({column.column_name: column.inferred_type for column in in_order})
 
 
+def _none_too_long(records: Records) -> Records:
+    is_too_long = records.n_fields > records.header_size
+    if is_too_long.any():
+        place = is_too_long.argmax()
+        file_name = records.file_names[records.chunk[place]]
+        raise ValueError(f"too many fields in record {records.record_no[place]} of {file_name}")
+    return records
+
+
 def _tally_types(records: Records, is_usable: np.ndarray) -> pa.RecordBatch:
     """A row per chunk and header column that counts its fields by the narrowest type they fit."""
     headers = pa.array(records.headers, pa.list_(pa.string()))

@@ -142,9 +142,16 @@ def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
     )
 
 
-def test_scanning_refuses_a_record_with_too_many_fields(spark, tmp_path):
+def test_a_declared_layout_replaces_inference(spark, tmp_path):
+    folder = made_up.write_files(tmp_path, {"one.csv": "b,other,id\n007,x,1\n"})
+    assert rows_of(scan_csv(spark, folder, NOTES)) == [("one.csv", 1, None, "007")]
+
+
+@pytest.mark.parametrize("layout", [None, NOTES])
+def test_scanning_refuses_a_record_with_too_many_fields(spark, tmp_path, layout):
+    folder = made_up.write_files(tmp_path, {"long.csv": "a\n1\n2,3\n"})
     with pytest.raises(Exception, match="too many fields in record 1 of long.csv"):
-        scan_csv(spark, made_up.write_files(tmp_path, {"long.csv": "a\n1\n2,3\n"})).collect()
+        scan_csv(spark, folder, layout).collect()
 
 
 def test_unpacking_keeps_every_byte_and_overwrites_nothing(table, tmp_path):
