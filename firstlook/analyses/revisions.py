@@ -143,15 +143,14 @@ def release_rankings(
         .where("NOT withdrawn AND until >= 0")
     )
     per_release = spans.selectExpr("*", "explode(sequence(greatest(since, 0), until)) AS release")
+    # One row for each of the given releases, so it can be broadcast.
     latest = aggregate(per_release, ["release"], "max(date) AS date")
-    contenders = without_world(per_release).where("total_deaths IS NOT NULL")
-    ranked = top_k(
-        contenders.join(F.broadcast(latest), ["release", "date"]),
-        "total_deaths",
-        k,
-        ["location"],
-        by=["release"],
+    contenders = (
+        without_world(spans)
+        .join(F.broadcast(latest), "date")
+        .where("release BETWEEN since AND until AND total_deaths IS NOT NULL")
     )
+    ranked = top_k(contenders, "total_deaths", k, ["location"], by=["release"])
     return ranked.selectExpr(
         f"{item_at(releases, 'int(release)')} AS release_day",
         "position",

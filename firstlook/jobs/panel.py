@@ -78,7 +78,7 @@ def upsert(draft: Draft, updates: DataFrame) -> list[str]:
     """Apply the valid ones among ``updates`` to ``versions``, and return the months they touch."""
     valid = revisions.valid_updates(updates)
     draft.declare("versions", revisions.as_versions(valid).schema)
-    months = _months(valid)
+    months = [month for [month] in valid.selectExpr(MONTH).distinct().collect()]
     merged = revisions.apply_updates(draft.read("versions", months), valid)
     draft.replace_parts("versions", merged, MONTH, months)
     return months
@@ -88,7 +88,7 @@ def _open_copy(panel: DataFrame, output_folder: str) -> Output:
     output = Output(panel.sparkSession, output_folder)
     if "versions" not in output.names:
         with output.draft() as draft:
-            draft.replace_parts("versions", revisions.as_versions(panel), MONTH, _months(panel))
+            draft.replace_parts("versions", revisions.as_versions(panel), MONTH)
     return output
 
 
@@ -114,7 +114,3 @@ def _published_between(updates: DataFrame, first: date | None, last: date | None
     if last:
         updates = updates.where(f"published_at <= {literal(datetime.combine(last, time.max))}")
     return updates
-
-
-def _months(rows: DataFrame) -> list[str]:
-    return [month for [month] in rows.selectExpr(MONTH).distinct().collect()]

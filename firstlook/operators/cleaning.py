@@ -10,7 +10,7 @@ from firstlook.functions.sql import literal, over, quote, quote_all
 from firstlook.operators.profile import table_profile
 from firstlook.operators.quantiles import distributions
 from firstlook.operators.reshape import nan_to_null, unpivot
-from firstlook.operators.rows import holds
+from firstlook.operators.rows import holds, select_columns
 from firstlook.operators.scalars import derive_measures
 from firstlook.operators.summary import column_means
 from firstlook.storage.scratch import checkpoint_and_measure
@@ -53,7 +53,7 @@ def drop_sparse_columns(
         kept="collect_set(if(kept, column_name, NULL))",
     )
     kept = [column for column in df.columns if column in found["kept"]]
-    return df.selectExpr(*quote_all(kept)), decisions
+    return select_columns(df, kept), decisions
 
 
 def impute_missing(

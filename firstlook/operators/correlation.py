@@ -67,7 +67,9 @@ def _correlate_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str])
 
 
 def _correlate_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    moments = df.selectExpr(*quote_all(columns)).mapInArrow(_task_moments, _MOMENTS_SCHEMA)
+    # mapInArrow cannot take a name with a dot.
+    numbers = df.selectExpr(*(f"{name} AS _{i}" for i, name in enumerate(quote_all(columns))))
+    moments = numbers.mapInArrow(_task_moments, _MOMENTS_SCHEMA)
     every_pair = _per_column_pair(df.sparkSession.range(0, 1, 1, 1), len(columns)).select(*_PAIR)
     return _merge_tasks(moments.unionByName(every_pair, allowMissingColumns=True))
 

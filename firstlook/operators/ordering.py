@@ -65,12 +65,12 @@ def last_per_key(
 ) -> DataFrame:
     """Of the rows that share ``keys``, the one that is greatest in ``order_by``.
 
-    This is an aggregate, so each task passes on one row per key, however many it has seen.
-    ``count_as`` names an added column that says how many rows shared the key.
+    This is an aggregate, so each task passes on one row per key, however many it has seen. Null
+    is a key like any other here. ``count_as`` names an added column with the key's number of rows.
     """
     others = ", ".join(quote(column) for column in df.columns if column not in keys)
     winner = f"max_by(struct({others}), struct({', '.join(quote_all(order_by))})) AS _winner"
-    return aggregate(df, keys, winner, "count(*) AS _count").selectExpr(
+    return aggregate(nan_to_null(df), keys, winner, "count(*) AS _count").selectExpr(
         *(quote(column) if column in keys else f"_winner.{quote(column)}" for column in df.columns),
         *([f"_count AS {quote(count_as)}"] if count_as else []),
     )
@@ -128,7 +128,7 @@ def rank_columns(df: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
     ``key`` identifies a row, and ``ranks`` maps each column to the name of its rank. A missing
     value has no rank.
     """
-    packed = df.selectExpr("struct(*) AS _row", *quote_all([key, *ranks]))
+    packed = nan_to_null(df).selectExpr("struct(*) AS _row", *quote_all([key, *ranks]))
     numbered = number_rows(
         unpivot(packed, [key, "_row"], list(ranks), "_figure"),
         [Descending("value")],
@@ -164,7 +164,7 @@ def sequence_rows(
     window = over(keys, order_by)
     added = [f"bigint(row_number() {window}) AS position", f"lead({quote(peek)}) {window} AS next"]
     is_hot = hot_key_filter(df if sizes_from is None else sizes_from, keys)
-    rows = drop_missing(df, keys)
+    rows = drop_missing(nan_to_null(df), keys)
     if is_hot is None:
         return rows.selectExpr("*", *added)
     numbered = number_rows(rows.where(is_hot), [*keys, *order_by], "_place")

@@ -52,7 +52,7 @@ def share_of_group(df: DataFrame, column: str, by: Sequence[str], digits: int =
         raise ValueError("name at least one column to group by")
     value = f"coalesce({quote(column)}, 0)"
     return (
-        drop_missing(df, by)
+        drop_missing(nan_to_null(df), by)
         .selectExpr("*", f"sum({value}) {over(by)} AS group_total")
         .selectExpr("*", f"{rounded_percentage(value, 'group_total', digits)} AS pct")
     )

@@ -4,15 +4,19 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from firstlook.functions.sql import literal, literal_list, quote, quote_all
 from firstlook.operators.quantiles import QUARTILES
 from firstlook.operators.reshape import aggregate, aggregate_columns, drop_missing, numeric_columns
+from firstlook.operators.scalars import derive_measures
 from firstlook.operators.skew import for_sketching
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+_NESTED_TYPES = (ArrayType, MapType, StructType)
+
 
 def approx_describe(df: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Exact count, mean and extremes of every numeric column, with approximate quartiles.
@@ -61,7 +65,10 @@ def approx_distinct_counts(df: DataFrame) -> DataFrame:
     # Hashing first lets the sketch take any type, and empty text, which it would skip.
     sketch = f"hll_sketch_agg(if({{0}} IS NULL, NULL, xxhash64({{0}})), {_REGISTER_BITS})"
     statistics = {"n_present": "count({0})", "estimate": f"hll_sketch_estimate({sketch})"}
-    return aggregate_columns(for_sketching(df), df.columns, statistics).selectExpr(
+    nested = [field.name for field in df.schema if isinstance(field.dataType, _NESTED_TYPES)]
+    # Spark hashes no maps, so nested values are compared as JSON.
+    flat = derive_measures(df, {name: f"to_json({quote(name)})" for name in nested})
+    return aggregate_columns(for_sketching(flat), df.columns, statistics).selectExpr(
         "column_name", "n_present", "least(estimate, n_present) AS n_distinct"
     )
 

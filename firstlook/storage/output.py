@@ -76,7 +76,10 @@ class Tables:
 
 
 class Draft(Tables):
-    """The next state of an output folder. It reads its own changes; nobody else sees them yet."""
+    """The next state of an output folder, in which each table can be written once.
+
+    A draft reads its own changes. Nobody else sees them yet.
+    """
 
     def __init__(self, published: Tables, number: int) -> None:
         super().__init__(published.spark, published.folder, copy.deepcopy(published._index))
@@ -96,16 +99,20 @@ class Draft(Tables):
         self._record(name, df.schema, self._parts(name) | added)
         return self.read(name, added)
 
-    def replace_parts(self, name: str, df: DataFrame, part: str, parts: Collection[str]) -> None:
-        """Make ``df`` the content of the listed ``parts`` and leave the others where they are.
+    def replace_parts(
+        self, name: str, df: DataFrame, part: str, parts: Collection[str] | None = None
+    ) -> None:
+        """Make ``df`` the content of the listed ``parts``, or of all, and leave any others alone.
 
         ``part`` is the expression that names a row's part, in letters, digits and dashes.
         """
         path = self._write(name, df.selectExpr("*", f"{part} AS {_PART}"), _PART)
         new = {part_path.rpartition("=")[2]: part_path for part_path in self._subfolders(path)}
-        if stray := sorted(new.keys() - set(parts)):
-            raise ValueError(f"{name} has rows for the parts {stray}, which were not listed")
-        kept = {key: place for key, place in self._parts(name).items() if key not in parts}
+        kept = {}
+        if parts is not None:
+            if stray := sorted(new.keys() - set(parts)):
+                raise ValueError(f"{name} has rows for the parts {stray}, which were not listed")
+            kept = {key: place for key, place in self._parts(name).items() if key not in parts}
         self._record(name, df.schema, kept | new)
 
     def declare(self, name: str, schema: StructType) -> None:

@@ -10,7 +10,7 @@ from firstlook.sources.tables import read_table, table_path
 from firstlook.storage.scratch import scratch_folder
 from firstlook.streaming.runner import Inbox
 
-# A replay has at least this many batches, and more where they would exceed the usual size.
+# A replay aims at this many batches, or more where they would exceed the usual size.
 BATCHES = 3
 
 

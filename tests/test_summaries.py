@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from firstlook.analyses import crime
-from firstlook.operators import cleaning, groups, profile, series, summary
+from firstlook.operators import cleaning, groups, profile, series, sketches, summary
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -28,6 +28,11 @@ def test_a_profile_takes_any_types_and_names(table):
     )
 
 
+def test_nested_values_can_be_counted(spark):
+    nested = spark.range(6).selectExpr("map('k', id % 2) AS m", "if(id < 3, array(id), NULL) AS a")
+    assert rows_of(sketches.approx_distinct_counts(nested)) == [("m", 6, 2), ("a", 3, 3)]
+
+
 def test_a_profile_reads_a_wide_table_once(spark, data_dirs):
     months = spark.read.parquet(f"{data_dirs['sample']}/crime_months.parquet")
     assert plan_of(profile.table_profile(months)).count("ReadSchema") == 1
