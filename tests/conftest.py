@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # Every task gets a second attempt, as on a cluster.
         "local[*,2]",
         {
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
