@@ -1,4 +1,7 @@
-"""Sorting, ranking and numbering rows. No operator here sends a whole table through one task."""
+"""Sorting, ranking and numbering rows. No operator here sends a whole table through one task.
+
+An operator that adds a column such as ``position`` replaces an earlier one, so they can be chained.
+"""
 
 from collections import Counter
 from collections.abc import Sequence
@@ -43,7 +46,7 @@ def head_rows(
     ranked = rows.selectExpr("*", f"row_number() {over(by, order_by)} AS _rank")
     if by:
         ranked = ranked.where(f"_rank <= {n}")
-    return ranked.selectExpr(f"_rank + {first - 1}L AS position", *quote_all(df.columns))
+    return ranked.selectExpr(f"_rank + {first - 1}L AS position", *_columns_except(df, "position"))
 
 
 def top_k(
@@ -149,6 +152,25 @@ def rank_columns(df: DataFrame, key: str, ranks: dict[str, str]) -> DataFrame:
     return regrouped.selectExpr("_row.*", *quote_all(ranks.values()))
 
 
+def number_in_groups(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[SortKey], name: str = "position"
+) -> DataFrame:
+    """Add each row's place in its group, from 0, in place of any column of that name.
+
+    Ordinary groups use a window. Groups too large for one task are sorted by range across the
+    cluster instead.
+    """
+    rows = drop_missing(nan_to_null(df), keys)
+    kept = _columns_except(df, name)
+    by_window = f"row_number() {over(keys, order_by)} - 1L AS {quote(name)}"
+    is_hot = hot_key_filter(df, keys)
+    if is_hot is None:
+        return rows.selectExpr(*kept, by_window)
+    numbered = number_rows(rows.where(is_hot), [*keys, *order_by], "_place")
+    large = _with_group_start(numbered, keys).selectExpr(*kept, f"_place - _start AS {quote(name)}")
+    return rows.where(f"NOT {is_hot}").selectExpr(*kept, by_window).unionByName(large)
+
+
 def sequence_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -158,24 +180,35 @@ def sequence_rows(
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the next row's ``peek`` as ``next``.
 
-    Ordinary groups use a window. Groups too large for one task are sorted by range across the
-    cluster instead. ``sizes_from`` is a cheaper table with the same large groups, if there is one.
+    Large groups are split as in :func:`number_in_groups`. ``sizes_from`` is a cheaper table with
+    the same large groups, if there is one.
     """
     window = over(keys, order_by)
     added = [f"bigint(row_number() {window}) AS position", f"lead({quote(peek)}) {window} AS next"]
     is_hot = hot_key_filter(df if sizes_from is None else sizes_from, keys)
     rows = drop_missing(nan_to_null(df), keys)
+    kept = _columns_except(df, "position", "next")
     if is_hot is None:
-        return rows.selectExpr("*", *added)
+        return rows.selectExpr(*kept, *added)
     numbered = number_rows(rows.where(is_hot), [*keys, *order_by], "_place")
     following = numbered.selectExpr(
-        *quote_all(keys), "_place - 1 AS _place", f"{quote(peek)} AS next"
+        *quote_all(keys), "_place - 1 AS _place", f"{quote(peek)} AS _next"
     )
-    starts = aggregate(numbered, keys, "min(_place) AS _start")
-    large = attach(numbered.join(following, [*keys, "_place"], "left"), starts, keys).selectExpr(
-        *quote_all(df.columns), "_place - _start + 1 AS position", "next"
+    large = (
+        _with_group_start(numbered, keys)
+        .join(following, [*keys, "_place"], "left")
+        .selectExpr(*kept, "_place - _start + 1 AS position", "_next AS next")
     )
-    return rows.where(f"NOT {is_hot}").selectExpr("*", *added).unionByName(large)
+    return rows.where(f"NOT {is_hot}").selectExpr(*kept, *added).unionByName(large)
+
+
+def _with_group_start(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return attach(numbered, aggregate(numbered, keys, "min(_place) AS _start"), keys)
+
+
+def _columns_except(df: DataFrame, *replaced: str) -> list[str]:
+    """The columns that stay when others are added. Spark compares names without their case."""
+    return quote_all(name for name in df.columns if name.lower() not in map(str.lower, replaced))
 
 
 def _sort_columns(order_by: Sequence[SortKey]) -> list[Column]:
@@ -227,4 +260,4 @@ def _number_as_stored(
     if section and runs:
         section_starts = dict(zip(section_sizes, accumulate(section_sizes.values(), initial=0)))
         place += f" - {literal_map(section_starts)}[{quote(section)}]"
-    return stored.selectExpr("*", f"{place} AS {quote(name)}")
+    return stored.selectExpr(*_columns_except(stored, name), f"{place} AS {quote(name)}")

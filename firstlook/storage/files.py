@@ -1,7 +1,10 @@
 """Folders and small text files on any file system that Spark can write to."""
 
+import re
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,10 @@ class Folder:
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def for_tasks(self) -> "TaskFolder":
+        """The same folder as tasks reach it. Hadoop decides what a path without a scheme means."""
+        return TaskFolder(self._system.makeQualified(self._root).toString())
+
     def create(self) -> None:
         """Make the folder, which must not exist yet."""
         if self._system.exists(self._root):
@@ -53,3 +60,32 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
+
+
+class TaskFolder:
+    """A folder as Python tasks reach it, through PyArrow. Get one from :meth:`Folder.for_tasks`."""
+
+    def __init__(self, uri: str) -> None:
+        if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", uri):
+            raise ValueError(f"{uri!r} names no file system, and a task cannot guess it")
+        self.uri = uri
+
+    def write(self, name: str, content: bytes | pa.Buffer) -> None:
+        """Write under a hidden name, then rename, so that a lost or repeated task does no harm."""
+        system, root = self._locate()
+        draft = f"{root}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(draft) as stream:
+            stream.write(content)
+        system.move(draft, f"{root}/{name}")
+
+    def read(self, name: str) -> bytes:
+        """A whole file."""
+        system, root = self._locate()
+        with system.open_input_file(f"{root}/{name}") as stream:
+            return stream.read()
+
+    def _locate(self) -> tuple[fs.FileSystem, str]:
+        """Translate a Hadoop path for PyArrow, which knows S3 by another scheme."""
+        if self.uri.startswith("file:"):
+            return fs.LocalFileSystem(), "/" + self.uri.removeprefix("file:").lstrip("/")
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", self.uri))
