@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.llm import near_duplicates, packing, token_counts, token_store
+from firstlook.llm import (
+    credentials,
+    decontamination,
+    extraction,
+    near_duplicates,
+    packing,
+    quality,
+    search,
+    token_counts,
+    token_store,
+)
+from firstlook.llm.additive_model import AdditiveModel
 from firstlook.llm.tables import read_corpus_table
 from firstlook.llm.tokens import tokenizer_file
 from firstlook.storage.scratch import scratch_folder
@@ -10,6 +21,62 @@ from firstlook.storage.scratch import scratch_folder
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 
+# A third of the labels is never learned from, so that the classifier can be judged on it.
+HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, from a model that has not seen the held-out labels."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return quality.score_quality(documents, quality_model(documents, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
+    )
+
+
+def quality_model(documents: DataFrame, data_dir: str) -> AdditiveModel:
+    """The classifier for some documents, learned from the folder's labels that are not held out."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
+    return quality.fit_quality_model(documents, labels.where(f"NOT ({HELD_OUT})"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    vectors = search.quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return search.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's credentials: counts and a digest of the strong spans, and all spans."""
+
+    def listed(spans: str) -> str:
+        each = "concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, span -> {each}), ',')"
+
+    counts = [
+        f"bigint(size(filter(spans, span -> span.kind = '{kind.name}'))) AS n_{kind.name}"
+        for kind in credentials.KINDS
+        if kind.is_strong
+    ]
+    return credentials.scan_credentials(read_corpus_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(spans, span -> span.is_strong)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, flagged if it holds a benchmark item, verbatim or with other parameters."""
+    return decontamination.flag_contaminated(
+        read_corpus_table(spark, data_dir, "documents"),
+        read_corpus_table(spark, data_dir, "benchmark"),
+    )
+
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near duplicates: five-word shingles, similarity 0.8."""
