@@ -8,6 +8,11 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def escape_wildcards(path: str) -> str:
+    """A Hadoop pattern that matches only ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
@@ -31,6 +36,11 @@ class Folder:
         entries = self._system.listStatus(self._root)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def hidden(self) -> list[str]:
+        """The names within the folder that start with a dot or an underscore, in order."""
+        pattern = self._path_class(f"{escape_wildcards(self._root.toString())}/[._]*")
+        return sorted(entry.getPath().getName() for entry in self._system.globStatus(pattern) or [])
+
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._system.getContentSummary(self._root).getLength()

@@ -16,8 +16,9 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import chain, count
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -28,6 +29,9 @@ from firstlook.concurrency import map_together
 from firstlook.session import LISTING_TASKS, task_per_core
 from firstlook.storage.files import Folder
 
+# An appended table merges this many parts of one generation into a part of the next.
+PARTS_TO_MERGE = 8
+
 _PART = "_part"
 _SUBFOLDER = re.compile(r"(?P<version>[0-9]{8})-[0-9a-f]{8}")
 
@@ -93,11 +97,32 @@ class Draft(Tables):
         """Build and replace several independent tables side by side."""
         map_together(self.spark, lambda name: self.replace(name, builders[name]()), builders)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add the rows of ``df`` to the table, and return them as they were written."""
-        added = {self._subfolder: self._write(name, df)}
-        self._record(name, df.schema, self._parts(name) | added)
-        return self.read(name, added)
+    def append(
+        self, name: str, df: DataFrame, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add the rows of ``df`` to the table, and return them as they were written.
+
+        Parts are merged like the digits of a counter, so their number, and how often a row is
+        written, both grow with the logarithm of the appends. ``reduce`` thins out merged rows.
+        """
+        return self._add(name, df.schema, self._write(name, df), reduce)
+
+    def split(
+        self, df: DataFrame, table: str, columns: Mapping[str, Sequence[str]], append: bool = False
+    ) -> list[DataFrame]:
+        """Write several tables in one pass over ``df``, and return what each has received.
+
+        ``table`` is the expression that names a row's table, and ``columns`` has what each keeps.
+        The files of all of them have every one of those columns.
+        """
+        rows = df.selectExpr(*dict.fromkeys(chain(*columns.values())), f"{table} AS {_PART}")
+        path = self._write("-".join(columns), rows, _PART)
+        written, received = self._subfolders(path), []
+        for name, kept in columns.items():
+            schema, own = df.select(*kept).schema, f"{path}/{_PART}={name}"
+            self._record(name, schema, self._parts(name) if append else {})
+            received.append(self._add(name, schema, own) if own in written else self.read(name, []))
+        return received
 
     def replace_parts(
         self, name: str, df: DataFrame, part: str, parts: Collection[str] | None = None
@@ -119,6 +144,27 @@ class Draft(Tables):
         """Make sure that the table exists, without rows if it is new. Nothing is computed."""
         self._record(name, schema, self._parts(name))
 
+    def _add(
+        self,
+        name: str,
+        schema: StructType,
+        path: str,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        own = f"0:{self._subfolder}"
+        self._record(name, schema, self._parts(name) | {own: path})
+        added = self.read(name, [own])
+        for generation in count():
+            parts = self._parts(name)
+            due = [part for part in parts if part.startswith(f"{generation}:")]
+            if len(due) < PARTS_TO_MERGE:
+                return added
+            rows = self.read(name, due)
+            merged = reduce(rows) if reduce else rows.hint("rebalance")
+            kept = {part: place for part, place in parts.items() if part not in due}
+            path = self._write(f"{name}.{generation + 1}", merged)
+            self._record(name, schema, kept | {f"{generation + 1}:{self._subfolder}": path})
+
     def _parts(self, name: str) -> dict[str, str]:
         return self._index["tables"].get(name, {}).get("parts", {})
 

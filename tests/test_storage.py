@@ -62,6 +62,16 @@ def test_only_the_named_parts_are_rewritten(spark, tmp_path):
         output.read("letters")
 
 
+def test_appended_parts_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firstlook.storage.output.PARTS_TO_MERGE", 3)
+    output = Output(spark, str(tmp_path))
+    for number in range(10):
+        with output.draft() as draft:
+            assert_same_rows(draft.append("numbers", spark.range(number, number + 1)), [(number,)])
+    assert len(output.paths("numbers")) == 2
+    assert_same_rows(output.read("numbers"), [(number,) for number in range(10)])
+
+
 def test_rows_outside_the_named_parts_are_an_error(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     with pytest.raises(ValueError, match="not listed"), output.draft() as draft:
