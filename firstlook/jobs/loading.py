@@ -5,14 +5,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.concurrency import run_together
+from firstlook.functions.sql import literal
 from firstlook.operators.ordering import last_per_key
-from firstlook.operators.reshape import union_labelled
+from firstlook.operators.reshape import aggregate, union_labelled
 from firstlook.sources import schemas
 from firstlook.sources.csv_chunks import folder_chunks, tasks_for
-from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
+from firstlook.sources.csv_validation import (
+    IS_BAD,
+    VERDICT_COLUMNS,
+    checked_records,
+    good_columns,
+    verdicts,
+)
+from firstlook.sources.file_names import skipped_files
 from firstlook.storage.output import Draft, Output, publish
-from firstlook.storage.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -71,27 +77,43 @@ def load(
 ) -> None:
     """Write a folder's good records as ``table`` and its bad ones as ``rejected``.
 
-    With a ``key``, only the last good record of each key is kept. The two tables come from separate
-    passes over the files, which is cheaper than caching the records, and lets each pass check the
-    other's count. The counts go into the notes as ``records``.
+    The files are read and checked once. With a ``key``, all good records become ``records``, and
+    ``table`` has the last of each key, partitioned if asked. The notes get the counts as
+    ``records``, and any files that Spark does not read as ``skipped_files``.
     """
-    chunks = folder_chunks(draft.spark, input_folder)
-    good = good_records(chunks, layout, with_header_size)
-    if key:
-        good = last_per_key(good, key, RECORD_ORDER, count_as="_records")
-    if partition_by:
-        # Ranges give every task few folders to write, and still split a very large partition.
-        tasks = tasks_for(draft.spark, input_folder)
-        good = good.repartitionByRange(tasks, partition_by, *RECORD_ORDER)
-    # All counts are taken in the stage that writes, where a repeated task counts only once.
-    good, accepted = measure(good, good="coalesce(sum(_records), 0)" if key else "count(*)")
-    judged, seen = measure(verdicts(chunks, layout), total="count(*)", bad=f"count_if({IS_BAD})")
-    run_together(
-        draft.spark,
-        lambda: draft.replace(table, good.drop("_records"), partition_by),
-        lambda: draft.replace("rejected", judged.where(IS_BAD)),
-    )
-    counts = draft.notes["records"] = seen.get | accepted.get
+    draft.notes["skipped_files"] = skipped_files(draft.spark, input_folder)
+    checked = checked_records(folder_chunks(draft.spark, input_folder), layout)
+    columns = good_columns(layout, *["header_size"] * with_header_size)
+    good, bad = write_checked(draft, "records" if key else table, checked, columns)
+    counts = draft.notes["records"] = _count_written(good, bad)
     if counts["good"] + counts["bad"] != counts["total"]:
         raise UnbalancedLoad(f"{counts}; did the files change during the load?")
     log.info("%s: %d good and %d bad records", table, counts["good"], counts["bad"])
+    if key:
+        latest = last_per_key(good, key, RECORD_ORDER)
+        if partition_by:
+            # Ranges give every task few folders to write, and still split a very large partition.
+            tasks = tasks_for(draft.spark, input_folder)
+            latest = latest.repartitionByRange(tasks, partition_by, *RECORD_ORDER)
+        draft.replace(table, latest, partition_by)
+
+
+def write_checked(
+    draft: Draft, table: str, checked: DataFrame, columns: Sequence[str], append: bool = False
+) -> list[DataFrame]:
+    """Write the good records to ``table`` and the bad ones to ``rejected``, and return both."""
+    target = f"if({IS_BAD}, 'rejected', {literal(table)})"
+    return draft.split(checked, target, {table: columns, "rejected": VERDICT_COLUMNS}, append)
+
+
+def _count_written(good: DataFrame, bad: DataFrame) -> dict[str, int]:
+    """Count the written rows. The total comes from their numbers, so it shows gaps and repeats."""
+    numbers = {"good": good.select(*RECORD_ORDER), "bad": bad.select(*RECORD_ORDER)}
+    files = aggregate(
+        union_labelled(numbers, "verdict"),
+        ["file_name"],
+        "max(record_no) + 1 AS total",
+        *(f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in numbers),
+    )
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("total", *numbers))
+    return files.selectExpr(*sums).first().asDict()

@@ -11,7 +11,8 @@ from firstlook.jobs import loading
 from firstlook.operators.reshape import union_labelled
 from firstlook.sources.archive import unpacked_folder
 from firstlook.sources.csv_chunks import archive_chunks
-from firstlook.sources.csv_types import infer_file_types, scan_csv
+from firstlook.sources.csv_scan import STRICT, scan_csv
+from firstlook.sources.csv_types import infer_file_types
 from firstlook.sources.schemas import CRIME_FILES, EPIDEMIC_DAYS, LISTING_FILES
 from firstlook.sources.tables import read_table
 from firstlook.storage.scratch import scratch_folder
@@ -38,7 +39,8 @@ SHARE_PRICE_COLUMNS = {
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load daily share prices from CSV files without a declared schema, inferring the types."""
-    prices = scan_csv(spark, unpacked_folder(spark, data_dir, "share_price_files"))
+    files = unpacked_folder(spark, data_dir, "share_price_files")
+    prices = scan_csv(spark, files, spelling=STRICT)
     # The casts matter only where inference has too little to go on, such as whole-number prices.
     return prices.selectExpr(
         "file_name",

@@ -1,27 +1,25 @@
 """Archives: tables that hold many small files as rows of ``file_name`` and ``content``."""
 
-import re
-import uuid
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from firstlook.sources.file_names import stored_name
 from firstlook.sources.tables import read_table
-from firstlook.storage.files import Folder
+from firstlook.storage.files import Folder, TaskFolder
 from firstlook.storage.scratch import scratch_folder
 
-# Spark's readers skip names that start with a dot or an underscore, and cannot open a colon.
-_READABLE_NAME = re.compile(r"[^._/:][^/:]*")
-
 
 def unpack(archive: DataFrame, folder: str) -> None:
-    """Save every file of an archive in a new ``folder``. The executors do the writing."""
-    Folder(archive.sparkSession, folder).create()
-    saved = archive.mapInArrow(partial(_save_files, folder), "files bigint")
+    """Save every file of an archive in a new ``folder``. The executors do the writing.
+
+    A name that Spark could not read is escaped, and the CSV readers report it as it was.
+    """
+    target = Folder(archive.sparkSession, folder)
+    target.create()
+    saved = archive.mapInArrow(partial(_save_files, target.for_tasks()), "files bigint")
     saved.write.format("noop").mode("append").save()
 
 
@@ -32,23 +30,8 @@ def unpacked_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def _save_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write under a hidden name, then rename, so that a lost or repeated task does no harm."""
-    system, root = _file_system(folder)
+def _save_files(folder: TaskFolder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            if not _READABLE_NAME.fullmatch(name):
-                raise ValueError(f"{name!r} is not a plain file name that Spark would read")
-            draft = f"{root}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
-                stream.write(content.as_buffer())
-            system.move(draft, f"{root}/{name}")
+            folder.write(stored_name(name), content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """Translate a Hadoop path for PyArrow, which knows S3 by another scheme."""
-    scheme, _, rest = folder.partition(":/")
-    if not rest or scheme == "file":
-        return fs.LocalFileSystem(), str(Path("/" + rest.lstrip("/") if rest else folder).resolve())
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))

@@ -6,38 +6,31 @@ a single task. Here no file is too large to share:
 
 * A small file is one chunk, and is never shuffled.
 * A larger file that fits in memory is cut into chunks by the task that reads it.
-* Any other file is read line by line, by many tasks, and put together again as chunks.
+* Any other file is read by many tasks: see :mod:`firstlook.sources.csv_lines`.
 
-Cutting tells the ends of records from quoted line breaks by counting quotes, so in a file that is
-cut they must come in pairs.
+All three give the same records, since :mod:`firstlook.sources.csv_framing` says where they end.
 """
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.functions.sql import RUNNING, over
-from firstlook.operators.reshape import aggregate, union_all
-from firstlook.operators.skew import attach
-from firstlook.sources.csv_records import count_records
-from firstlook.storage.files import Folder
-from firstlook.storage.scratch import checkpoint
+from firstlook.operators.reshape import union_all
+from firstlook.sources.csv_framing import split_header
+from firstlook.sources.csv_lines import CHUNK_SCHEMA, as_chunks, chunks_from_lines
+from firstlook.sources.file_names import COMPRESSED_ENDING, FILE_NAME
+from firstlook.storage.files import Folder, escape_wildcards
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
-# A file is read whole up to this size; beyond it by lines, into chunks of so many records.
+# A file is read whole up to this size. Beyond it, a task holds this much of it at a time.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
-CHUNK_RECORDS = 20_000
-
-# Spark reports names as they are written in a URL.
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 _BYTES_PER_TASK = (512 * 1024, 128 * 1024 * 1024)
 
-_IS_COMPRESSED = "_metadata.file_name RLIKE '[.](gz|bz2|deflate)$'"
+_IS_COMPRESSED = f"_metadata.file_name RLIKE '{COMPRESSED_ENDING}'"
 
 
 def folder_chunks(
@@ -46,18 +39,22 @@ def folder_chunks(
     """The chunks of all files in a folder, or of the named ones."""
     paths = [folder]
     if file_names is not None:
-        paths = [f"{folder}/{_escape_wildcards(name)}" for name in file_names]
+        paths = [f"{folder}/{escape_wildcards(name)}" for name in file_names]
     files = spark.read.format("binaryFile").load(paths)
     by_lines = f"(_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED})"
     is_small = f"(_metadata.file_size <= {CHUNK_BYTES} AND NOT {by_lines})"
     as_chunk = f"{FILE_NAME} AS file_name", "0L AS first_record_no", "content"
     # Left alone, Spark would start a task for every few dozen small files.
-    chunks = [files.where(is_small).selectExpr(*as_chunk).coalesce(tasks_for(spark, folder))]
+    tasks = tasks_for(spark, folder)
+    chunks = [files.where(is_small).selectExpr(*as_chunk).coalesce(tasks)]
     larger = files.where(f"NOT {is_small}")
     if not larger.isEmpty():
-        chunks.append(_deal_out(_cut(larger.where(f"NOT {by_lines}").selectExpr(*as_chunk))))
+        cut = _cut(larger.where(f"NOT {by_lines}").selectExpr(*as_chunk))
+        # Moving text pays only while there is too little of it to occupy every core.
+        chunks.append(_deal_out(cut) if tasks <= spark.sparkContext.defaultParallelism else cut)
         if not larger.where(by_lines).isEmpty():
-            chunks.append(_chunks_from_lines(spark.read.text(paths, lineSep="\n").where(by_lines)))
+            lines = spark.read.text(paths, lineSep="\n").where(by_lines)
+            chunks.append(chunks_from_lines(lines, WHOLE_FILE_BYTES, CHUNK_BYTES))
     return union_all(chunks)
 
 
@@ -81,10 +78,6 @@ def tasks_for(spark: SparkSession, folder: str) -> int:
     return max(fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
-def _escape_wildcards(name: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
-
-
 def _deal_out(chunks: DataFrame) -> DataFrame:
     return chunks.repartition("file_name", "first_record_no")
 
@@ -95,85 +88,7 @@ def _cut(files: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                for first_record_no, chunk in _cut_file(content.as_py(), size):
-                    yield pa.record_batch([[name], [first_record_no], [chunk]], batch.schema)
-
-    return files.mapInArrow(cut, files.schema)
-
-
-def _cut_file(content: bytes, size: int) -> Iterator[tuple[int, bytes]]:
-    """Chunks of a little over ``size`` bytes, each with the number of its first record."""
-    start = 0
-    while start < len(content) and not count_records(content[:start]):
-        start = _record_end(content, start, start)
-    header, first_record_no = content[:start], 0
-    while True:
-        end = _record_end(content, start, start + size)
-        chunk = header + content[start:end]
-        yield first_record_no, chunk
-        if end == len(content):
-            return
-        start, first_record_no = end, first_record_no + count_records(chunk) - 1
-
-
-def _record_end(content: bytes, start: int, at_least: int) -> int:
-    """The first place from ``at_least`` on where a record ends. One begins at ``start``."""
-    quotes = 0
-    while True:
-        end = content.find(b"\n", at_least) + 1 or len(content)
-        quotes += content.count(b'"', start, end)
-        if quotes % 2 == 0 or end == len(content):
-            return end
-        start = at_least = end
-
-
-def _chunks_from_lines(source: DataFrame) -> DataFrame:
-    """Put files that were read line by line, in blocks, together again as chunks."""
-    numbered = _number_lines(source).selectExpr(
-        "*", f"floor(record_no / {CHUNK_RECORDS}) * {CHUNK_RECORDS} AS first_record_no"
-    )
-    text = r"array_join(sort_array(collect_list(struct(block, line_no, text))).text, '\n') AS text"
-    texts = checkpoint(aggregate(numbered, ["file_name", "first_record_no"], text))
-    headers = texts.where("first_record_no < 0").selectExpr("file_name", "text AS header")
-    return attach(texts, headers, ["file_name"]).selectExpr(
-        "file_name",
-        "first_record_no",
-        r"binary(concat_ws('\n', header, if(first_record_no < 0, '', text), '')) AS content",
-    )
-
-
-def _number_lines(source: DataFrame) -> DataFrame:
-    """Give every line the number of the record that it belongs to. The header's is negative.
-
-    A line continues a record if an odd number of quotes precedes it in the file. No block knows
-    that alone, so each counts its records for both cases. A running total over a file's blocks
-    then tells every block which case holds, and how many records come before it.
-    """
-    in_block = over(["file_name", "block"], ["line_no"], RUNNING)
-    in_file = over(["file_name"], ["block"], RUNNING)
-    lines = source.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        "value AS text",
-        r"value IN ('', '\r') AS is_blank",
-        "octet_length(value) - octet_length(replace(value, '\"', '')) AS quotes",
-    ).selectExpr("*", f"(sum(quotes) {in_block} - quotes) % 2 = 1 AS flipped")
-    blocks = aggregate(
-        lines,
-        ["file_name", "block"],
-        "sum(quotes) AS quotes",
-        "count_if(NOT flipped AND NOT is_blank) AS starts_if_outside",
-        "count_if(flipped AND NOT is_blank) AS starts_if_inside",
-    )
-    opens_inside = f"""if(sum(quotes) {over(["file_name"])} % 2 = 0,
-                          (sum(quotes) {in_file} - quotes) % 2 = 1,
-                          raise_error(concat('a quote is never closed in ', file_name)))"""
-    starts = "if(opens_inside, starts_if_inside, starts_if_outside)"
-    placed = blocks.selectExpr("*", f"{opens_inside} AS opens_inside").selectExpr(
-        "file_name", "block", "opens_inside", f"sum({starts}) {in_file} - {starts} AS earlier"
-    )
-    so_far = f"earlier + count_if(flipped = opens_inside AND NOT is_blank) {in_block}"
-    return lines.join(placed, ["file_name", "block"]).selectExpr(
-        "file_name", "block", "line_no", "text", f"{so_far} - 2 AS record_no"
-    )
+                header, records = split_header(content.as_py())
+                yield from as_chunks(name, header, 0, records, size)
+
+    return files.mapInArrow(cut, CHUNK_SCHEMA)

@@ -9,14 +9,15 @@ trimmed; the text is UTF-8.
 """
 
 import codecs
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from firstlook.functions.missing import MISSING_WORDS
+from firstlook.sources.csv_framing import QUOTED_FIELD, lines_of
 
 # Chunks are split together until they add up to this size, so that small files share the overhead.
 _BYTES_AT_ONCE = 4 * 1024 * 1024
@@ -24,8 +25,6 @@ _BYTES_AT_ONCE = 4 * 1024 * 1024
 # Bytes that never occur in UTF-8, and so can mark up any text.
 _QUOTED, _NEXT_FIELD, _NEXT_RECORD = b"\xfd", b"\xfe", b"\xff"
 
-_QUOTED_FIELD = re.compile(rb'"(?<![^,\n]")([^"]*+(?:""[^"]*+)*+)"')
-
 
 class Records:
     """The records of some chunks.
@@ -42,7 +41,7 @@ class Records:
         record_lines = np.delete(np.arange(len(fields)), header_lines)
 
         self.file_names = chunks["file_name"]
-        self.headers = fields.take(header_lines).to_pylist()
+        self.headers = list(map(distinct_names, fields.take(header_lines).to_pylist()))
         self.chunk = lines.value_parent_indices().to_numpy()[record_lines]
         numbering = chunks["first_record_no"].to_numpy() - header_lines - 1
         self.record_no = record_lines + numbering[self.chunk]
@@ -55,11 +54,11 @@ class Records:
         found = [header.index(column) if column in header else -1 for header in self.headers]
         return np.array(found)[self.chunk]
 
-    def values_at(self, places: np.ndarray) -> pa.StringArray:
-        """Each record's field at a place. Null where there is none, or it says "missing"."""
+    def fields_at(self, places: np.ndarray) -> pa.StringArray:
+        """Each record's field at a place, or null where there is none."""
         is_absent = (places < 0) | (places >= self.n_fields)
         indices = pa.array(self.fields.offsets.to_numpy()[:-1] + places, mask=is_absent)
-        return without_missing(self.fields.values.take(indices))
+        return self.fields.values.take(indices)
 
 
 def split_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -76,10 +75,14 @@ def without_missing(texts: pa.StringArray) -> pa.StringArray:
     return pc.if_else(pc.is_in(texts, pa.array(MISSING_WORDS)), None, texts)
 
 
-def count_records(content: bytes) -> int:
-    """The number of records in some text, the header included."""
-    outside = _QUOTED_FIELD.sub(_QUOTED, content.removeprefix(codecs.BOM_UTF8))
-    return len(_lines(outside))
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names with ``.1``, ``.2`` and so on added to repeats. Spark ignores their case."""
+    found: dict[str, str] = {}
+    for name in names:
+        numbered = (f"{name}.{number}" if number else name for number in count())
+        free = next(each for each in numbered if each.lower() not in found)
+        found[free.lower()] = free
+    return list(found.values())
 
 
 def _utf8(file_name: str, content: bytes) -> bytes:
@@ -92,12 +95,8 @@ def _utf8(file_name: str, content: bytes) -> bytes:
 
 def _mark_up(content: bytes) -> bytes:
     """Remove the quoting, and replace the commas and line breaks that separate by marks."""
-    parts = _QUOTED_FIELD.split(content.removeprefix(codecs.BOM_UTF8))
-    outside = _NEXT_RECORD.join(_lines(_QUOTED.join(parts[::2]))).replace(b",", _NEXT_FIELD)
+    parts = QUOTED_FIELD.split(content.removeprefix(codecs.BOM_UTF8))
+    outside = _NEXT_RECORD.join(lines_of(_QUOTED.join(parts[::2]))).replace(b",", _NEXT_FIELD)
     parts[::2] = outside.split(_QUOTED)
     parts[1::2] = [inside.replace(b'""', b'"') for inside in parts[1::2]]
     return b"".join(parts)
-
-
-def _lines(text: bytes) -> list[bytes]:
-    return list(filter(None, text.replace(b"\r\n", b"\n").split(b"\n")))

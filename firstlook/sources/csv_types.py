@@ -1,17 +1,15 @@
-"""Which text fits which type, and reading CSV files whose types nobody has declared."""
+"""Which text fits which type in a validated load, and the types that each file would have."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from firstlook.functions.dates import ISO_DAY_PATTERN
 from firstlook.operators.reshape import aggregate
-from firstlook.sources.csv_chunks import folder_chunks
 from firstlook.sources.csv_records import Records, split_chunks, without_missing
-from firstlook.sources.schemas import Layout
 
 # What a field must look like to fit a type, narrowest type first. Any text fits "string".
 TYPE_PATTERNS = {
@@ -42,8 +40,7 @@ def infer_file_types(chunks: DataFrame) -> DataFrame:
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in split_chunks(batches):
-            yield _tally_types(records, records.n_fields == records.header_size)
+        return map(_tally_types, split_chunks(batches))
 
     return aggregate(
         chunks.mapInArrow(tally, _TALLY_SCHEMA),
@@ -54,28 +51,6 @@ def infer_file_types(chunks: DataFrame) -> DataFrame:
     )
 
 
-def scan_csv(spark: SparkSession, folder: str, layout: Layout | None = None) -> DataFrame:
-    """Read a folder of CSV files, taking names from the headers and types from all the values.
-
-    The result has ``file_name`` and every column of any header. Fields that a record lacks are
-    null. A record with more fields than its header is an error. A ``layout`` spares the pass that
-    infers the types; a field that cannot be cast to its type is then an error too.
-    """
-    chunks = folder_chunks(spark, folder)
-    layout = layout or _infer_layout(chunks)
-
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(_none_too_long, split_chunks(batches)):
-            columns = [
-                records.values_at(records.places(name)).cast(ARROW_TYPES[data_type])
-                for name, data_type in layout.types.items()
-            ]
-            file_names = records.file_names.take(records.chunk)
-            yield pa.record_batch([file_names, *columns], ["file_name", *layout.columns])
-
-    return chunks.mapInArrow(convert, layout.after(file_name="string").ddl)
-
-
 def fits(texts: pa.StringArray, data_type: str) -> np.ndarray:
     """For each text, whether it is null or can be read as ``data_type``."""
     if data_type == "string":
@@ -88,28 +63,9 @@ def fits(texts: pa.StringArray, data_type: str) -> np.ndarray:
     return found
 
 
-def _infer_layout(chunks: DataFrame) -> Layout:
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in map(_none_too_long, split_chunks(batches)):
-            yield _tally_types(records, np.ones(len(records.chunk), bool))
-
-    tallies = chunks.mapInArrow(tally, _TALLY_SCHEMA)
-    columns = aggregate(tallies, ["column_name"], "min(position) AS position", _INFERRED_TYPE)
-    in_order = sorted(columns.collect(), key=lambda column: (column.position, column.column_name))
-    return Layout({column.column_name: column.inferred_type for column in in_order})
-
-
-def _none_too_long(records: Records) -> Records:
-    is_too_long = records.n_fields > records.header_size
-    if is_too_long.any():
-        place = is_too_long.argmax()
-        file_name = records.file_names[records.chunk[place]]
-        raise ValueError(f"too many fields in record {records.record_no[place]} of {file_name}")
-    return records
-
-
-def _tally_types(records: Records, is_usable: np.ndarray) -> pa.RecordBatch:
+def _tally_types(records: Records) -> pa.RecordBatch:
     """A row per chunk and header column that counts its fields by the narrowest type they fit."""
+    is_usable = records.n_fields == records.header_size
     headers = pa.array(records.headers, pa.list_(pa.string()))
     header_starts, owner = headers.offsets.to_numpy(), headers.value_parent_indices().to_numpy()
     fields = records.fields.filter(is_usable)

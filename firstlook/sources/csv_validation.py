@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firstlook.sources.csv_records import Records, split_chunks
+from firstlook.functions.sql import quote_all
+from firstlook.sources.csv_records import Records, split_chunks, without_missing
 from firstlook.sources.csv_types import ARROW_TYPES, fits
 from firstlook.sources.schemas import Layout
 
@@ -20,36 +21,55 @@ REASONS = ("field_count", "bad_value", "missing_required")
 
 IS_BAD = "reason IS NOT NULL"
 
-_VERDICT_SCHEMA = (
-    "file_name string, record_no bigint, reason string, column_name string, "
-    "n_fields bigint, fields array<string>"
-)
+_ORIGIN = {"file_name": "string", "record_no": "bigint"}
+_VERDICT = {
+    "reason": "string",
+    "column_name": "string",
+    "n_fields": "bigint",
+    "fields": "array<string>",
+}
 
+VERDICT_COLUMNS = (*_ORIGIN, *_VERDICT)
 
-def good_records(chunks: DataFrame, layout: Layout, with_header_size: bool = False) -> DataFrame:
-    """The good records as typed columns, after their ``file_name`` and ``record_no``.
 
-    ``with_header_size`` adds the number of columns in the file's header, as ``header_size``.
+def checked_records(chunks: DataFrame, layout: Layout) -> DataFrame:
+    """Every record, checked once: the columns of both :func:`verdicts` and :func:`good_records`.
+
+    A bad record's typed columns are null. ``header_size`` counts the columns of the file's header.
     """
-    result = layout.after(file_name="string", record_no="bigint", header_size="bigint")
+    result = layout.after(**_ORIGIN, **_VERDICT, header_size="bigint")
 
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in split_chunks(batches):
             check = _Check(records, layout)
-            good = np.flatnonzero(check.is_good)
-            origin = [
-                records.file_names.take(records.chunk[good]),
-                records.record_no[good],
-                records.header_size[good],
-            ]
-            typed = [
-                texts.take(good).cast(ARROW_TYPES[data_type])
-                for texts, data_type in zip(check.texts, layout.types.values())
+            every = np.arange(len(records.chunk))
+            good = pa.array(every, mask=~check.is_good)
+            columns = [
+                records.file_names.take(records.chunk),
+                records.record_no,
+                _take(pa.array(REASONS), check.reason, check.is_good),
+                _take(pa.array(layout.columns), check.column, check.column < 0),
+                records.n_fields,
+                _take(records.fields, every, check.is_good),
+                records.header_size,
+                *(
+                    texts.take(good).cast(ARROW_TYPES[data_type])
+                    for texts, data_type in zip(check.texts, layout.types.values())
+                ),
             ]
-            yield pa.record_batch([*origin, *typed], result.columns)
+            yield pa.record_batch(columns, result.columns)
+
+    return chunks.mapInArrow(examine, result.ddl)
+
+
+def good_records(chunks: DataFrame, layout: Layout) -> DataFrame:
+    """The good records as typed columns, after their ``file_name`` and ``record_no``."""
+    return checked_records(chunks, layout).where(f"NOT {IS_BAD}").select(*good_columns(layout))
 
-    rows = chunks.mapInArrow(convert, result.ddl)
-    return rows if with_header_size else rows.drop("header_size")
+
+def good_columns(layout: Layout, *also: str) -> list[str]:
+    """What a table of good records keeps of :func:`checked_records`, as identifiers."""
+    return quote_all([*_ORIGIN, *also, *layout.columns])
 
 
 def verdicts(chunks: DataFrame, layout: Layout) -> DataFrame:
@@ -58,23 +78,7 @@ def verdicts(chunks: DataFrame, layout: Layout) -> DataFrame:
     A bad record also has its ``reason``, its ``fields`` as text and, unless the reason is their
     number, the ``column_name`` of the leftmost field at fault.
     """
-
-    def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in split_chunks(batches):
-            check = _Check(records, layout)
-            every = np.arange(len(records.chunk))
-            yield pa.record_batch(
-                {
-                    "file_name": records.file_names.take(records.chunk),
-                    "record_no": records.record_no,
-                    "reason": _take(pa.array(REASONS), check.reason, check.is_good),
-                    "column_name": _take(pa.array(layout.columns), check.column, check.column < 0),
-                    "n_fields": records.n_fields,
-                    "fields": _take(records.fields, every, check.is_good),
-                }
-            )
-
-    return chunks.mapInArrow(examine, _VERDICT_SCHEMA)
+    return checked_records(chunks, layout).select(*VERDICT_COLUMNS)
 
 
 class _Check:
@@ -91,7 +95,7 @@ class _Check:
         self.texts = []
         for column, (name, data_type) in enumerate(layout.types.items()):
             places = records.places(name)
-            texts = records.values_at(places)
+            texts = without_missing(records.fields_at(places))
             self.texts.append(texts)
             self._note(~fits(texts, data_type), unfit, column, places)
             if name in layout.required:

@@ -1,4 +1,4 @@
-"""The columns of the rental, crime and epidemic data."""
+"""The columns of the rental, crime, epidemic and share-price data."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -135,3 +135,12 @@ EPIDEMIC_UPDATES = Layout(
     },
     required=("update_id", "published_at", "withdrawn"),
 )
+
+SHARE_PRICE_FILES = Layout(
+    {
+        "Date": "date",
+        **dict.fromkeys(("Open", "High", "Low", "Close", "Adj Close"), "double"),
+        "Volume": "bigint",
+    },
+    required=("Date",),
+)

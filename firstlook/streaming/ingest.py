@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.concurrency import run_together
+from firstlook.jobs.loading import write_checked
 from firstlook.operators.reshape import aggregate, union_all
-from firstlook.sources.csv_chunks import FILE_NAME, folder_chunks
-from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
+from firstlook.sources.csv_chunks import folder_chunks
+from firstlook.sources.csv_validation import checked_records, good_columns
+from firstlook.sources.file_names import FILE_NAME, skipped_files
 from firstlook.sources.schemas import LISTING_FILES
 from firstlook.storage.output import Draft, Output
 from firstlook.streaming.runner import Inbox, run_stream
@@ -21,13 +22,11 @@ def ingest_listings(spark: SparkSession, inbox: Inbox, output_folder: str) -> Ou
     def step(draft: Draft, files: DataFrame) -> None:
         # Spark lists a batch's files more than once if any of their names holds a wildcard.
         names = sorted({name for [name] in files.collect()})
-        chunks = folder_chunks(spark, inbox.folder, names)
-        good, bad = run_together(
-            spark,
-            lambda: draft.append("listings", good_records(chunks, LISTING_FILES)),
-            lambda: draft.append("rejected", verdicts(chunks, LISTING_FILES).where(IS_BAD)),
-        )
+        checked = checked_records(folder_chunks(spark, inbox.folder, names), LISTING_FILES)
+        columns = good_columns(LISTING_FILES)
+        good, bad = write_checked(draft, "listings", checked, columns, append=True)
         draft.append("load_log", _load_log(files, good, bad))
+        draft.notes["skipped_files"] = skipped_files(spark, inbox.folder)
 
     arrivals = (
         inbox.reader(spark)

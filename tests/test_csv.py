@@ -13,9 +13,10 @@ from firstlook.jobs import loading
 from firstlook.sources import csv_chunks
 from firstlook.sources.archive import unpack
 from firstlook.sources.csv_chunks import archive_chunks, folder_chunks
-from firstlook.sources.csv_types import scan_csv
-from firstlook.sources.csv_validation import IS_BAD, good_records, verdicts
+from firstlook.sources.csv_scan import STRICT, scan_csv
+from firstlook.sources.csv_validation import IS_BAD, checked_records, good_records, verdicts
 from firstlook.sources.schemas import LISTING_FILES, Layout
+from firstlook.storage.files import Folder, TaskFolder
 from firstlook.storage.output import Output
 from tests.support import csv_rules, made_up
 from tests.support.compare import assert_same_rows, plan_of, rows_of
@@ -30,7 +31,7 @@ def reading(request, monkeypatch, setting) -> None:
         monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 20)
     if request.param == "files read by lines":
         monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 20)
-        monkeypatch.setattr(csv_chunks, "CHUNK_RECORDS", 4)
+        monkeypatch.setattr(csv_chunks, "CHUNK_BYTES", 12)
         setting("spark.sql.files.maxPartitionBytes", "301")
 
 
@@ -69,7 +70,10 @@ def test_an_archive_gives_the_same_records_as_a_folder(table, reading):
 
 
 def test_a_load_that_loses_records_publishes_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loading, "good_records", lambda *args: good_records(*args).where("id != 2"))
+    def lossy(*args):
+        return checked_records(*args).where("NOT id <=> 2")
+
+    monkeypatch.setattr(loading, "checked_records", lossy)
     folder = made_up.write_files(tmp_path / "in", made_up.LISTING_FILES)
     with pytest.raises(loading.UnbalancedLoad):
         loading.load_listings(spark, folder, str(tmp_path / "out"))
@@ -84,20 +88,43 @@ def test_one_date_of_the_loaded_panel_is_read_without_the_others(spark, tmp_path
     assert rows_of(one_day.select("location", "new_deaths")) == [("Île, d'Or", 2)]
 
 
-def test_stray_quotes_are_text_and_cost_no_record(spark, tmp_path):
-    files = {"stray.csv": 'id,a,b\n1,5" tall,ok\n2,"fine, really",ok\n3,ok,"never closed\n4,a,b\n'}
-    good = good_records(folder_chunks(spark, made_up.write_files(tmp_path, files)), NOTES)
+def plain_and_gzipped(folder: Path, text: str) -> str:
+    (folder / "a.csv").write_bytes(text.encode())
+    (folder / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    return str(folder)
+
+
+def test_stray_quotes_are_text_and_cost_no_record(spark, tmp_path, reading):
+    two_lines = '2,"fine,\nreally",ok\n' * 40
+    text = f'id,a,b\n1,5" tall,ok\n{two_lines}3,ok,"never closed\n' + "4,a,b\n" * 99
+    rows = [(1, '5" tall', "ok"), *[(2, "fine,\nreally", "ok")] * 40, (3, "ok", '"never closed')]
+    rows += [(4, "a", "b")] * 99
     assert_same_rows(
-        good.select(NOTES.columns),
-        [
-            (1, '5" tall', "ok"),
-            (2, "fine, really", "ok"),
-            (3, "ok", '"never closed'),
-            (4, "a", "b"),
-        ],
+        good_records(folder_chunks(spark, plain_and_gzipped(tmp_path, text)), NOTES),
+        [(name, number, *row) for name in ("a.csv", "b.csv.gz") for number, row in enumerate(rows)],
     )
 
 
+def test_any_quoting_gives_the_same_verdicts_at_every_size(spark, table, tmp_path, reading):
+    draw = random.Random(1)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "1", "text"]
+    files = {f"{n}.csv": "id,a,b\n" + "".join(draw.choices(pieces, k=8 * n)) for n in range(40)}
+    whole = table("file_name string, content string", list(files.items())).selectExpr(
+        "file_name", "0L AS first_record_no", "binary(content) AS content"
+    )
+    chunks = folder_chunks(spark, made_up.write_files(tmp_path, files))
+    assert_same_rows(checked_records(chunks, NOTES), rows_of(checked_records(whole, NOTES)))
+
+
+def test_the_text_of_a_large_file_is_not_shuffled(spark, tmp_path, monkeypatch, setting):
+    monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 200)
+    monkeypatch.setattr(csv_chunks, "_BYTES_PER_TASK", (10, 100))
+    setting("spark.sql.files.maxPartitionBytes", "301")
+    folder = plain_and_gzipped(tmp_path, "id,a,b\n" + '1,"x",y\n' * 200)
+    good = good_records(folder_chunks(spark, folder), NOTES)
+    assert good.count() == 400 and "Exchange" not in plan_of(good)
+
+
 def test_headers_may_hold_other_columns_but_not_lack_required_ones(spark, tmp_path):
     files = {"no_id.csv": "a,b\nx,y\n", "undeclared.csv": "id,other\n5,anything\nx,anything\n"}
     judged = verdicts(folder_chunks(spark, made_up.write_files(tmp_path, files)), NOTES)
@@ -117,11 +144,30 @@ def test_a_file_in_another_encoding_is_an_error(spark, tmp_path):
         good_records(folder_chunks(spark, str(tmp_path)), NOTES).collect()
 
 
-def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 0)
-    folder = made_up.write_files(tmp_path, {"open.csv": 'id,a,b\n1,"x\n2,y,z\n'})
-    with pytest.raises(Exception, match="a quote is never closed in open.csv"):
-        folder_chunks(spark, folder).collect()
+def test_an_unclosed_quote_spoils_only_its_own_record(spark, tmp_path, reading):
+    folder = plain_and_gzipped(tmp_path, 'id,a,b\n1,"x\n' + "2,y,z\n" * 99)
+    judged = verdicts(folder_chunks(spark, folder), NOTES).select("record_no", "reason")
+    assert_same_rows(judged, [(0, "field_count"), *((n, None) for n in range(1, 100))] * 2)
+
+
+@pytest.mark.parametrize("title", ["plain", "two\nlines"])
+def test_ordinary_files_are_scanned_without_loss(spark, tmp_path, title):
+    text = (
+        "\N{BOM}id,x,x,file_name,title\r\n"
+        f'1234567890123456789,1e-05,+3,99999999999999999999,"{title}, ""a"" \\"\r\n\r\n'
+        '1234567890123456788,.5,NULL,"", é \r\n7'
+    )
+    folder = made_up.write_files(tmp_path, {"one.csv": text})
+    scanned = scan_csv(spark, folder, origin="source")
+    assert ("MapInArrow" in plan_of(scanned)) == ("\n" in title)
+    assert scanned.columns == ["source", "id", "x", "x.1", "file_name", "title"]
+    assert rows_of(scanned.drop("source")) == [
+        (1234567890123456789, 1e-05, 3, 1e20, f'{title}, "a" \\'),
+        (1234567890123456788, 0.5, None, None, " é "),
+        (7, None, None, None, None),
+    ]
+    strict = dict(scan_csv(spark, folder, spelling=STRICT).dtypes)
+    assert [strict[name] for name in ("id", "x", "file_name.1")] == ["double", "string", "double"]
 
 
 def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
@@ -163,8 +209,24 @@ def test_unpacking_keeps_every_byte_and_overwrites_nothing(table, tmp_path):
         unpack(archive, str(tmp_path / "new"))
 
 
-@pytest.mark.parametrize("name", ["../outside.csv", "_hidden.csv"])
-def test_unpacking_refuses_names_that_would_escape_or_be_skipped(table, tmp_path, name):
-    with pytest.raises(Exception, match="not a plain file name"):
-        unpack(table("file_name string, content string", [(name, "a\n")]), str(tmp_path / "new"))
+def test_an_archive_may_use_names_that_spark_cannot_read(spark, table, tmp_path, reading):
+    names = ["../outside.csv", "_b.csv", ".c", "10:00 +%41.csv", "text.gz", "~escaped~%41"]
+    files = [(name, "id,a,b\n1,long enough,to be cut\n") for name in names]
+    folder = str(tmp_path / "new")
+    unpack(table("file_name string, content string", files), folder)
     assert not (tmp_path / "outside.csv").exists()
+    for records in (good_records(folder_chunks(spark, folder), NOTES), scan_csv(spark, folder)):
+        assert_same_rows(records.select("file_name", "id"), [(name, 1) for name in names])
+
+
+def test_a_load_lists_the_files_that_spark_skips(spark, tmp_path):
+    files = dict.fromkeys(["a.csv", "_b.csv", ".c.csv", "_SUCCESS"], "id\n1\n")
+    folder = made_up.write_files(tmp_path / "in", files)
+    output = loading.load_listings(spark, folder, str(tmp_path / "out"))
+    assert output.notes["skipped_files"] == [".c.csv", "_b.csv"]
+
+
+def test_tasks_never_guess_the_file_system_of_a_path(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).for_tasks().uri == f"file:{tmp_path}"
+    with pytest.raises(ValueError, match="names no file system"):
+        TaskFolder(str(tmp_path))
