@@ -5,22 +5,26 @@ It is stored in parts by month, and a merge rewrites only the months that its up
 """
 
 from collections.abc import Collection, Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from firstlook.analyses import revisions
 from firstlook.concurrency import run_together
-from firstlook.functions.sql import literal
+from firstlook.functions.arithmetic import exact_sum
+from firstlook.functions.sql import is_among, literal
 from firstlook.operators.reshape import aggregate
 from firstlook.storage.output import Draft, Output, Tables
 
 MONTH = "string(trunc(date, 'month'))"
 
+DAYS_PER_STEP = 7
 
-def current_panel(tables: Tables, months: Collection[str] | None = None) -> DataFrame:
-    """The rows in force, optionally only those of some months."""
-    return tables.read("versions", months).where("NOT withdrawn").drop("withdrawn")
+
+def current_panel(tables: Tables) -> DataFrame:
+    """The rows in force."""
+    return tables.read("versions").where("NOT withdrawn").drop("withdrawn")
 
 
 def merge_updates(panel: DataFrame, updates: DataFrame, output_folder: str) -> Output:
@@ -32,7 +36,7 @@ def merge_updates(panel: DataFrame, updates: DataFrame, output_folder: str) -> O
     with output.draft() as draft:
         run_together(
             draft.spark,
-            lambda: upsert(draft, updates),
+            lambda: _upsert(draft, updates),
             lambda: draft.replace("invalid_updates", revisions.invalid_updates(updates)),
         )
     return output
@@ -43,47 +47,42 @@ def refresh(
     updates: DataFrame,
     output_folder: str,
     through: date | None = None,
-    days_per_step: int = 31,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> Output:
-    """Apply the daily releases not yet applied, and add each one's ranking to ``rankings``.
+    """Apply what is new in ``updates``, the feed so far, and add new releases to ``rankings``.
 
     A release is all the updates published on one day. Pass ``through`` to hold back a day that is
     not complete yet. A backlog is worked off in steps of ``days_per_step`` days, each of which
     rewrites the panel once and is published on its own, so a stopped run resumes behind the last.
+
+    The notes keep a fingerprint of each day's messages. If one has changed, messages have come
+    late: that day is applied again, before anything else, and published rankings stay as they are.
     """
     output = _open_copy(panel, output_folder)
     if "rankings" not in output.names:
         with output.draft() as draft:
             draft.declare("rankings", revisions.RANKING_SCHEMA)
-    applied = output.notes.get("applied_through")
-    first = date.fromisoformat(applied) + timedelta(days=1) if applied else None
-    days = aggregate(
-        _published_between(updates, first, through).selectExpr(
-            f"{revisions.PUBLISHED_DAY} AS day", f"{revisions.IS_VALID} AS is_valid"
-        ),
-        ["day"],
-        "bool_or(is_valid) AS is_release",
-    )
-    pending = sorted(days.collect())
-    for start in range(0, len(pending), days_per_step):
+            draft.declare("invalid_updates", revisions.invalid_updates(updates).schema)
+    days = _publication_days(updates if through is None else _published_by(updates, through))
+    applied = output.notes.get("applied", {})
+    pending = [row for row in days if applied.get(row.day.isoformat()) != row.fingerprint]
+    late = [row for row in pending if row.day.isoformat() <= max(applied, default="")]
+    if late:
+        with output.draft() as draft:
+            _rank_missed_releases(draft, panel, updates, days[: days.index(late[-1]) + 1])
+            _apply_days(draft, updates, late)
+    for start in range(len(late), len(pending), days_per_step):
         step = pending[start : start + days_per_step]
         with output.draft() as draft:
-            releases = [row.day for row in step if row.is_release]
-            _apply_releases(draft, _published_between(updates, step[0].day, step[-1].day), releases)
-            draft.notes["applied_through"] = step[-1].day.isoformat()
+            before = draft.read("versions")
+            run_together(
+                draft.spark,
+                partial(_rank_releases, draft, before, updates, _releases(step), _releases(step)),
+                partial(_apply_days, draft, updates, step),
+            )
     return output
 
 
-def upsert(draft: Draft, updates: DataFrame) -> list[str]:
-    """Apply the valid ones among ``updates`` to ``versions``, and return the months they touch."""
-    valid = revisions.valid_updates(updates)
-    draft.declare("versions", revisions.as_versions(valid).schema)
-    months = [month for [month] in valid.selectExpr(MONTH).distinct().collect()]
-    merged = revisions.apply_updates(draft.read("versions", months), valid)
-    draft.replace_parts("versions", merged, MONTH, months)
-    return months
-
-
 def _open_copy(panel: DataFrame, output_folder: str) -> Output:
     output = Output(panel.sparkSession, output_folder)
     if "versions" not in output.names:
@@ -92,25 +91,71 @@ def _open_copy(panel: DataFrame, output_folder: str) -> Output:
     return output
 
 
-def _apply_releases(draft: Draft, updates: DataFrame, releases: Sequence[date]) -> None:
-    before = draft.read("versions")
+def _upsert(draft: Draft, updates: DataFrame) -> None:
+    valid = revisions.valid_updates(updates)
+    months = [month for [month] in valid.selectExpr(MONTH).distinct().collect()]
+    merged = revisions.apply_updates(draft.read("versions", months), valid)
+    draft.replace_parts("versions", merged, MONTH, months)
+
+
+def _publication_days(updates: DataFrame) -> list[Row]:
+    """Each ``day`` in order, whether it ``is_release``, and the ``fingerprint`` of its messages."""
+    days = aggregate(
+        updates.selectExpr("*", f"{revisions.PUBLISHED_DAY} AS day"),
+        ["day"],
+        f"bool_or({revisions.IS_VALID}) AS is_release",
+        f"string({exact_sum('xxhash64(update_id)')}) AS fingerprint",
+    )
+    return sorted(days.collect())
 
-    def rank() -> None:
-        if releases:
-            valid = revisions.valid_updates(updates)
-            draft.append("rankings", revisions.release_rankings(before, valid, releases))
 
+def _apply_days(draft: Draft, updates: DataFrame, days: Sequence[Row]) -> None:
+    """Apply some days' messages. Those that were applied or set aside before change nothing."""
+    messages = _published_on(updates, [row.day for row in days])
+    invalid = revisions.invalid_updates(messages)
+    unseen = invalid.join(draft.read("invalid_updates"), "update_id", "left_anti")
     run_together(
         draft.spark,
-        rank,
-        lambda: upsert(draft, updates),
-        lambda: draft.append("invalid_updates", revisions.invalid_updates(updates)),
+        lambda: _upsert(draft, messages),
+        lambda: draft.append("invalid_updates", unseen),
     )
+    applied = draft.notes.setdefault("applied", {})
+    applied.update((row.day.isoformat(), row.fingerprint) for row in days)
+    draft.notes["applied_through"] = max(applied)
+
+
+def _rank_missed_releases(
+    draft: Draft, panel: DataFrame, updates: DataFrame, days: Sequence[Row]
+) -> None:
+    """Rank the days that only late messages have made releases, by replaying the feed."""
+    ranked = {day for [day] in draft.read("rankings").select("release_day").distinct().collect()}
+    releases = _releases(days)
+    _rank_releases(draft, revisions.as_versions(panel), updates, releases, set(releases) - ranked)
+
+
+def _rank_releases(
+    draft: Draft,
+    before: DataFrame,
+    updates: DataFrame,
+    releases: Sequence[date],
+    wanted: Collection[date],
+) -> None:
+    if wanted:
+        valid = revisions.valid_updates(_published_on(updates, releases))
+        rankings = revisions.release_rankings(before, valid, releases)
+        draft.append("rankings", rankings.where(is_among("release_day", wanted)))
+
+
+def _releases(days: Sequence[Row]) -> list[date]:
+    return [row.day for row in days if row.is_release]
+
+
+def _published_by(updates: DataFrame, day: date) -> DataFrame:
+    return updates.where(f"published_at <= {literal(datetime.combine(day, time.max))}")
 
 
-def _published_between(updates: DataFrame, first: date | None, last: date | None) -> DataFrame:
-    if first:
-        updates = updates.where(f"published_at >= {literal(datetime.combine(first, time.min))}")
-    if last:
-        updates = updates.where(f"published_at <= {literal(datetime.combine(last, time.max))}")
-    return updates
+def _published_on(updates: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The range of times says nothing more than the days, but it reaches the files."""
+    since = f"published_at >= {literal(datetime.combine(min(days), time.min))}"
+    on_days = is_among(revisions.PUBLISHED_DAY, days)
+    return _published_by(updates, max(days)).where(f"{since} AND {on_days}")

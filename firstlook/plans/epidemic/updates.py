@@ -12,7 +12,7 @@ from firstlook.sources.tables import read_table
 from firstlook.storage.output import Output, publish
 from firstlook.storage.scratch import scratch_folder
 from firstlook.streaming.counters import feed_quality
-from firstlook.streaming.panel import View, daily_totals, follow_feed, top_locations
+from firstlook.streaming.panel import View, daily_totals, follow_feed, live_panel, top_locations
 from firstlook.streaming.replay import replay_table
 
 
@@ -50,7 +50,7 @@ def epidemic_panel_as_of(
 
 def stream_panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a live table of the current version of every location's day from the stream."""
-    panel = current_panel(_follow(spark, data_dir))
+    panel = live_panel(_follow(spark, data_dir))
     return panel.select(*EPIDEMIC_DAYS.columns, "update_id", "published_at")
 
 

@@ -1,74 +1,104 @@
 """Follow the epidemic update feed: a live panel, and figures that are derived from it.
 
 A revision replaces what it corrects, however late it comes, so no watermark may ever drop a key.
-The state is therefore the written panel itself. A batch is merged into the months that it touches,
-and derived figures are recomputed for those months only.
+The state is therefore a written table, ``winners``. A batch only appends its own newest version of
+each key, and readers take the newest of those. Outdated versions go when parts are merged. Derived
+figures are brought up to date from the keys that the batch touches, so what a batch shuffles and
+writes follows its own size, not the panel's.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.analyses.epidemic import without_world
-from firstlook.analyses.revisions import invalid_updates
+from firstlook.analyses.revisions import UPDATE_ORDER, invalid_updates, valid_updates
 from firstlook.concurrency import run_together
-from firstlook.functions.sql import is_among
-from firstlook.jobs.panel import MONTH, current_panel, upsert
-from firstlook.operators.ordering import top_k
-from firstlook.operators.reshape import aggregate
-from firstlook.sources.schemas import EPIDEMIC_UPDATES
-from firstlook.storage.output import Draft, Output
+from firstlook.operators.ordering import last_per_key, top_k
+from firstlook.operators.reshape import aggregate, union_all
+from firstlook.operators.skew import attach
+from firstlook.sources.schemas import EPIDEMIC_KEY, EPIDEMIC_UPDATES
+from firstlook.storage.output import Draft, Output, Tables
 from firstlook.streaming.runner import Inbox, run_stream
 
-# Brings a derived table up to date after the panel has changed in the given months.
-View = Callable[[Draft, Sequence[str]], None]
+# Brings a derived table up to date, from the versions stored earlier and those of a batch.
+View = Callable[[Draft, DataFrame, DataFrame], None]
 
 
 def follow_feed(
     spark: SparkSession, inbox: Inbox, output_folder: str, views: Sequence[View] = ()
 ) -> Output:
-    """Upsert arriving updates into ``versions``, and refresh ``views`` after every batch.
+    """Upsert arriving updates into ``winners``, and refresh ``views`` after every batch.
 
-    Read the panel with :func:`firstlook.jobs.panel.current_panel`. The updates that cannot be
-    applied are added to ``invalid_updates``.
+    Read the panel with :func:`live_panel`. The updates that cannot be applied are added to
+    ``invalid_updates``.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        def merge() -> None:
-            months = upsert(draft, batch)
-            for view in views:
-                view(draft, months)
+        def upsert() -> None:
+            newest = _newest(valid_updates(batch))
+            draft.declare("winners", newest.schema)
+            earlier = draft.read("winners")
+            added = draft.append("winners", newest, reduce=_newest)
+            run_together(spark, *(partial(view, draft, earlier, added) for view in views))
 
-        run_together(spark, merge, lambda: draft.append("invalid_updates", invalid_updates(batch)))
+        run_together(spark, upsert, lambda: draft.append("invalid_updates", invalid_updates(batch)))
 
     feed = inbox.reader(spark).schema(EPIDEMIC_UPDATES.ddl).parquet(inbox.folder)
     return run_stream(feed, inbox, output_folder, step)
 
 
-def daily_totals(draft: Draft, months: Sequence[str]) -> None:
-    """Keep ``daily_totals``: the locations that report on each date, and their cases and deaths."""
-    totals = aggregate(
-        without_world(current_panel(draft, months)),
-        ["date"],
-        "count(*) AS n_locations",
-        "coalesce(sum(new_cases), 0) AS new_cases",
-        "coalesce(sum(new_deaths), 0) AS new_deaths",
-    )
-    draft.declare("daily_totals", totals.schema)
-    untouched = draft.read("daily_totals").where(f"NOT {is_among(MONTH, months)}")
-    draft.replace("daily_totals", totals.unionByName(untouched))
+def live_panel(tables: Tables) -> DataFrame:
+    """The rows in force. A filter on location or date reaches the files."""
+    return _in_force(tables.read("winners"))
+
+
+def daily_totals(draft: Draft, earlier: DataFrame, added: DataFrame) -> None:
+    """Keep ``daily_totals``: the locations that report on each date, and their cases and deaths.
+
+    The touched keys' old values are taken out and their new ones put in. The measures are whole
+    numbers, so no rounding error builds up.
+    """
+
+    def contribution(versions: DataFrame, sign: int) -> DataFrame:
+        signed = (f"{sign} * coalesce({name}, 0) AS {name}" for name in ("new_cases", "new_deaths"))
+        counted = without_world(_in_force(versions))
+        return counted.selectExpr("date", f"{sign}L AS n_locations", *signed)
 
+    before = attach(earlier, added.select(*EPIDEMIC_KEY), EPIDEMIC_KEY)
+    changes = [contribution(before, -1), contribution(before.unionByName(added), 1)]
+    draft.declare("daily_totals", changes[0].schema)
+    sums = (f"sum({name}) AS {name}" for name in changes[0].columns[1:])
+    totals = aggregate(union_all([draft.read("daily_totals"), *changes]), ["date"], *sums)
+    draft.replace("daily_totals", totals.where("n_locations > 0"))
 
-def top_locations(draft: Draft, months: Sequence[str], k: int = 5) -> None:
+
+def top_locations(draft: Draft, earlier: DataFrame, added: DataFrame, k: int = 5) -> None:
     """Keep ``top_locations``: the ``k`` locations with most deaths, each by its newest figure.
 
-    ``month_ends`` holds every location's last figure of each month, so that a withdrawal can
-    uncover an earlier one without reading the whole panel.
+    ``figures`` gets a new row for each location that a batch touches, found among all its versions,
+    so that a withdrawal can uncover an earlier figure.
     """
-    newest = ("max(date) AS date", "max_by(total_deaths, date) AS total_deaths")
-    figures = without_world(current_panel(draft, months)).where("total_deaths IS NOT NULL")
-    by_month = figures.selectExpr("*", f"{MONTH} AS month")
-    month_ends = aggregate(by_month, ["location", "month"], *newest)
-    draft.replace_parts("month_ends", month_ends, "month", months)
-    by_location = aggregate(draft.read("month_ends"), ["location"], *newest)
-    draft.replace("top_locations", top_k(by_location, "total_deaths", k, ["location"]))
+    touched = attach(earlier, added.select("location").distinct(), ["location"])
+    counts = "FILTER (WHERE NOT withdrawn AND total_deaths IS NOT NULL)"
+    draft.notes["figures_edition"] = edition = draft.notes.get("figures_edition", 0) + 1
+    figures = aggregate(
+        without_world(_newest(touched.unionByName(added))),
+        ["location"],
+        f"max(date) {counts} AS date",
+        f"max_by(total_deaths, date) {counts} AS total_deaths",
+        f"{edition}L AS edition",
+    )
+    latest = partial(last_per_key, keys=["location"], order_by=["edition"])
+    draft.append("figures", figures, reduce=latest)
+    contenders = latest(draft.read("figures")).drop("edition").where("date IS NOT NULL")
+    draft.replace("top_locations", top_k(contenders, "total_deaths", k, ["location"]))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return last_per_key(versions, EPIDEMIC_KEY, UPDATE_ORDER)
+
+
+def _in_force(versions: DataFrame) -> DataFrame:
+    return _newest(versions).where("NOT withdrawn").drop("withdrawn")

@@ -1,8 +1,10 @@
 """Merging and streaming give the same tables however the input arrives, and whenever they stop."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firstlook.analyses.revisions import revision_history
@@ -12,10 +14,10 @@ from firstlook.operators import skew
 from firstlook.sources.schemas import EPIDEMIC_DAYS, LISTING_FILES
 from firstlook.sources.tables import read_table
 from firstlook.storage.files import Folder
-from firstlook.storage.output import Output
+from firstlook.storage.output import PARTS_TO_MERGE, Output
 from firstlook.streaming.counters import feed_quality, listing_prices
 from firstlook.streaming.ingest import ingest_listings
-from firstlook.streaming.panel import daily_totals, follow_feed, top_locations
+from firstlook.streaming.panel import daily_totals, follow_feed, live_panel, top_locations
 from firstlook.streaming.runner import Inbox
 from tests.support import csv_rules, file_queries, made_up
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -106,6 +108,30 @@ def test_the_refresh_resumes_behind_the_last_finished_release(
     assert_same_rows(output.read("invalid_updates").select("update_id"), INVALID_IDS)
 
 
+def test_the_refresh_applies_late_messages_and_keeps_published_rankings(
+    panel_and_feed, tmp_path, assert_result_of
+):
+    panel, feed = panel_and_feed
+    published = []
+    for arrived in ("update_id < 100 AND day(published_at) != 22", "update_id < 200", "TRUE"):
+        output = refresh(panel, feed.where(arrived), str(tmp_path))
+        earlier, published = published, rows_of(output.read("rankings"))
+        assert set(earlier) <= set(published)
+    assert len({row[:2] for row in published}) == len(published)
+    assert {row[0].day for row in published} == {21, 22, 23, 25, 26}
+    assert_result_of("epidemic_panel_merge", current_panel(output))
+    assert_same_rows(output.read("invalid_updates").select("update_id"), INVALID_IDS)
+
+
+def test_a_stop_within_a_backlog_keeps_the_finished_releases(spark, data_dirs, tmp_path, stop_once):
+    names = ("epidemic_days", "epidemic_updates")
+    stop_once(4, "before")
+    with pytest.raises(InterruptedError):
+        refresh(*(read_table(spark, data_dirs["sample"], name) for name in names), str(tmp_path))
+    rankings = Output(spark, str(tmp_path)).read("rankings")
+    assert rankings.select("release_day").distinct().count() == 7
+
+
 def test_the_history_of_a_much_revised_day_is_the_same(
     panel_and_feed, monkeypatch, assert_result_of
 ):
@@ -136,12 +162,43 @@ def test_live_panel_and_its_views(tmp_path, run_with_stops, assert_result_of):
     deliver(tmp_path, "epidemic_updates")
     output = run_with_stops(follow_feed, views=[daily_totals, top_locations])
     assert output.version == 3
-    assert_result_of("stream_panel_upsert", current_panel(output))
+    assert_result_of("stream_panel_upsert", live_panel(output))
     assert_result_of("stream_daily_totals", output.read("daily_totals"))
     assert_result_of("stream_top_locations", output.read("top_locations"))
     assert_same_rows(output.read("invalid_updates").select("update_id"), INVALID_IDS)
 
 
+def test_what_a_batch_writes_follows_its_own_size(spark, tmp_path):
+    def arrive(batch: int, locations: int) -> None:
+        rows = [
+            {
+                "update_id": 10_000 * batch + 10 * place + month,
+                "published_at": datetime(2020, 8, 1, batch),
+                "withdrawn": False,
+                "location": f"Place {place}",
+                "date": f"2020-0{month}-01",
+                "new_cases": batch,
+                "total_deaths": batch,
+            }
+            for place in range(locations)
+            for month in range(1, 7)
+        ]
+        file = made_up.write_table(tmp_path / "in" / f"{batch}.parquet", "epidemic_updates", rows)
+        os.utime(file, (batch, batch))
+
+    for batch in range(1, 11):
+        arrive(batch, locations=500 if batch == 1 else 2)
+    inbox = Inbox(str(tmp_path / "in"), files_per_batch=1)
+    output = follow_feed(spark, inbox, str(tmp_path / "out"), [daily_totals, top_locations])
+    written = [
+        sum(pq.read_metadata(file).num_rows for file in version.rglob("*.parquet"))
+        for version in sorted((tmp_path / "out").glob("0*"))
+    ]
+    assert [batch for batch, rows in enumerate(written, 1) if rows > 25] == [1, PARTS_TO_MERGE]
+    assert live_panel(output).count() == 3000
+    assert_same_rows(output.read("daily_totals").drop("date"), [(500, 498 + 20, 0)] * 6)
+
+
 def test_feed_monitor(tmp_path, run_with_stops, assert_result_of):
     deliver(tmp_path, "epidemic_updates")
     assert_result_of("stream_feed_quality", run_with_stops(feed_quality).read("quality"))
@@ -183,4 +240,4 @@ def test_a_withdrawal_uncovers_an_earlier_figure_and_outlasts_a_late_update(spar
     arrive((1, "2020-06-30", 5), (2, "2020-07-01", 7), (4, "2020-07-01", None))
     output = arrive((3, "2020-07-01", 9))
     assert rows_of(output.read("top_locations")) == [(1, "Zed", date(2020, 6, 30), 5)]
-    assert current_panel(output).select(EPIDEMIC_DAYS.columns).count() == 1
+    assert live_panel(output).select(EPIDEMIC_DAYS.columns).count() == 1
