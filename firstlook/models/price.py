@@ -1,9 +1,9 @@
 """The nightly price that a listing's place, room type and other attributes lead one to expect.
 
-Prices multiply, so the model adds effects on a logarithmic scale. A ridge regression learns those
-of room type, borough and each numeric attribute's order of magnitude. Neighbourhoods grow in number
-with the data, so their effects are not coefficients but a table: each one's mean residual, shrunk
-towards zero where few listings back it.
+Prices multiply, so the model adds effects on a logarithmic scale. Room types, boroughs and
+neighbourhoods can be any number, so their effects are tables that are joined on: each value's mean
+residual, shrunk towards zero where few listings back it. A ridge regression learns the effects of
+each numeric attribute's order of magnitude.
 """
 
 import math
@@ -21,19 +21,15 @@ from firstlook.operators.quantiles import exact_quantiles
 from firstlook.operators.reshape import aggregate
 from firstlook.operators.skew import attach
 from firstlook.sources.schemas import LISTING_MEASURES
-from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
+from firstlook.storage.scratch import checkpoint_and_measure
 
-CATEGORIES = ("room_type", "neighbourhood_group")
-NUMBERS = tuple(name for name in LISTING_MEASURES if name != "price")
+# In the order of learning, each with the listings that a value needs to keep half of its effect.
+CATEGORIES = {"room_type": 0.01, "neighbourhood_group": 0.01, "neighbourhood": 5}
 
-# The most frequent values of a category get a coefficient each; rarer ones get none.
-VALUES_PER_CATEGORY = 16
+NUMBERS = tuple(name for name in LISTING_MEASURES if name != "price")
 
 RIDGE_PENALTY = 0.001
 
-# A neighbourhood needs this many listings to keep half of its own mean residual.
-PRIOR_LISTINGS = 5
-
 # The logarithms of the least and the greatest price that a bigint can hold.
 _LOG_PRICE_RANGE = (0, 44)
 
@@ -44,53 +40,50 @@ def predict_prices(listings: DataFrame, held_out: str = "id % 5 = 0") -> DataFra
     The model learns from the listings with a positive price for which ``held_out`` is false. Errors
     are absolute differences of logarithms; the baseline always says the median training price.
     """
-    texts = (*CATEGORIES, "neighbourhood")
-    rows = checkpoint(
-        distinct_listings(listings, "price", *texts, *NUMBERS).selectExpr(
+    rows, seen = checkpoint_and_measure(
+        distinct_listings(listings, "price", *CATEGORIES, *NUMBERS).selectExpr(
             "id",
             "price",
             f"{held_out} AS held_out",
             f"if(price > 0 AND NOT ({held_out}), ln(price), NULL) AS label",
-            *(f"lower(trim({name})) AS {name}" for name in texts),
+            *(f"lower(trim({name})) AS {name}" for name in CATEGORIES),
             *(f"if({name} >= 0, int(rint(log1p({name}))), NULL) AS {name}" for name in NUMBERS),
-        )
+        ),
+        mean="coalesce(avg(label), 0)",
     )
-    training = rows.where("label IS NOT NULL")
-    general, [median] = run_together(
+    fitted, [median] = run_together(
         rows.sparkSession,
-        lambda: _fit_general_effects(training),
-        lambda: exact_quantiles(training, ["price"], [0.5]).collect(),
-    )
-    local_effects = aggregate(
-        training,
-        ["neighbourhood"],
-        f"sum(label - ({general})) / (count(*) + {PRIOR_LISTINGS}) AS local_effect",
-    )
-    return _scored(
-        attach(rows, local_effects, ["neighbourhood"], "left"),
-        log_price=f"{general} + coalesce(local_effect, 0)",
-        log_median=math.log(median.value or 1),
+        lambda: _fit(rows.withColumn("fitted", F.lit(seen["mean"]))),
+        lambda: exact_quantiles(rows.where("label IS NOT NULL"), ["price"], [0.5]).collect(),
     )
+    return _scored(fitted, log_median=math.log(median.value or 1))
 
 
-def _fit_general_effects(training: DataFrame) -> str:
+def _fit(rows: DataFrame) -> DataFrame:
+    """Add one kind of effect after another to ``fitted``, each learned from what is left over."""
+    for name, prior in CATEGORIES.items():
+        effect = f"sum(label - fitted) / (count(*) + {prior}D) AS effect"
+        effects = aggregate(rows.where("label IS NOT NULL"), [name], effect)
+        rows = attach(rows, effects, [name], "left").selectExpr(
+            "* EXCEPT (fitted, effect)", "fitted + coalesce(effect, 0) AS fitted"
+        )
+    numeric_effects = _fit_numbers(rows.where("label IS NOT NULL"))
+    return rows.withColumn("fitted", F.expr(f"fitted + {numeric_effects}"))
+
+
+def _fit_numbers(training: DataFrame) -> str:
     """Fit the regression, and return its prediction as an expression that Spark can compile.
 
     Listings with equal attributes are pooled into one weighted row, which gives the same
     least-squares fit from a table that hardly grows with the data.
     """
     pooled, seen = checkpoint_and_measure(
-        aggregate(training, [*CATEGORIES, *NUMBERS], "avg(label) AS label", "count(*) AS weight"),
-        rows="count(*)",
-        **{name: f"approx_top_k({name}, {VALUES_PER_CATEGORY}).item" for name in CATEGORIES},
+        aggregate(training, NUMBERS, "avg(label - fitted) AS label", "count(*) AS weight"),
+        spread="coalesce(max(label) - min(label), 0)",
     )
-    if not seen["rows"]:
+    if seen["spread"] < 1e-6:
         return literal(0.0)
-    features = [
-        f"double({name} <=> {literal(value)})"
-        for name in CATEGORIES
-        for value in sorted(seen[name], key=str)
-    ]
+    features = []
     for name in NUMBERS:
         features += [f"double(coalesce({name}, 0))", f"double({name} IS NULL)"]
     vectors = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
@@ -103,17 +96,13 @@ def _fit_general_effects(training: DataFrame) -> str:
     return " + ".join([literal(model.intercept), *terms])
 
 
-def _scored(rows: DataFrame, log_price: str, log_median: float) -> DataFrame:
+def _scored(rows: DataFrame, log_median: float) -> DataFrame:
     truth = "if(held_out AND price > 0, ln(price), NULL)"
-    return (
-        rows.selectExpr("id", "price", "held_out", f"{log_price} AS log_price")
-        .selectExpr("*", f"{clamp('log_price', *_LOG_PRICE_RANGE)} AS bounded")
-        .selectExpr(
-            "id",
-            "price",
-            "held_out",
-            "exp(bounded) AS predicted_price",
-            f"abs(bounded - {truth}) AS error",
-            f"abs({literal(log_median)} - {truth}) AS baseline_error",
-        )
+    return rows.selectExpr("*", f"{clamp('fitted', *_LOG_PRICE_RANGE)} AS bounded").selectExpr(
+        "id",
+        "price",
+        "held_out",
+        "exp(bounded) AS predicted_price",
+        f"abs(bounded - {truth}) AS error",
+        f"abs({literal(log_median)} - {truth}) AS baseline_error",
     )

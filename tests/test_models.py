@@ -12,7 +12,7 @@ from firstlook.jobs.predictions import publish_predictions
 from firstlook.models.curves import curve_families
 from firstlook.models.districts import learn_districts
 from firstlook.models.forecast import backtest_homicides
-from firstlook.models.price import predict_prices
+from firstlook.models.price import NUMBERS, predict_prices
 from firstlook.models.recovery import impute_recoveries
 from firstlook.plans.crime.gaps import learned_imputation
 from firstlook.plans.crime.trends import crime_forecast
@@ -55,6 +55,18 @@ def test_prices_are_predicted_better_than_by_the_median(spark, data_dirs, tmp_pa
     assert output.notes["evaluation"] == pytest.approx(reported)
 
 
+@pytest.mark.parametrize("room_types", [16, 40])
+def test_any_number_of_room_types_is_learned(spark, room_types):
+    listings = spark.range(4000).selectExpr(
+        "id",
+        f"string(id div 5 % {room_types}) AS room_type",
+        f"bigint(20 * pow(1.2, id div 5 % {room_types})) AS price",
+        *(f"string(NULL) AS {name}" for name in ("neighbourhood_group", "neighbourhood")),
+        *(f"id % 7 AS {name}" for name in NUMBERS),
+    )
+    assert rows_of(predict_prices(listings).selectExpr("avg(error) < 0.001")) == [(True,)]
+
+
 def test_every_listing_gets_a_price_that_held_out_prices_do_not_affect(spark, data_dirs):
     found = price_model(spark, data_dirs["awkward"]).toPandas()
     assert sorted(found.id) == sorted(set(stored(data_dirs["awkward"], "listings").id))
