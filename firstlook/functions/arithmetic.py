@@ -16,6 +16,11 @@ def exact_sum(value: str) -> str:
     return f"sum(CAST({value} AS DECIMAL(20, 0)))"
 
 
+def rounded_quotient(numerator: str, denominator: str, digits: int) -> str:
+    """The quotient of two doubles in units of ``10 ** -digits``, rounded half to even."""
+    return f"rint(try_divide(double({numerator}) * {10**digits}, double({denominator})))"
+
+
 def scaled_quotient(numerator: str, denominator: str, digits: int) -> str:
     """The exact quotient of two integers in units of ``10 ** -digits``, rounded half to even.
 
@@ -23,7 +28,7 @@ def scaled_quotient(numerator: str, denominator: str, digits: int) -> str:
     rounds to it, so doubles are exact. Larger numbers take the slower way through decimals.
     """
     scaled = f"double({numerator}) * {10**digits}"
-    by_doubles = f"bigint(rint(try_divide({scaled}, double({denominator}))))"
+    by_doubles = f"bigint({rounded_quotient(numerator, denominator, digits)})"
     top = f"CAST({numerator} AS DECIMAL(28, 0)) * {10**digits}"
     by_decimals = _nearest_even_quotient(top, f"CAST({denominator} AS DECIMAL(28, 0))")
     return f"""CASE WHEN abs({scaled}) < {2**52} THEN CAST({by_doubles} AS DECIMAL(28, 0))

@@ -14,6 +14,8 @@ _COMMON_DAY = (
 )
 ISO_DAY_PATTERN = f"{_YEAR}-{_COMMON_DAY}|{_LEAP_YEAR}-02-29"
 
+_TIME_PATTERN = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]{1,6})?)?"
+
 
 def matches_whole(text: str, pattern: str) -> str:
     """True where all of ``text`` matches a regular expression, with no final line break."""
@@ -32,6 +34,14 @@ def date_or_error(text: str) -> str:
     return f"if({text} IS NULL, NULL, coalesce({date_or_null(text)}, raise_error({complaint})))"
 
 
+def timestamp_or_error(text: str) -> str:
+    """The day and any time of day that ``text`` writes. Null stays null; other text fails."""
+    is_valid = matches_whole(text, f"(?:{ISO_DAY_PATTERN})(?:[ T]{_TIME_PATTERN})?")
+    complaint = f"concat('not a date or time: \"', {text}, '\"')"
+    parsed = f"CAST({text} AS TIMESTAMP_NTZ)"
+    return f"if({text} IS NULL OR {is_valid}, {parsed}, raise_error({complaint}))"
+
+
 def elapsed_days(start: str, end: str) -> str:
     """Whole days from one timestamp to another, rounded down: 23:00 to 01:00 is no day."""
     micros = f"timestampdiff(MICROSECOND, {start}, {end})"

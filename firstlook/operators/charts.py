@@ -13,6 +13,7 @@ from firstlook.operators.reshape import (
     aggregate,
     aggregate_columns,
     drop_missing,
+    nan_to_null,
     numeric_columns,
     stack_numbers,
     unpivot,
@@ -21,23 +22,26 @@ from firstlook.operators.rows import select_columns
 from firstlook.operators.series import series_position
 from firstlook.operators.skew import attach_to_stack
 
-# The range of a column that holds one value only is widened by a half on each side.
-_WIDENING = "if(double(min({0})) = double(max({0})), 0.5D, 0D)"
-_RANGE = {"_from": f"double(min({{0}})) - {_WIDENING}", "_to": f"double(max({{0}})) + {_WIDENING}"}
+_EXTREMES = {"min_value": "double(min({0}))", "max_value": "double(max({0}))"}
 
 
 def histogram(
-    df: DataFrame, columns: Sequence[str], bins: int = 10, by: Sequence[str] = ()
+    df: DataFrame,
+    columns: Sequence[str],
+    bins: int = 10,
+    by: Sequence[str] = (),
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """Count each column's values in ``bins`` bins of equal width over its own range.
 
     The result has ``by``, ``column_name``, ``bin``, the edges ``lo`` and ``hi``, and ``n``. Empty
     bins are included. A bin excludes its upper edge, except the last. No values give no rows.
+    The columns' ``statistics``, if they are known already, spare the pass that finds the ranges.
     """
     _check_bins(bins)
     keys = quote_all([*by, "column_no"])
     ranges = (
-        aggregate_columns(df, columns, _RANGE, by)
+        _ranges(statistics or aggregate_columns(df, columns, _EXTREMES, by))
         .where("_from IS NOT NULL")
         .selectExpr(*keys, "_from", "_to", f"(_to - _from) / {bins} AS _width")
     )
@@ -62,23 +66,28 @@ def histogram(
     )
 
 
-def histogram_all(df: DataFrame, bins: int = 15) -> DataFrame:
-    """A :func:`histogram` of every numeric column, in two passes over the table."""
-    return histogram(df, numeric_columns(df), bins)
+def histogram_all(df: DataFrame, bins: int = 15, statistics: DataFrame | None = None) -> DataFrame:
+    """A :func:`histogram` of every numeric column, in two passes over the table at most."""
+    return histogram(df, numeric_columns(df), bins, statistics=statistics)
 
 
-def scatter_grid(df: DataFrame, x: str, y: str, value: str, bins: int = 100) -> DataFrame:
+def scatter_grid(
+    df: DataFrame, x: str, y: str, value: str, bins: int = 100, statistics: DataFrame | None = None
+) -> DataFrame:
     """Reduce a scatter plot to the occupied cells of a square grid, binned like a histogram.
 
-    The result has each cell's bins and lower edges, its rows ``n`` and their ``mean`` value.
+    The result has each cell's bins and lower edges, its rows ``n`` and their ``mean`` value. The
+    grid spans the points, or with ``statistics`` the whole range of both columns.
     """
     _check_bins(bins)
     points = drop_missing(df, [x, y]).selectExpr(
         f"double({quote(x)}) AS x", f"double({quote(y)}) AS y", f"{value_of(df, value)} AS value"
     )
+    if statistics is None:
+        statistics, x, y = aggregate_columns(points, ["x", "y"], _EXTREMES), "x", "y"
+    ranges = {axis.column_name: axis for axis in _ranges(statistics).collect()}
     edges = []
-    for axis in aggregate_columns(points, ["x", "y"], _RANGE).collect():
-        name = axis.column_name
+    for name, axis in (("x", ranges[x]), ("y", ranges[y])):
         start = f"double({literal(axis['_from'])})"
         width = f"(({literal(axis['_to'])} - {start}) / {bins})"
         points = _with_bin(points, name, start, width, bins, f"{name}_bin")
@@ -108,10 +117,10 @@ def bar_series(
     Ties go by label. ``limit`` keeps only the first bars.
     """
     order = [*order_by, label]
-    bars = number_rows(df, order) if limit is None else head_rows(df, order, limit)
-    return bars.selectExpr(
-        "position", f"string({quote(label)}) AS label", f"double({quote(value)}) AS value"
-    )
+    bar = f"struct(string({quote(label)}) AS label, double({quote(value)}) AS value) AS _bar"
+    rows = nan_to_null(df).selectExpr("*", bar)
+    bars = number_rows(rows, order) if limit is None else head_rows(rows, order, limit)
+    return bars.select("position", "_bar.*")
 
 
 def line_series(
@@ -145,6 +154,14 @@ def multi_series(
     )
 
 
+def _ranges(extremes: DataFrame) -> DataFrame:
+    """Add ``_from`` and ``_to``. The range of a single value is widened by a half on each side."""
+    widening = "if(min_value = max_value, 0.5D, 0D)"
+    return extremes.selectExpr(
+        "*", f"min_value - {widening} AS _from", f"max_value + {widening} AS _to"
+    )
+
+
 def _check_bins(bins: int) -> None:
     if bins < 1:
         raise ValueError(f"there must be at least one bin, got {bins}")

@@ -1,25 +1,28 @@
 """Counts and means per group, and rankings of the groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from firstlook.functions.missing import value_of
-from firstlook.functions.sql import Descending, literal, quote, quote_all
+from firstlook.functions.missing import MISSING_WORDS, value_of
+from firstlook.functions.sql import Descending, is_among, item_at, literal, quote, quote_all
 from firstlook.operators.ordering import head_rows, number_rows, top_k
 from firstlook.operators.profile import with_share
 from firstlook.operators.reshape import aggregate, drop_missing, unpivot
 from firstlook.operators.rows import filter_not_equal, select_columns
+from firstlook.operators.scalars import derive_measures
 from firstlook.operators.skew import attach
 from firstlook.storage.scratch import checkpoint
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
-    """Each value of a column with its count ``n`` and its ``share`` of all rows.
+    """Each value of a column with its count ``n`` and its ``share`` of all rows, highest first.
 
     Rows with a missing value count in the whole, so the shares may total less than 1.
     """
-    return with_share(aggregate(drop_missing(df, [column]), [column], "count(*) AS n"), "n", of=df)
+    counts = aggregate(drop_missing(df, [column]), [column], "count(*) AS n")
+    return with_share(counts, "n", of=df).orderBy(F.desc("n"), quote(column))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -51,10 +54,63 @@ def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return variants.select("column_name", "value", "n", "usual", "n_usual")
 
 
+def unify_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each value of some text columns its usual spelling, as in :func:`spelling_variants`.
+
+    Outer spaces go first, and what then says "missing" becomes null.
+    """
+    trimmed = {name: f"trim({quote(name)})" for name in columns}
+    present = {
+        name: f"if({is_among(text, MISSING_WORDS)}, NULL, {text})" for name, text in trimmed.items()
+    }
+    rows = derive_measures(df, present)
+    variants = spelling_variants(rows, columns)
+    for name in columns:
+        own = variants.where(f"column_name = {literal(name)}")
+        usual = own.selectExpr(f"value AS {quote(name)}", "usual AS _usual")
+        joined = attach(rows, usual, [name], "left")
+        rows = derive_measures(joined, {name: f"coalesce(_usual, {quote(name)})"}).drop("_usual")
+    return rows.select(*quote_all(df.columns))
+
+
 def group_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """A row per group with ``n_rows`` and a ``mean_<column>`` for each column."""
+    """A row per group, in key order, with ``n_rows`` and a ``mean_<column>`` for each column."""
     means = (f"avg({value_of(df, column)}) AS {quote(f'mean_{column}')}" for column in columns)
-    return aggregate(drop_missing(df, keys), keys, "count(*) AS n_rows", *means)
+    groups = aggregate(drop_missing(df, keys), keys, "count(*) AS n_rows", *means)
+    return groups.orderBy(*quote_all(keys)) if keys else groups
+
+
+def crosstab(df: DataFrame, margins: Mapping[str, str], column: str) -> DataFrame:
+    """Cross two keys, with margins: ``n_rows``, its ``share`` of all rows, and ``mean_<column>``.
+
+    ``margins`` maps each key to the ``level`` that groups by it alone; the other levels are 'cell'
+    and 'all'. A missing key forms no group, but its row counts on the levels without that key.
+    ``key_position`` numbers each level's groups from 1, and ``share_position`` by highest share.
+    """
+    (first, by_first), (second, by_second) = margins.items()
+    keys = quote_all(margins)
+    cells = aggregate(
+        select_columns(df, [first, second, column]),
+        [first, second],
+        "count(*) AS _rows",
+        f"count({quote(column)}) AS _values",
+        f"sum(double({quote(column)})) AS _sum",
+    )
+    has_keys = " AND ".join(f"(grouping({key}) = 1 OR {key} IS NOT NULL)" for key in keys)
+    figures = [
+        f"{item_at(['cell', by_first, by_second, 'all'], 'int(grouping_id())')} AS level",
+        f"{has_keys} AS _is_group",
+        "sum(_rows) AS n_rows",
+        f"try_divide(sum(_sum), sum(_values)) AS {quote(f'mean_{column}')}",
+    ]
+    groups = checkpoint(cells.cube(*keys).agg(*map(F.expr, figures))).where("_is_group")
+    by_key = number_rows(groups, [first, second], "key_position", first=1, section="level")
+    order = [Descending("n_rows"), "key_position"]
+    ranked = number_rows(by_key, order, "share_position", first=1, section="level")
+    share = F.col("n_rows") / groups.selectExpr("max(n_rows)").scalar()
+    return ranked.withColumn("share", share).select(
+        "level", "key_position", "share_position", *keys, "n_rows", "share", quote(f"mean_{column}")
+    )
 
 
 def top_groups_by_mean(df: DataFrame, key: str, column: str, k: int = 10) -> DataFrame:

@@ -38,14 +38,17 @@ def head_rows(
     """The first ``n`` rows of the table, or of each group, with their ``position`` from ``first``.
 
     Every task keeps only its own best ``n`` rows per group, so few rows are ever shuffled. With
-    groups, Spark does that up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 rows.
+    groups, Spark does that only up to a limit; beyond it, large groups are sorted by range.
     """
     rows = drop_missing(nan_to_null(df), by)
+    by_window = f"row_number() {over(by, order_by)} AS _rank"
     if not by:
-        rows = rows.orderBy(*_sort_columns(order_by)).limit(n)
-    ranked = rows.selectExpr("*", f"row_number() {over(by, order_by)} AS _rank")
-    if by:
-        ranked = ranked.where(f"_rank <= {n}")
+        ranked = rows.orderBy(*_sort_columns(order_by)).limit(n).selectExpr("*", by_window)
+    elif n <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.selectExpr("*", by_window).where(f"_rank <= {n}")
+    else:
+        numbered = number_in_groups(rows, by, order_by, "_number").where(f"_number < {n}")
+        ranked = numbered.selectExpr("*", "_number + 1 AS _rank")
     return ranked.selectExpr(f"_rank + {first - 1}L AS position", *_columns_except(df, "position"))
 
 
@@ -63,19 +66,16 @@ def rank_slice(
     return head_rows(df, [Descending(column), *tiebreak], stop).where(f"position >= {start}")
 
 
-def last_per_key(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], count_as: str | None = None
-) -> DataFrame:
+def last_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Of the rows that share ``keys``, the one that is greatest in ``order_by``.
 
     This is an aggregate, so each task passes on one row per key, however many it has seen. Null
-    is a key like any other here. ``count_as`` names an added column with the key's number of rows.
+    is a key like any other here.
     """
     others = ", ".join(quote(column) for column in df.columns if column not in keys)
     winner = f"max_by(struct({others}), struct({', '.join(quote_all(order_by))})) AS _winner"
-    return aggregate(nan_to_null(df), keys, winner, "count(*) AS _count").selectExpr(
-        *(quote(column) if column in keys else f"_winner.{quote(column)}" for column in df.columns),
-        *([f"_count AS {quote(count_as)}"] if count_as else []),
+    return aggregate(nan_to_null(df), keys, winner).selectExpr(
+        *(quote(column) if column in keys else f"_winner.{quote(column)}" for column in df.columns)
     )
 
 

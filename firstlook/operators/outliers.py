@@ -20,27 +20,26 @@ def iqr_fences(
     weight: str | None = None,
 ) -> DataFrame:
     """A row per group and column with its size, mean, exact quartiles, ``iqr`` and both fences."""
-    reach = f"{literal(float(k))} * (quantiles[2] - quantiles[0])"
-    return distributions(df, columns, QUARTILES, by, weight).selectExpr(
-        "* EXCEPT (std, quantiles)",
-        "quantiles[0] AS q1",
-        "quantiles[1] AS median",
-        "quantiles[2] AS q3",
-        "quantiles[2] - quantiles[0] AS iqr",
-        f"quantiles[0] - {reach} AS lower_fence",
-        f"quantiles[2] + {reach} AS upper_fence",
+    quartiles = distributions(df, columns, QUARTILES, by, weight).selectExpr(
+        "*", "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3"
     )
+    return _with_fences(quartiles, by, k)
 
 
 def box_stats(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), k: float = FENCE_FACTOR
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    k: float = FENCE_FACTOR,
+    statistics: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`iqr_fences`, with the whisker ends, ``n_outliers`` and the mean without outliers.
 
-    A whisker ends at the outermost value within the fences, but never inside the box.
+    A whisker ends at the outermost value within the fences, but never inside the box. The columns'
+    ``statistics``, if they are known already, spare the search for the quartiles.
     """
     keys = [*by, "column_no"]
-    fences = iqr_fences(df, columns, by, k)
+    fences = _with_fences(statistics, by, k) if statistics else iqr_fences(df, columns, by, k)
     values = attach_to_stack(
         stack_numbers(df, columns, by),
         fences.select(*quote_all(keys), "lower_fence", "upper_fence"),
@@ -99,3 +98,13 @@ def box_outliers(
         "upper_fence",
         f"if({value} < lower_fence, 'low', 'high') AS side",
     )
+
+
+def _with_fences(quartiles: DataFrame, by: Sequence[str], k: float) -> DataFrame:
+    reach = f"{literal(float(k))} * (q3 - q1)"
+    return quartiles.selectExpr(
+        *quote_all([*by, "column_no", "column_name", "n_rows", "n", "mean", "q1", "median", "q3"]),
+        "q3 - q1 AS iqr",
+        f"q1 - {reach} AS lower_fence",
+        f"q3 + {reach} AS upper_fence",
+    )

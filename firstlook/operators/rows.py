@@ -1,7 +1,10 @@
 """Choosing rows and columns, without losing rows to a comparison with a missing value."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ def filter_equals(df: DataFrame, column: str, value: Scalar) -> DataFrame:
 
 def filter_not_equal(df: DataFrame, column: str, value: Scalar) -> DataFrame:
     """All the rows that :func:`filter_equals` leaves out, missing values included."""
-    return drop_where(df, f"{quote(column)} = {literal(value)}")
+    return filter_rows(df, f"{quote(column)} IS NULL OR {quote(column)} != {literal(value)}")
 
 
 def filter_on_date(df: DataFrame, column: str, day: date | str) -> DataFrame:
@@ -40,20 +43,37 @@ def filter_project(
     df: DataFrame, predicates: Sequence[Column | str], columns: Sequence[str]
 ) -> DataFrame:
     """The named columns of the rows that meet all ``predicates``."""
-    rows = nan_to_null(df)
-    for predicate in predicates:
-        rows = rows.where(predicate)
+    rows = filter_rows(df, reduce(and_, map(_as_column, predicates), F.lit(True)))
     return rows.select(*quote_all(columns))
 
 
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """The rows that meet ``predicate``, in which NaN reads as null.
+
+    Reading NaN as null hides a float column from the scan. So rows first have to pass either as
+    they are stored or with that column null. Spark reduces that to a plain test such as
+    ``x > 100``, which reaches the files. A predicate that keeps missing floats stays above the
+    scan, and must: the statistics by which files are skipped do not show NaN.
+    """
+    test = _as_column(predicate)
+    floats = [name for name in df.columns if value_of(df, name) != quote(name)]
+    used = [name for name in floats if _may_mention(str(test), name)]
+    if len(used) == 1:
+        nothing = F.lit(None).cast(df.schema[used[0]].dataType)
+        both = df.withColumns({"_row": F.expr("struct(*)"), "_as_stored": test, used[0]: nothing})
+        df = both.where(F.col("_as_stored") | test).select("_row.*")
+    return nan_to_null(df).where(test)
+
+
 def drop_where(df: DataFrame, predicate: Column | str) -> DataFrame:
     """The table without the rows that meet ``predicate``. Rows where it is unknown stay."""
-    return nan_to_null(df).where(~holds(predicate))
+    test = _as_column(predicate)
+    return filter_rows(df, test.isNull() | ~test)
 
 
 def holds(predicate: Column | str) -> Column:
     """A predicate that is false, not null, where it is unknown."""
-    return F.coalesce(F.expr(predicate) if isinstance(predicate, str) else predicate, F.lit(False))
+    return F.coalesce(_as_column(predicate), F.lit(False))
 
 
 def drop_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,3 +112,11 @@ def smallest_nonzero(
     order = ", ".join(f"{name} IS NULL, {name}" for name in quote_all([column, *tiebreak]))
     winners = aggregate(candidates, by, f"min_by(struct(*), struct({order})) AS _row")
     return winners.where("_row IS NOT NULL").select("_row.*")
+
+
+def _as_column(predicate: Column | str) -> Column:
+    return F.expr(predicate) if isinstance(predicate, str) else predicate
+
+
+def _may_mention(expression: str, name: str) -> bool:
+    return "`" in name or bool(re.search(rf"(?i)(?<!\w){re.escape(name)}(?!\w)", expression))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StringType
 
-from firstlook.functions.dates import date_or_error, elapsed_days
+from firstlook.functions.dates import date_or_error, elapsed_days, timestamp_or_error
 from firstlook.functions.missing import MISSING_WORDS
 from firstlook.functions.sql import is_among, literal, quote
 from firstlook.operators.reshape import nan_to_null, numeric_columns
@@ -44,6 +44,15 @@ def parse_dates(df: DataFrame, column: str, pattern: str | None = None) -> DataF
     return derive_measures(df, {column: f"if({text} IS NULL, NULL, {parsed})"})
 
 
+def parse_timestamps(df: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by timestamps without a time zone. Other text makes the job fail.
+
+    Each value is a day as yyyy-MM-dd, then perhaps a space or T and HH:mm, seconds, and up to six
+    decimals. The forms may be mixed, and what one omits is zero.
+    """
+    return derive_measures(df, {column: timestamp_or_error(quote(column))})
+
+
 def days_between(df: DataFrame, start: str, end: str, name: str = "days") -> DataFrame:
     """Add the whole days from ``start`` to ``end``, both dates or both timestamps."""
     if isinstance(df.schema[start].dataType, DateType):

@@ -1,9 +1,4 @@
-"""Daily and monthly series, for all entities at once.
-
-A series has at most one row per day or month, so the calendar bounds its length however large the
-table grows. That is what makes a window per series safe. For groups without such a bound, use
-:mod:`firstlook.operators.ordering`.
-"""
+"""Series and groups of rows, for all entities at once. No task has to hold a whole group."""
 
 from collections.abc import Mapping, Sequence
 
@@ -11,18 +6,15 @@ from pyspark.sql import DataFrame
 
 from firstlook.functions.arithmetic import rounded_percentage
 from firstlook.functions.missing import value_of
-from firstlook.functions.sql import SortKey, over, quote
-from firstlook.operators.ordering import number_rows
+from firstlook.functions.sql import SortKey, quote, quote_all
+from firstlook.operators.ordering import number_in_groups, number_rows
 from firstlook.operators.reshape import aggregate, drop_missing, nan_to_null
+from firstlook.operators.skew import attach
 
 
 def series_position(df: DataFrame, by: Sequence[str], order_by: Sequence[SortKey]) -> DataFrame:
     """Add each row's ``position`` in its series, from 0. Without ``by`` the table is one series."""
-    if not by:
-        return number_rows(df, order_by)
-    return drop_missing(nan_to_null(df), by).selectExpr(
-        "*", f"row_number() {over(by, order_by)} - 1L AS position"
-    )
+    return number_in_groups(df, by, order_by) if by else number_rows(df, order_by)
 
 
 def first_occurrence(
@@ -44,15 +36,13 @@ def first_occurrence(
 
 
 def share_of_group(df: DataFrame, column: str, by: Sequence[str], digits: int = 2) -> DataFrame:
-    """Add the ``group_total`` of an integer column and each row's ``pct`` of it.
-
-    A group is a stretch of a series, such as an area's year. A missing value counts as 0.
-    """
+    """Add the ``group_total`` of a column and each row's ``pct`` of it. A gap counts as 0."""
     if not by:
         raise ValueError("name at least one column to group by")
+    rows = drop_missing(nan_to_null(df), by).drop("group_total", "pct")
     value = f"coalesce({quote(column)}, 0)"
-    return (
-        drop_missing(nan_to_null(df), by)
-        .selectExpr("*", f"sum({value}) {over(by)} AS group_total")
-        .selectExpr("*", f"{rounded_percentage(value, 'group_total', digits)} AS pct")
+    return attach(rows, aggregate(rows, by, f"sum({value}) AS group_total"), by).selectExpr(
+        *quote_all(rows.columns),
+        "group_total",
+        f"{rounded_percentage(value, 'group_total', digits)} AS pct",
     )

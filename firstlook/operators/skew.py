@@ -15,7 +15,10 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # A key with more rows than this is shared among tasks.
 HOT_KEY_ROWS = 500_000
 
-_HOT_KEYS_TRACKED = 20_000
+# A key at that limit has about this many rows in the sample that looks for hot keys.
+_SAMPLED_ROWS = 100
+
+_MOST_HOT_KEYS = 100_000
 
 _SKETCHES_TO_MERGE = 4096
 
@@ -28,13 +31,14 @@ def for_sketching(df: DataFrame) -> DataFrame:
 def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> str | None:
     """A predicate that holds for the keys with too many rows for one task, or None without any.
 
-    A frequent-items sketch finds them in one pass, without shuffling rows. It is an estimate, so
-    use the answer to choose how a row is processed, never whether.
+    Keys are counted in a sample drawn at a fixed rate, so the error does not grow with the table.
+    It is still an estimate: use the answer to choose how a row is processed, never whether.
     """
     fingerprint = f"xxhash64({', '.join(quote_all(keys))})"
-    frequent = f"approx_top_k({fingerprint}, {_HOT_KEYS_TRACKED}, {_HOT_KEYS_TRACKED})"
-    over_limit = f"filter({frequent}, key -> key.count > {HOT_KEY_ROWS}).item"
-    [[hot]] = for_sketching(df).selectExpr(over_limit).collect()
+    rate = min(_SAMPLED_ROWS / HOT_KEY_ROWS, 1.0)
+    counts = df.selectExpr(f"{fingerprint} AS key").sample(rate, seed=0).groupBy("key").count()
+    largest = counts.where(f"count > {rate * HOT_KEY_ROWS}").orderBy(F.desc("count"))
+    hot = [row.key for row in largest.limit(_MOST_HOT_KEYS).collect()]
     return is_among(fingerprint, hot) if hot else None
 
 

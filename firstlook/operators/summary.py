@@ -3,35 +3,40 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import IntegralType
 
-from firstlook.functions.arithmetic import exact_sum, rounded_percentage, scaled_quotient, unscale
+from firstlook.functions.arithmetic import exact_sum, rounded_quotient, scaled_quotient, unscale
 from firstlook.functions.missing import value_of
 from firstlook.functions.sql import quote, quote_all
 from firstlook.operators.quantiles import QUARTILES, distributions
-from firstlook.operators.reshape import (
-    aggregate,
-    aggregate_columns,
-    drop_missing,
-    nan_to_null,
-    numeric_columns,
-)
+from firstlook.operators.reshape import aggregate, aggregate_columns, drop_missing, numeric_columns
+from firstlook.operators.rows import filter_rows
 
 # A ratio of means rounds the means to three places, and the percentage to two.
 MEAN_DIGITS = 3
 PERCENT_DIGITS = 2
 
+BOOKKEEPING = ("column_no", "n_rows")
+
 
 def describe_numeric(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of numeric columns."""
+    return column_statistics(df, columns, by).drop(*BOOKKEEPING)
+
+
+def column_statistics(
+    df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`describe_numeric` with ``column_no`` and ``n_rows``, computed at once and stored.
+
+    Pass it to histograms, maps and box plots of the same columns to spare them their first passes.
+    """
     names = ("min_value", "q1", "median", "q3", "max_value")
     found = distributions(df, columns or numeric_columns(df, by), (0, *QUARTILES, 1), by)
     return found.selectExpr(
-        *quote_all(by),
-        "column_name",
-        "n",
-        "mean",
+        "* EXCEPT (std, quantiles)",
         "if(n > 1 AND quantiles[0] = quantiles[4], 0, std) AS std",
         *(f"quantiles[{place}] AS {name}" for place, name in enumerate(names)),
     )
@@ -51,19 +56,19 @@ def column_extremes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def filtered_count(df: DataFrame, predicate: Column | str) -> DataFrame:
     """One row with ``n_rows``, the number of rows that meet ``predicate``."""
-    return nan_to_null(df).where(predicate).selectExpr("count(*) AS n_rows")
+    return filter_rows(df, predicate).selectExpr("count(*) AS n_rows")
 
 
 def filtered_sum(df: DataFrame, column: str, predicate: Column | str) -> DataFrame:
     """One row with the ``total`` of a column where ``predicate`` holds. An empty sum is 0."""
     total = f"coalesce(sum({quote(column)}), 0) AS total"
-    return nan_to_null(df).where(predicate).selectExpr(total)
+    return filter_rows(df, predicate).selectExpr(total)
 
 
 def ratio_of_means(
     df: DataFrame, numerator: str, denominators: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The mean of one integer column as a percentage of the summed means of others.
+    """The mean of one column as a percentage of the summed means of others.
 
     Every mean skips its own gaps, so this is not a ratio of sums. The result has ``by``, a
     ``mean_<column>`` for each column, and ``pct``.
@@ -80,30 +85,35 @@ class MeanRatio:
         self._places = range(len(self._columns))
 
     def aggregates(self, df: DataFrame) -> list[str]:
-        """The sums and counts to compute from the rows."""
+        """The sums and counts to compute from the rows. Integers are summed exactly."""
         values = [value_of(df, column) for column in self._columns]
+        types = [df.schema[column].dataType for column in self._columns]
+        is_exact = all(isinstance(data_type, IntegralType) for data_type in types)
+        total = exact_sum if is_exact else "sum(double({}))".format
         return [
-            *(f"{exact_sum(value)} AS _sum_{i}" for i, value in enumerate(values)),
+            *(f"{total(value)} AS _sum_{i}" for i, value in enumerate(values)),
             *(f"count({value}) AS _count_{i}" for i, value in enumerate(values)),
         ]
 
     def finish(self, grouped: DataFrame) -> DataFrame:
         """Replace the sums and counts by the rounded means and ``pct``."""
         means = [f"_mean_{i}" for i in self._places]
+        divide = rounded_quotient if ("_sum_0", "double") in grouped.dtypes else scaled_quotient
         scaled = grouped.selectExpr(
             "*",
             *(
-                f"{scaled_quotient(f'_sum_{i}', f'_count_{i}', MEAN_DIGITS)} AS {mean}"
+                f"{divide(f'_sum_{i}', f'_count_{i}', MEAN_DIGITS)} AS {mean}"
                 for i, mean in enumerate(means)
             ),
         )
+        pct = divide(means[-1], " + ".join(means[:-1]), PERCENT_DIGITS + 2)
         return scaled.selectExpr(
             f"* EXCEPT ({', '.join([*means, *self._partials()])})",
             *(
                 f"{unscale(mean, MEAN_DIGITS)} AS {quote(f'mean_{column}')}"
                 for mean, column in zip(means, self._columns)
             ),
-            f"{rounded_percentage(means[-1], ' + '.join(means[:-1]), PERCENT_DIGITS)} AS pct",
+            f"{unscale(pct, PERCENT_DIGITS)} AS pct",
         )
 
     def _partials(self) -> list[str]:

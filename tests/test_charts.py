@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from firstlook.operators import charts, zones
+from firstlook.functions.sql import Descending
+from firstlook.operators import charts, groups, ordering, zones
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -65,3 +66,13 @@ def test_zones_are_joined_across_any_number_of_tiles(table, monkeypatch, tile_si
     cells = noise | snake | {(40, 40), (41, 41)}
     data = table("x bigint, y bigint, n bigint, mass double", [(x, y, 1, x / 2) for x, y in cells])
     assert_same_rows(zones.connected_zones(data, ["n", "mass"]), flood_fill(cells))
+
+
+def test_rankings_can_be_ranked_again_and_drawn_as_bars(table):
+    rooms = table("room string, n bigint", [("a", 1), ("b", 3), ("b", 2)])
+    counted = groups.value_counts(rooms, ["room"])
+    bars = charts.bar_series(counted, "value", "n", ["position"])
+    assert rows_of(bars) == [(0, "b", 2), (1, "a", 1)]
+    sliced = ordering.rank_slice(ordering.sort_rows(rooms, "n", []), "n", 1, 3, [])
+    bars = charts.bar_series(sliced, "room", "position", [Descending("position")], limit=5)
+    assert rows_of(bars) == [(0, "a", 2), (1, "b", 1)]

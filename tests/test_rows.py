@@ -4,8 +4,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from firstlook.operators import rows, scalars, series
-from tests.support.compare import assert_same_rows, rows_of
+from firstlook.operators import rows, scalars, series, summary
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -84,3 +84,36 @@ def test_rounding_goes_to_the_even_digit_and_leaves_other_columns(table):
     assert rows_of(scalars.round_numeric(values, 1)) == [
         (x, 15, "a") for x in (0.2, 0.4, -0.8, None)
     ]
+
+
+def test_filters_reach_the_scan_and_still_read_nan_as_missing(spark, data_dirs, counts):
+    panel = spark.read.parquet(f"{data_dirs['sample']}/epidemic_days.parquet")
+    above = "GreaterThan(new_deaths,100.0)"
+    for result, pushed in (
+        (rows.filter_project(panel, ["new_deaths > 100"], ["location"]), above),
+        (summary.filtered_count(panel, F.col("new_deaths") > 100), above),
+        (rows.filter_not_equal(panel, "iso_code", "X"), "Not(EqualTo(iso_code,X))"),
+        (rows.drop_where(panel, "iso_code < 'B'"), "GreaterThanOrEqual(iso_code,B)"),
+    ):
+        assert pushed in plan_of(result)
+    assert rows_of(rows.filter_rows(counts, "`new.deaths` > 0")) == [(2,)]
+    assert rows_of(rows.filter_rows(counts, "`new.deaths` IS NULL")) == [(None,), (None,)]
+
+
+def test_mixed_timestamps_keep_their_time_of_day(table):
+    # On that night the clocks of the session's time zone skipped the first hour.
+    forms = {
+        "2018-11-04": datetime(2018, 11, 4),
+        "2018-11-04 00:05": datetime(2018, 11, 4, 0, 5),
+        "2018-11-04 23:05:30": datetime(2018, 11, 4, 23, 5, 30),
+        "2018-11-04T00:05:30.250001": datetime(2018, 11, 4, 0, 5, 30, 250001),
+        None: None,
+    }
+    parsed = scalars.parse_timestamps(table("at string", [(text,) for text in forms]), "at")
+    assert rows_of(parsed) == [(moment,) for moment in forms.values()]
+
+
+@pytest.mark.parametrize("text", ["2020-06-31", "2020-07-21 25:00", "2020-07-21 09:05Z", "", "2020"])
+def test_text_that_is_no_timestamp_is_an_error(table, text):
+    with pytest.raises(Exception, match="not a date or time"):
+        scalars.parse_timestamps(table("at string", [(text,)]), "at").collect()

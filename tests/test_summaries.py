@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from firstlook.analyses import crime
-from firstlook.operators import cleaning, groups, profile, series, sketches, summary
+from firstlook.operators import cleaning, groups, profile, series, sketches, skew, summary
 from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
@@ -75,6 +75,29 @@ def test_a_ratio_of_means_lets_each_column_skip_its_own_gaps(table):
     assert rows_of(summary.ratio_of_means(months, "found", ["a", "b"])) == [(1.333, 2, 1, 30.0)]
 
 
+def test_a_ratio_of_means_keeps_the_fractions_of_doubles(table):
+    months = table("found double, a double, b decimal(3, 1)", [(0.4, 1.4, Decimal("1.4"))] * 2)
+    assert rows_of(summary.ratio_of_means(months, "found", ["a", "b"])) == [(1.4, 1.4, 0.4, 14.29)]
+
+
+def test_shares_come_highest_first_and_means_in_key_order(spark):
+    rows = spark.range(100).selectExpr("id", "int(sqrt(id)) AS key").repartition(3)
+    assert [row[0] for row in rows_of(groups.value_shares(rows, "key"))] == list(range(9, -1, -1))
+    assert [row[0] for row in rows_of(groups.group_mean(rows, ["key"], ["id"]))] == list(range(10))
+
+
+def test_a_group_with_half_the_rows_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    rows = spark.range(0, 2000, 1, 4).selectExpr("id", "if(id % 2 = 0, 0, id) AS key", "1L AS n")
+    for result, expected in (
+        (series.share_of_group(rows, "n", ["key"]).select("key", "pct"), [0.1] * 1000),
+        (series.series_position(rows, ["key"], ["id"]).select("key", "position"), range(1000)),
+    ):
+        hot = [row for row in rows_of(result.selectExpr("*", "spark_partition_id()")) if not row[0]]
+        assert sorted(value for _, value, _ in hot) == list(expected)
+        assert len({task for *_, task in hot}) > 1
+
+
 def test_a_share_that_ends_in_a_half_goes_to_the_even_digit(table):
     months = table("year bigint, n bigint", [(1, 1), (1, 31), (1, None), (2, 0)])
     expected = [(1, 1, 32, 3.12), (1, 31, 32, 96.88), (1, None, 32, 0), (2, 0, 0, None)]
