@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstlook.functions.sql import RUNNING, Descending, literal, over
+from firstlook.functions.sql import RUNNING, Descending, is_among, literal, over
 from firstlook.operators.charts import histogram
 from firstlook.operators.ordering import head_rows
 from firstlook.operators.outliers import box_stats
@@ -13,6 +13,7 @@ from firstlook.operators.rows import drop_where
 from firstlook.operators.scalars import days_between
 from firstlook.operators.series import first_occurrence
 from firstlook.operators.skew import attach
+from firstlook.operators.summary import column_statistics
 from firstlook.sources.schemas import EPIDEMIC_KEY, EPIDEMIC_MEASURES, WORLD
 from firstlook.storage.scratch import checkpoint
 
@@ -21,6 +22,9 @@ IS_WORLD = f"location = {literal(WORLD)}"
 # A negative daily count is the publisher's correction of earlier days, not an observation.
 IS_CORRECTION = "new_deaths < 0"
 
+# Daily deaths before and after cleaning.
+DEATHS = ("new_deaths", "new_deaths_clean")
+
 
 def without_world(panel: DataFrame) -> DataFrame:
     """The detail rows, without the publisher's own totals."""
@@ -32,12 +36,18 @@ def cleaned(panel: DataFrame) -> DataFrame:
     return drop_where(panel, IS_CORRECTION)
 
 
-def cleaning_effect(panel: DataFrame) -> DataFrame:
+def panel_statistics(panel: DataFrame) -> DataFrame:
+    """The statistics of all measures, with daily deaths both before and after cleaning."""
+    others = [name for name in EPIDEMIC_MEASURES if name not in DEATHS]
+    return column_statistics(_with_clean_deaths(panel), [*DEATHS, *others])
+
+
+def cleaning_effect(panel: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """The panel's size and the box plot of its daily deaths, 'before' and 'after' cleaning."""
-    boxes = box_stats(_deaths_before_and_after(panel), ["new_deaths", "new_deaths_clean"])
-    # Cleaning drops no missing value, so both stages have the same number of them.
-    missing = nan_to_null(panel).selectExpr("count_if(new_deaths IS NULL)").scalar()
-    return boxes.withColumn("n_missing", missing).selectExpr(
+    known = statistics and statistics.where(is_among("column_name", DEATHS))
+    boxes = box_stats(_with_clean_deaths(panel), DEATHS, statistics=known)
+    # Cleaning drops no missing value, so both of the two rows take the count from before it.
+    return boxes.selectExpr("*", "min(n_rows - n) OVER () AS n_missing").selectExpr(
         "if(column_name = 'new_deaths', 'before', 'after') AS stage",
         "n + n_missing AS n_rows",
         "n_missing",
@@ -45,9 +55,9 @@ def cleaning_effect(panel: DataFrame) -> DataFrame:
     )
 
 
-def death_histograms(panel: DataFrame) -> DataFrame:
+def death_histograms(panel: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """The histograms of daily deaths before and after cleaning."""
-    return histogram(_deaths_before_and_after(panel), ["new_deaths", "new_deaths_clean"])
+    return histogram(_with_clean_deaths(panel), DEATHS, statistics=statistics)
 
 
 def onsets(panel: DataFrame) -> DataFrame:
@@ -153,7 +163,7 @@ def calendar_fill(panel: DataFrame) -> DataFrame:
     )
 
 
-def _deaths_before_and_after(panel: DataFrame) -> DataFrame:
+def _with_clean_deaths(panel: DataFrame) -> DataFrame:
     """Both stages as columns of one table, so that they share their passes over it."""
     clean = f"if({IS_CORRECTION}, NULL, new_deaths) AS new_deaths_clean"
-    return panel.selectExpr("new_deaths", clean)
+    return panel.selectExpr("*", clean)

@@ -7,13 +7,18 @@ count.
 from pyspark.sql import DataFrame
 
 from firstlook.functions.sql import Descending, literal, over
+from firstlook.operators.groups import unify_spellings
+from firstlook.operators.neighbours import nearest_neighbours
 from firstlook.operators.ordering import head_rows, rank_columns
 from firstlook.operators.outliers import box_outliers, box_stats
 from firstlook.operators.reshape import aggregate, drop_missing
 from firstlook.operators.rows import select_columns
 from firstlook.operators.skew import attach
 from firstlook.operators.zones import connected_zones
-from firstlook.storage.scratch import checkpoint_and_measure
+from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
+
+# The text columns that name a category.
+CATEGORY_COLUMNS = ("neighbourhood_group", "neighbourhood", "room_type")
 
 
 def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
@@ -21,6 +26,45 @@ def distinct_listings(listings: DataFrame, *columns: str) -> DataFrame:
     return select_columns(listings, ["id", *columns]).distinct()
 
 
+def reviewed_listings(listings: DataFrame) -> DataFrame:
+    """Each listing once, with one spelling per place and room type, ``n_copies`` and a ``status``.
+
+    It is 'rejected' for a price of zero or less, 'repaired' if a spelling changed, or else 'kept'.
+    """
+    categories = f"array({', '.join(CATEGORY_COLUMNS)})"
+    distinct = checkpoint(aggregate(listings, listings.columns, "count(*) AS n_copies"))
+    stored = distinct.selectExpr("struct(*) AS row", f"{categories} AS stored", *CATEGORY_COLUMNS)
+    return unify_spellings(stored, CATEGORY_COLUMNS).selectExpr(
+        *(name if name in CATEGORY_COLUMNS else f"row.{name}" for name in distinct.columns),
+        f"""CASE WHEN row.price <= 0 THEN 'rejected'
+                 WHEN stored != {categories} THEN 'repaired'
+                 ELSE 'kept' END AS status""",
+    )
+
+
+def nearby_prices(listings: DataFrame, k: int = 10) -> DataFrame:
+    """Compare each priced listing with the median of the ``k`` nearest of its room type.
+
+    A repeated listing counts once. Distances are in degrees, on a flat map.
+    """
+    priced = distinct_listings(listings, "room_type", "price", "longitude", "latitude").dropna()
+    near = nearest_neighbours(priced, "id", "longitude", "latitude", "price", k, ["room_type"])
+    middle = " + ".join(f"double(get(prices, (n - {shift}) >> 1))" for shift in (1, 0))
+    return (
+        near.selectExpr("*", "size(neighbours) AS n", "sort_array(neighbours.value) AS prices")
+        .selectExpr(
+            "id",
+            "room_type",
+            "price",
+            "bigint(n) AS n_neighbours",
+            "get(neighbours, 0).key AS nearest_id",
+            "sqrt(array_max(neighbours.squared_distance)) AS radius",
+            f"({middle}) / 2 AS local_median",
+        )
+        .selectExpr("*", "try_divide(price, local_median) AS price_ratio")
+    )
+
+
 def host_count_audit(listings: DataFrame) -> DataFrame:
     """Compare the listing count that the source states for each host with the listings present."""
     hosts = aggregate(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.catalog import all_queries
 from firstlook.jobs import cleaning, loading, panel, reports
 from firstlook.session import get_session
-from firstlook.sources.csv_types import scan_csv
+from firstlook.sources.csv_scan import scan_csv
 from firstlook.storage.output import Output, publish
 from firstlook.streaming import counters, ingest
 from firstlook.streaming.panel import daily_totals, follow_feed, top_locations
@@ -32,6 +32,8 @@ REPORTS = {
     "listings": reports.listings_report,
     "crime": reports.crime_report,
     "epidemic": reports.epidemic_report,
+    "shares": reports.share_price_report,
+    "csv": reports.csv_report,
 }
 
 STREAMS = {
@@ -97,6 +99,11 @@ def _clean(spark: SparkSession, arguments: Arguments) -> Output:
     return cleaning.clean_panel(spark.read.parquet(arguments.input), arguments.output)
 
 
+def _tidy(spark: SparkSession, arguments: Arguments) -> Output:
+    """Write each listing once, with uniform spellings and without impossible prices."""
+    return cleaning.clean_listings(spark.read.parquet(arguments.input), arguments.output)
+
+
 def _prune(spark: SparkSession, arguments: Arguments) -> Output:
     """Write any Parquet table without its mostly missing columns."""
     table = spark.read.parquet(arguments.input)
@@ -112,7 +119,7 @@ def _merge(spark: SparkSession, arguments: Arguments) -> Output:
 def _refresh(spark: SparkSession, arguments: Arguments) -> Output:
     """Apply the daily releases not yet applied, and publish each one's ranking."""
     tables = map(spark.read.parquet, [arguments.panel, arguments.updates])
-    return panel.refresh(*tables, arguments.output, through=arguments.through)
+    return panel.refresh(*tables, arguments.output, arguments.through, arguments.days_per_step)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> Output:
@@ -150,9 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         "--date", type=date.fromisoformat, help="the epidemic report's day; the latest by default"
     )
     add(_clean, "input", "output")
+    add(_tidy, "input", "output")
     add(_prune, "input", "output").add_argument("--max-missing-share", type=float, default=0.5)
     add(_merge, "panel", "updates", "output")
-    add(_refresh, "panel", "updates", "output").add_argument(
+    refresh = add(_refresh, "panel", "updates", "output")
+    refresh.add_argument("--days-per-step", type=int, default=panel.DAYS_PER_STEP)
+    refresh.add_argument(
         "--through", type=date.fromisoformat, help="the last publication day that is complete"
     )
     stream = add(_stream, "input", "output", subjects=STREAMS)

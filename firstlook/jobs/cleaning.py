@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from firstlook.analyses import epidemic
+from firstlook.analyses.listings import CATEGORY_COLUMNS, reviewed_listings
+from firstlook.concurrency import run_together
 from firstlook.operators.cleaning import drop_sparse_columns
 from firstlook.storage.output import Output, publish
 
@@ -22,6 +24,33 @@ def clean_panel(panel: DataFrame, output_folder: str) -> Output:
     return output
 
 
+def clean_listings(listings: DataFrame, output_folder: str) -> Output:
+    """Publish ``cleaned`` and ``rejected`` listings, and an ``audit`` row for each of either.
+
+    Nothing is published unless both, with the dropped copies, add up to all rows. The counts go
+    into the notes as ``rows``.
+    """
+    reviewed = reviewed_listings(listings)
+    target = "if(status = 'rejected', 'rejected', 'cleaned')"
+    tables = dict.fromkeys(("cleaned", "rejected"), listings.columns)
+    audit = reviewed.select("id", *CATEGORY_COLUMNS, "price", "n_copies", "status")
+    output = Output(listings.sparkSession, output_folder)
+    with output.draft() as draft:
+        (cleaned, rejected), _ = run_together(
+            draft.spark,
+            lambda: draft.split(reviewed, target, tables),
+            lambda: draft.replace("audit", audit),
+        )
+        copies = draft.read("audit").selectExpr("coalesce(sum(n_copies - 1), 0)")
+        total, *parts = run_together(
+            draft.spark, listings.count, cleaned.count, rejected.count, lambda: copies.first()[0]
+        )
+        draft.notes["rows"] = dict(zip(("total", *tables, "copies"), (total, *parts)))
+        if sum(parts) != total:
+            raise RuntimeError(f"the listings do not add up: {draft.notes['rows']}")
+    return output
+
+
 def prune_columns(df: DataFrame, output_folder: str, max_missing_share: float = 0.5) -> Output:
     """Publish ``pruned``, any table without its mostly missing columns, and the ``decisions``."""
     pruned, decisions = drop_sparse_columns(df, max_missing_share)

@@ -1,24 +1,28 @@
-"""Written reports: a profile of any table, and three analyses that start from raw CSV files."""
+"""Written reports: a profile of any table, and the analyses that start from raw CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstlook.analyses import crime, epidemic
+from firstlook.analyses import crime, epidemic, shares
 from firstlook.concurrency import run_together
-from firstlook.functions.sql import literal
+from firstlook.functions.sql import item_at, literal, quote
 from firstlook.jobs.loading import RECORD_ORDER, load
 from firstlook.operators import charts, groups, profile, sketches, summary
 from firstlook.operators.correlation import correlation_matrix
-from firstlook.operators.ordering import head_rows, last_per_key, top_k
-from firstlook.operators.reshape import numeric_columns, union_all
+from firstlook.operators.ordering import head_rows, top_k
+from firstlook.operators.reshape import aggregate, numeric_columns, union_all
 from firstlook.operators.rows import filter_on_date, latest_snapshot
 from firstlook.operators.scalars import round_numeric
 from firstlook.operators.skew import attach
 from firstlook.sources import schemas
-from firstlook.storage.output import Output
+from firstlook.sources.csv_scan import scan_csv
+from firstlook.sources.file_names import skipped_files
+from firstlook.storage.output import Draft, Output
+from firstlook.storage.scratch import checkpoint
 
 
 def profile_report(table: DataFrame, output_folder: str) -> Output:
@@ -32,12 +36,42 @@ def profile_report(table: DataFrame, output_folder: str) -> Output:
         "missing_patterns": lambda: profile.missing_patterns(table),
         "distinct_counts": lambda: sketches.approx_distinct_counts(table),
     }
-    if numeric_columns(table):
-        builders["numeric_summary"] = lambda: summary.describe_numeric(table)
-        builders["histograms"] = lambda: charts.histogram_all(table)
     output = Output(table.sparkSession, output_folder)
     with output.draft() as draft:
-        draft.replace_all(builders)
+        if numeric_columns(table):
+            derived = {
+                "numeric_summary": _numeric_summary,
+                "histograms": lambda known: charts.histogram_all(table, statistics=known),
+            }
+            _write_tables(draft, lambda: summary.column_statistics(table), derived, builders)
+        else:
+            draft.replace_all(builders)
+    return output
+
+
+def csv_report(spark: SparkSession, input_path: str, output_folder: str) -> Output:
+    """Take a first look at a CSV file of any size, or a folder of them, without a schema.
+
+    ``report`` has a row per column with its inferred type, its gaps, and the moments and extremes
+    of numbers or the total length of texts. The typed rows are published as ``records``, with
+    ``first_rows``, and with a ``numeric_summary`` that is empty if there are no numbers.
+    """
+    order = ["_file_name", "_record_no"]
+    output = Output(spark, output_folder)
+    with output.draft() as draft:
+        draft.notes["skipped_files"] = skipped_files(spark, input_path)
+        draft.replace("records", scan_csv(spark, input_path, origin=order[0], record_no=order[1]))
+        records = draft.read("records")
+        table = records.drop(*order)
+
+        def statistics() -> DataFrame:
+            if numeric_columns(table):
+                return summary.column_statistics(table)
+            return summary.column_statistics(spark.range(0)).limit(0)
+
+        derived = {"numeric_summary": _numeric_summary, "report": partial(_column_report, table)}
+        independent = {"first_rows": lambda: records.orderBy(*order).limit(5)}
+        _write_tables(draft, statistics, derived, independent)
     return output
 
 
@@ -52,20 +86,28 @@ def listings_report(spark: SparkSession, input_folder: str, output_folder: str)
         load(draft, "listings", input_folder, schemas.LISTING_FILES)
         records = draft.read("listings")
         listings = records.drop(*RECORD_ORDER)
-        dearest = groups.top_groups_by_mean(listings, "neighbourhood", "price")
+        independent = {
+            "correlations": lambda: correlation_matrix(listings, schemas.LISTING_MEASURES),
+            "columns": lambda: profile.table_profile(listings),
+            "first_rows": lambda: head_rows(records, RECORD_ORDER),
+        }
+        known, dearest, rooms, _ = run_together(
+            spark,
+            lambda: summary.column_statistics(listings),
+            lambda: checkpoint(groups.top_groups_by_mean(listings, "neighbourhood", "price")),
+            lambda: checkpoint(_rooms_by_borough(listings)),
+            lambda: draft.replace_all(independent),
+        )
         winner = dearest.selectExpr("min_by(neighbourhood, position)").scalar()
         draft.replace_all(
             {
-                "numeric_summary": lambda: summary.describe_numeric(listings),
-                "report": lambda: _listing_headlines(listings, dearest),
-                "histograms": lambda: charts.histogram_all(listings),
+                "report": lambda: _listing_headlines(draft.read("columns"), known, rooms, dearest),
+                "histograms": lambda: charts.histogram_all(listings, statistics=known),
                 "price_map": lambda: charts.scatter_grid(
-                    listings, "longitude", "latitude", "price"
+                    listings, "longitude", "latitude", "price", statistics=known
                 ),
-                "correlations": lambda: correlation_matrix(listings, schemas.LISTING_MEASURES),
+                "numeric_summary": lambda: _numeric_summary(known),
                 "dearest_neighbourhood": lambda: records.where(F.col("neighbourhood") == winner),
-                "columns": lambda: profile.table_profile(listings),
-                "first_rows": lambda: head_rows(records, RECORD_ORDER),
             }
         )
     return output
@@ -83,21 +125,25 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
         load(draft, "records", input_folder, schemas.CRIME_FILES, with_header_size=True)
         records = draft.read("records")
         counts = records.drop("record_no", "header_size")
-        transit = records.select(*RECORD_ORDER, *month, schemas.TRANSIT_ROBBERIES)
-        monthly = last_per_key(transit, [*by, *month], RECORD_ORDER)
-        draft.replace_all(
-            {
-                "numeric_summary": lambda: summary.describe_numeric(counts, by=by),
-                "report": lambda: crime.file_summaries(records),
-                "homicide_histogram": lambda: charts.histogram(counts, [schemas.HOMICIDES], by=by),
-                "transit_robberies": lambda: charts.line_series(
-                    monthly, schemas.TRANSIT_ROBBERIES, month, by
-                ),
-                "correlations": lambda: correlation_matrix(counts, crime.HEATMAP_COLUMNS, by),
-                "columns": lambda: profile.table_profile(counts, by),
-                "first_rows": lambda: _first_records(records.drop("header_size"), by),
-            }
-        )
+        # The histogram numbers its columns like the statistics, so homicides come first.
+        numbers = sorted(numeric_columns(counts), key=lambda name: name != schemas.HOMICIDES)
+        derived = {
+            "numeric_summary": _numeric_summary,
+            "homicide_histogram": lambda known: charts.histogram(
+                counts, numbers[:1], by=by, statistics=known.where("column_no = 0")
+            ),
+        }
+        independent = {
+            "report": lambda: crime.file_summaries(records),
+            "transit_robberies": lambda: charts.line_series(
+                records, schemas.TRANSIT_ROBBERIES, [*month, "record_no"], by
+            ),
+            "correlations": lambda: correlation_matrix(counts, crime.HEATMAP_COLUMNS, by),
+            "columns": lambda: profile.table_profile(counts, by),
+            "first_rows": lambda: _first_records(records.drop("header_size"), by),
+        }
+        statistics = partial(summary.column_statistics, counts, numbers, by)
+        _write_tables(draft, statistics, derived, independent)
     return output
 
 
@@ -116,14 +162,18 @@ def epidemic_report(
         records = draft.read("panel")
         panel = records.drop(*RECORD_ORDER)
 
-        def write_headlines() -> None:
-            draft.replace("box_plots", epidemic.cleaning_effect(panel))
-            box_plots = draft.read("box_plots")
-            draft.replace("report", _epidemic_headlines(panel, box_plots, report_date))
+        def headlines(known: DataFrame) -> DataFrame:
+            draft.replace("box_plots", epidemic.cleaning_effect(panel, known))
+            return _epidemic_headlines(panel, draft.read("box_plots"), report_date)
 
-        details = {
-            "numeric_summary": lambda: round_numeric(summary.describe_numeric(panel), 1),
-            "histograms": lambda: epidemic.death_histograms(panel),
+        derived = {
+            "report": headlines,
+            "numeric_summary": lambda known: round_numeric(
+                _numeric_summary(known.where(F.col("column_name").isin(panel.columns))), 1
+            ),
+            "histograms": lambda known: epidemic.death_histograms(panel, known),
+        }
+        independent = {
             "curves": lambda: charts.log_series(
                 panel, ["total_cases", "total_deaths"], ["date"], ["location"]
             ),
@@ -131,32 +181,100 @@ def epidemic_report(
             "columns": lambda: profile.table_profile(panel),
             "first_rows": lambda: head_rows(records, RECORD_ORDER),
         }
-        run_together(spark, write_headlines, lambda: draft.replace_all(details))
+        _write_tables(draft, lambda: epidemic.panel_statistics(panel), derived, independent)
+    return output
+
+
+def share_price_report(spark: SparkSession, input_folder: str, output_folder: str) -> Output:
+    """Analyse daily share prices: each file's coverage, return, volatility and worst falls.
+
+    ``report`` has a row per file. ``days`` holds each file's last record of every date.
+    """
+    output = Output(spark, output_folder)
+    with output.draft() as draft:
+        load(draft, "days", input_folder, schemas.SHARE_PRICE_FILES, key=["file_name", "Date"])
+        draft.replace("report", shares.share_summaries(draft.read("days")))
     return output
 
 
+def _write_tables(
+    draft: Draft,
+    statistics: Callable[[], DataFrame],
+    derived: Mapping[str, Callable[[DataFrame], DataFrame]],
+    independent: Mapping[str, Callable[[], DataFrame]],
+) -> None:
+    """Compute the statistics once for all ``derived`` tables, and write the others meanwhile."""
+
+    def write_derived() -> None:
+        known = statistics()
+        draft.replace_all({name: partial(build, known) for name, build in derived.items()})
+
+    run_together(draft.spark, write_derived, lambda: draft.replace_all(independent))
+
+
+def _numeric_summary(statistics: DataFrame) -> DataFrame:
+    return statistics.drop(*summary.BOOKKEEPING)
+
+
+def _column_report(table: DataFrame, statistics: DataFrame) -> DataFrame:
+    counts = ", ".join(
+        f"struct(count({quote(name)}) AS n_present, "
+        f"bigint({f'sum(length({quote(name)}))' if kind == 'string' else 'NULL'}) AS n_chars)"
+        for name, kind in table.dtypes
+    )
+    columns = (
+        table.selectExpr("count(*) AS n_records", f"array({counts}) AS columns")
+        .selectExpr("n_records", "posexplode(columns) AS (place, counts)")
+        .selectExpr("*", f"{item_at(table.columns, 'place')} AS column_name")
+    )
+    return columns.join(statistics, "column_name", "left").selectExpr(
+        "column_name",
+        "bigint(place) AS position",
+        f"{item_at([kind for _, kind in table.dtypes], 'place')} AS inferred_type",
+        "counts.n_present",
+        "n_records - counts.n_present AS n_missing",
+        "mean",
+        "std",
+        "min_value",
+        "max_value",
+        "counts.n_chars",
+    )
+
+
 def _first_records(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's first records. Only their places are sorted, not the wide rows."""
     firsts = head_rows(records.select(*RECORD_ORDER), RECORD_ORDER, by=by)
     return attach(records, firsts, RECORD_ORDER).select("position", *records.columns)
 
 
-def _listing_headlines(listings: DataFrame, dearest: DataFrame) -> DataFrame:
-    overall = [
-        _figure("size", "'rows'", "count(*)"),
-        _figure("size", "'columns'", str(len(listings.columns))),
-        *(
-            _figure("missing_share", literal(name), f"avg(double({name} IS NULL))")
-            for name in listings.columns
-        ),
-        *(_figure("mean", literal(name), f"avg({name})") for name in ("price", "minimum_nights")),
-    ]
-    rooms = groups.value_shares(listings, "room_type")
-    boroughs = groups.group_mean(listings, ["neighbourhood_group"], ["price"])
+def _rooms_by_borough(listings: DataFrame) -> DataFrame:
+    sums = "count(*) AS n", "sum(double(price)) AS total", "count(price) AS n_prices"
+    return aggregate(listings, ["room_type", "neighbourhood_group"], *sums)
+
+
+def _listing_headlines(
+    columns: DataFrame, statistics: DataFrame, cells: DataFrame, dearest: DataFrame
+) -> DataFrame:
+    """The headline figures, from small stored tables only."""
+    rooms = aggregate(cells.where("room_type IS NOT NULL"), ["room_type"], "sum(n) AS n")
+    boroughs = aggregate(
+        cells.where("neighbourhood_group IS NOT NULL"),
+        ["neighbourhood_group"],
+        "try_divide(sum(total), sum(n_prices)) AS mean_price",
+    )
     sections = [
-        _figures(listings, *overall),
         _figures(
-            rooms,
+            columns.where("position = 0"),
+            _figure("size", "'rows'", "n_rows"),
+            _figure("size", "'columns'", "n_columns"),
+        ),
+        _figures(columns, _figure("missing_share", "column_name", "try_divide(n_missing, n_rows)")),
+        _figures(
+            statistics.where("column_name IN ('price', 'minimum_nights')"),
+            _figure("mean", "column_name", "mean"),
+        ),
+        _figures(
+            rooms.withColumn("share", F.col("n") / cells.selectExpr("sum(n)").scalar()),
             _figure("room_count", "room_type", "n"),
             _figure("room_share", "room_type", "share"),
         ),

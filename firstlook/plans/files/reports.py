@@ -1,4 +1,4 @@
-"""The three analyses from raw files to written reports. Each query returns the headline table."""
+"""The analyses from raw files to written reports. Each query returns the headline table."""
 
 from datetime import date
 
@@ -27,3 +27,9 @@ def epidemic_report(spark: SparkSession, data_dir: str, day: date = EXPORT_DATE)
     files = unpacked_folder(spark, data_dir, "epidemic_files")
     output = reports.epidemic_report(spark, files, scratch_folder(spark, "report"), day)
     return output.read("report")
+
+
+def share_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report on every share's price file: coverage, return, volatility, worst day, deepest fall."""
+    files = unpacked_folder(spark, data_dir, "share_price_files")
+    return reports.share_price_report(spark, files, scratch_folder(spark, "report")).read("report")

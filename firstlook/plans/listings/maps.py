@@ -40,3 +40,8 @@ def listing_map_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     members, districts = learn_districts(read_table(spark, data_dir, "listings"))
     publish(scratch_folder(spark, "districts"), districts=districts)
     return members
+
+
+def nearby_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each listing's price with the ten nearest of its room type, across all borders."""
+    return analyses.nearby_prices(read_table(spark, data_dir, "listings"))

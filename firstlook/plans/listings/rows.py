@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from firstlook.analyses.listings import distinct_listings
 from firstlook.concurrency import run_together
 from firstlook.functions.sql import literal
+from firstlook.jobs.cleaning import clean_listings
 from firstlook.operators import ordering, rows, scalars, summary
 from firstlook.operators.reshape import union_labelled
 from firstlook.sources.schemas import LISTING_MEASURES
 from firstlook.sources.tables import read_table
+from firstlook.storage.scratch import scratch_folder
 
 # The neighbourhood that the drill-downs look at.
 NEIGHBOURHOOD = "Quillmere"
@@ -67,3 +69,9 @@ def round_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     places = {"latitude": 3, "longitude": 2, "reviews_per_month": 1}
     listings = distinct_listings(read_table(spark, data_dir, "listings"), *places, "price")
     return scalars.round_numeric(listings, places)
+
+
+def listings_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the listings fit for analysis, and say what became of each one."""
+    listings = read_table(spark, data_dir, "listings")
+    return clean_listings(listings, scratch_folder(spark, "cleaned")).read("audit")

@@ -80,3 +80,9 @@ def approx_frequent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts that hold at least 0.2% of the rows, with approximate counts."""
     listings = read_table(spark, data_dir, "listings")
     return sketches.approx_frequent_values(listings, "host_id", min_share=0.002)
+
+
+def listing_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross boroughs with room types, with margins: counts, shares and mean prices."""
+    margins = {"neighbourhood_group": "borough", "room_type": "room"}
+    return groups.crosstab(read_table(spark, data_dir, "listings"), margins, "price")

@@ -30,6 +30,21 @@ def csv_scan(data_dir: str) -> Iterator[tuple]:
         yield record.file_name, *record.values(SHARE_PRICES).values()
 
 
+def share_price_report(data_dir: str) -> Iterator[tuple]:
+    files = defaultdict(dict)
+    for row in good_rows(read_archive(data_dir, "share_price_files"), SHARE_PRICES):
+        files[row["file_name"]][row["Date"]] = row["Adj Close"]
+    for name, by_date in files.items():
+        days = sorted(day for day, price in by_date.items() if price and price > 0)
+        prices = np.array([by_date[day] for day in days])
+        changes = (prices[1:] / prices[:-1] - 1).tolist()
+        span = (days[0], days[-1], float(prices[-1] / prices[0] - 1)) if days else [None] * 3
+        volatility = float(np.std(changes, ddof=1)) if len(changes) > 1 else None
+        worst = min(zip(changes, days[1:]), default=(None, None))
+        drawdown = max((1 - prices / np.maximum.accumulate(prices)).tolist(), default=None)
+        yield name, len(by_date), len(days), *span, volatility, *worst, drawdown
+
+
 def csv_type_inference(data_dir: str) -> Iterator[tuple]:
     for archive in [*LAYOUTS, "share_price_files"]:
         for file_name, content in read_archive(data_dir, archive).items():

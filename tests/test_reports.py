@@ -49,7 +49,7 @@ def test_crime_report_treats_each_file_alone(run, tmp_path):
 
     assert output.notes["records"] == {"total": 14, "good": 11, "bad": 3}
     line = of_file("transit_robberies").select("position", "value")
-    assert_same_rows(line, enumerate([5, 4, 7, None, 8]))
+    assert_same_rows(line, enumerate([5, 4, 6, 7, None, 8]))
     assert_same_rows(
         of_file("homicide_histogram").where("n > 0").select("bin", "n"), [(0, 3), (9, 2)]
     )
@@ -93,6 +93,34 @@ def test_any_csv_folder_can_be_profiled(run, tmp_path):
     assert output.read("columns").count() == 8
 
 
+def test_one_file_of_unknown_schema_is_reported_on(run, tmp_path):
+    made_up.write_files(tmp_path, {"one.csv": 'n,x,note\n+3,5e-01,"a\né"\nNULL,.25,None\n-1,,\n'})
+    output = run("report", "csv", str(tmp_path / "one.csv"))
+    assert_same_rows(
+        output.read("report"),
+        [
+            ("n", 0, "bigint", 2, 1, 1, 8**0.5, -1, 3, None),
+            ("x", 1, "double", 2, 1, 0.375, 32**-0.5, 0.25, 0.5, None),
+            ("note", 2, "string", 1, 2, None, None, None, None, 3),
+        ],
+    )
+    assert rows_of(output.read("first_rows").select("n")) == [(3,), (None,), (-1,)]
+    assert_same_rows(output.read("numeric_summary").select("q1"), [(0,), (0.3125,)])
+    made_up.write_files(tmp_path, {"one.csv": "note\nno numbers\n"})
+    again = run("report", "csv", str(tmp_path / "one.csv"))
+    assert (again.read("report").count(), again.read("numeric_summary").count()) == (1, 0)
+
+
+def test_cleaned_listings_are_accounted_for_and_need_no_more_cleaning(run, data_dirs):
+    output = run("tidy", f"{data_dirs['awkward']}/listings.parquet")
+    cleaned, counts = output.read("cleaned"), output.notes["rows"]
+    assert cleaned.columns == output.read("rejected").columns == schemas.LISTINGS.columns
+    assert (counts["total"], counts["copies"]) == (633, 230) and counts["rejected"] > 0
+    again = run("tidy", *output.paths("cleaned"))
+    assert rows_of(again.read("audit").select("status", "n_copies").distinct()) == [("kept", 1)]
+    assert_same_rows(again.read("cleaned").fillna(-1), rows_of(cleaned.fillna(-1)))
+
+
 def test_the_cleaned_copy_lacks_only_the_negative_days(run, data_dirs):
     output = run("clean", f"{data_dirs['awkward']}/epidemic_days.parquet")
     kept = "SELECT location, date FROM epidemic_days WHERE (new_deaths < 0) IS NOT TRUE"
