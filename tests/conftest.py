@@ -13,6 +13,15 @@ from pyspark.sql.types import StructType
 from firstlook.session import get_session
 from tests.support import made_up
 
+UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -29,6 +38,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Far from UTC, to show that no result depends on the time zone.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.driver.memory": "4g",
+            # The event log tells which plans really ran.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,12 +1,15 @@
 """Comparing results as bags of rows, with a small tolerance for floats."""
 
+import io
+import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.sources.tables import LAYOUTS
 
@@ -47,6 +50,16 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def plans_that_ran(spark: SparkSession) -> Iterator[str]:
+    """The physical plan of every action so far, checkpoints, writes and stream batches included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    with zstandard.open(log) as events:
+        for line in io.BufferedReader(events):
+            if b"SQLExecutionStart" in line[:99] and line.endswith(b"\n"):
+                yield json.loads(line)["physicalPlanDescription"]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -1,17 +1,19 @@
 """Every query with a fixed result, against its SQL definition or a brute-force version."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 import pyarrow as pa
 import pytest
 
 from firstlook.catalog import all_queries, sql_definition
 from tests.support import file_queries
-from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan_of, plans_that_ran
 
 QUERIES = all_queries()
 
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 # Their results are open within stated bounds, which test_sketches and test_models check.
 OPEN_QUERIES = {
     "approx_describe",
@@ -38,7 +40,7 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple[str, str], Future]
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if item.module is request.module and "results" in item.fixturenames
+        if item.module is request.module and "data" in item.fixturenames
     ]
     with ThreadPoolExecutor(6) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
@@ -53,8 +55,15 @@ def test_query_returns_what_its_definition_says(name, data, results, data_dirs):
         assert_matches_sql(rows, sql, data_dirs[data])
     else:
         assert_same_rows(rows, getattr(file_queries, name)(data_dirs[data]))
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert not [node for node in UNSCALABLE if node in plan]
+
+
+def test_no_step_within_any_query_has_an_unscalable_plan(spark, results, data_dirs):
+    wait(results.values())
+    QUERIES["stream_daily_totals"](spark, data_dirs["awkward"])
+    wanted = ("InsertIntoHadoopFsRelationCommand", *UNSCALABLE)
+    seen = {node for plan in plans_that_ran(spark) for node in wanted if node in plan}
+    assert seen == {wanted[0]}
 
 
 @pytest.mark.parametrize(
