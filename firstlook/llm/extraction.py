@@ -6,18 +6,23 @@ neighbours, since main text and boilerplate both come in runs. See Pomikálek, "
 and duplicate content from web corpora" (2011).
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firstlook.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PAGE, Block, split_blocks
+from firstlook.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PAGE, Block, Context, split_blocks
 from firstlook.llm.words import STOP_WORDS
 
 BAD, SHORT, NEARLY_GOOD, GOOD = range(4)
 
+# Text that follows the main heading counts this many times in choosing the main container.
+_TITLE_WEIGHT = 10
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -55,12 +60,12 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     blocks = split_blocks(html)
     labels = [_judge_alone(block, rules) for block in blocks]
     zone = _main_zone(blocks, labels)
-    labels = [label for block, label in zip(blocks, labels) if block.context.zone >= zone]
-    blocks = [block for block in blocks if block.context.zone >= zone]
-    if zone == PAGE and GOOD not in labels:
-        labels = _best_available(blocks, labels)
-    kept = _judge_by_neighbours(blocks, labels, zone)
-    return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+    inside = _in_zone(blocks, zone)
+    blocks, labels = list(compress(blocks, inside)), list(compress(labels, inside))
+    if zone < ARTICLE:
+        labels = _favour_main_container(blocks, labels)
+    kept = compress(blocks, _judge_by_neighbours(blocks, labels, zone == ARTICLE))
+    return "\n".join(block.text for block in kept)
 
 
 def _judge_alone(block: Block, rules: BlockRules) -> int:
@@ -93,27 +98,47 @@ def _main_zone(blocks: list[Block], labels: list[int]) -> int:
     return max(zones, default=PAGE)
 
 
-def _best_available(blocks: list[Block], labels: list[int]) -> list[int]:
-    """On a page without any good block, trust the container with the most undecided text."""
-    sizes: dict[int, int] = {}
-    for block, label in zip(blocks, labels):
-        if label != BAD:
-            sizes[block.context.container] = sizes.get(block.context.container, 0) + len(block.text)
-    best = max(sizes, key=sizes.get, default=None)
-    return [
-        GOOD if label != BAD and block.context.container == best else label
-        for block, label in zip(blocks, labels)
-    ]
+def _in_zone(blocks: list[Block], zone: int) -> list[bool]:
+    """Of several articles, those with a main heading count. The others are teasers or comments."""
+    contexts = [block.context for block in blocks]
+    titled = {at.article for at in contexts if at.zone == ARTICLE and at.block_tag == "h1"}
+    return [at.article in titled if titled else at.zone >= zone for at in contexts]
+
 
+def _favour_main_container(blocks: list[Block], labels: list[int]) -> list[int]:
+    """Without a marked article, trust the container with the most text, above all below a title.
 
-def _judge_by_neighbours(blocks: list[Block], labels: list[int], zone: int) -> Iterator[bool]:
+    Good prose in boxes of another style, such as a notice or a comment, becomes undecided.
+    """
+    sizes, titled, is_below_title = Counter(), set(), False
+    for block in compress(blocks, (label != BAD for label in labels)):
+        sizes[block.context.container, block.context.style] += len(block.text)
+        if is_below_title:
+            titled.add(block.context.container)
+        is_below_title = block.context.block_tag == "h1"
+    if not sizes:
+        return labels
+    main, style = max(sizes, key=lambda box: sizes[box] * _TITLE_WEIGHT ** (box[0] in titled))
+    best = max(label for block, label in zip(blocks, labels) if block.context.container == main)
+
+    def revised(context: Context, label: int) -> int:
+        if context.container == main and label >= min(best, NEARLY_GOOD):
+            return GOOD
+        return label if context.style == style else min(label, NEARLY_GOOD)
+
+    return [revised(block.context, label) for block, label in zip(blocks, labels)]
+
+
+def _judge_by_neighbours(
+    blocks: list[Block], labels: list[int], is_article: bool
+) -> Iterator[bool]:
     """An undecided block is kept between good blocks and dropped between bad ones.
 
-    At a border it is kept if it lies in the marked zone, shares the good neighbour's container, or
-    is a heading above it. The edges of a marked zone count as good, those of a page as bad.
+    At a border it is kept if it lies in a marked article, shares the good neighbour's container, or
+    is a heading above it. The edges of an article count as good, those of a page as bad.
     """
     pairs = list(zip(blocks, labels))
-    edge = (BAD if zone == PAGE else GOOD, None)
+    edge = (GOOD if is_article else BAD, None)
     before = _nearest_decided(pairs, edge)
     after = _nearest_decided(reversed(pairs), edge)[::-1]
     for (block, label), *neighbours in zip(pairs, before, after):
@@ -122,9 +147,9 @@ def _judge_by_neighbours(blocks: list[Block], labels: list[int], zone: int) -> I
             yield label == GOOD
         elif len(good) == 1:
             is_heading = block.context.block_tag in HEADINGS and neighbours[1][0] == GOOD
-            yield zone > PAGE or block.context.container in good or is_heading
+            yield is_article or block.context.container in good or is_heading
         else:
-            yield bool(good) or zone > PAGE and label == NEARLY_GOOD
+            yield bool(good) or is_article and label == NEARLY_GOOD
 
 
 def _nearest_decided(

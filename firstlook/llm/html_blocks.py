@@ -18,6 +18,9 @@ _BLOCKS = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 
+# Elements that group blocks.
+_BOXES = frozenset("article div main section td".split())
+
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -66,11 +69,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class Context(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``container`` numbers the box that it lies in; sibling boxes of one class count as one.
+    ``style`` is the same for all boxes that are reached through the same tags, classes and ids.
+    """
 
     tag: str = ""
     block_tag: str = ""
     container: int = 0
+    style: int = 0
+    article: int = 0
     zone: int = PAGE
     is_link: bool = False
     is_header: bool = False
@@ -105,7 +114,7 @@ class _Page:
         self.blocks: list[Block] = []
         self._open = [Context()]
         self._open_tags = Counter()
-        self._containers = 0
+        self._numbers: dict[tuple, int] = {}
         self._texts: list[str] = []
         self._link_chars = 0
         self._context: Context | None = None
@@ -150,30 +159,39 @@ class _Page:
                 break
 
     def _enter(self, tag: str, attributes: str) -> Context:
-        _, block_tag, container, zone, is_link, is_header, is_furniture = self._open[-1]
+        outer = self._open[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         role = values.get("role")
         words = _name_words(values) if values and tag not in ("html", "body") else ()
-        if tag in _BLOCKS:
-            block_tag = tag
-        if tag in ("div", "section", "td", "article", "main"):
-            container = self._containers = self._containers + 1
-        if tag == "main" or role == "main":
-            return Context(tag, block_tag, container, max(zone, MAIN))
+        block_tag = tag if tag in _BLOCKS else outer.block_tag
+        container, style = outer.container, outer.style
+        if tag in _BOXES:
+            name = tag, values.get("class", ""), values.get("id", "").rstrip("0123456789")
+            is_one_of_a_kind = tag != "section" and not values.get("class")
+            container = self._number("box", container, name, is_one_of_a_kind and len(self.blocks))
+            style = self._number("style", style, name)
+        if "main" in (tag, role):
+            return Context(tag, block_tag, container, style, outer.article, max(outer.zone, MAIN))
+        is_article = "article" in (tag, role)
         return Context(
             tag,
             block_tag,
             container,
-            ARTICLE if "article" in (tag, role) else zone,
-            is_link or tag == "a" and "href" in values,
-            is_header or tag == "header" or "header" in words,
-            is_furniture
+            style,
+            self._number("article", len(self.blocks)) if is_article else outer.article,
+            ARTICLE if is_article else outer.zone,
+            outer.is_link or tag == "a" and "href" in values,
+            outer.is_header or tag == "header" or "header" in words,
+            outer.is_furniture
             or tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES
             or not _FURNITURE_WORDS.isdisjoint(words)
             or _is_hidden(values),
         )
 
+    def _number(self, *key: object) -> int:
+        return self._numbers.setdefault(key, len(self._numbers) + 1)
+
 
 def _name_words(values: dict[str, str]) -> list[str]:
     found = []

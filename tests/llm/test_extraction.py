@@ -28,6 +28,17 @@ PAGES = {
         <div>{LINKS}</div><div>{"Keyword " * 30}</div><div>&copy; Someone</div>""",
         ["Title", FIRST, "Short.", SECOND, "The end."],
     ),
+    "class names that say nothing": (
+        f"""<div class="a1"><p>{OTHER}</div><div class="b2">{LINKS}</div><div class="c3">
+        <h1>Title</h1><div class="d4">{FIRST}</div><div class="d4">The end.</div></div>
+        <div class="e5">{f'<div class="f6"><b>Ana</b><p>{OTHER}</div>' * 4}</div>""",
+        ["Title", FIRST, "The end."],
+    ),
+    "comments as articles": (
+        f"""<article><h1>Title</h1><p>{FIRST}</p><article><p>{OTHER}</article></article>
+        <article><h3>Ana</h3><p>{OTHER}</article>""",
+        ["Title", FIRST],
+    ),
     "teasers beside the text": (
         f'<body class="sidebar"><div class="has-sidebar"><p>{FIRST}</div><article>Teaser</article>',
         [FIRST],
