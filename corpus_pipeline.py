@@ -5,14 +5,19 @@ and the benchmark. All but the last return documents. Each result is written to
 and read back, so that a lost executor never costs more than a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.llm.credentials import redact_credentials
 from firstlook.llm.decontamination import drop_contaminated
 from firstlook.llm.near_duplicates import drop_near_duplicates
+from firstlook.llm.packing import assemble_sequences, pack_best_fit
 from firstlook.llm.quality import drop_low_quality
-from firstlook.llm.queries import packing_plan, quality_model
+from firstlook.llm.queries import SEQUENCE_TOKENS, document_pieces, quality_model
 from firstlook.llm.tables import read_corpus_table
+from firstlook.session import get_session
+from firstlook.storage.output import publish
 from firstlook.storage.scratch import scratch_folder
 
 
@@ -37,8 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say where each piece of each document lies in the training sequences."""
-    return packing_plan(docs)
+    """Give the token ids of each piece of each document their place in a training sequence."""
+    return pack_best_fit(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Publish a corpus folder's training sequences as the table ``sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    publish(arguments.output, sequences=assemble_sequences(run(get_session(), arguments.corpus)))
+
+
+if __name__ == "__main__":
+    main()

@@ -85,14 +85,14 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when all are packed into 4,096-token sequences."""
-    return packing_plan(read_corpus_table(spark, data_dir, "documents"))
+    pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return packing.pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Pack documents, each ended by id 1, and keep a checksum in place of each piece's ids."""
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """Documents, each ended by id 1, in pieces that fit a sequence, with checksums of their ids."""
     pieces = packing.cut_into_pieces(documents, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, 1)
-    summed = pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32")
-    return packing.pack_best_fit(summed, SEQUENCE_TOKENS)
+    return pieces.selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
