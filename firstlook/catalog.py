@@ -4,7 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,5 @@ def all_queries() -> dict[str, Query]:
 
 def sql_definition(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, or None if SQL cannot state it."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
