@@ -25,7 +25,8 @@ class Kind:
     """A pattern for one part: Java regular expressions, without capturing groups.
 
     The span is the ``value`` that follows the ``lead``. Matches are leftmost and do not overlap
-    within a kind. A match whose value lacks ``check`` is dropped.
+    within a kind. A match whose value lacks ``check`` is dropped. If every kept match holds one of
+    a few strings, naming them as ``cues`` spares all other texts the search.
     """
 
     name: str
@@ -33,53 +34,63 @@ class Kind:
     value: str
     lead: str = ""
     check: str = ""
+    cues: tuple[str, ...] = ()
     is_strong: bool = False
 
 
-_GETS = r"""["']?\x20*[:=]\x20*["']?"""
+def _assigned(name: str, role: str, keyword: str, value: str, **options) -> Kind:
+    """A value after a keyword, as in ``keyword = "value"`` or ``keyword: value``."""
+    lead = keyword + r"""["']?\x20*[:=]\x20*["']?"""
+    return Kind(name, role, value, lead, cues=(":", "="), **options)
+
+
+def _in_url(name: str, role: str, before: str, value: str) -> Kind:
+    """A part of ``scheme://user:password@host``."""
+    return Kind(name, role, value, lead=f"://{before}", cues=("://",))
+
+
 _URL_CHAR = r"""[^\s/:@"'<>]"""
 
 # Spans that start together are listed in this order.
 KINDS = (
-    Kind(
+    _assigned(
         "assign",
         SECRET,
-        lead=rf"(?i:password|passwd|secret|token|api_?key){_GETS}",
+        keyword=r"(?i:password|passwd|secret|token|api_?key)",
         value=r"[A-Za-z0-9+/_.=-]+",
         check=r"^.{6}",
         is_strong=True,
     ),
-    Kind("access", IDENTIFIER, value=r"AKIA[A-Z0-9]{16,}", is_strong=True),
+    Kind("access", IDENTIFIER, value=r"AKIA[A-Z0-9]{16,}", cues=("AKIA",), is_strong=True),
     Kind("hex", SECRET, value=r"[0-9a-f]{24,}", is_strong=True),
     Kind(
         "opaque",
         SECRET,
-        value=r"[A-Za-z0-9+/_-]{20,}={0,2}",
+        value=r"(?<![\w+/-])[\w+/-]{20,}={0,2}",
         check=r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])",
+        cues=tuple("0123456789"),
     ),
-    Kind(
+    _assigned(
         "passphrase",
         SECRET,
-        lead=rf"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd?|pin|secret|key|auth){_GETS}",
+        keyword=r"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd?|pin|secret|key|auth)",
         value=r"""[^\s"',;]{3,}""",
     ),
-    Kind("url_password", SECRET, lead=rf"://{_URL_CHAR}*+:", value=r"[^\s/@]++(?=@)"),
-    Kind(
+    _in_url("url_password", SECRET, before=f"{_URL_CHAR}*+:", value=r"[^\s/@]++(?=@)"),
+    _assigned(
         "user",
         IDENTIFIER,
-        lead=rf"(?<![A-Za-z])(?i:user(?:_?name)?|login|uid|(?:user|client|account|app)_?id){_GETS}",
-        value=r"[A-Za-z0-9_.@+-]{2,}",
+        keyword=r"(?<![A-Za-z])(?i:user(?:_?name)?|login|uid|(?:user|client|account|app)_?id)",
+        value=r"[\w.@+-]{2,}",
     ),
-    Kind("url_user", IDENTIFIER, lead="://", value=rf"{_URL_CHAR}++(?=(?::[^\s/@]*+)?@)"),
-    Kind(
+    _in_url("url_user", IDENTIFIER, before="", value=rf"{_URL_CHAR}++(?=(?::[^\s/@]*+)?@)"),
+    _assigned(
         "host",
         ENDPOINT,
-        lead=rf"(?<![A-Za-z])(?i:host(?:_?name)?|server|endpoint){_GETS}",
-        value=r"[A-Za-z0-9_.-]{3,}+(?!://)(?::[0-9]+)?",
-    ),
-    Kind(
-        "url_host", ENDPOINT, lead=r"://(?:[^\s/@]*+@)?", value=r"[A-Za-z0-9_.-]{3,}(?::[0-9]+)?"
+        keyword=r"(?<![A-Za-z])(?i:host(?:_?name)?|server|endpoint)",
+        value=r"[\w.-]{3,}+(?!://)(?::[0-9]+)?",
     ),
+    _in_url("url_host", ENDPOINT, before=r"(?:[^\s/@]*+@)?", value=r"[\w.-]{3,}(?::[0-9]+)?"),
 )
 
 # A scope ends at an empty line, or where a section such as "[staging]" begins.
@@ -159,7 +170,11 @@ def _find_parts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     def pattern(kind: Kind) -> str:
         return literal(f"{kind.lead}({kind.value})")
 
-    searches = ", ".join(f"regexp_extract_all(text, {pattern(kind)}, 0)" for kind in kinds)
+    def search(kind: Kind) -> str:
+        has_cue = " OR ".join(f"contains(text, {literal(cue)})" for cue in kind.cues) or "TRUE"
+        return f"if({has_cue}, regexp_extract_all(text, {pattern(kind)}, 0), array())"
+
+    searches = ", ".join(map(search, kinds))
     matches = (
         id_and_text(documents)
         .selectExpr("*", f"posexplode(array({searches})) AS (kind_no, whole)")
