@@ -64,12 +64,13 @@ def checked_records(chunks: DataFrame, layout: Layout) -> DataFrame:
 
 def good_records(chunks: DataFrame, layout: Layout) -> DataFrame:
     """The good records as typed columns, after their ``file_name`` and ``record_no``."""
-    return checked_records(chunks, layout).where(f"NOT {IS_BAD}").select(*good_columns(layout))
+    good = checked_records(chunks, layout).where(f"NOT {IS_BAD}")
+    return good.select(*quote_all(good_columns(layout)))
 
 
 def good_columns(layout: Layout, *also: str) -> list[str]:
-    """What a table of good records keeps of :func:`checked_records`, as identifiers."""
-    return quote_all([*_ORIGIN, *also, *layout.columns])
+    """What a table of good records keeps of :func:`checked_records`."""
+    return [*_ORIGIN, *also, *layout.columns]
 
 
 def verdicts(chunks: DataFrame, layout: Layout) -> DataFrame:

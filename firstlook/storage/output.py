@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstlook.concurrency import map_together
+from firstlook.functions.sql import quote_all
 from firstlook.session import LISTING_TASKS, task_per_core
 from firstlook.storage.files import Folder
 
@@ -115,11 +116,11 @@ class Draft(Tables):
         ``table`` is the expression that names a row's table, and ``columns`` has what each keeps.
         The files of all of them have every one of those columns.
         """
-        rows = df.selectExpr(*dict.fromkeys(chain(*columns.values())), f"{table} AS {_PART}")
-        path = self._write("-".join(columns), rows, _PART)
+        every = quote_all(dict.fromkeys(chain(*columns.values())))
+        path = self._write("-".join(columns), df.selectExpr(*every, f"{table} AS {_PART}"), _PART)
         written, received = self._subfolders(path), []
         for name, kept in columns.items():
-            schema, own = df.select(*kept).schema, f"{path}/{_PART}={name}"
+            schema, own = df.select(*quote_all(kept)).schema, f"{path}/{_PART}={name}"
             self._record(name, schema, self._parts(name) if append else {})
             received.append(self._add(name, schema, own) if own in written else self.read(name, []))
         return received
