@@ -9,8 +9,8 @@ from firstlook.operators.reshape import aggregate
 def share_summaries(days: DataFrame) -> DataFrame:
     """Each file's coverage, total return, volatility, worst day and deepest fall from a peak.
 
-    ``days`` has a row per ``file_name`` and ``Date``. A day counts as priced if its ``Adj Close`` is
-    above zero, and a daily return compares it with the priced day before it.
+    ``days`` has a row per ``file_name`` and ``Date``. A day counts as priced if its ``Adj Close``
+    is above zero, and a daily return compares it with the priced day before it.
     """
     prices = days.selectExpr(
         "file_name", "Date AS date", "if(`Adj Close` > 0, `Adj Close`, NULL) AS price"

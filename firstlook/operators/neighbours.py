@@ -57,7 +57,7 @@ def nearest_neighbours(
 
 
 def _with_reach(points: DataFrame, k: int, low: float, high: float) -> DataFrame:
-    """Add a squared ``reach`` that holds ``k`` other points, or all, and a grid ``level`` for it."""
+    """Add a squared ``reach`` that holds ``k`` other points, or all, and its grid ``level``."""
     scale = literal((2**_CURVE_BITS - 1) / (high - low or 1))
     # Reading binary digits in base 4 puts a zero between every two.
     across, up = (

@@ -15,7 +15,8 @@ def test_neighbours_are_exact_among_clusters_ties_and_far_points(table, monkeypa
             np.full((100, 2), -0.0),
         ]
     ).tolist()
-    rows = [(n, "few" if n % 80 == 1 else "many" if n else "one", *at) for n, at in enumerate(places)]
+    kinds = {0: "one", **dict.fromkeys(range(1, 330, 80), "few")}
+    rows = [(number, kinds.get(number, "many"), *place) for number, place in enumerate(places)]
     points = table("id bigint, kind string, x double, y double", [*rows, (-1, "many", None, 0)])
     found = neighbours.nearest_neighbours(points, "id", "x", "y", "id", 6, by=["kind"])
 

@@ -1,11 +1,5 @@
 """Results and counts stay right when tasks die after doing their work, and are run again."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from firstlook.jobs import loading
 from firstlook.operators.ordering import number_rows
 from firstlook.operators.quantiles import exact_quantiles
@@ -14,17 +8,7 @@ from firstlook.sources.csv_chunks import folder_chunks
 from firstlook.storage.scratch import checkpoint_and_measure
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of
-
-
-def unreliable(df: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt fails after handing all of them on."""
-
-    def fail_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("lost by the test")
-
-    return df.mapInArrow(fail_once, df.schema)
+from tests.support.faults import unreliable
 
 
 def test_row_numbers_have_no_gaps_or_repeats(spark):

@@ -113,7 +113,9 @@ def test_mixed_timestamps_keep_their_time_of_day(table):
     assert rows_of(parsed) == [(moment,) for moment in forms.values()]
 
 
-@pytest.mark.parametrize("text", ["2020-06-31", "2020-07-21 25:00", "2020-07-21 09:05Z", "", "2020"])
+@pytest.mark.parametrize(
+    "text", ["2020-06-31", "2020-07-21 25:00", "2020-07-21 09:05Z", "", "2020"]
+)
 def test_text_that_is_no_timestamp_is_an_error(table, text):
     with pytest.raises(Exception, match="not a date or time"):
         scalars.parse_timestamps(table("at string", [(text,)]), "at").collect()
