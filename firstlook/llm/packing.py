@@ -12,14 +12,16 @@ Each step places many pieces at once, longest first:
 4. The longest of the pieces that found no gap open new sequences. Shorter ones wait to fill those.
 5. The gaps are updated.
 
-The longest waiting piece shrinks by a third or more in every step, so the number of steps follows
-from the capacity (at most 21 for 4,096 tokens), not from the amount of data.
+Every step finishes at least one *class*: the pieces of which equally many fit into a sequence. So
+the number of steps follows from the capacity, not from the amount of data. With 4,096 tokens it is
+usually below ten, and always below fifty.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,11 @@ from firstlook.llm.tokens import BATCH_BYTES, SharedTokenizer
 from firstlook.operators.reshape import aggregate, union_all
 from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
 
+# Classes open sequences in the same step if that can waste no more than this share of all,
+# or from this class on, whose sequences have hardly any room left.
+_TOLERATED_WASTE = 0.005
+_FIRST_FINE_CLASS = 32
+
 
 def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut only what is longer than ``capacity``.
@@ -109,7 +116,7 @@ def _place(
     )
     depth_before, lowest = _join_sweeps(swept)
     swept = swept.withColumn("depth", F.expr(f"depth + {item_at(depth_before, 'part')}"))
-    opened, n_sequences = _new_sequences(lowest, capacity, longest, n_sequences)
+    opened, n_sequences = _new_sequences(lowest, capacity // (2 * longest // 3 + 1), n_sequences)
     matched = _match(swept, min(lowest.values())).selectExpr(
         "id",
         "size",
@@ -131,10 +138,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _join_sweeps(swept: DataFrame) -> tuple[list[int], dict[int, int]]:
-    """The depth at which each range starts, and the lowest that each class of pieces reaches.
-
-    A class is the pieces of which equally many fit into one sequence.
-    """
+    """The depth at which each range starts, and the lowest that each class of pieces reaches."""
     summary = aggregate(
         swept, ["part", "per_sequence"], "sum(slots) AS slots", "min(depth) AS depth"
     ).collect()
@@ -147,7 +151,7 @@ def _join_sweeps(swept: DataFrame) -> tuple[list[int], dict[int, int]]:
         if row.per_sequence is not None:
             depth = depth_before[row.part] + row.depth
             lowest[row.per_sequence] = min(depth, lowest.get(row.per_sequence, depth))
-    return depth_before, lowest
+    return depth_before, lowest, roomy
 
 
 def _match(swept: DataFrame, lowest: int) -> DataFrame:
@@ -168,22 +172,27 @@ def _match(swept: DataFrame, lowest: int) -> DataFrame:
     )
 
 
-def _new_sequences(
-    lowest: dict[int, int], capacity: int, longest: int, n_sequences: int
-) -> tuple[str, int]:
+def _new_sequences(lowest: dict[int, int], last_class: int, n_sequences: int) -> tuple[str, int]:
     """An expression for the sequence that a piece without a gap opens, and the new count.
 
     Such pieces fill new sequences in order of rank. A class first tops up the last sequence of the
-    class before it.
+    class before it. The longest class always opens sequences. The next ones, up to ``last_class``,
+    do too, unless they are needed to fill the gaps in those.
     """
-    first_rank, first_sequence, next_rank = {}, {}, 0
-    for per_sequence in sorted(lowest):
-        if capacity // per_sequence <= 2 * longest // 3:
+    classes = sorted(lowest)
+    ranks = accumulate((-lowest[per_sequence] for per_sequence in classes), max, initial=0)
+    without_gap = dict(zip(classes, (after - before for before, after in pairwise(ranks))))
+    first_rank, first_sequence, next_rank, new_gaps = {}, {}, 0, 0
+    for per_sequence in classes:
+        fillers = sum(without_gap[later] / (later + 1) for later in classes if later > per_sequence)
+        is_needed = new_gaps - fillers > _TOLERATED_WASTE * n_sequences
+        if is_needed or per_sequence > last_class:
             break
         first_rank[per_sequence], first_sequence[per_sequence] = next_rank, n_sequences
-        without_gap = max(-lowest[per_sequence] - next_rank, 0)
-        opened = -(-without_gap // per_sequence)
+        opened = math.ceil(max(-lowest[per_sequence] - next_rank, 0) / per_sequence)
         next_rank, n_sequences = next_rank + opened * per_sequence, n_sequences + opened
+        if per_sequence < _FIRST_FINE_CLASS:
+            new_gaps += opened / (per_sequence + 1)
     place = f"(rank - {literal_map(first_rank)}[per_sequence])"
     within = f"if({place} < 0, -1, {place} div per_sequence)"
     return f"{literal_map(first_sequence)}[per_sequence] + {within}", n_sequences

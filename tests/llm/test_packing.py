@@ -11,12 +11,14 @@ from firstlook.llm import queries
 from firstlook.llm.packing import assemble_sequences, cut_into_pieces, pack_best_fit
 from tests.llm.texts import ODD_ROWS
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import unreliable
 
 DRAW = np.random.default_rng(0)
 
 LENGTHS = {
     "uniform": DRAW.integers(1, 257, 900).tolist(),
     "mostly short": np.minimum(DRAW.lognormal(3.5, 1, 2000).astype(int) + 1, 256).tolist(),
+    "pairs that complete each other": [140, 116] * 100,
     "one length": [64] * 500,
     "tiny ones for large gaps": [130] * 20 + [2] * 1200,
     "one longer among equals": [62] + [45] * 400,
@@ -48,6 +50,11 @@ def test_packing_is_as_tight_as_sequential_best_fit(table, lengths):
     assert count_sequences(placed, 256) <= 1.005 * best_fit_decreasing(lengths, 256) + 1
 
 
+def test_lost_tasks_place_no_piece_twice(table):
+    packed = pack_best_fit(unreliable(table("length bigint", [(5,), (3,)] * 50)), 8)
+    assert count_sequences(rows_of(packed.select("sequence_id", "offset", "length")), 8) == 50
+
+
 def test_rows_that_cannot_be_placed_stay_with_their_columns(table, clashing):
     pieces = clashing(table("length int, offset string", [(n, "old") for n in (None, 0, 9, 8)]))
     packed = pack_best_fit(pieces, 8)
