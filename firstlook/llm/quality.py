@@ -15,6 +15,7 @@ from firstlook.llm.arrays import bounds_of, sum_by, text_slices
 from firstlook.llm.tables import id_and_text
 from firstlook.llm.words import Lexicon, Words, WordSplitter, window_hashes
 from firstlook.operators.reshape import aggregate
+from firstlook.storage.scratch import checkpoint_and_measure
 
 # The features, in the order in which the model numbers them.
 FEATURES = (
@@ -49,13 +50,16 @@ def fit_quality_model(
     """
     texts = id_and_text(documents)
     marks = labels.selectExpr("doc_id", f"int({quote(label)}) AS mark").where("mark IN (0, 1)")
-    chosen = (
+    usable, measured = checkpoint_and_measure(
         aggregate(marks, ["doc_id"], "min(mark) AS label", "max(mark) AS highest")
         .where("label = highest")
         .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        .selectExpr("doc_id", "label", f"xxhash64(doc_id) / {float(2**64)}D + 0.5D AS draw"),
+        rows="count(*)",
     )
+    # The rate alone comes close to the bound, so the exact cut has few rows to gather.
+    rate = max_examples / max(measured["rows"], 1)
+    chosen = usable.where(F.col("draw") <= rate).orderBy("draw").limit(max_examples).drop("draw")
     described = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(
         _describe_examples, "doc_id bigint, label int, features array<double>"
     )
