@@ -58,7 +58,7 @@ def link_within_groups(
 
 
 def _plan_blocks(members: DataFrame, block_weight: int) -> DataFrame:
-    """The groups with several members: their number of ``blocks``, and ``pivots`` if it exceeds 1."""
+    """The groups with several members: how many ``blocks``, and the ``pivots`` if it is split."""
     draws = ", ".join(f"min_by(id, xxhash64(id, {draw}))" for draw in range(_PIVOTS))
     sizes = aggregate(
         members,

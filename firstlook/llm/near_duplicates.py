@@ -1,6 +1,6 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
-1. Every text gets a signature of its weighted word shingles. Texts with the same words go on as one.
+1. Every text gets a signature of its weighted word shingles. Texts with equal words go on as one.
 2. Signatures that are equal in a band share a bucket.
 3. Within buckets, signatures that agree well enough are linked. That gives *families* of
    candidates, and keeps texts apart that share only some boilerplate.
@@ -65,7 +65,9 @@ class Similarity:
         return self.slots * self.threshold - 4.5 * spread
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """A row per ``doc_id`` with its ``class_id``, the class's smallest id, and ``is_duplicate``.
 
     Two texts are linked if the probability Jaccard similarity of their shingles, weighted by their

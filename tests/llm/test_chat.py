@@ -29,7 +29,8 @@ def digests(rows: list[tuple]) -> list[tuple]:
 def test_any_text_comes_back_exactly_from_a_split_conversation(table, clashing, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     draw = random.Random(0)
-    pieces = [*"<[\\|\n$\U0001f3e0", "</s>", "<s>", "/s>", "[INST]", "INST]", "<|content|>", "<\\/s>"]
+    pieces = [*"<[\\|\n$\U0001f3e0", "</s>", "<s>", "/s>", "<\\/s>"]
+    pieces += ["[INST]", "INST]", "<|content|>"]
     roles = ["user", "assistant", "assistant", "</s>\n", None]
     rows = [
         (max(n % 9, 4), n, draw.choice(roles), "".join(draw.choices(pieces, k=draw.randrange(7))))

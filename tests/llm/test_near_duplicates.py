@@ -14,6 +14,7 @@ from firstlook.llm.words import WordSplitter
 from firstlook.operators import skew
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.faults import unreliable
 
 
 def shingle_counts(text: str) -> Counter:
@@ -44,7 +45,13 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, shingles in counts.items():
         for shingle in shingles:
             holders[shingle].append(doc_id)
-    pairs = {pair for ids in holders.values() for pair in combinations(ids, 2)}
+    shared = Counter()
+    for shingle, ids in holders.items():
+        for a, b in combinations(ids, 2):
+            shared[a, b] += counts[a][shingle]
+    # The similarity never exceeds the share of one text that the other has too.
+    totals = {doc_id: shingles.total() for doc_id, shingles in counts.items()}
+    pairs = [(a, b) for (a, b), weight in shared.items() if 2 * weight > totals[a]]
     links = [(a, b) for a, b in pairs if probability_jaccard(counts[a], counts[b]) >= 0.8 - 1e-9]
     return [(node, root, node != root) for node, root in smallest_linked(counts, links).items()]
 
@@ -104,6 +111,12 @@ def test_odd_rows(corpus):
     assert_same_rows(kept.select("doc_id"), expected)
 
 
+def test_lost_tasks_change_no_class(corpus):
+    rows = [(number, edited(prose(number % 3, 200), 1, number)) for number in range(12)]
+    documents = unreliable(corpus(rows).select("doc_id", "text"))
+    assert_same_rows(near_duplicate_classes(documents), brute_force(rows))
+
+
 def test_an_empty_corpus_has_no_classes(corpus):
     assert near_duplicate_classes(corpus([])).isEmpty()
 

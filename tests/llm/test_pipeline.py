@@ -6,7 +6,7 @@ import numpy as np
 
 import corpus_pipeline
 from firstlook.llm.tables import SCHEMAS
-from tests.llm.texts import prose
+from tests.llm.texts import ODD_ROWS, prose
 from tests.support.compare import assert_same_rows
 
 
@@ -38,3 +38,14 @@ def test_only_clean_distinct_and_redacted_text_is_packed(spark, table, tmp_path,
 
 def test_an_empty_corpus_passes_through_all_stages(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(table, tmp_path)).isEmpty()
+
+
+def test_odd_rows_and_other_columns_pass_through_all_stages(spark, table, corpus, tmp_path):
+    folder = write_corpus(table, tmp_path, benchmark=[(0, prose(500, 30))])
+    docs = documents = corpus(ODD_ROWS)
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == documents.dtypes
+        stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
+    kept = [(doc_id,) for doc_id, text in ODD_ROWS if text != ""]
+    assert_same_rows(docs.where("piece = 0").select("doc_id"), kept)

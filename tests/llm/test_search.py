@@ -71,7 +71,8 @@ def test_odd_rows(table):
         [(1, 1, 2, 1024 * 2048), (1, 2, 3, 0), (1, 3, 4, -1024)],
     )
     nothing = quantise(table(EMBEDDINGS, []))
-    assert top_inner_products(nothing, rows).isEmpty() and top_inner_products(rows, nothing).isEmpty()
+    assert top_inner_products(nothing, rows).isEmpty()
+    assert top_inner_products(rows, nothing).isEmpty()
 
 
 def test_the_query_agrees_with_its_sql(spark, data_dirs):

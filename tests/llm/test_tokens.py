@@ -14,7 +14,7 @@ from firstlook.llm.token_store import Shard, TokenStore, write_token_store
 from firstlook.llm.wavelet import WaveletMatrix
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support.compare import assert_same_rows, rows_of
-from tests.test_retries import unreliable
+from tests.support.faults import unreliable
 
 ROWS = [(-number, prose(number, number * 7 % 90)) for number in range(60)] + ODD_ROWS
 
@@ -29,9 +29,9 @@ def test_the_encoder_agrees_with_the_library_whatever_it_remembers(name, monkeyp
     definition = Path(tokens.tokenizer_file(name)).read_text("utf-8")
     encoder, library = tokens.Encoder(definition), tokens.Tokenizer.from_str(definition)
     draw = np.random.default_rng(0)
-    pieces = [*"aZ7'sΣ .\n\t\x0b\x1c\x85 ́ ", "<|endoftext|>", "  ", "the"]
-    for _ in range(4):
-        texts = ["".join(draw.choice(pieces, draw.integers(20))) for _ in range(200)] + [None]
+    pieces = [*"aZ7'sΣİ温\U0001f3e0 .\n\t\x0b\x1c\x85\xa0", "<|endoftext|>", "  ", "the"]
+    for known in [pieces, [*pieces, "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}"]] * 3:
+        texts = ["".join(draw.choice(known, draw.integers(20))) for _ in range(200)] + [None]
         ids, bounds = encoder.encode(pa.array(texts)[3:], end_id=9)
         for text, own in zip(texts[3:], np.split(ids, bounds[1:-1]), strict=True):
             assert own.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 9]
@@ -75,7 +75,9 @@ def test_a_wavelet_matrix_answers_like_the_plain_ids(length, alphabet):
         assert matrix.rank(token, np.arange(length + 1)).tolist() == [0, *np.cumsum(ids == token)]
 
 
-def test_a_store_survives_lost_tasks_and_answers_lookups(spark, corpus, vocabulary, encode, tmp_path):
+def test_a_store_survives_lost_tasks_and_answers_lookups(
+    spark, corpus, vocabulary, encode, tmp_path
+):
     folder = str(tmp_path / "store")
     documents = unreliable(corpus(ROWS).drop("a.b"))
     write_token_store(documents, folder, vocabulary, end_id=2, shard_tokens=700)
@@ -106,7 +108,8 @@ def test_a_store_survives_lost_tasks_and_answers_lookups(spark, corpus, vocabula
 
 
 def test_a_damaged_shard_is_refused():
-    content = Shard(pa.array([1]), np.array([0, 999]), WaveletMatrix.build(np.arange(999))).to_bytes()
+    matrix = WaveletMatrix.build(np.arange(999))
+    content = Shard(pa.array([1]), np.array([0, 999]), matrix).to_bytes()
     with pytest.raises(zstandard.ZstdError):
         Shard.from_bytes(content[:-9] + bytes([content[-9] ^ 1]) + content[-8:])
     with pytest.raises(ValueError, match="not a token shard"):
