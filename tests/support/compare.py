@@ -11,8 +11,6 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from firstlook.sources.tables import LAYOUTS
-
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples of Python values."""
@@ -38,10 +36,9 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str | Path) -> None
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees a data folder's tables as views."""
     with duckdb.connect() as database:
-        for name in LAYOUTS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
