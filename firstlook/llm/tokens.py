@@ -2,6 +2,7 @@
 
 import json
 import os
+import unicodedata
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -23,7 +24,7 @@ BATCH_BYTES = 12 * 1024 * 1024
 # A worker remembers the ids of this many words, in about 40 bytes each.
 REMEMBERED_WORDS = 1_500_000
 
-_WORDS_PER_CALL = 500
+_WORDS_PER_CALL = 200
 
 # The split pattern of vocabularies that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -36,7 +37,6 @@ _WORD_SPLITS = (
 )
 _WORD_STEPS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
@@ -101,8 +101,15 @@ class Encoder:
         return ids.take(places)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        """Words go twice as fast as one text, but that needs offsets that NFC has not moved."""
+        encode, joined = partial(self._tokenizer.encode, add_special_tokens=False), " ".join(words)
+        if unicodedata.is_normalized("NFC", joined):
+            encoding = encode(joined)
+            starts = bounds_of([len(word) + 1 for word in words])
+            bounds = np.searchsorted([start for start, _ in encoding.offsets], starts)
+        else:
+            encoding = encode(words, is_pretokenized=True)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, ID_TYPE))
 
 
