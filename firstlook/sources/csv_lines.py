@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
+from firstlook.functions.sql import is_among
 from firstlook.operators.reshape import aggregate
 from firstlook.sources import csv_framing as framing
 from firstlook.sources.file_names import FILE_NAME
@@ -66,8 +66,14 @@ def chunks_from_lines(source: DataFrame, piece_bytes: int, chunk_bytes: int) ->
         plans.update(_plan_file(list(of_file)))
     shared = source.sparkSession.sparkContext.broadcast(plans)
     chunks = lines.mapInArrow(partial(_cut, shared, piece_bytes, chunk_bytes), CHUNK_SCHEMA)
-    if straddled := {path for (path, _), plan in plans.items() if plan.starts_inside}:
-        fragments = lines.where(F.col("path").isin(*straddled)).mapInArrow(
+    straddled = {
+        f"{place[0]} {path}"
+        for (path, place), plan in plans.items()
+        if plan.starts_inside or plan.ends_inside
+    }
+    if straddled:
+        # A filter on the path alone would drop files, and Spark would split the others anew.
+        fragments = lines.where(is_among("concat_ws(' ', start, path)", straddled)).mapInArrow(
             partial(_fragments, shared, piece_bytes),
             f"{CHUNK_SCHEMA}, path string, place array<bigint>",
         )

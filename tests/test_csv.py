@@ -116,6 +116,17 @@ def test_any_quoting_gives_the_same_verdicts_at_every_size(spark, table, tmp_pat
     assert_same_rows(checked_records(chunks, NOTES), rows_of(checked_records(whole, NOTES)))
 
 
+def test_straddling_records_are_mended_beside_files_without_any(
+    spark, tmp_path, monkeypatch, setting
+):
+    monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 2000)
+    setting("spark.sql.files.openCostInBytes", "1")
+    tall = '2,"' + "\n" * 99 + '"\n'
+    files = {"flat.csv": "id,a\n" + "1,x\n" * 600, "tall.csv": "id,a\n" + tall * 50}
+    good = good_records(folder_chunks(spark, made_up.write_files(tmp_path, files)), NOTES)
+    assert_same_rows(good.groupBy("a").count(), [("x", 600), ("\n" * 99, 50)])
+
+
 def test_the_text_of_a_large_file_is_not_shuffled(spark, tmp_path, monkeypatch, setting):
     monkeypatch.setattr(csv_chunks, "WHOLE_FILE_BYTES", 200)
     monkeypatch.setattr(csv_chunks, "_BYTES_PER_TASK", (10, 100))
