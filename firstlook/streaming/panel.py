@@ -3,14 +3,15 @@
 A revision replaces what it corrects, however late it comes, so no watermark may ever drop a key.
 The state is therefore a written table, ``winners``. A batch only appends its own newest version of
 each key, and readers take the newest of those. Outdated versions go when parts are merged. Derived
-figures are brought up to date from the keys that the batch touches, so what a batch shuffles and
-writes follows its own size, not the panel's.
+figures are brought up to date from the keys that the batch touches, so the panel is only read,
+never shuffled, and what a batch writes follows its own size.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firstlook.analyses.epidemic import without_world
 from firstlook.analyses.revisions import UPDATE_ORDER, invalid_updates, valid_updates
@@ -25,6 +26,8 @@ from firstlook.streaming.runner import Inbox, run_stream
 # Brings a derived table up to date, from the versions stored earlier and those of a batch.
 View = Callable[[Draft, DataFrame, DataFrame], None]
 
+_FIGURES = "location string, date date, total_deaths double, edition bigint"
+
 
 def follow_feed(
     spark: SparkSession, inbox: Inbox, output_folder: str, views: Sequence[View] = ()
@@ -77,20 +80,27 @@ def daily_totals(draft: Draft, earlier: DataFrame, added: DataFrame) -> None:
 def top_locations(draft: Draft, earlier: DataFrame, added: DataFrame, k: int = 5) -> None:
     """Keep ``top_locations``: the ``k`` locations with most deaths, each by its newest figure.
 
-    ``figures`` gets a new row for each location that a batch touches, found among all its versions,
-    so that a withdrawal can uncover an earlier figure.
+    ``figures`` gets a new row for each location that a batch touches. Its days before the last
+    figure are looked at only if the batch may take that figure back.
     """
-    touched = attach(earlier, added.select("location").distinct(), ["location"])
-    counts = "FILTER (WHERE NOT withdrawn AND total_deaths IS NOT NULL)"
+    draft.declare("figures", StructType.fromDDL(_FIGURES))
+    latest = partial(last_per_key, keys=["location"], order_by=["edition"])
+    counts = "(NOT withdrawn AND total_deaths IS NOT NULL)"
+    known = latest(draft.read("figures")).selectExpr("location", "date AS since")
+    touched = aggregate(
+        without_world(added).join(known, "location", "left"),
+        ["location"],
+        f"if(bool_or(date = since AND NOT {counts}), NULL, max(since)) AS since",
+    )
+    versions = attach(earlier.unionByName(added), touched, ["location"])
     draft.notes["figures_edition"] = edition = draft.notes.get("figures_edition", 0) + 1
     figures = aggregate(
-        without_world(_newest(touched.unionByName(added))),
+        _newest(versions.where("since IS NULL OR date >= since")),
         ["location"],
-        f"max(date) {counts} AS date",
-        f"max_by(total_deaths, date) {counts} AS total_deaths",
+        f"max(date) FILTER (WHERE {counts}) AS date",
+        f"max_by(total_deaths, date) FILTER (WHERE {counts}) AS total_deaths",
         f"{edition}L AS edition",
     )
-    latest = partial(last_per_key, keys=["location"], order_by=["edition"])
     draft.append("figures", figures, reduce=latest)
     contenders = latest(draft.read("figures")).drop("edition").where("date IS NOT NULL")
     draft.replace("top_locations", top_k(contenders, "total_deaths", k, ["location"]))
