@@ -26,9 +26,7 @@ FEATURES = (
     "digit_share",
     "symbol_share",
     "punctuation_share",
-    "space_share",
     "stop_word_share",
-    "short_word_share",
     "distinct_word_share",
     "distinct_triple_share",
     "stutter_share",
@@ -102,7 +100,6 @@ class TextStatistics:
     def _describe(self, words: Words) -> np.ndarray:
         n_chars = np.maximum(np.diff(words.char_bounds) - 1, 1)
         n_words = np.diff(words.bounds)
-        lengths = words.ends - words.starts
 
         def chars_of(kind: int) -> np.ndarray:
             return np.diff(np.flatnonzero(words.classes == kind).searchsorted(words.char_bounds))
@@ -115,15 +112,13 @@ class TextStatistics:
         triples, _, triple_bounds = window_hashes(words.hashes, words.bounds, 3)
         features = {
             "log_words": np.log1p(n_words),
-            "word_length": per_word(lengths),
+            "word_length": per_word(words.ends - words.starts),
             "log_words_per_line": np.log1p(n_words / chars_of(wordlib.NEWLINE)),
             "capital_share": chars_of(wordlib.CAPITAL) / n_chars,
             "digit_share": chars_of(wordlib.DIGIT) / n_chars,
             "symbol_share": chars_of(wordlib.SYMBOL) / n_chars,
             "punctuation_share": chars_of(wordlib.PUNCTUATION) / n_chars,
-            "space_share": chars_of(wordlib.SPACE) / n_chars,
             "stop_word_share": per_word(self._stop_words.contains(words.hashes)),
-            "short_word_share": per_word(lengths <= 3),
             "distinct_word_share": _distinct_share(words.hashes, words.bounds),
             "distinct_triple_share": _distinct_share(triples, triple_bounds),
             "stutter_share": per_word(repeats_last[:-1]),
