@@ -51,7 +51,10 @@ _FURNITURE_WORDS = frozenset(
 )
 
 # A class such as "has-sidebar" describes its surroundings, not itself.
-_DESCRIBING_WORDS = frozenset("category has layout no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed has layout no open tag with without".split())
+
+# A class such as "post-header" marks the head of the text, not that of the site.
+_TEXT_WORDS = frozenset("article entry post story".split())
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -173,6 +176,7 @@ class _Page:
         if "main" in (tag, role):
             return Context(tag, block_tag, container, style, outer.article, max(outer.zone, MAIN))
         is_article = "article" in (tag, role)
+        is_named_header = "header" in words and _TEXT_WORDS.isdisjoint(words)
         return Context(
             tag,
             block_tag,
@@ -181,7 +185,7 @@ class _Page:
             self._number("article", len(self.blocks)) if is_article else outer.article,
             ARTICLE if is_article else outer.zone,
             outer.is_link or tag == "a" and "href" in values,
-            outer.is_header or tag == "header" or "header" in words,
+            outer.is_header or tag == "header" or is_named_header,
             outer.is_furniture
             or tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES

@@ -34,6 +34,11 @@ PAGES = {
         <div class="e5">{f'<div class="f6"><b>Ana</b><p>{OTHER}</div>' * 4}</div>""",
         ["Title", FIRST, "The end."],
     ),
+    "classes that only sound like furniture": (
+        f"""<div class="site-header"><h1>Site</h1></div><div class="post comments-open">
+        <div class="post-header"><h1>Title</h1></div><p>{FIRST}</div>""",
+        ["Title", FIRST],
+    ),
     "comments as articles": (
         f"""<article><h1>Title</h1><p>{FIRST}</p><article><p>{OTHER}</article></article>
         <article><h3>Ana</h3><p>{OTHER}</article>""",
