@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstlook.functions.sql import RUNNING, Descending, is_among, literal, over
+from firstlook.functions.sql import RUNNING, Descending, literal, over
 from firstlook.operators.charts import histogram
 from firstlook.operators.ordering import head_rows
 from firstlook.operators.outliers import box_stats
@@ -38,14 +38,12 @@ def cleaned(panel: DataFrame) -> DataFrame:
 
 def panel_statistics(panel: DataFrame) -> DataFrame:
     """The statistics of all measures, with daily deaths both before and after cleaning."""
-    others = [name for name in EPIDEMIC_MEASURES if name not in DEATHS]
-    return column_statistics(_with_clean_deaths(panel), [*DEATHS, *others])
+    return column_statistics(_with_clean_deaths(panel))
 
 
 def cleaning_effect(panel: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
     """The panel's size and the box plot of its daily deaths, 'before' and 'after' cleaning."""
-    known = statistics and statistics.where(is_among("column_name", DEATHS))
-    boxes = box_stats(_with_clean_deaths(panel), DEATHS, statistics=known)
+    boxes = box_stats(_with_clean_deaths(panel), DEATHS, statistics=statistics)
     # Cleaning drops no missing value, so both of the two rows take the count from before it.
     return boxes.selectExpr("*", "min(n_rows - n) OVER () AS n_missing").selectExpr(
         "if(column_name = 'new_deaths', 'before', 'after') AS stage",

@@ -66,7 +66,8 @@ def refresh(
     days = _publication_days(updates if through is None else _published_by(updates, through))
     applied = output.notes.get("applied", {})
     pending = [row for row in days if applied.get(row.day.isoformat()) != row.fingerprint]
-    late = [row for row in pending if row.day.isoformat() <= max(applied, default="")]
+    reached = output.notes.get("applied_through", "")
+    late = [row for row in pending if row.day.isoformat() <= reached]
     if late:
         with output.draft() as draft:
             _rank_missed_releases(draft, panel, updates, days[: days.index(late[-1]) + 1])

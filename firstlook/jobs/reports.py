@@ -125,12 +125,10 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
         load(draft, "records", input_folder, schemas.CRIME_FILES, with_header_size=True)
         records = draft.read("records")
         counts = records.drop("record_no", "header_size")
-        # The histogram numbers its columns like the statistics, so homicides come first.
-        numbers = sorted(numeric_columns(counts), key=lambda name: name != schemas.HOMICIDES)
         derived = {
             "numeric_summary": _numeric_summary,
             "homicide_histogram": lambda known: charts.histogram(
-                counts, numbers[:1], by=by, statistics=known.where("column_no = 0")
+                counts, [schemas.HOMICIDES], by=by, statistics=known
             ),
         }
         independent = {
@@ -142,8 +140,7 @@ def crime_report(spark: SparkSession, input_folder: str, output_folder: str) ->
             "columns": lambda: profile.table_profile(counts, by),
             "first_rows": lambda: _first_records(records.drop("header_size"), by),
         }
-        statistics = partial(summary.column_statistics, counts, numbers, by)
-        _write_tables(draft, statistics, derived, independent)
+        _write_tables(draft, lambda: summary.column_statistics(counts, by=by), derived, independent)
     return output
 
 

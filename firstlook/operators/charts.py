@@ -15,6 +15,7 @@ from firstlook.operators.reshape import (
     drop_missing,
     nan_to_null,
     numeric_columns,
+    rows_for_columns,
     stack_numbers,
     unpivot,
 )
@@ -40,8 +41,10 @@ def histogram(
     """
     _check_bins(bins)
     keys = quote_all([*by, "column_no"])
+    if statistics is None:
+        statistics = aggregate_columns(df, columns, _EXTREMES, by)
     ranges = (
-        _ranges(statistics or aggregate_columns(df, columns, _EXTREMES, by))
+        _ranges(rows_for_columns(statistics, columns))
         .where("_from IS NOT NULL")
         .selectExpr(*keys, "_from", "_to", f"(_to - _from) / {bins} AS _width")
     )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from firstlook.functions.sql import literal, quote, quote_all
 from firstlook.operators.quantiles import QUARTILES, distributions
-from firstlook.operators.reshape import aggregate, drop_missing, nan_to_null, stack_numbers
+from firstlook.operators.reshape import (
+    aggregate,
+    drop_missing,
+    nan_to_null,
+    rows_for_columns,
+    stack_numbers,
+)
 from firstlook.operators.skew import attach, attach_to_stack
 
 FENCE_FACTOR = 1.5
@@ -39,7 +45,10 @@ def box_stats(
     ``statistics``, if they are known already, spare the search for the quartiles.
     """
     keys = [*by, "column_no"]
-    fences = _with_fences(statistics, by, k) if statistics else iqr_fences(df, columns, by, k)
+    if statistics is None:
+        fences = iqr_fences(df, columns, by, k)
+    else:
+        fences = _with_fences(rows_for_columns(statistics, columns), by, k)
     values = attach_to_stack(
         stack_numbers(df, columns, by),
         fences.select(*quote_all(keys), "lower_fence", "upper_fence"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from firstlook.functions.missing import all_present, value_of
-from firstlook.functions.sql import literal, quote, quote_all
+from firstlook.functions.sql import literal, literal_list, quote, quote_all
 
 _COLUMNS_PER_SLICE = 20
 
@@ -82,6 +82,12 @@ def aggregate_columns(
     return wide.selectExpr(*quote_all(by), "inline_outer(_columns)")
 
 
+def rows_for_columns(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Of a table with a row per ``column_name``, those for ``columns``, numbered in that order."""
+    place = f"int(array_position(array({literal_list(columns)}), column_name)) - 1"
+    return per_column.withColumn("column_no", F.expr(place)).where("column_no >= 0")
+
+
 def stack_numbers(
     df: DataFrame,
     columns: Sequence[str],
