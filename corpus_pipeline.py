@@ -5,8 +5,8 @@ and the benchmark. All but the last return documents. Each result is written to
 and read back, so that a lost executor never costs more than a part of one stage.
 
 In all stages a null text counts as empty, whole texts are read, and an empty table gives an empty
-one. Rows with the same id are one document to the stages that compare documents, and rows without
-an id are never taken for copies or leaks. Other columns pass through until packing.
+one. Repeated rows stay once. Otherwise, rows with the same id are one document to the stages that
+compare documents, and rows without an id pass those. Other columns go along until packing.
 """
 
 import argparse

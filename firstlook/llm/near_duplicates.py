@@ -1,9 +1,9 @@
 """Classes of near-duplicate documents, by ProbMinHash, banding and exact verification.
 
 1. Every text gets a signature of its weighted word shingles. Texts with equal words go on as one.
-2. Signatures that are equal in a band share a bucket.
-3. Within buckets, signatures that agree well enough are linked. That gives *families* of
-   candidates, and keeps texts apart that share only some boilerplate.
+2. Signatures that are equal in a band share a bucket. Members of crowded buckets are filed under
+   their rarest slots instead, so that a passage common to many texts brings none of them together.
+3. Within buckets, signatures that agree well enough are linked. That gives *families*.
 4. Within families, texts are compared exactly. Only now is any text shuffled.
 
 No bucket or family is capped: see :mod:`firstlook.llm.linking`.
@@ -26,16 +26,17 @@ from firstlook.llm.linking import link_within_groups
 from firstlook.llm.probminhash import Shingles, signatures
 from firstlook.llm.tables import id_and_text, without_documents
 from firstlook.llm.words import BATCH_BYTES, WordSplitter
+from firstlook.operators.ordering import head_rows
 from firstlook.operators.reshape import aggregate
 from firstlook.operators.skew import attach
-from firstlook.storage.scratch import checkpoint
+from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
 
 # A block of candidates holds about this many signatures or texts, and this much text.
 BLOCK_ROWS = 1024
 BLOCK_CHARS = 8 * 1024 * 1024
 
-# A signature keeps 16 bits of the shingle in each slot.
-_SLOT = np.dtype("<u2")
+# A signature keeps 32 bits of the shingle in each slot.
+_SLOT = np.dtype("<u4")
 
 _BITMAP_BITS_PER_SHINGLE = 32
 
@@ -59,10 +60,10 @@ class Similarity:
         return self.bands * self.band_slots
 
     @property
-    def least_agreement(self) -> float:
+    def least_agreement(self) -> int:
         """The equal slots that make a candidate: 4.5 standard deviations below the threshold."""
         spread = math.sqrt(self.slots * self.threshold * (1 - self.threshold))
-        return self.slots * self.threshold - 4.5 * spread
+        return max(math.ceil(self.slots * self.threshold - 4.5 * spread), 1)
 
 
 def near_duplicate_classes(
@@ -84,18 +85,23 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of each class's smallest ``doc_id``, and those without an id, with all columns."""
-    return without_documents(documents, _duplicates(documents, similarity))
+    """The rows of each class's smallest ``doc_id``, and those without an id, with all columns.
+
+    Of rows that are equal in id and text, one stays.
+    """
+    kept = without_documents(documents, _duplicates(documents, similarity))
+    ids_are_unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every ``doc_id`` that is not the first of its class, with its ``class_id``."""
     texts = id_and_text(documents).where("doc_id IS NOT NULL")
-    schema = "id bigint, n_chars bigint, fingerprint binary, signature binary"
+    schema = "id bigint, n_chars bigint, has_words boolean, fingerprint binary, signature binary"
     signed = checkpoint(texts.mapInArrow(partial(_sign, similarity), schema))
     copies = checkpoint(_exact_copies(signed))
     marked = attach(signed, copies.withColumnRenamed("node", "id"), ["id", "fingerprint"], "left")
-    distinct = marked.where("root IS NULL")
+    distinct = marked.where("root IS NULL AND has_words")
     families = connected_components(_candidate_links(distinct, similarity))
     verified = _verified_links(families, distinct, texts, similarity)
     classes = connected_components(verified.unionByName(copies.select("node", "root")))
@@ -110,21 +116,47 @@ def _exact_copies(signed: DataFrame) -> DataFrame:
 
 
 def _candidate_links(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    width = similarity.band_slots * _SLOT.itemsize
-    buckets = ", ".join(
-        f"xxhash64({band}, substring(signature, {band * width + 1}, {width}))"
-        for band in range(similarity.bands)
+    banded = _keyed_by_slots(signed, similarity.band_slots, similarity.bands).drop("fingerprint")
+    is_crowded = f"count > {BLOCK_ROWS}"
+    members, measured = checkpoint_and_measure(
+        attach(banded, _shared_keys(banded), ["group_id"]), n_crowded=f"count_if({is_crowded})"
     )
-    banded = signed.selectExpr(f"explode(array({buckets})) AS group_id", "id", "1L AS weight")
-    shared = banded.groupBy("group_id").count().where("count > 1").select("group_id")
+    if measured["n_crowded"]:
+        crowd = attach(signed, members.where(is_crowded).select("id").distinct(), ["id"])
+        refiled = _by_rarest_slots(checkpoint(crowd), similarity).select(*members.columns)
+        members = members.where(f"NOT {is_crowded}").unionByName(checkpoint(refiled))
     return link_within_groups(
-        checkpoint(attach(banded, shared, ["group_id"])),
+        members.selectExpr("group_id", "id", "1L AS weight"),
         signed.selectExpr("id", "signature AS payload"),
         partial(_compare_signatures, similarity),
         BLOCK_ROWS,
     )
 
 
+def _by_rarest_slots(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets that bring together every pair of signatures that agree well enough.
+
+    Two signatures that differ in at most ``d`` slots share one of the ``d + 1`` rarest of each.
+    """
+    slots = _keyed_by_slots(signed, 1, similarity.slots)
+    counted = attach(slots, _shared_keys(slots), ["group_id"], "left").fillna({"count": 1})
+    needed = similarity.slots - similarity.least_agreement + 1
+    rarest = head_rows(counted, ["count", "group_id"], needed, by=["id", "fingerprint"])
+    return rarest.where("count > 1")
+
+
+def _keyed_by_slots(signed: DataFrame, n_slots: int, n_keys: int) -> DataFrame:
+    """A row per signature and run of ``n_slots`` slots, with the run's hash as ``group_id``."""
+    width = n_slots * _SLOT.itemsize
+    runs = signed.selectExpr("*", f"explode(sequence(0, {n_keys - 1})) AS run")
+    key = f"xxhash64(run, substring(signature, run * {width} + 1, {width}))"
+    return runs.selectExpr(f"{key} AS group_id", "id", "fingerprint")
+
+
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("group_id").count().where("count > 1")
+
+
 def _verified_links(
     families: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -153,6 +185,7 @@ def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
             {
                 "id": batch["doc_id"],
                 "n_chars": np.diff(words.char_bounds) - 1,
+                "has_words": np.diff(words.bounds) > 0,
                 "fingerprint": fingerprints,
                 "signature": as_binary(slots.astype(_SLOT).ravel(), bounds),
             }

@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from firstlook.llm import components, near_duplicates, queries
+from firstlook.llm.linking import link_within_groups
 from firstlook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from firstlook.llm.probminhash import Shingles, signatures
 from firstlook.llm.words import WordSplitter
@@ -96,6 +97,21 @@ def test_groups_larger_than_a_block_lose_no_link(corpus, monkeypatch):
     assert_same_rows(near_duplicate_classes(corpus(rows)), brute_force(rows))
 
 
+def test_a_common_passage_brings_no_crowd_together(corpus, monkeypatch):
+    largest = []
+
+    def watched(members, *others):
+        largest.extend(rows_of(members.groupBy("group_id").count().selectExpr("max(count)"))[0])
+        return link_within_groups(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(near_duplicates, "link_within_groups", watched)
+    rows = [(n, f"{prose(0, 80)} {edited(prose(1 + n // 2, 120), 1, n)}") for n in range(1200)]
+    expected = [(n, n - n % 2, n % 2 == 1) for n, _ in rows]
+    assert_same_rows(near_duplicate_classes(corpus(rows)), expected)
+    assert max(largest) <= 8
+
+
 def test_odd_rows(corpus):
     rows = [
         *ODD_ROWS,
@@ -107,7 +123,7 @@ def test_odd_rows(corpus):
     documents = corpus(rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    expected = [(doc_id,) for doc_id, _ in rows if doc_id not in (902, 910, 912)]
+    expected = {(doc_id,) for doc_id, _ in rows if doc_id not in (902, 910, 912)}
     assert_same_rows(kept.select("doc_id"), expected)
 
 

@@ -47,5 +47,5 @@ def test_odd_rows_and_other_columns_pass_through_all_stages(spark, table, corpus
         assert docs.dtypes == documents.dtypes
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    kept = [(doc_id,) for doc_id, text in ODD_ROWS if text != ""]
+    kept = {(doc_id,) for doc_id, text in ODD_ROWS if text != ""}
     assert_same_rows(docs.where("piece = 0").select("doc_id"), kept)
