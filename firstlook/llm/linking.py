@@ -1,7 +1,7 @@
 """Link the similar members of groups of any size, without listing their pairs.
 
 A task takes a block of one group and grows components in it: a member that has joined one is not
-compared with it again. What comes out is one link per member, to the smallest id of its component.
+compared with it again. What comes out is one link per member, to one of its component.
 
 A group too large for one block is dealt into several, each with a copy of a few pivots. Members
 that reach the most popular pivot are *settled*: they are connected already, so a huge group of
@@ -46,7 +46,12 @@ def link_within_groups(
     )
     blocks = f"if(is_pivot, sequence(0L, blocks - 1), array({_deal('blocks')}))"
     dealt = planned.selectExpr(
-        "group_id", "id", f"explode({blocks}) AS block", "0L AS other_block", "FALSE AS is_settled"
+        "group_id",
+        "id",
+        f"explode({blocks}) AS block",
+        "0L AS other_block",
+        "is_pivot",
+        "FALSE AS is_settled",
     )
     links = _link_blocks(dealt, payloads, comparison)
     if measured["n_split"]:
@@ -54,7 +59,7 @@ def link_within_groups(
         split_links = attach(links, plans.where("blocks > 1").select("group_id"), ["group_id"])
         paired = _pair_blocks(planned.where("blocks > 1"), split_links, block_weight)
         links = links.unionByName(_link_blocks(paired, payloads, comparison))
-    return links.select("node", "root")
+    return links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
 
 
 def _plan_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -96,6 +101,7 @@ def _pair_blocks(members: DataFrame, links: DataFrame, block_weight: int) -> Dat
             "id",
             "least(own, partner) AS block",
             "greatest(own, partner) AS other_block",
+            "is_pivot",
             "is_settled",
         )
     )
@@ -118,10 +124,12 @@ def _link(comparison: Comparison, batches: Iterator[pa.RecordBatch]) -> Iterator
     found = []
     for block in key_groups(batches, _BLOCK_KEYS):
         ids, group_id = block["id"].to_pylist(), block["group_id"][0].as_py()
+        is_pivot = block["is_pivot"].to_pylist()
         is_settled = block["is_settled"].to_numpy(zero_copy_only=False)
         for component in _grow_components(comparison(block["payload"]), is_settled):
-            root, *nodes = sorted({ids[row] for row in component})
-            found += [(group_id, node, root) for node in nodes]
+            # Under a pivot's name, the components of different blocks are seen to be the same.
+            _, root = min((not is_pivot[row], ids[row]) for row in component)
+            found += [(group_id, ids[row], root) for row in component if ids[row] != root]
         if len(found) >= 100_000:
             yield _as_links(found)
             found = []

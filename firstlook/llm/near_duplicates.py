@@ -78,7 +78,7 @@ def near_duplicate_classes(
     linked through any of its texts. An empty table gives no rows. Other columns are ignored.
     """
     ids = id_and_text(documents).select("doc_id").dropna().distinct()
-    duplicates = _duplicates(documents, similarity)
+    duplicates = _duplicates(_without_repeats(id_and_text(documents)), similarity)
     return ids.join(duplicates, "doc_id", "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "class_id IS NOT NULL AS is_duplicate"
     )
@@ -89,9 +89,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Of rows that are equal in id and text, one stays.
     """
-    kept = without_documents(documents, _duplicates(documents, similarity))
+    rows = _without_repeats(documents)
+    return without_documents(rows, _duplicates(rows, similarity))
+
+
+def _without_repeats(documents: DataFrame) -> DataFrame:
+    """A look at the ids alone usually shows that no text has to be shuffled for this."""
     ids_are_unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
+    return documents if ids_are_unique else documents.dropDuplicates(["doc_id", "text"])
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:

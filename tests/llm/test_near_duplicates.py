@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from firstlook.llm import components, near_duplicates, queries
+from firstlook.llm import components, linking, near_duplicates, queries
 from firstlook.llm.linking import link_within_groups
 from firstlook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from firstlook.llm.probminhash import Shingles, signatures
@@ -112,6 +112,20 @@ def test_a_common_passage_brings_no_crowd_together(corpus, monkeypatch):
     assert max(largest) <= 8
 
 
+def test_a_large_group_of_near_copies_needs_no_pairs_of_blocks(corpus, monkeypatch):
+    link_blocks, paired = linking._link_blocks, []
+
+    def watched(dealt, *others):
+        paired.append(dealt.where("other_block > 0").count())
+        return link_blocks(dealt, *others)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(linking, "_link_blocks", watched)
+    rows = [(number, f"{prose(0, 200)} x{number}") for number in range(200)]
+    assert_same_rows(near_duplicate_classes(corpus(rows)), [(n, 0, n > 0) for n, _ in rows])
+    assert paired == [0] * 4
+
+
 def test_odd_rows(corpus):
     rows = [
         *ODD_ROWS,
