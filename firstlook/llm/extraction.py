@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firstlook.llm.html_blocks import ARTICLE, HEADINGS, MAIN, PAGE, Block, Context, split_blocks
+from firstlook.llm.tables import in_small_batches
 from firstlook.llm.words import STOP_WORDS
 
 BAD, SHORT, NEARLY_GOOD, GOOD = range(4)
@@ -49,7 +50,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
     """
     return (
-        pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(html, '') AS html")
+        in_small_batches(pages)
+        .selectExpr("bigint(page_id) AS page_id", "url", "coalesce(html, '') AS html")
         .mapInArrow(partial(_extract, rules), "page_id bigint, url string, text string")
         .selectExpr("*", "bigint(length(text)) AS n_chars")
     )
@@ -77,7 +79,7 @@ def _judge_alone(block: Block, rules: BlockRules) -> int:
     if context.zone == PAGE and "©" in block.text and len(block.text) <= rules.long_length:
         return BAD
     if len(block.text) < rules.short_length:
-        return SHORT
+        return NEARLY_GOOD if context.zone == ARTICLE and context.block_tag == "p" else SHORT
     words = block.text.lower().replace(",", "").replace(".", "").split(" ")
     stop_density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) > rules.long_length:

@@ -53,6 +53,10 @@ PAGES = {
         "<br> <br>next &lt;p&gt;<!-- <p>no --><script>'</p>'</script><span hidden>no</span>",
         ["A&B é\U0001f3e0 bold 1 < 2 same", "next <p>"],
     ),
+    "short article among links": (
+        f"<article>{LINKS}<p>Brief.</p>{LINKS}<div>More:</div>{LINKS}</article>",
+        ["Brief."],
+    ),
     "plain text": ("Just a few words", ["Just a few words"]),
     "only furniture": (f"<title>Page</title><nav>{LINKS}</nav><footer>{OTHER}</footer>", []),
     "cut off": (f"<article></div></span><p>{FIRST}<script>var x = '<p>", [FIRST]),
