@@ -15,6 +15,33 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+class ListBuffer:
+    """Lists that are added to arrays of fixed size, and so never copied. List 0 is empty."""
+
+    def __init__(self, n_lists: int, n_values: int, dtype: np.dtype) -> None:
+        self._bounds = np.zeros(n_lists + 2, np.int32)
+        self._values = np.zeros(n_values, dtype)
+        self._size = 1
+
+    def has_room(self, lists: pa.ListArray) -> bool:
+        """Whether the lists can still be added."""
+        n_values = self._bounds[self._size] + len(lists.flatten())
+        return self._size + len(lists) < len(self._bounds) and n_values <= len(self._values)
+
+    def extend(self, lists: pa.ListArray) -> np.ndarray:
+        """Add the lists, and return their numbers."""
+        start, values = self._bounds[self._size], lists.flatten().to_numpy()
+        numbers = self._size + np.arange(len(lists))
+        self._values[start : start + len(values)] = values
+        self._bounds[numbers + 1] = start + lists.value_lengths().to_numpy().cumsum()
+        self._size += len(lists)
+        return numbers
+
+    def take(self, numbers: np.ndarray) -> pa.ListArray:
+        """The lists with these numbers."""
+        return pa.ListArray.from_arrays(self._bounds[: self._size + 1], self._values).take(numbers)
+
+
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """The bounds of lists with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -67,6 +94,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.R
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    pa.default_memory_pool().release_unused()
 
 
 def key_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from firstlook.llm.arrays import small_batches
-from firstlook.llm.tables import id_and_text, without_documents
+from firstlook.llm.tables import id_and_text, in_small_batches, without_documents
 from firstlook.llm.templates import FIXED, NAME, Canonicaliser, Tokens
 from firstlook.llm.words import BATCH_BYTES, WordSplitter, window_hashes
 from firstlook.operators.reshape import aggregate
@@ -69,7 +69,7 @@ def find_leaks(
         widths="collect_set(size(types))",
     )
     known = _bloom_filter(item_windows, min(4 * measured["windows"] + 1, FILTER_WORDS))
-    texts = id_and_text(documents).where("doc_id IS NOT NULL")
+    texts = in_small_batches(id_and_text(documents)).where("doc_id IS NOT NULL")
     windows = texts.mapInArrow(partial(_known_windows, list(measured["widths"]), known), _WINDOW)
     by_hash = item_windows.selectExpr(
         "is_template",

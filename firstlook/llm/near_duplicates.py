@@ -24,7 +24,7 @@ from firstlook.llm.arrays import as_binary, owners, small_batches, sum_by, text_
 from firstlook.llm.components import connected_components
 from firstlook.llm.linking import link_within_groups
 from firstlook.llm.probminhash import Shingles, signatures
-from firstlook.llm.tables import id_and_text, without_documents
+from firstlook.llm.tables import id_and_text, in_small_batches, without_documents
 from firstlook.llm.words import BATCH_BYTES, WordSplitter
 from firstlook.operators.ordering import head_rows
 from firstlook.operators.reshape import aggregate
@@ -101,7 +101,7 @@ def _without_repeats(documents: DataFrame) -> DataFrame:
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Every ``doc_id`` that is not the first of its class, with its ``class_id``."""
-    texts = id_and_text(documents).where("doc_id IS NOT NULL")
+    texts = in_small_batches(id_and_text(documents)).where("doc_id IS NOT NULL")
     schema = "id bigint, n_chars bigint, has_words boolean, fingerprint binary, signature binary"
     signed = checkpoint(texts.mapInArrow(partial(_sign, similarity), schema))
     copies = checkpoint(_exact_copies(signed))

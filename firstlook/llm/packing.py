@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from firstlook.functions.sql import RUNNING, item_at, literal_map, quote
 from firstlook.llm.arrays import as_binary, ranges, small_batches
-from firstlook.llm.tables import id_and_text
+from firstlook.llm.tables import id_and_text, in_small_batches
 from firstlook.llm.tokens import BATCH_BYTES, SharedTokenizer
 from firstlook.operators.reshape import aggregate, union_all
 from firstlook.storage.scratch import checkpoint, checkpoint_and_measure
@@ -50,7 +50,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     """
     cut = partial(_cut, SharedTokenizer(documents.sparkSession, tokenizer), capacity, end_id)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return id_and_text(documents).mapInArrow(cut, schema)
+    return in_small_batches(id_and_text(documents)).mapInArrow(cut, schema)
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -12,7 +12,7 @@ from firstlook.functions.sql import quote
 from firstlook.llm import words as wordlib
 from firstlook.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from firstlook.llm.arrays import bounds_of, sum_by, text_slices
-from firstlook.llm.tables import id_and_text
+from firstlook.llm.tables import id_and_text, in_small_batches
 from firstlook.llm.words import Lexicon, Words, WordSplitter, window_hashes
 from firstlook.operators.reshape import aggregate
 from firstlook.storage.scratch import checkpoint_and_measure
@@ -46,7 +46,7 @@ def fit_quality_model(
     their features leave the executors. Labels that are null, not 0 or 1, in conflict for one id, or
     without a document are ignored. A repeated id counts once. Without examples every score is 0.5.
     """
-    texts = id_and_text(documents)
+    texts = in_small_batches(id_and_text(documents))
     marks = labels.selectExpr("doc_id", f"int({quote(label)}) AS mark").where("mark IN (0, 1)")
     usable, measured = checkpoint_and_measure(
         aggregate(marks, ["doc_id"], "min(mark) AS label", "max(mark) AS highest")
@@ -74,12 +74,12 @@ def score_quality(documents: DataFrame, model: AdditiveModel, name: str = "score
 
     Every row is scored where it lies and keeps its other columns. A null text scores as empty.
     """
-    return documents.withColumn(name, _score(model))
+    return in_small_batches(documents).withColumn(name, _score(model))
 
 
 def drop_low_quality(documents: DataFrame, model: AdditiveModel, least: float = 0.5) -> DataFrame:
     """The rows that :func:`score_quality` gives ``least`` or more, with their own columns."""
-    return documents.where(_score(model) >= least)
+    return in_small_batches(documents).where(_score(model) >= least)
 
 
 class TextStatistics:

@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, each stored as ``<name>.parquet``."""
+"""The tables of a corpus folder, each stored as ``<name>.parquet``, and steps that all share."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
@@ -25,6 +27,18 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have text go to Python 2 MiB at a time, unless the session has made its own choice.
+
+    Spark's usual batches hold tens of megabytes of documents, and their buffers stay allocated
+    outside the heap. Spark has this setting only for a whole session.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, "2m")
+    return texts
+
+
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``unwanted``. While that is small, no text moves."""
     rows = documents.selectExpr("struct(*) AS row", "bigint(doc_id) AS doc_id")

@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from firstlook.functions.sql import item_at
-from firstlook.llm.arrays import as_binary, bounds_of, small_batches
-from firstlook.llm.tables import id_and_text
-from firstlook.llm.tokens import BATCH_BYTES, ID_TYPE, SharedTokenizer
+from firstlook.llm.arrays import as_binary, bounds_of
+from firstlook.llm.tables import id_and_text, in_small_batches
+from firstlook.llm.tokens import ID_TYPE, SharedTokenizer, encode_batches
 from firstlook.llm.wavelet import BitPlane, WaveletMatrix
 from firstlook.storage.files import Folder, TaskFolder
 from firstlook.storage.scratch import checkpoint
 
-SHARD_TOKENS = 2**20
+SHARD_TOKENS = 2**21
 
 _SHARDS_PER_TASK = 32
 _MAGIC = b"WVMX0001"
@@ -49,6 +49,16 @@ class Shard:
     bounds: np.ndarray
     tokens: WaveletMatrix
 
+    @classmethod
+    def of(cls, documents: list[dict]) -> "Shard":
+        """A shard of encoded documents: rows of ``doc_id``, ``n_tokens`` and ``ids``."""
+        ids = np.frombuffer(b"".join(document["ids"] for document in documents), ID_TYPE)
+        return cls(
+            pa.array([document["doc_id"] for document in documents], pa.int64()),
+            bounds_of([document["n_tokens"] for document in documents]),
+            WaveletMatrix.build(ids),
+        )
+
     def to_bytes(self) -> bytes:
         """The shard's file."""
         sections = [
@@ -161,7 +171,7 @@ def write_token_store(
     target.create()
     order = ["is_unnamed", "doc_id", "tiebreak"]
     in_order = (
-        id_and_text(documents)
+        in_small_batches(id_and_text(documents))
         .selectExpr("*", "doc_id IS NULL AS is_unnamed", "xxhash64(text) AS tiebreak")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -182,23 +192,32 @@ def _write(
     files: TaskFolder,
     tokenizer: SharedTokenizer,
     end_id: int | None,
-    shard_tokens: int,
+    size: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write one range's shards, and list them with their ``start`` within the range."""
-    part, number, start = TaskContext.get().partitionId(), 0, 0
-    for batch in small_batches(batches, BATCH_BYTES):
-        ids, bounds = tokenizer.encoder().encode(batch["text"], end_id)
-        firsts = np.flatnonzero(np.diff(bounds[:-1] // shard_tokens, prepend=-1))
-        for first, stop in pairwise([*firsts.tolist(), len(batch)]):
-            tokens = WaveletMatrix.build(ids[bounds[first] : bounds[stop]])
-            own_bounds = bounds[first : stop + 1] - bounds[first]
-            content = Shard(batch["doc_id"][first:stop], own_bounds, tokens).to_bytes()
-            name = f"{part:05d}-{number:05d}-{zlib.crc32(content):08x}.wvm"
-            files.write(name, content)
-            entry = {"part": part, "file": name, "start": start, "n_tokens": len(tokens)}
-            yield pa.RecordBatch.from_pylist([entry | {"n_documents": stop - first}])
-            number, start = number + 1, start + len(tokens)
+    part, start = TaskContext.get().partitionId(), 0
+    for number, shard in enumerate(_fill_shards(encode_batches(tokenizer, end_id, batches), size)):
+        content = shard.to_bytes()
+        name = f"{part:05d}-{number:05d}-{zlib.crc32(content):08x}.wvm"
+        files.write(name, content)
+        entry = {"part": part, "file": name, "start": start, "n_tokens": len(shard.tokens)}
+        yield pa.RecordBatch.from_pylist([entry | {"n_documents": len(shard.doc_ids)}])
+        start += len(shard.tokens)
+
+
+def _fill_shards(encoded: Iterator[pa.RecordBatch], size: int) -> Iterator[Shard]:
+    """Close a shard with the document that brings it to ``size`` tokens."""
+    held, n_tokens = [], 0
+    for batch in encoded:
+        for document in batch.to_pylist():
+            held.append(document)
+            n_tokens += document["n_tokens"]
+            if n_tokens >= size:
+                yield Shard.of(held)
+                held, n_tokens = [], 0
+    if held:
+        yield Shard.of(held)
 
 
 def _read(

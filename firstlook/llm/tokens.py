@@ -5,6 +5,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -13,16 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from firstlook.llm.arrays import as_binary, bounds_of, small_batches
-from firstlook.llm.tables import id_and_text
+from firstlook.llm.arrays import ListBuffer, as_binary, bounds_of, small_batches
+from firstlook.llm.tables import id_and_text, in_small_batches
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 12 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
 
-# A worker remembers the ids of this many words, in about 40 bytes each.
-REMEMBERED_WORDS = 1_500_000
+# A worker remembers the ids of this many words, in at most 60 bytes each.
+REMEMBERED_WORDS = 1_400_000
 
 _WORDS_PER_CALL = 200
 
@@ -59,8 +60,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._memory = _WordMemory(REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by any ``end_id``, and their bounds."""
@@ -85,34 +85,65 @@ class Encoder:
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Frequent words turn up early, so the first ones are kept."""
-        matches = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        is_known, known_ids = self._memory.recall(words)
+        new = words.filter(~is_known)
         encoded = [
             self._encode_words(new[start : start + _WORDS_PER_CALL].to_pylist())
             for start in range(0, len(new), _WORDS_PER_CALL)
         ]
-        ids = pa.concat_arrays([self._word_ids, *encoded])
-        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
-        self._word_ids = ids[:REMEMBERED_WORDS]
-        return ids.take(places)
+        ids = pa.concat_arrays([*encoded, known_ids])
+        self._memory.remember(new, ids[: len(new)])
+        return ids.take(np.where(is_known, len(new) + is_known.cumsum(), (~is_known).cumsum()) - 1)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """Words go twice as fast as one text, but that needs offsets that NFC has not moved."""
+        """Words go faster as one text, but that needs offsets that NFC has not moved."""
         encode, joined = partial(self._tokenizer.encode, add_special_tokens=False), " ".join(words)
         if unicodedata.is_normalized("NFC", joined):
             encoding = encode(joined)
-            starts = bounds_of([len(word) + 1 for word in words])
-            bounds = np.searchsorted([start for start, _ in encoding.offsets], starts)
+            starts = bounds_of(np.fromiter(map(len, words), np.int64) + 1)
+            bounds = np.fromiter(map(itemgetter(0), encoding.offsets), int).searchsorted(starts)
         else:
             encoding = encode(words, is_pretokenized=True)
             bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, ID_TYPE))
 
 
+class _WordMemory:
+    """The ids of the first words seen, among which are the frequent ones, in arrays of fixed size.
+
+    A word's hash picks one slot, which names an entry. Entry 0 is the empty word, without ids.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._words = ListBuffer(capacity, 16 * capacity, np.uint8)
+        self._ids = ListBuffer(capacity, 5 * capacity, ID_TYPE)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are known, and the ids of those."""
+        entries = self._slots[self._slots_of(words)]
+        stored = self._words.take(entries)
+        spelled = as_binary(stored.values.to_numpy(), stored.offsets.to_numpy())
+        is_known = pc.equal(spelled, words.cast(pa.binary())).to_numpy(zero_copy_only=False)
+        return is_known, self._ids.take(entries[is_known])
+
+    def remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep the words whose slots are free, while there is room."""
+        slots = self._slots_of(words)
+        is_free = self._slots[slots] == 0
+        words, ids = words.filter(is_free), ids.filter(is_free)
+        lengths = pc.binary_length(words).to_numpy()
+        letters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
+        spelled = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), letters)
+        if self._words.has_room(spelled) and self._ids.has_room(ids):
+            self._slots[slots[is_free]] = self._words.extend(spelled)
+            self._ids.extend(ids)
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        hashes = map(hash, words.to_numpy(zero_copy_only=False))
+        return np.fromiter(hashes, np.int64, len(words)) % len(self._slots)
+
+
 class SharedTokenizer:
     """A vocabulary file of a few megabytes, read where the job starts and sent to the executors."""
 
@@ -132,13 +163,15 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int | None =
 
     ``tokenizer`` is the path of a vocabulary file. A null text is encoded as an empty one.
     """
-    encode = partial(_encode, SharedTokenizer(documents.sparkSession, tokenizer), end_id)
-    return id_and_text(documents).mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
+    encode = partial(encode_batches, SharedTokenizer(documents.sparkSession, tokenizer), end_id)
+    texts = in_small_batches(id_and_text(documents))
+    return texts.mapInArrow(encode, "doc_id bigint, n_tokens bigint, ids binary")
 
 
-def _encode(
+def encode_batches(
     tokenizer: SharedTokenizer, end_id: int | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """What :func:`encode_documents` does within a task."""
     for batch in small_batches(batches, BATCH_BYTES):
         ids, bounds = tokenizer.encoder().encode(batch["text"], end_id)
         yield pa.record_batch(
