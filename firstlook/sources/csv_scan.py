@@ -22,7 +22,7 @@ from firstlook.sources.schemas import Layout
 
 @dataclass(frozen=True)
 class Spelling:
-    """The words that stand for a missing value, and what fits each type, narrowest type first."""
+    """The words that stand for a missing value, and the pattern of what fits each type."""
 
     missing_words: tuple[str, ...]
     patterns: Mapping[str, str]
@@ -45,6 +45,9 @@ EVERYDAY = Spelling(
     },
 )
 
+# The bits that two types have in common are those of the narrowest type that holds both.
+_TYPE_BITS = {"bigint": 0b011, "double": 0b010, "date": 0b100}
+
 _WELL_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
@@ -122,21 +125,17 @@ def _by_chunks(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
 
 
 def _infer_types(fields: DataFrame, texts: dict[str, str], spelling: Spelling) -> dict[str, str]:
-    """Each column's narrowest type, from one aggregate of a bit per type that a field fits."""
+    """Each column's narrowest type, from one aggregate. Without any value it is 'double'."""
     if not texts:
         return {}
     fits = {kind: matches_whole("text", pattern) for kind, pattern in spelling.patterns.items()}
     fits["bigint"] += " AND try_cast(text AS BIGINT) IS NOT NULL"
-    bits = " + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(fits.values()))
+    cases = " ".join(f"WHEN {fits[kind]} THEN {bits}" for kind, bits in _TYPE_BITS.items())
     stacked = fields.selectExpr(f"posexplode(array({', '.join(texts.values())})) AS (place, text)")
-    found = dict(aggregate(stacked.dropna(), ["place"], f"bit_and({bits})").collect())
-
-    def narrowest(place: int) -> str:
-        if place not in found:
-            return "double"
-        return next((kind for bit, kind in enumerate(fits) if found[place] >> bit & 1), "string")
-
-    return {name: narrowest(place) for place, name in enumerate(texts)}
+    common = aggregate(stacked.dropna(), ["place"], f"bit_and(CASE {cases} ELSE 0 END)").collect()
+    kinds = {bits: kind for kind, bits in _TYPE_BITS.items()}
+    found = {place: kinds.get(bits, "string") for place, bits in common}
+    return {name: found.get(place, "double") for place, name in enumerate(texts)}
 
 
 def _text_schema(n_columns: int) -> str:
