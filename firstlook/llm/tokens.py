@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from operator import itemgetter
 from pathlib import Path
@@ -30,10 +31,9 @@ _WORDS_PER_CALL = 200
 # The split pattern of vocabularies that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# The preprocessing steps that are known never to look across white space.
+# Preprocessing that never looks across white space, and parts letters from punctuation.
 _WORD_SPLITS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
 )
 _WORD_STEPS = (
@@ -78,11 +78,11 @@ class Encoder:
         return np.concatenate([np.empty(0, ID_TYPE), *each]), bounds_of(list(map(len, each)))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        bounds = ids.offsets.to_numpy()[split.offsets.to_numpy()]
-        return ids.values.to_numpy(), bounds.astype(np.int64)
+        def encode(words: pa.Array) -> pa.ListArray:
+            return _by_distinct_word(_detach_punctuation(words), self._look_up)
+
+        ids = _by_distinct_word(texts, encode)
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         is_known, known_ids = self._memory.recall(words)
@@ -179,6 +179,25 @@ def encode_batches(
         )
 
 
+def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, from a function that is given each of their words once."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _detach_punctuation(words: pa.Array) -> pa.Array:
+    """Turn "word," into "word ,", so that it need not be encoded and remembered apart."""
+    is_closed = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
+    closed = words.filter(is_closed)
+    # Lowering a capital can leave a combining mark, which would belong with the punctuation.
+    last = pc.utf8_slice_codeunits(closed, -2, -1)
+    is_plain = pc.and_(pc.utf8_is_alpha(last), pc.utf8_is_lower(last))
+    spaced = pc.if_else(is_plain, pc.binary_replace_slice(closed, -1, -1, " "), closed)
+    return pc.replace_with_mask(words, is_closed, spaced)
+
+
 def _treats_words_alone(definition: dict) -> bool:
     """Whether the ids of any text are those of its white-space separated words, in turn."""
 
@@ -191,5 +210,5 @@ def _treats_words_alone(definition: dict) -> bool:
         bool(splits)
         and splits[0] in _WORD_SPLITS
         and all(step in _WORD_STEPS for step in steps("normalizer", "normalizers") + splits[1:])
-        and all(token.split() == [token] for token in added)
+        and not any(re.search(r"[\s.,]", token) for token in added)
     )

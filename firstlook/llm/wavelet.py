@@ -5,6 +5,7 @@ highest bit of every id. Each later plane holds the next bit, after a stable par
 that moves those with a zero in the plane above to the front.
 """
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -17,6 +18,9 @@ _BLOCK_BITS = 64 * _BLOCK_WORDS
 
 _SELECTS_AT_ONCE = 8192
 
+# Ids are moved this many at a time, which keeps their indices in the processor's cache.
+_MOVES_AT_ONCE = 32768
+
 
 class BitPlane:
     """A bit vector with rank in constant time and select by binary search."""
@@ -86,22 +90,24 @@ class WaveletMatrix:
         """Store non-negative ids in as many planes as the largest one has bits."""
         largest = int(ids.max(initial=1))
         values = ids.astype(np.min_scalar_type(largest))
-        planes = []
+        planes, below = [], np.empty_like(values)
         for shift in reversed(range(largest.bit_length())):
             bits = (values & (1 << shift)) != 0
             planes.append(BitPlane.from_bits(bits))
-            values = np.concatenate([values.compress(~bits), values.compress(bits)])
+            for stretch, chosen, target in _partition(bits, planes[-1].zeros):
+                values[stretch].take(chosen, out=below[target], mode="clip")
+            values, below = below, values
         return cls(planes)
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the partitions from the last plane up."""
         values = np.zeros(len(self), np.min_scalar_type(2 ** len(self.planes) - 1))
+        above = np.empty_like(values)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits = plane.bits()
-            above = np.empty_like(values)
-            above[np.flatnonzero(~bits)] = values[: plane.zeros]
-            above[np.flatnonzero(bits)] = values[plane.zeros :] | (1 << shift)
-            values = above
+            values[plane.zeros :] |= 1 << shift
+            for stretch, chosen, source in _partition(plane.bits(), plane.zeros):
+                above[stretch][chosen] = values[source]
+            values, above = above, values
         return values
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -139,3 +145,14 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(self.planes))), self.planes):
             positions = plane.descend(positions, (token >> shift) & 1)
         return positions
+
+
+def _partition(bits: np.ndarray, zeros: int) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The moves of a stable partition: a stretch, some places in it, and where those go."""
+    next_free = [0, zeros]
+    for start in range(0, len(bits), _MOVES_AT_ONCE):
+        stretch = slice(start, start + _MOVES_AT_ONCE)
+        for side, is_chosen in enumerate([~bits[stretch], bits[stretch]]):
+            [chosen] = is_chosen.nonzero()
+            yield stretch, chosen, slice(next_free[side], next_free[side] + len(chosen))
+            next_free[side] += len(chosen)

@@ -29,7 +29,7 @@ def test_the_encoder_agrees_with_the_library_whatever_it_remembers(name, monkeyp
     definition = Path(tokens.tokenizer_file(name)).read_text("utf-8")
     encoder, library = tokens.Encoder(definition), tokens.Tokenizer.from_str(definition)
     draw = np.random.default_rng(0)
-    pieces = [*"aZ7'sΣİ温\U0001f3e0 .\n\t\x0b\x1c\x85\xa0", "<|endoftext|>", "  ", "the"]
+    pieces = [*"aZ7'sΣİ温\U0001f3e0 ,.\n\t\x0b\x1c\x85\xa0", "<|endoftext|>", "  ", "the"]
     for known in [pieces, [*pieces, "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}"]] * 3:
         texts = ["".join(draw.choice(known, draw.integers(20))) for _ in range(200)] + [None]
         ids, bounds = encoder.encode(pa.array(texts)[3:], end_id=9)
@@ -65,7 +65,7 @@ def test_an_empty_corpus_has_no_tokens(corpus, vocabulary, tmp_path):
     assert write_token_store(corpus([]), str(tmp_path / "new"), vocabulary).documents().isEmpty()
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(0, 1), (1, 1), (512, 2), (3000, 70_000)])
+@pytest.mark.parametrize(("length", "alphabet"), [(0, 1), (1, 1), (512, 2), (70_000, 70_000)])
 def test_a_wavelet_matrix_answers_like_the_plain_ids(length, alphabet):
     ids = np.random.default_rng(0).zipf(1.2, length) % alphabet
     matrix = WaveletMatrix.build(ids)
