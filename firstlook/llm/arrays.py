@@ -82,6 +82,15 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def take_lists(lists: pa.ListArray, numbers: np.ndarray | pa.Array) -> pa.ListArray:
+    """``lists.take(numbers)`` for numeric lists, copying each as one run of bytes."""
+    values = lists.values.to_numpy()
+    taken = as_binary(values, lists.offsets.to_numpy()).take(numbers)
+    _, offsets, content = taken.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(taken) + 1) // values.itemsize
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(content, values.dtype, bounds[-1]))
+
+
 def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Consecutive stretches of about ``size`` bytes of text. No text is ever cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()

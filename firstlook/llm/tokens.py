@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from firstlook.llm.arrays import ListBuffer, as_binary, bounds_of, small_batches
+from firstlook.llm.arrays import ListBuffer, as_binary, bounds_of, small_batches, take_lists
 from firstlook.llm.tables import id_and_text, in_small_batches
 
 # Ids are stored as little-endian unsigned 32-bit integers.
@@ -59,7 +60,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_alone(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _treats_words_alone(parsed)
+        self._ends_word = _word_end_marks(parsed) if self._by_word else None
         self._memory = _WordMemory(REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +90,28 @@ class Encoder:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         is_known, known_ids = self._memory.recall(words)
         new = words.filter(~is_known)
-        encoded = [
-            self._encode_words(new[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(0, len(new), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays([*encoded, known_ids])
-        self._memory.remember(new, ids[: len(new)])
-        return ids.take(np.where(is_known, len(new) + is_known.cumsum(), (~is_known).cumsum()) - 1)
+        is_letters = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        new_ids = _interleave(
+            is_letters,
+            _in_calls(self._encode_letters, new.filter(is_letters)),
+            _in_calls(self._encode_words, new.filter(~is_letters)),
+        )
+        self._memory.remember(new, new_ids)
+        return _interleave(is_known, known_ids, new_ids)
+
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        """Tell words apart by the vocabulary's end marks, which cost far less than offsets.
+
+        A word of letters has at least one mark, so as many marks as words means one each.
+        """
+        if self._ends_word is not None:
+            text = " ".join(words)
+            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            bounds = np.flatnonzero(np.append(True, self._ends_word[ids]))
+            if len(bounds) == len(words) + 1:
+                return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        return self._encode_words(words)
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         """Words go faster as one text, but that needs offsets that NFC has not moved."""
@@ -183,10 +201,25 @@ def _by_distinct_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray
     """The ids of each text, from a function that is given each of their words once."""
     split = pc.ascii_split_whitespace(texts)
     words = split.values.dictionary_encode()
-    ids = encode(words.dictionary).take(words.indices)
+    ids = take_lists(encode(words.dictionary), words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
 
+def _in_calls(encode: Callable[[list[str]], pa.ListArray], words: pa.Array) -> pa.ListArray:
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    encoded = [
+        encode(spelled[start : start + _WORDS_PER_CALL])
+        for start in range(0, len(spelled), _WORDS_PER_CALL)
+    ]
+    return pa.chunked_array(encoded, pa.list_(pa.from_numpy_dtype(ID_TYPE))).combine_chunks()
+
+
+def _interleave(is_first: np.ndarray, first: pa.ListArray, second: pa.ListArray) -> pa.ListArray:
+    """Put lists back in the order that they had before ``is_first`` parted them."""
+    places = np.where(is_first, is_first.cumsum(), len(first) + (~is_first).cumsum()) - 1
+    return take_lists(pa.concat_arrays([first, second]), places)
+
+
 def _detach_punctuation(words: pa.Array) -> pa.Array:
     """Turn "word," into "word ,", so that it need not be encoded and remembered apart."""
     is_closed = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
@@ -200,15 +233,31 @@ def _detach_punctuation(words: pa.Array) -> pa.Array:
 
 def _treats_words_alone(definition: dict) -> bool:
     """Whether the ids of any text are those of its white-space separated words, in turn."""
-
-    def steps(stage: str, members: str) -> list[dict]:
-        return definition[stage].get(members, [definition[stage]]) if definition[stage] else []
-
-    splits = steps("pre_tokenizer", "pretokenizers")
-    added = [token["content"] for token in definition["added_tokens"]]
+    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    others = _steps(definition["normalizer"], "normalizers") + splits[1:]
     return (
         bool(splits)
         and splits[0] in _WORD_SPLITS
-        and all(step in _WORD_STEPS for step in steps("normalizer", "normalizers") + splits[1:])
-        and not any(re.search(r"[\s.,]", token) for token in added)
+        and all(step in _WORD_STEPS for step in others)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"])
     )
+
+
+def _word_end_marks(definition: dict) -> np.ndarray | None:
+    """For each id, whether it ends a word. None unless every word of letters ends in such an id."""
+    model, splits = definition["model"], _steps(definition["pre_tokenizer"], "pretokenizers")
+    suffix, ids = model.get("end_of_word_suffix"), model["vocab"]
+    if not (
+        suffix
+        and splits[-1]["type"] == "ByteLevel"
+        and all(byte + suffix in ids for byte in ByteLevel.alphabet())
+        and not any(token["content"].isalpha() for token in definition["added_tokens"])
+    ):
+        return None
+    marks = np.zeros(max(ids.values()) + 1, bool)
+    marks[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return marks
+
+
+def _steps(stage: dict | None, members: str) -> list[dict]:
+    return stage.get(members, [stage]) if stage else []

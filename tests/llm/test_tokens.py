@@ -37,6 +37,13 @@ def test_the_encoder_agrees_with_the_library_whatever_it_remembers(name, monkeyp
             assert own.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 9]
 
 
+def test_words_that_the_vocabulary_splits_do_not_shift_their_neighbours(vocabulary, encode):
+    # Lowering İ leaves a combining mark, so that word has three end marks.
+    texts = ["plain Wörter 温泉", "İstanbul", "", "last one"]
+    ids, bounds = tokens.Encoder(Path(vocabulary).read_text("utf-8")).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
+
+
 def test_one_histogram_answers_totals_quantiles_and_limits(corpus, vocabulary, encode):
     lengths = np.array([len(encode(text)) for _, text in ROWS])
     histogram = token_counts.length_histogram(corpus(ROWS), vocabulary)
