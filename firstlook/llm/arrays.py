@@ -82,13 +82,20 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def from_binary(column: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`as_binary`, also for a string column: the values and their bounds."""
+    _, offsets, content = column.buffers()
+    places = np.frombuffer(offsets, np.int32, column.offset + len(column) + 1)[column.offset :]
+    bounds = (places - places[0]) // np.dtype(dtype).itemsize
+    return np.frombuffer(content, dtype, bounds[-1], places[0]), bounds
+
+
 def take_lists(lists: pa.ListArray, numbers: np.ndarray | pa.Array) -> pa.ListArray:
     """``lists.take(numbers)`` for numeric lists, copying each as one run of bytes."""
     values = lists.values.to_numpy()
     taken = as_binary(values, lists.offsets.to_numpy()).take(numbers)
-    _, offsets, content = taken.buffers()
-    bounds = np.frombuffer(offsets, np.int32, len(taken) + 1) // values.itemsize
-    return pa.ListArray.from_arrays(bounds, np.frombuffer(content, values.dtype, bounds[-1]))
+    values, bounds = from_binary(taken, values.dtype)
+    return pa.ListArray.from_arrays(bounds, values)
 
 
 def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:

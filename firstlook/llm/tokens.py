@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -16,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from firstlook.llm.arrays import ListBuffer, as_binary, bounds_of, small_batches, take_lists
+from firstlook.llm.arrays import (
+    ListBuffer,
+    as_binary,
+    bounds_of,
+    from_binary,
+    small_batches,
+    take_lists,
+)
 from firstlook.llm.tables import id_and_text, in_small_batches
 
 # Ids are stored as little-endian unsigned 32-bit integers.
@@ -29,6 +35,9 @@ REMEMBERED_WORDS = 1_400_000
 
 _WORDS_PER_CALL = 200
 
+# Marks that are encoded apart from the letter before them.
+_PUNCTUATION = '!"#$%&()*+,-.:;=?@'
+
 # The split pattern of vocabularies that mark word ends and drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -62,7 +71,11 @@ class Encoder:
         self._tokenizer.no_padding()
         parsed = json.loads(definition)
         self._by_word = _treats_words_alone(parsed)
-        self._ends_word = _word_end_marks(parsed) if self._by_word else None
+        is_regular = self._by_word and not _adds_words(parsed)
+        self._ignores_case = is_regular and {"type": "Lowercase"} in _normalisers(parsed)
+        self._ends_word = _word_end_marks(parsed) if is_regular else None
+        self._unnormalised = Tokenizer(self._tokenizer.model)
+        self._unnormalised.pre_tokenizer = self._tokenizer.pre_tokenizer
         self._memory = _WordMemory(REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -82,15 +95,22 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         def encode(words: pa.Array) -> pa.ListArray:
-            return _by_distinct_word(_detach_punctuation(words), self._look_up)
+            return _by_distinct_word(_detach_punctuation(self._lowered(words)), self._look_up)
 
         ids = _by_distinct_word(texts, encode)
         return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
+    def _lowered(self, words: pa.Array) -> pa.Array:
+        """Lower ASCII words ahead of a vocabulary that would, so that they share one entry."""
+        if not self._ignores_case:
+            return words
+        is_plain = pc.ascii_is_alpha(pc.ascii_rtrim(words, _PUNCTUATION))
+        return pc.if_else(is_plain, pc.ascii_lower(words), words)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         is_known, known_ids = self._memory.recall(words)
         new = words.filter(~is_known)
-        is_letters = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        is_letters = _is_small_letters(new).to_numpy(zero_copy_only=False)
         new_ids = _interleave(
             is_letters,
             _in_calls(self._encode_letters, new.filter(is_letters)),
@@ -100,13 +120,13 @@ class Encoder:
         return _interleave(is_known, known_ids, new_ids)
 
     def _encode_letters(self, words: list[str]) -> pa.ListArray:
-        """Tell words apart by the vocabulary's end marks, which cost far less than offsets.
+        """Words of small letters need no normalising, and end marks part them without offsets.
 
-        A word of letters has at least one mark, so as many marks as words means one each.
+        Each such word has at least one mark, so as many marks as words means one each.
         """
-        if self._ends_word is not None:
-            text = " ".join(words)
-            [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        text = " ".join(words)
+        if self._ends_word is not None and unicodedata.is_normalized("NFC", text):
+            [encoding] = self._unnormalised.encode_batch_fast([text], add_special_tokens=False)
             ids = np.array(encoding.ids, ID_TYPE)
             bounds = np.flatnonzero(np.append(True, self._ends_word[ids]))
             if len(bounds) == len(words) + 1:
@@ -150,9 +170,8 @@ class _WordMemory:
         slots = self._slots_of(words)
         is_free = self._slots[slots] == 0
         words, ids = words.filter(is_free), ids.filter(is_free)
-        lengths = pc.binary_length(words).to_numpy()
-        letters = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
-        spelled = pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), letters)
+        letters, bounds = from_binary(words, np.uint8)
+        spelled = pa.ListArray.from_arrays(bounds, letters)
         if self._words.has_room(spelled) and self._ids.has_room(ids):
             self._slots[slots[is_free]] = self._words.extend(spelled)
             self._ids.extend(ids)
@@ -221,37 +240,49 @@ def _interleave(is_first: np.ndarray, first: pa.ListArray, second: pa.ListArray)
 
 
 def _detach_punctuation(words: pa.Array) -> pa.Array:
-    """Turn "word," into "word ,", so that it need not be encoded and remembered apart."""
-    is_closed = pc.or_(pc.ends_with(words, "."), pc.ends_with(words, ","))
-    closed = words.filter(is_closed)
-    # Lowering a capital can leave a combining mark, which would belong with the punctuation.
-    last = pc.utf8_slice_codeunits(closed, -2, -1)
-    is_plain = pc.and_(pc.utf8_is_alpha(last), pc.utf8_is_lower(last))
-    spaced = pc.if_else(is_plain, pc.binary_replace_slice(closed, -1, -1, " "), closed)
-    return pc.replace_with_mask(words, is_closed, spaced)
+    """Turn "word?!" into "word ?!", so that it need not be encoded and remembered apart."""
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    letters, bounds = from_binary(words, np.uint8)
+    stem_ends = bounds[:-1] + pc.binary_length(stems).to_numpy()
+    is_cut = stem_ends < bounds[1:]
+    last = pc.utf8_slice_codeunits(stems.filter(is_cut), -1)
+    # Lowering other capitals can leave a combining mark, which would belong with the punctuation.
+    is_plain = pc.or_(pc.ascii_is_alpha(last), _is_small_letters(last))
+    is_cut[is_cut] = is_plain.to_numpy(zero_copy_only=False)
+    spaced = np.insert(letters, stem_ends[is_cut], ord(" "))
+    return as_binary(spaced, bounds + bounds_of(is_cut)).view(pa.string())
+
+
+def _is_small_letters(words: pa.Array) -> pa.Array:
+    return pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words))
 
 
 def _treats_words_alone(definition: dict) -> bool:
     """Whether the ids of any text are those of its white-space separated words, in turn."""
-    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
-    others = _steps(definition["normalizer"], "normalizers") + splits[1:]
+    splits = _splits(definition)
+    others = _normalisers(definition) + splits[1:]
+    added = "".join(token["content"] for token in definition["added_tokens"])
     return (
         bool(splits)
         and splits[0] in _WORD_SPLITS
         and all(step in _WORD_STEPS for step in others)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in definition["added_tokens"])
+        and not any(char.isspace() or char in _PUNCTUATION for char in added)
     )
 
 
+def _adds_words(definition: dict) -> bool:
+    """Whether an added token could match within a run of letters."""
+    return any(token["content"].isalpha() for token in definition["added_tokens"])
+
+
 def _word_end_marks(definition: dict) -> np.ndarray | None:
     """For each id, whether it ends a word. None unless every word of letters ends in such an id."""
-    model, splits = definition["model"], _steps(definition["pre_tokenizer"], "pretokenizers")
+    model, splits = definition["model"], _splits(definition)
     suffix, ids = model.get("end_of_word_suffix"), model["vocab"]
     if not (
         suffix
         and splits[-1]["type"] == "ByteLevel"
         and all(byte + suffix in ids for byte in ByteLevel.alphabet())
-        and not any(token["content"].isalpha() for token in definition["added_tokens"])
     ):
         return None
     marks = np.zeros(max(ids.values()) + 1, bool)
@@ -259,5 +290,11 @@ def _word_end_marks(definition: dict) -> np.ndarray | None:
     return marks
 
 
-def _steps(stage: dict | None, members: str) -> list[dict]:
-    return stage.get(members, [stage]) if stage else []
+def _normalisers(definition: dict) -> list[dict]:
+    stage = definition["normalizer"]
+    return stage.get("normalizers", [stage]) if stage else []
+
+
+def _splits(definition: dict) -> list[dict]:
+    stage = definition["pre_tokenizer"]
+    return stage.get("pretokenizers", [stage]) if stage else []

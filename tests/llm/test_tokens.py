@@ -30,6 +30,7 @@ def test_the_encoder_agrees_with_the_library_whatever_it_remembers(name, monkeyp
     encoder, library = tokens.Encoder(definition), tokens.Tokenizer.from_str(definition)
     draw = np.random.default_rng(0)
     pieces = [*"aZ7'sΣİ温\U0001f3e0 ,.\n\t\x0b\x1c\x85\xa0", "<|endoftext|>", "  ", "the"]
+    pieces += [*'!"#-_?ß', "<|ENDOFTEXT|>", "'S"]
     for known in [pieces, [*pieces, "\N{COMBINING ACUTE ACCENT}", "\N{EN QUAD}"]] * 3:
         texts = ["".join(draw.choice(known, draw.integers(20))) for _ in range(200)] + [None]
         ids, bounds = encoder.encode(pa.array(texts)[3:], end_id=9)
@@ -37,9 +38,9 @@ def test_the_encoder_agrees_with_the_library_whatever_it_remembers(name, monkeyp
             assert own.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 9]
 
 
-def test_words_that_the_vocabulary_splits_do_not_shift_their_neighbours(vocabulary, encode):
-    # Lowering İ leaves a combining mark, so that word has three end marks.
-    texts = ["plain Wörter 温泉", "İstanbul", "", "last one"]
+def test_every_letter_is_encoded_as_the_library_does(vocabulary, encode):
+    letters = [char for char in map(chr, range(0x20000)) if char.islower() or char.isupper()]
+    texts = [f"{char} a{char}! {char}B., A{char}'S" for char in [*letters, *"ǅ温ʰ"]]
     ids, bounds = tokens.Encoder(Path(vocabulary).read_text("utf-8")).encode(pa.array(texts))
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == list(map(encode, texts))
 
