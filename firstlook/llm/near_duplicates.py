@@ -94,9 +94,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _without_repeats(documents: DataFrame) -> DataFrame:
-    """A look at the ids alone usually shows that no text has to be shuffled for this."""
-    ids_are_unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return documents if ids_are_unique else documents.dropDuplicates(["doc_id", "text"])
+    """One of the rows that are equal in id and text. Only texts whose id repeats are shuffled."""
+    # Within a struct, null ids are equal to each other.
+    rows = documents.selectExpr("struct(*) AS row", "struct(doc_id) AS key")
+    repeated, measured = checkpoint_and_measure(
+        rows.groupBy("key").count().where("count > 1"), n_ids="count(*)"
+    )
+    if not measured["n_ids"]:
+        return documents
+    marked = attach(rows, repeated, ["key"], "left")
+    thinned = marked.where("count > 1").select("row.*").dropDuplicates(["doc_id", "text"])
+    return marked.where("count IS NULL").select("row.*").union(thinned)
 
 
 def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:

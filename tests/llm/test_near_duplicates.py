@@ -141,6 +141,20 @@ def test_odd_rows(corpus):
     assert_same_rows(kept.select("doc_id"), expected)
 
 
+def test_a_repeated_row_does_not_send_other_texts_through_a_shuffle(corpus, monkeypatch):
+    once = [(number, prose(number, 30)) for number in range(20)] + [(None, "a"), (None, "b")]
+    documents, shuffled = corpus([*once, once[3], (None, "a")]), []
+    drop_duplicates = type(documents).dropDuplicates
+
+    def watched(rows, *keys):
+        shuffled.extend(rows_of(rows.select("doc_id")))
+        return drop_duplicates(rows, *keys)
+
+    monkeypatch.setattr(type(documents), "dropDuplicates", watched)
+    assert_same_rows(drop_near_duplicates(documents).select("doc_id", "text"), once)
+    assert Counter(shuffled) == {(3,): 2, (None,): 3}
+
+
 def test_lost_tasks_change_no_class(corpus):
     rows = [(number, edited(prose(number % 3, 200), 1, number)) for number in range(12)]
     documents = unreliable(corpus(rows).select("doc_id", "text"))
