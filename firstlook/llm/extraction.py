@@ -6,7 +6,7 @@ neighbours, since main text and boilerplate both come in runs. See Pomikálek, "
 and duplicate content from web corpora" (2011).
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -43,8 +43,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Blocks are joined by line breaks, with character references decoded and single spaces within.
     Scripts, styles, forms, hidden elements and whatever the markup calls a menu, footer, sidebar,
-    notice, advert or comment are never text. Where the markup points out an article, nothing
-    outside it is kept.
+    notice, advert or comment are not text, unless such a box holds the page's only titled prose.
+    Where the markup points out an article, nothing outside it is kept.
 
     The whole ``html`` is read, however long or broken. A null or empty one gives an empty text.
     Null and repeated ids pass through, other columns are ignored, and nothing is shuffled.
@@ -59,7 +59,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    blocks = split_blocks(html)
+    blocks = _outside_furniture(split_blocks(html), rules)
     labels = [_judge_alone(block, rules) for block in blocks]
     zone = _main_zone(blocks, labels)
     inside = _in_zone(blocks, zone)
@@ -70,6 +70,30 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block in kept)
 
 
+def _outside_furniture(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """A form or a "content-sidebar" box is just a wrapper if the title and the prose lie in it."""
+    boxes = defaultdict(list)
+    for block in blocks:
+        boxes[block.context.suspect].append(block)
+
+    def has_title(own: list[Block]) -> bool:
+        return any(at.block_tag == "h1" and (at.zone or not at.is_header) for at in _contexts(own))
+
+    def has_prose(own: list[Block]) -> bool:
+        least = (NEARLY_GOOD if at.zone else GOOD for at in _contexts(own))
+        return any(_judge_alone(block, rules) >= label for block, label in zip(own, least))
+
+    unsuspected = boxes.pop(0, [])
+    wrappers = [own for own in boxes.values() if has_title(own) and has_prose(own)]
+    if wrappers and not has_title(unsuspected) and not has_prose(unsuspected):
+        return wrappers[0]
+    return unsuspected
+
+
+def _contexts(blocks: list[Block]) -> list[Context]:
+    return [block.context for block in blocks]
+
+
 def _judge_alone(block: Block, rules: BlockRules) -> int:
     context = block.context
     link_limit = rules.max_link_density_in_article if context.zone else rules.max_link_density
@@ -102,7 +126,7 @@ def _main_zone(blocks: list[Block], labels: list[int]) -> int:
 
 def _in_zone(blocks: list[Block], zone: int) -> list[bool]:
     """Of several articles, those with a main heading count. The others are teasers or comments."""
-    contexts = [block.context for block in blocks]
+    contexts = _contexts(blocks)
     titled = {at.article for at in contexts if at.zone == ARTICLE and at.block_tag == "h1"}
     return [at.article in titled if titled else at.zone >= zone for at in contexts]
 

@@ -21,6 +21,9 @@ _BLOCKS = HEADINGS | frozenset(
 # Elements that group blocks.
 _BOXES = frozenset("article div main section td".split())
 
+# Elements that some sites put around a whole page, under any name.
+_WRAPPERS = frozenset("article div form section".split())
+
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -76,6 +79,7 @@ class Context(NamedTuple):
 
     ``container`` numbers the box that it lies in; sibling boxes of one class count as one.
     ``style`` is the same for all boxes that are reached through the same tags, classes and ids.
+    ``suspect`` numbers the innermost element that looks like furniture but might wrap the page.
     """
 
     tag: str = ""
@@ -87,6 +91,7 @@ class Context(NamedTuple):
     is_link: bool = False
     is_header: bool = False
     is_furniture: bool = False
+    suspect: int = 0
 
 
 @dataclass(slots=True)
@@ -177,6 +182,8 @@ class _Page:
             return Context(tag, block_tag, container, style, outer.article, max(outer.zone, MAIN))
         is_article = "article" in (tag, role)
         is_named_header = "header" in words and _TEXT_WORDS.isdisjoint(words)
+        looks_like_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+        is_suspect = looks_like_furniture and tag in _WRAPPERS
         return Context(
             tag,
             block_tag,
@@ -187,10 +194,10 @@ class _Page:
             outer.is_link or tag == "a" and "href" in values,
             outer.is_header or tag == "header" or is_named_header,
             outer.is_furniture
-            or tag in _FURNITURE_TAGS
+            or (looks_like_furniture and not is_suspect)
             or role in _FURNITURE_ROLES
-            or not _FURNITURE_WORDS.isdisjoint(words)
             or _is_hidden(values),
+            self._number("suspect", len(self._numbers)) if is_suspect else outer.suspect,
         )
 
     def _number(self, *key: object) -> int:

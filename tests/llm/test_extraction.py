@@ -39,6 +39,24 @@ PAGES = {
         <div class="post-header"><h1>Title</h1></div><p>{FIRST}</div>""",
         ["Title", FIRST],
     ),
+    "a form around the whole page": (
+        f"""<form id="page"><div class="menu">{LINKS}</div><div><h1>Title</h1><p>{FIRST}
+        <div class="ad">{OTHER}</div><p>The end.</div><div id="comments">{OTHER}</div></form>""",
+        ["Title", FIRST, "The end."],
+    ),
+    "a wrapper named after the sidebar": (
+        f"""<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article><h1>Title</h1>
+        <p>Brief.</article><div class="sidebar"><p>{OTHER}</div></div>""",
+        ["Title", "Brief."],
+    ),
+    "a titled notice beside a short article": (
+        f'<div class="notice"><h1>Notice</h1><p>{OTHER}</div><article><p>Brief.</article>',
+        ["Brief."],
+    ),
+    "a title and an advert but no article": (
+        f'<div class="masthead"><h1>Site</h1></div><div class="ad"><p>{OTHER}</div>',
+        [],
+    ),
     "comments as articles": (
         f"""<article><h1>Title</h1><p>{FIRST}</p><article><p>{OTHER}</article></article>
         <article><h3>Ana</h3><p>{OTHER}</article>""",
