@@ -51,6 +51,14 @@ _TYPE_BITS = {"bigint": 0b011, "double": 0b010, "date": 0b100}
 _WELL_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"(?![^,])'
 
 
+@dataclass(frozen=True)
+class _PlainFiles:
+    """Files that Spark's CSV source can read."""
+
+    header: list[str]
+    type_bits: list[int | None]
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -70,21 +78,28 @@ def scan_csv(
     file with quoted line breaks, so those cases go through :mod:`firstlook.sources.csv_chunks`.
     """
     skipped_files(spark, path)
-    header = None if record_no else _common_header(spark, path)
-    fields, names = _by_spark(spark, path, header) if header else _by_chunks(spark, path)
+    plain = None if record_no else _inspect(spark, path, None if layout else spelling)
+    fields, names = _by_spark(spark, path, plain.header) if plain else _by_chunks(spark, path)
     texts = {
         name: f"if({is_among(f'_c{place}', spelling.missing_words)}, NULL, _c{place})"
         for place, name in enumerate(names)
     }
-    types = layout.types if layout else _infer_types(fields, texts, spelling)
+    if layout:
+        types = layout.types
+    else:
+        bits = plain.type_bits if plain else _common_type_bits(fields, len(names), spelling)
+        types = dict(zip(names, map(_narrowest_type, bits)))
     leading = {name: column for name, column in ((origin, "file"), (record_no, "no")) if name}
     values = [f"CAST({texts.get(name, 'NULL')} AS {kind})" for name, kind in types.items()]
     final_names = quote_all(distinct_names([*leading, *types]))
     return fields.selectExpr(*map("{} AS {}".format, [*leading.values(), *values], final_names))
 
 
-def _common_header(spark: SparkSession, path: str) -> list[str] | None:
-    """The header of all files, if they have the same and each line is one well-formed record."""
+def _inspect(spark: SparkSession, path: str, spelling: Spelling | None) -> _PlainFiles | None:
+    """None unless all files have the same header and each line is one well-formed record.
+
+    With a ``spelling``, the same pass finds the types that the values fit.
+    """
     lines = (
         spark.read.text(path, lineSep="\n")
         .selectExpr(
@@ -96,17 +111,29 @@ def _common_header(spark: SparkSession, path: str) -> list[str] | None:
         .selectExpr("*", f"regexp_replace(line, {literal(_WELL_QUOTED_FIELD)}, '_') AS bare")
     )
     unusual = literal(r'["\r\x00]|\A[\x00-\x20]*\z')
+    is_odd = rf"(bare RLIKE {unusual} OR contains(line, '\r') OR NOT is_valid_utf8(line))"
+    [first] = lines.selectExpr(f"if({is_odd}, NULL, line)").first() or [None]
+    if first is None:
+        return None
+    header = next(csv.reader([first]))
+    is_header = f"binary(line) = X'{first.encode().hex()}'"
+    is_long = f"octet_length(bare) - octet_length(replace(bare, ',', '')) >= {len(header)}"
+    typed = range(len(header) if spelling else 0)
+    if spelling:
+        parsed = f"""from_csv(line, '{_text_schema(len(header))}', map('escape', '"')) AS fields"""
+        texts = ", ".join(f"fields._c{place}" for place in typed)
+        bits = f"transform(array({texts}), text -> {_type_bits('text', spelling)})"
+        lines = lines.selectExpr("*", parsed).selectExpr("*", f"if({is_header}, NULL, {bits}) bits")
     files = aggregate(
         lines.coalesce(tasks_for(spark, path)),
         ["file"],
-        "min_by(line, place) AS header",
-        "max(octet_length(bare) - octet_length(replace(bare, ',', ''))) + 1 AS n_fields",
-        rf"bool_or(bare RLIKE {unusual} OR contains(line, '\r') OR NOT is_valid_utf8(line)) AS odd",
+        f"""min_by({is_header}, place) AND count_if({is_header}) = 1
+            AND NOT bool_or({is_odd} OR {is_long}) AS is_plain""",
+        *(f"bit_and(bits[{place}]) AS _c{place}" for place in typed),
     )
-    common = "if(min(header) = max(header) AND NOT bool_or(odd), min(header), NULL)"
-    [(line, n_fields)] = files.selectExpr(common, "max(n_fields)").collect()
-    header = next(csv.reader([line])) if line else []
-    return header if len(header) == n_fields else None
+    in_all = (f"bit_and(_c{place})" for place in typed)
+    [(is_plain, *type_bits)] = files.selectExpr("bool_and(is_plain)", *in_all).collect()
+    return _PlainFiles(header, type_bits) if is_plain else None
 
 
 def _by_spark(spark: SparkSession, path: str, header: list[str]) -> tuple[DataFrame, list[str]]:
@@ -124,18 +151,28 @@ def _by_chunks(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     return chunks.mapInArrow(partial(_fields, names), schema), names
 
 
-def _infer_types(fields: DataFrame, texts: dict[str, str], spelling: Spelling) -> dict[str, str]:
-    """Each column's narrowest type, from one aggregate. Without any value it is 'double'."""
-    if not texts:
-        return {}
-    fits = {kind: matches_whole("text", pattern) for kind, pattern in spelling.patterns.items()}
-    fits["bigint"] += " AND try_cast(text AS BIGINT) IS NOT NULL"
+def _common_type_bits(fields: DataFrame, n_columns: int, spelling: Spelling) -> list[int | None]:
+    """For each column the bits that all its values have, from one aggregate."""
+    if not n_columns:
+        return []
+    texts = ", ".join(f"_c{place}" for place in range(n_columns))
+    stacked = fields.selectExpr(f"posexplode(array({texts})) AS (place, text)")
+    common = aggregate(stacked, ["place"], f"bit_and({_type_bits('text', spelling)})").collect()
+    return list(map(dict(common).get, range(n_columns)))
+
+
+def _type_bits(text: str, spelling: Spelling) -> str:
+    """An expression for the bits of the narrowest type that a text fits, null if it is missing."""
+    fits = {kind: matches_whole(text, pattern) for kind, pattern in spelling.patterns.items()}
+    fits["bigint"] += f" AND try_cast({text} AS BIGINT) IS NOT NULL"
+    is_missing = f"{text} IS NULL OR {is_among(text, spelling.missing_words)}"
     cases = " ".join(f"WHEN {fits[kind]} THEN {bits}" for kind, bits in _TYPE_BITS.items())
-    stacked = fields.selectExpr(f"posexplode(array({', '.join(texts.values())})) AS (place, text)")
-    common = aggregate(stacked.dropna(), ["place"], f"bit_and(CASE {cases} ELSE 0 END)").collect()
-    kinds = {bits: kind for kind, bits in _TYPE_BITS.items()}
-    found = {place: kinds.get(bits, "string") for place, bits in common}
-    return {name: found.get(place, "double") for place, name in enumerate(texts)}
+    return f"CASE WHEN {is_missing} THEN NULL {cases} ELSE 0 END"
+
+
+def _narrowest_type(bits: int | None) -> str:
+    """A column without any value is 'double'."""
+    return ({own: kind for kind, own in _TYPE_BITS.items()} | {None: "double"}).get(bits, "string")
 
 
 def _text_schema(n_columns: int) -> str:

@@ -199,6 +199,20 @@ def test_types_are_inferred_from_all_values_of_all_files(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(
+    "second",
+    ["", "NA,0.5,,x\r\n", '"7","",2020-02-29\n\n', "it's,x,día,text\n", '1,2,,"two\nlines"\n'],
+    ids=["no records", "wider types", "quoted and short", "header again", "line break"],
+)
+def test_both_readers_infer_the_same_types(spark, tmp_path, second):
+    header = "it's,x,día,text\n"
+    files = {"one.csv": f"\N{BYTE ORDER MARK}{header}1,2,2020-01-31,\n", "two.csv": header + second}
+    folder = made_up.write_files(tmp_path, files)
+    scanned, numbered = scan_csv(spark, folder), scan_csv(spark, folder, record_no="no").drop("no")
+    assert scanned.dtypes == numbered.dtypes
+    assert_same_rows(scanned, rows_of(numbered))
+
+
 def test_a_declared_layout_replaces_inference(spark, tmp_path):
     folder = made_up.write_files(tmp_path, {"one.csv": "b,other,id\n007,x,1\n"})
     assert rows_of(scan_csv(spark, folder, NOTES)) == [("one.csv", 1, None, "007")]
