@@ -108,7 +108,8 @@ def scan_credentials(
     A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``is_strong``,
     and ``is_linked`` if a complementary part lies within ``reach`` characters in its scope. Two
     parts are complementary if their roles differ and one of them is a secret or strong. Spans are
-    ordered by start, then kind. A weak span within a strong one is not repeated.
+    ordered by start, then kind. A weak span within a strong one is not repeated. ``start`` is that
+    of the value; ``match_start`` also takes in its lead, such as ``token = "``.
 
     A null or empty text has no spans. Every row is scanned on its own, also if its id is null or
     repeated. An empty table gives no rows. Other columns are ignored. No text is shuffled.
@@ -151,13 +152,13 @@ def redact_credentials(
 def _spans_by_text(documents: DataFrame, reach: int, kinds: Sequence[Kind]) -> DataFrame:
     judged = _link(checkpoint(_find_parts(documents, kinds)), reach)
     reported = judged.where("is_strong OR (is_linked AND NOT is_covered)")
-    span = "struct(start, end, kind, is_strong, is_linked) AS span"
+    span = "struct(start, end, kind, is_strong, is_linked, match_start) AS span"
     in_order = f"sort_array(collect_list(struct(start, kind_no, {span}))).span AS spans"
     return aggregate(reported, ["text_key"], in_order)
 
 
 def _find_parts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """A row per match, with its ``start``, ``end`` and ``scope``.
+    """A row per match, with its ``match_start``, ``start``, ``end`` and ``scope``.
 
     Spark does not say where a pattern matched. But the matches and the gaps between them tile the
     text, so their lengths add up to the places, and the breaks in the gaps to the scopes.
@@ -193,6 +194,7 @@ def _find_parts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
             "kind_no",
             "no",
             "length(hit.gap) + length(hit.whole) AS advance",
+            "length(hit.whole) AS match_size",
             "length(hit.value) AS size",
             f"regexp_count(hit.gap, {literal(_SCOPE_BREAK)}) AS breaks",
             by_kind(lambda kind: f"hit.value RLIKE {literal(kind.check)}") + " AS passes",
@@ -206,6 +208,7 @@ def _find_parts(documents: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         .selectExpr(
             "text_key",
             "scope",
+            "end - match_size AS match_start",
             "end - size AS start",
             "end",
             "kind_no",
