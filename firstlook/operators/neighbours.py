@@ -1,25 +1,40 @@
 """Exact nearest neighbours in the plane, however unevenly the points lie.
 
-Points that follow each other on a Z-order curve are mostly close, so a few of them give every point
-a radius that is sure to hold its neighbours. Each point then searches a grid whose cells are about
-as wide as its own radius: fine ones in a town centre, coarse ones on the outskirts.
+A sample cuts each group's map into *stretches* of about equally many points: small ones in a town
+centre, wide ones on the outskirts. Its own stretch gives every point a reach that is sure to hold
+its neighbours. The few points whose reach crosses a border visit the stretches beyond it, which
+lend their nearest points. Each stretch then finds all neighbours among its own and the lent points.
+Only points are shuffled, never pairs of them or lists of neighbours.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from firstlook.functions.sql import literal, literal_list, over, quote, quote_all
-from firstlook.operators.ordering import head_rows, number_in_groups
-from firstlook.operators.reshape import aggregate, drop_missing
-from firstlook.operators.skew import attach
+from firstlook.functions.sql import is_among, quote, quote_all
+from firstlook.operators.boxes import Boxes, Search
+from firstlook.operators.reshape import drop_missing, nan_to_null
 from firstlook.storage.scratch import checkpoint_and_measure
 
-# The curve is cut into stretches of this many points, so that no task gets a whole group.
-STRETCH_POINTS = 4096
+# A large group is cut into stretches of about once to twice this many points.
+STRETCH_POINTS = 32_768
 
-_CURVE_BITS = 30
-_SITE = ["kind", "x", "y"]
+# That many points have about this many in the sample that places the cuts.
+_SAMPLED_POINTS = 32
+
+# Larger tables get more tasks, not larger ones.
+_POINTS_PER_TASK = 250_000
+
+_STRETCH = ["kind", "stretch"]
+_POINT = ["x", "y", "key", "value"]
 
 
 def nearest_neighbours(
@@ -30,74 +45,129 @@ def nearest_neighbours(
     It is an array of ``squared_distance``, ``key`` and ``value``, nearest first, ties by ``key``,
     which must identify a row. Rows without coordinates or group are left out.
     """
-    rows, extent = checkpoint_and_measure(
-        drop_missing(df, [x, y, *by]).selectExpr(
-            "struct(*) AS row",
-            f"struct({', '.join(quote_all(by)) or 0}) AS kind",
-            f"double({quote(x)}) + 0 AS x",
-            f"double({quote(y)}) + 0 AS y",
-        ),
-        low="coalesce(min(least(x, y)), 0)",
-        high="coalesce(max(greatest(x, y)), 0)",
-    )
-    points = rows.selectExpr(*_SITE, f"row.{quote(key)} AS key", f"row.{quote(value)} AS value")
-    # Of the rows at one site, only those with the lowest keys can be anybody's neighbour.
-    candidates = head_rows(points, ["key"], k + 1, _SITE).withColumnRenamed("position", "rival")
-    candidates, found = checkpoint_and_measure(
-        _with_reach(candidates, k, **extent), levels="collect_set(if(rival = 0, level, NULL))"
-    )
-    near = _within_reach(candidates.where("rival = 0"), candidates, sorted(found["levels"]) or [0])
-    closest = aggregate(
-        head_rows(near, ["squared_distance", "key"], k + 1, _SITE),
-        _SITE,
-        "sort_array(collect_list(struct(squared_distance, key, value))) AS closest",
+    context = df.sparkSession.sparkContext
+    stored, measured = checkpoint_and_measure(drop_missing(df, [x, y, *by]), n="count(*)")
+    rows = stored.selectExpr(
+        "struct(*) AS row",
+        f"struct({', '.join(quote_all(by)) or 0}) AS kind",
+        f"double({quote(x)}) AS x",
+        f"double({quote(y)}) AS y",
+        f"{quote(key)} AS key",
+        f"{quote(value)} AS value",
     )
+    # A point finds itself too.
+    size = k + 1
+    maps = context.broadcast(_cut_maps(rows, max(STRETCH_POINTS, 2 * size)))
+    placed = _with_stretch(nan_to_null(rows), maps)
+    tasks = max(math.ceil(measured["n"] / _POINTS_PER_TASK), context.defaultParallelism)
+    lent = _lent_points(placed, _visits(placed, maps, size, tasks), size, tasks)
     others = f"slice(filter(closest, other -> other.key != row.{quote(key)}), 1, {k})"
-    return attach(rows, closest, _SITE).selectExpr("row.*", f"{others} AS neighbours")
+    return _with_closest(placed, lent, size, tasks).selectExpr("row.*", f"{others} AS neighbours")
 
 
-def _with_reach(points: DataFrame, k: int, low: float, high: float) -> DataFrame:
-    """Add a squared ``reach`` that holds ``k`` other points, or all, and its grid ``level``."""
-    scale = literal((2**_CURVE_BITS - 1) / (high - low or 1))
-    # Reading binary digits in base 4 puts a zero between every two.
-    across, up = (
-        f"bigint(conv(bin(floor(({axis} - {literal(low)}) * {scale})), 4, 10))" for axis in "xy"
-    )
-    numbered = number_in_groups(
-        points.selectExpr("*", f"2 * {across} + {up} AS curve"), ["kind"], ["curve", "key"]
-    )
-    # A stretch also gets copies of the points just beyond its ends.
-    own, first, last = (f"(position + {shift}) div {STRETCH_POINTS}" for shift in (0, -k, k))
-    frame = f"ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING"
-    around = over(["kind", "stretch"], ["position"], frame)
-    squares = "zip_with(xs, ys, (at_x, at_y) -> (at_x - x) * (at_x - x) + (at_y - y) * (at_y - y))"
-    radius = "greatest(sqrt(reach), (abs(x) + abs(y) + 1) * 1e-12)"
-    return (
-        numbered.selectExpr("*", f"explode(sequence({first}, {last})) AS stretch")
-        .selectExpr("*", f"collect_list(x) {around} AS xs", f"collect_list(y) {around} AS ys")
-        .where(f"stretch = {own}")
-        .selectExpr(*points.columns, f"sort_array({squares})[least({k}, size(xs) - 1)] AS reach")
-        .selectExpr("*", f"1.001 * {radius} AS radius", f"floor(log2({radius})) AS level")
-    )
+def _cut_maps(points: DataFrame, stretch_points: int) -> dict[int, Boxes]:
+    """The stretches of each large group, by its hash. They decide where work is done, not what."""
+    fewest = min(_SAMPLED_POINTS, stretch_points)
+    hashed = points.selectExpr("xxhash64(kind) AS kind", "x", "y", "xxhash64(key) AS lot")
+    sample = hashed.sample(fewest / stretch_points, seed=0).toArrow().to_pandas()
+    return {
+        int(kind): Boxes(own[["x", "y"]].to_numpy().T, own["lot"].to_numpy(), fewest)
+        for kind, own in sample.groupby("kind")
+        if len(own) >= 2 * fewest
+    }
 
 
-def _within_reach(sites: DataFrame, candidates: DataFrame, levels: list[int]) -> DataFrame:
-    """Each site with the candidates within its reach, from the few cells that this overlaps."""
-    size = "pow(2, level)"
-    searching = sites.select(*_SITE, "reach", "radius", "level")
-    for axis in "xy":
-        cells = f"sequence(floor(({axis} - radius) / {size}), floor(({axis} + radius) / {size}))"
-        searching = searching.selectExpr("*", f"explode({cells}) AS {axis}_cell")
-    filed = candidates.selectExpr(
-        "kind", "x", "y", "key", "value", f"explode(array({literal_list(levels)})) AS level"
-    ).selectExpr(
-        "* EXCEPT (x, y)",
-        *(f"{axis} AS at_{axis}" for axis in "xy"),
-        *(f"floor({axis} / {size}) AS {axis}_cell" for axis in "xy"),
-    )
-    return (
-        searching.join(filed.hint("merge"), ["kind", "level", "x_cell", "y_cell"])
-        .selectExpr("*", "(at_x - x) * (at_x - x) + (at_y - y) * (at_y - y) AS squared_distance")
-        .where("squared_distance <= reach")
-        .select(*_SITE, "squared_distance", "key", "value")
-    )
+def _with_stretch(points: DataFrame, maps: Broadcast) -> DataFrame:
+    """Add each point's ``stretch``. A group without a map is a single one."""
+
+    @F.arrow_udf("bigint")
+    def stretch(kind: pa.Array, x: pa.Array, y: pa.Array, lot: pa.Array) -> pa.Array:
+        kinds, places, lots = kind.to_numpy(), np.stack([x, y]), lot.to_numpy()
+        found = np.zeros(len(kinds), np.int64)
+        for each in maps.value.keys() & np.unique(kinds).tolist():
+            is_own = kinds == each
+            found[is_own] = maps.value[each].home(places[:, is_own], lots[is_own])
+        return pa.array(found)
+
+    return points.withColumn("stretch", stretch(F.xxhash64("kind"), "x", "y", F.xxhash64("key")))
+
+
+def _visits(placed: DataFrame, maps: Broadcast, size: int, tasks: int) -> DataFrame:
+    """A row per site and other ``stretch`` within its squared ``reach``, with its ``home``."""
+
+    def visit(group: tuple, points: pa.Table) -> pa.Table:
+        kind, home = group
+        boxes = maps.value[points["map"][0].as_py()]
+        search = Search(_places(points), size)
+        unbounded = np.inf if search.size < size else 0
+        site, stretch = boxes.within(search.sites, search.rough_reach(search.sites) + unbounded)
+        border = search.sites[:, np.unique(site[stretch != home.as_py()])]
+        reach = search.nearest(border)[1][:, -1] + unbounded
+        site, stretch = boxes.within(border, reach)
+        columns = [pa.repeat(kind, len(site)), stretch, *border[:, site], reach[site]]
+        visits = pa.table([*columns, pa.repeat(home, len(site))], schema.names)
+        return visits.filter(stretch != home.as_py())
+
+    sites = placed.selectExpr(*_STRETCH, "x", "y", "xxhash64(kind) AS map")
+    schema = sites.selectExpr("* EXCEPT (map)", "x AS reach", "stretch AS home").schema
+    mapped = sites.where(is_among("map", maps.value))
+    return _by_stretch(mapped, tasks).applyInArrow(visit, schema)
+
+
+def _lent_points(placed: DataFrame, visits: DataFrame, size: int, tasks: int) -> DataFrame:
+    """The nearest points within each visitor's reach, once for every stretch that asks for them."""
+
+    def lend(points: pa.Table, visitors: pa.Table) -> pa.Table:
+        if not (len(points) and len(visitors)):
+            return points.slice(0, 0)
+        points, reach = points.sort_by("key"), visitors["reach"].to_numpy()
+        near, squares = Search(_places(points), size).nearest(_places(visitors), reach)
+        visitor, place = np.nonzero(squares <= reach[:, None])
+        homes = visitors["home"].to_numpy()
+        home, point = np.unique([homes[visitor], near[visitor, place]], axis=1)
+        return points.take(point).set_column(_STRETCH.index("stretch"), "stretch", [home])
+
+    own = placed.select(*_STRETCH, *_POINT)
+    return _apply_to_both(lend, own, visits, own.schema, tasks)
+
+
+def _with_closest(placed: DataFrame, lent: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Each ``row`` with the ``closest`` points to its site."""
+
+    def find(own: pa.Table, borrowed: pa.Table) -> pa.Table:
+        sources = [own.select(_POINT), borrowed.select(_POINT)]
+        points = pa.concat_tables(sources, promote_options="default")
+        order = pc.sort_indices(points["key"]).to_numpy()
+        points = points.take(order).combine_chunks()
+        search = Search(_places(points), size)
+        sites, site = np.unique(search.site_of[order.argsort()[: len(own)]], return_inverse=True)
+        near, squares = (found[site].ravel() for found in search.nearest(search.sites[:, sites]))
+        entries = points.select(["key", "value"]).take(near)
+        entries = entries.add_column(0, "squared_distance", [squares]).to_struct_array()
+        ends = np.arange(len(own) + 1) * search.size
+        closest = pa.ListArray.from_arrays(ends, entries.combine_chunks())
+        return pa.table({"row": own["row"], "closest": closest})
+
+    entry = StructType().add("squared_distance", "double")
+    for name in ("key", "value"):
+        entry.add(name, placed.schema[name].dataType)
+    schema = StructType([placed.schema["row"]]).add("closest", ArrayType(entry))
+    return _apply_to_both(find, placed, lent, schema, tasks)
+
+
+def _apply_to_both(
+    step: Callable, own: DataFrame, other: DataFrame, schema: StructType, tasks: int
+) -> DataFrame:
+    """Call ``step`` with each stretch's rows of two tables."""
+    # Spark hands out timestamps in the session's time zone, but takes them back only in UTC.
+    types = to_arrow_schema(schema)
+    both = _by_stretch(own, tasks).cogroup(_by_stretch(other, tasks))
+    return both.applyInArrow(lambda left, right: step(left, right).cast(types), schema)
+
+
+def _by_stretch(points: DataFrame, tasks: int) -> GroupedData:
+    return points.repartition(tasks, *_STRETCH).groupBy(*_STRETCH)
+
+
+def _places(points: pa.Table) -> np.ndarray:
+    return np.stack([points[axis].to_numpy() for axis in "xy"])

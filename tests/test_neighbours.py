@@ -1,6 +1,10 @@
+from pathlib import Path
+
 import numpy as np
+import pytest
 
 from firstlook.operators import neighbours
+from firstlook.operators.boxes import Search
 from tests.support.compare import rows_of
 
 
@@ -27,3 +31,49 @@ def test_neighbours_are_exact_among_clusters_ties_and_far_points(table, monkeypa
 
     expected = {row[0]: nearest(*row) for row in rows}
     assert dict(rows_of(found.select("id", "neighbours.key"))) == expected
+
+
+@pytest.mark.parametrize("k", [1, 10, 700])
+def test_ties_across_borders_go_to_the_lower_key(table, monkeypatch, k):
+    monkeypatch.setattr(neighbours, "STRETCH_POINTS", 40)
+    draw = np.random.default_rng(1)
+    line = np.column_stack([np.zeros(150), np.arange(150) / 8])
+    places = np.concatenate([draw.integers(-6, 6, (300, 2)), line, np.ones((149, 2)), [[1e9, 0]]])
+    draw.shuffle(places)
+    rows = [(f"{n:03}", *place) for n, place in enumerate(places.tolist())]
+    points = table("`a.key` string, y double, x double", rows[::-1]).selectExpr(
+        "*", "timestamp_seconds(int(`a.key`)) AS row", "map(1, array(x)) AS kind"
+    )
+    found = neighbours.nearest_neighbours(points, "a.key", "y", "x", "row", k)
+    assert found.dtypes[:-1] == points.dtypes
+
+    expected = []
+    for own, squares in enumerate(((places[:, None] - places) ** 2).sum(2)):
+        near = [n for n in squares.argsort(kind="stable").tolist() if n != own][:k]
+        expected.append((rows[own][0], squares[near].tolist(), [rows[n][0] for n in near], near))
+    values = "transform(neighbours.value, value -> unix_seconds(value))"
+    listed = found.selectExpr("`a.key`", "neighbours.squared_distance", "neighbours.key", values)
+    assert sorted(rows_of(listed)) == expected
+
+
+def test_points_of_very_uneven_density_are_shuffled_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "STRETCH_POINTS", 1024)
+    n = 20_000
+    spiral = (f"pow(2, -id / 1000) * {wave}(id) AS {wave}" for wave in ("cos", "sin"))
+    points = spark.range(n).selectExpr("id", *spiral)
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files() -> set[Path]:
+        return {path for each in folders for path in Path(str(each)).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    found = neighbours.nearest_neighbours(points, "id", "cos", "sin", "id", 10)
+    sizes = found.selectExpr("size(neighbours)")
+    assert rows_of(sizes) == [(10,)] * n
+    assert 0 < sum(path.stat().st_size for path in shuffle_files() - earlier) < 300 * n
+
+
+def test_points_along_a_cut_search_only_their_surroundings():
+    street = np.stack([np.zeros(5000), np.random.default_rng(2).permutation(5000)])
+    search = Search(np.append(street, [[-1e4, 1e4], [0, 0]], 1), 11)
+    assert np.quantile(search.rough_reach(street), 0.99) <= 22**2
