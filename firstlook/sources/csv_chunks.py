@@ -25,7 +25,7 @@ from firstlook.storage.files import Folder, escape_wildcards
 
 CHUNK_BYTES = 2 * 1024 * 1024
 
-# A file is read whole up to this size. Beyond it, a task holds this much of it at a time.
+# A file is read whole up to this size. Beyond it, records are counted in pieces of this size.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
 _BYTES_PER_TASK = (512 * 1024, 128 * 1024 * 1024)
@@ -89,6 +89,6 @@ def _cut(files: DataFrame) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 header, records = split_header(content.as_py())
-                yield from as_chunks(name, header, 0, records, size)
+                yield from as_chunks(name, header, 0, [records], size)
 
     return files.mapInArrow(cut, CHUNK_SCHEMA)

@@ -7,7 +7,7 @@ an empty line is no record.
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 _UP_TO_CLOSING = rb'[^"]*+(?:""[^"]*+)*+'
@@ -80,3 +80,22 @@ def split_lines(lines: bytes, starts_inside: bool, may_go_on: bool) -> Split:
     first = _RECORD.match(text).end() if starts_inside else 0
     head = text[len(reopening) : first]
     return Split(head, text[first:closed], text[closed:], closed < len(text))
+
+
+def split_runs(runs: Iterable[bytes], starts_inside: bool, may_go_on: bool) -> Iterator[Split]:
+    """:func:`split_lines` for lines that arrive in runs. Only an unfinished record is held back.
+
+    No split but the first has a head, and none but the last a tail.
+    """
+    held, inside = [], starts_inside
+    for lines in runs:
+        head, whole, tail, inside = split_lines(lines, inside, True)
+        held.append(head)
+        if inside and not tail:
+            continue
+        if starts_inside:
+            yield Split(b"".join(held), whole, b"", False)
+        else:
+            yield Split(b"", b"".join([*held, whole]), b"", False)
+        held, starts_inside = [tail], False
+    yield split_lines(b"".join(held), starts_inside, may_go_on)

@@ -4,11 +4,12 @@ Spark splits a file between lines, which may be within a quoted field. No task k
 a first pass counts the records of each *piece* of lines for every case. Walking over these counts,
 about one row per task, settles which case holds for each piece and how many records precede it.
 A second pass then cuts the pieces where they lie. Only a record that straddles pieces is moved.
+Both passes take a piece in *runs* of lines, one Arrow batch at a time, and never gather it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, pairwise, product
+from itertools import chain, groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,15 @@ class _Piece(NamedTuple):
     path: str
     file_name: str
     place: tuple[int, int, int]
-    lines: bytes
+    runs: Iterator[bytes]
+
+
+class _Counts(NamedTuple):
+    """Whether some lines would close a field, and their records and ending in each case."""
+
+    closes: bool
+    n_records: Sequence[int]
+    ends_inside: Sequence[bool]
 
 
 class _Plan(NamedTuple):
@@ -85,10 +94,11 @@ def chunks_from_lines(source: DataFrame, piece_bytes: int, chunk_bytes: int) ->
 
 
 def as_chunks(
-    file_name: str, header: bytes, record_no: int, records: bytes, size: int
+    file_name: str, header: bytes, record_no: int, records: Iterable[bytes], size: int
 ) -> Iterator[pa.RecordBatch]:
     """Whole records as chunks of about ``size`` bytes. Without any, the header is one chunk."""
-    for stretch in framing.cut_records(records, size) if records else [b""]:
+    stretches = chain.from_iterable(framing.cut_records(text, size) for text in records)
+    for stretch in chain([next(stretches, b"")], stretches):
         chunk = {"file_name": file_name, "first_record_no": record_no, "content": header + stretch}
         yield pa.RecordBatch.from_pylist([chunk])
         record_no += framing.count_records(stretch)
@@ -96,7 +106,7 @@ def as_chunks(
 
 def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[_Piece]:
     for (path, file_name, *place), parts in groupby(_runs(batches, size), lambda run: run[0]):
-        yield _Piece(path, file_name, tuple(place), b"".join(text for _, text in parts))
+        yield _Piece(path, file_name, tuple(place), (text for _, text in parts))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[tuple, bytes]]:
@@ -116,14 +126,21 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[tuple,
 
 
 def _summarise(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, _, place, lines in _pieces(batches, piece_bytes):
-        is_first = place[0] == place[2] == 0
-        n_records, ends_inside = zip(*(_count(lines, *case) for case in _CASES))
+    for path, _, place, runs in _pieces(batches, piece_bytes):
+        header = b""
+        if place[0] == place[2] == 0:
+            header, records = _take_header(_whole_records(runs, False, False))
+            runs = chain([header], records)
+        counts = [
+            _Counts(framing.closes_quote(lines), *zip(*(_count(lines, *case) for case in _CASES)))
+            for lines in runs
+        ]
+        n_records, ends_inside = zip(*(_walk(counts, *case)[-1] for case in _CASES))
         summary = {
             "path": path,
             "place": place,
-            "header": framing.split_header(lines)[0] if is_first else b"",
-            "closes": framing.closes_quote(lines),
+            "header": header,
+            "closes": any(each.closes for each in counts),
             "n_records": n_records,
             "ends_inside": ends_inside,
         }
@@ -135,15 +152,31 @@ def _count(lines: bytes, starts_inside: bool, may_go_on: bool) -> tuple[int, boo
     return framing.count_records(split.whole) + bool(split.tail), split.ends_inside
 
 
+def _walk(counts: Sequence[_Counts | Row], inside: bool, may_go_on: bool) -> list[tuple[int, bool]]:
+    """The records begun, and whether a field is open: at first, and after each of ``counts``."""
+    last_to_close = max((no for no, each in enumerate(counts) if each.closes), default=0)
+    states, n_records = [(0, inside)], 0
+    for no, each in enumerate(counts):
+        case = _CASES.index((inside, may_go_on or no < last_to_close))
+        n_records, inside = n_records + each.n_records[case], each.ends_inside[case]
+        states.append((n_records, inside))
+    return states
+
+
+def _whole_records(runs: Iterator[bytes], starts_inside: bool, may_go_on: bool) -> Iterator[bytes]:
+    return (split.whole for split in framing.split_runs(runs, starts_inside, may_go_on))
+
+
+def _take_header(records: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    header, rest = framing.split_header(next(filter(framing.lines_of, records), b""))
+    return header, chain([rest], records)
+
+
 def _plan_file(summaries: list[Row]) -> Iterator[tuple[tuple, _Plan]]:
-    last_to_close = max((no for no, summary in enumerate(summaries) if summary.closes), default=0)
-    header, record_no, inside = bytes(summaries[0].header), -1, False
-    for no, summary in enumerate(summaries):
-        case = _CASES.index((inside, no < last_to_close))
-        plan = _Plan(header, record_no, inside, summary.ends_inside[case])
-        yield (summary.path, tuple(summary.place)), plan
-        record_no, inside = record_no + summary.n_records[case], plan.ends_inside
-        if record_no - inside < 0 and len(summaries) > 1:
+    header, states = bytes(summaries[0].header), _walk(summaries, False, False)
+    for summary, (before, inside), (after, ends_inside) in zip(summaries, states, states[1:]):
+        yield (summary.path, tuple(summary.place)), _Plan(header, before - 1, inside, ends_inside)
+        if after - ends_inside < 1 and len(summaries) > 1:
             raise ValueError(f"the header of {summary.path} does not end within its first block")
 
 
@@ -163,10 +196,10 @@ def _cut(
     plans: Broadcast, piece_bytes: int, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for piece, plan in _planned(plans, piece_bytes, batches):
-        whole = framing.split_lines(piece.lines, plan.starts_inside, plan.ends_inside).whole
+        whole = _whole_records(piece.runs, plan.starts_inside, plan.ends_inside)
         record_no = plan.record_no
         if record_no < 0:
-            record_no, whole = 0, framing.split_header(whole)[1]
+            record_no, whole = 0, _take_header(whole)[1]
         yield from as_chunks(piece.file_name, plan.header, record_no, whole, chunk_bytes)
 
 
@@ -177,10 +210,13 @@ def _fragments(
     for piece, plan in _planned(plans, piece_bytes, batches):
         if not (plan.starts_inside or plan.ends_inside):
             continue
-        split = framing.split_lines(piece.lines, plan.starts_inside, plan.ends_inside)
-        found = {plan.record_no - 1: split.head} if split.head else {}
-        if split.tail:
-            found[plan.record_no + framing.count_records(split.whole)] = plan.header + split.tail
+        found, n_whole = {}, 0
+        for split in framing.split_runs(piece.runs, plan.starts_inside, plan.ends_inside):
+            n_whole += framing.count_records(split.whole)
+            if split.head:
+                found[plan.record_no - 1] = split.head
+            if split.tail:
+                found[plan.record_no + n_whole] = plan.header + split.tail
         for record_no, content in found.items():
             chunk = {"file_name": piece.file_name, "first_record_no": record_no, "content": content}
             yield pa.RecordBatch.from_pylist([chunk | {"path": piece.path, "place": piece.place}])
